@@ -1,0 +1,44 @@
+"""A limit on concurrent requests for writers whose number cannot be chosen."""
+
+from __future__ import annotations
+
+import random
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from bipush.storage import Folder
+
+_FIRST_WAIT_SECONDS = 0.01
+_LONGEST_WAIT_SECONDS = 5.0
+
+
+@dataclass(frozen=True)
+class Turns:
+    """Lets at most ``limit`` tasks, on any machines, be inside ``take`` at a time.
+
+    A task leaves a ticket in a shared folder and goes ahead if it then sees no more than
+    ``limit``. Among one task too many, the last to look would see all their tickets and step
+    back. The ticket of a lost executor stops counting after ``lease_seconds``.
+    """
+
+    folder: Folder
+    limit: int
+    lease_seconds: float
+
+    @contextmanager
+    def take(self) -> Iterator[None]:
+        wait = _FIRST_WAIT_SECONDS
+        while True:
+            if self._tickets() < self.limit:
+                with self.folder.temporary_file():
+                    if self._tickets() <= self.limit:
+                        yield
+                        return
+            time.sleep(random.uniform(0, wait))
+            wait = min(2 * wait, _LONGEST_WAIT_SECONDS)
+
+    def _tickets(self) -> int:
+        oldest_ns = (time.time() - self.lease_seconds) * 1e9
+        return sum((ticket.mtime_ns or 0) > oldest_ns for ticket in self.folder.entries())
