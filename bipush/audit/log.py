@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bipush.functions.strict_json import MEMBERS, evaluate_once, with_parsed_json
+from bipush.functions.evaluation import evaluate_once, explode_once
+from bipush.functions.strict_json import members, with_parsed_json
 
 # The columns that tell one batch from another. Nulls in them are equal.
 BATCH = ["run_id", "task_no", "batch_no"]
 
 _TABLE_ROWS_PATH = r"/datasets/([^/]+)/tables/([^/]+)/rows\z"
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def is_accepted() -> Column:
@@ -55,20 +56,21 @@ def table_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def with_body_rows(log: DataFrame) -> DataFrame:
-    """Add ``rows``, the body's objects as maps of variants, or null if it is unreadable.
+def with_body_size(log: DataFrame) -> DataFrame:
+    """Add ``n_rows``, the number of rows in the body, or null if the body is unreadable.
 
-    A body is readable if it is a JSON object whose ``rows`` is an array of objects.
+    A body is readable if it is a JSON object whose ``rows`` is an array of objects. Their content
+    is checked for syntax and skipped, so no value is built.
     """
-    return _with_objects(log, "rows", MEMBERS)
-
+    parsed = with_parsed_json(log, "n_rows", F.col("body"), "struct<rows: array<struct<>>>")
+    rows = F.col("n_rows.rows")
+    return parsed.withColumn("n_rows", F.when(~F.exists(rows, F.isnull), F.size(rows)))
 
-def with_body_size(log: DataFrame) -> DataFrame:
-    """Add ``n_rows``, the number of rows in the body, or null if it is unreadable."""
-    return _with_objects(log, "n_rows", "struct<>").withColumn("n_rows", F.array_size("n_rows"))
 
-
-def _with_objects(log: DataFrame, name: str, object_type: str) -> DataFrame:
-    elements = F.try_variant_get(name, "$.rows", f"array<{object_type}>")
-    objects = evaluate_once(elements, lambda rows: F.when(~F.exists(rows, F.isnull), rows))
-    return with_parsed_json(log, name, F.col("body")).withColumn(name, objects)
+def body_rows(log: DataFrame) -> DataFrame:
+    """One row per object of each readable body, with its ``position`` and, as a map, the ``row``."""
+    parsed = with_parsed_json(log, "rows", F.col("body"), "struct<rows: array<variant>>")
+    objects = evaluate_once(
+        F.transform("rows.rows", members), lambda rows: F.when(~F.exists(rows, F.isnull), rows)
+    )
+    return explode_once(parsed.withColumn("rows", objects), "rows", "row").drop("body", "rows")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bipush.audit.log import each_once, is_accepted, is_row_request, table_requests, with_body_rows
+from bipush.audit.log import body_rows, each_once, is_accepted, is_row_request, table_requests
 from bipush.functions.datetimes import parse_datetime
-from bipush.functions.strict_json import as_string, evaluate_once, kind_of
+from bipush.functions.strict_json import kind_of
 from bipush.functions.wire_types import DATETIME, DOUBLE, INT64
 from bipush.service.protocol import RETENTION_QUERY
 
@@ -42,63 +42,49 @@ def delivered_objects(log: DataFrame, table_segment: str) -> DataFrame:
     """
     is_to_table = F.col("url_path").endswith(f"/tables/{table_segment}/rows")
     requests = each_once(log.where(is_row_request() & is_accepted() & is_to_table), "body")
-    rows = with_body_rows(requests).select("request_id", F.posexplode("rows").alias("index", "row"))
-    return rows.select("request_id", (F.col("index") + 1).alias("row_no"), "row")
+    return body_rows(requests).select("request_id", (F.col("position") + 1).alias("row_no"), "row")
 
 
 def nonconforming_values(log: DataFrame, tables: DataFrame) -> DataFrame:
     """Per table and column, the rows and requests where it is undeclared, missing or mistyped.
 
-    Bodies are checked in the task that reads them, copies included. Only the counts are shuffled,
-    and a request's copies are merged then.
+    Bodies are checked in the task that reads them, and never shuffled. The affected rows of a
+    request are noted as bits, so a request that was logged twice sets the same bits twice.
     """
+    wire_types = F.transform("declared_columns.data_type", lambda name: F.initcap(name))
     declared = tables.select(
         "dataset_id",
         F.col("name").alias("table_name"),
         F.col("declared_columns.name").alias("names"),
-        F.transform("declared_columns.data_type", lambda name: F.initcap(name)).alias("types"),
-    )
-    requests = table_requests(log.where(is_row_request())).withColumn(
-        "copy", F.monotonically_increasing_id()
-    )
-    rows = with_body_rows(requests.join(declared, ["dataset_id", "table_name"])).select(
-        "request_id", "copy", *declared.columns, F.explode("rows").alias("row")
+        F.map_from_arrays("declared_columns.name", wire_types).alias("types"),
     )
+    requests = table_requests(log.where(is_row_request()))
     return (
-        rows.select("*", F.inline(_problems(F.col("row"), F.col("names"), F.col("types"))))
-        .groupBy(*_FINDING, "request_id", "copy")
-        .count()
-        .groupBy(*_FINDING, "request_id")
-        .agg(F.max("count").alias("n_rows"))
+        body_rows(requests.join(declared, ["dataset_id", "table_name"]))
+        .withColumn("column_name", F.explode(F.array_union("names", F.map_keys("row"))))
+        .withColumn("problem", _problem(F.col("column_name")))
+        .where(F.col("problem").isNotNull())
+        .groupBy(*_FINDING, "request_id", F.expr("position div 64"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, pmod(position, 64))")).alias("affected"))
         .groupBy(*_FINDING)
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_requests"))
+        .agg(
+            F.sum(F.bit_count("affected")).alias("n_rows"),
+            F.count_distinct("request_id").alias("n_requests"),
+        )
     )
 
 
-def _problems(row: Column, names: Column, types: Column) -> Column:
-    def findings(columns: Column, problem: str) -> Column:
-        return F.transform(
-            columns,
-            lambda name: F.struct(name.alias("column_name"), F.lit(problem).alias("problem")),
-        )
-
-    mistyped = F.zip_with(
-        names, types, lambda name, wire: F.when(_misfits(F.try_element_at(row, name), wire), name)
+def _problem(name: Column) -> Column:
+    value, wire_type = F.try_element_at("row", name), F.try_element_at("types", name)
+    kind = kind_of(value)
+    fits = (
+        F.when(wire_type == DOUBLE, kind.isin(INT64, DOUBLE))
+        .when(wire_type != DATETIME, kind == wire_type)
+        .otherwise(parse_datetime(value.try_cast("string")).isNotNull() | kind.isNull())
     )
-    return F.concat(
-        findings(F.array_except(F.map_keys(row), names), "undeclared"),
-        findings(F.array_except(names, F.map_keys(row)), "missing"),
-        findings(F.array_compact(mistyped), "wrong_type"),
+    # JSON's null is a variant like any other, so ``value`` is null only where the key is absent.
+    return (
+        F.when(wire_type.isNull(), "undeclared")
+        .when(value.isNull(), "missing")
+        .when(~fits, "wrong_type")
     )
-
-
-def _misfits(value: Column, wire_type: Column) -> Column:
-    def misfits(kind: Column) -> Column:
-        return (
-            F.when(kind.isNull(), False)
-            .when(wire_type == DOUBLE, ~kind.isin(INT64, DOUBLE))
-            .when(wire_type == DATETIME, parse_datetime(as_string(value)).isNull())
-            .otherwise(kind != wire_type)
-        )
-
-    return evaluate_once(kind_of(value), misfits)

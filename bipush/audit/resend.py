@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,28 +57,35 @@ def lost_batches(log: DataFrame) -> DataFrame:
         .otherwise("resent")
     )
     judged = with_body_size(lost).join(clears, _table_path() == F.col("table_path"), "left")
-    return judged.select(*lost.columns, action.alias("action"))
+    return judged.select(*lost.columns, "n_rows", action.alias("action"))
 
 
 def resend(batches: DataFrame, service: Service) -> Totals:
     """Send those of ``lost_batches`` that are to be resent, each to its original path.
 
-    One writer takes a whole batch, and splits it if it is over the batch size. The journal files
-    the requests under the original batch, which a log that includes them shows as accepted.
+    A body is sent as it was logged. One over the batch size is split, and one writer sends its
+    parts in order. The journal files the requests under the original batch, so a log that
+    includes them shows that batch as accepted.
     """
+    fits = F.col("n_rows") <= service.batch_size
+    to_send = batches.where((F.col("action") == "resent") & (F.col("n_rows") > 0)).select(
+        *BATCH,
+        "url_path",
+        "n_rows",
+        F.when(fits, F.col("body").cast("binary")).alias("body"),
+        F.when(~fits, F.from_json("body", "rows array<string>")["rows"]).alias("rows"),
+    )
+    with open_outbox(batches.sparkSession, service, new_id()) as outbox:
+        return outbox.deliver(outbox.stage(to_send), partial(_requests, service.batch_size))
 
-    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
-        for chunk in chunks:
-            places = chunk.select([*BATCH, "url_path"]).to_pylist()
-            for place, rows in zip(places, chunk["rows"]):
-                origin = BatchId(*(place[name] for name in BATCH))
-                for n_rows, body in cut_bodies([rows.values], service.batch_size):
-                    yield Batch(place["url_path"], n_rows, body, origin)
 
-    rows = F.from_json("body", "rows array<string>")["rows"]
-    to_send = batches.where(F.col("action") == "resent").select(*BATCH, "url_path", rows.alias("rows"))
-    with open_outbox(batches.sparkSession, service, new_id()) as outbox:
-        return outbox.deliver(outbox.stage(to_send), cut)
+def _requests(batch_size: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+    for chunk in chunks:
+        for lost, rows in zip(chunk.drop_columns("rows").to_pylist(), chunk["rows"]):
+            origin = BatchId(*(lost[name] for name in BATCH))
+            whole = [(lost["n_rows"], lost["body"])]
+            for n_rows, body in cut_bodies([rows.values], batch_size) if rows.is_valid else whole:
+                yield Batch(lost["url_path"], n_rows, body, origin)
 
 
 def _table_path() -> Column:

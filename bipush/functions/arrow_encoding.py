@@ -7,6 +7,8 @@ it needs this counterpart of ``bipush.functions.encoding``. Both deliver the sam
 from __future__ import annotations
 
 import json
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,9 +18,9 @@ _CONTROL_ESCAPES = {chr(code): json.dumps(chr(code))[1:-1] for code in range(0x2
 
 def encode_record_batch(batch: pa.RecordBatch, time_zone: str = "UTC") -> pa.Array:
     """One JSON object per row of ``batch``."""
-    pieces = []
-    for name, column in zip(batch.schema.names, batch.columns):
-        key = ("," if pieces else "{") + json.dumps(name, ensure_ascii=False) + ":"
+    pieces = [pa.repeat("{", batch.num_rows)]
+    for position, (name, column) in enumerate(zip(batch.schema.names, batch.columns)):
+        key = ("," if position else "") + json.dumps(name, ensure_ascii=False) + ":"
         pieces += [key, pc.fill_null(_json_values(column, time_zone), "null")]
     return _concat(*pieces, "}")
 
@@ -44,9 +46,14 @@ def _numbers(column: pa.Array) -> pa.Array:
 def _wall_clock(column: pa.Array, time_zone: str) -> pa.Array:
     if pa.types.is_date(column.type):
         return column.cast(pa.timestamp("s"))
-    if column.type.tz is not None:
-        column = pc.local_timestamp(column.cast(pa.timestamp("us", time_zone)))
-    return pc.floor_temporal(column, unit="second").cast(pa.timestamp("s"))
+    in_utc = pc.floor_temporal(column.cast(pa.timestamp("us")), unit="second")
+    seconds = in_utc.cast(pa.timestamp("s"))
+    if column.type.tz is None or time_zone == "UTC":
+        return seconds
+    # Arrow's own conversion knows no daylight saving after 2037.
+    zone, distinct = ZoneInfo(time_zone), seconds.cast(pa.int64()).dictionary_encode()
+    offsets = [datetime.fromtimestamp(at, zone).utcoffset() for at in distinct.dictionary.to_pylist()]
+    return pc.add(seconds, pa.array(offsets, pa.duration("s")).take(distinct.indices))
 
 
 def _escaped(text: pa.Array) -> pa.Array:

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 # The service's datetime form is yyyy-MM-dd HH:mm:ss, without fraction or offset.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -24,7 +26,7 @@ def datetime_text(value: Column, data_type: T.DataType, time_zone: str = "UTC")
         return F.concat(value.cast("string"), F.lit(" 00:00:00"))
     if isinstance(data_type, T.TimestampType):
         seconds = F.unix_seconds(F.from_utc_timestamp(value, time_zone))
-        value = F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds.cast("interval second")
+        value = F.expr(_EPOCH) + seconds.cast("interval second")
     return F.substring_index(value.cast("string"), ".", 1)
 
 
@@ -34,9 +36,13 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_datetime(text: Column) -> Column:
-    """The instant in a text that is exactly a real ``yyyy-MM-dd HH:mm:ss`` in UTC, else null."""
-    exact = F.regexp_extract(text, rf"\A{_DATE} {_TIME}\z", 0)
-    return F.concat(exact, F.lit("Z")).try_cast("timestamp")
+    """The wall clock in a text that is exactly a real ``yyyy-MM-dd HH:mm:ss``, else null."""
+    return F.regexp_extract(text, rf"\A{_DATE} {_TIME}\z", 0).try_cast("timestamp_ntz")
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which a clock in UTC shows ``wall_clock``."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), wall_clock))
 
 
 def utc_hour(instant: Column) -> Column:

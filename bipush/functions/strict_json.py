@@ -1,19 +1,23 @@
 """Reading JSON without coercion.
 
-``from_json`` turns numbers into strings, takes single quotes and ignores trailing text. These
-expressions build on Spark's variant type instead, which keeps what kind each value was written as.
+Left to itself, ``from_json`` turns numbers into strings, takes single quotes and ignores trailing
+text. These expressions close those gaps, and keep values as variants, which remember what kind
+of value they were written as.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bipush.functions.evaluation import evaluate_once
 from bipush.functions.wire_types import BOOLEAN, DOUBLE, INT64, STRING, UNSUPPORTED
 
-MEMBERS = "map<string,variant>"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
 
 # Wire types by the first three letters of a variant's type. JSON's null (VOID) has none.
 _KINDS = {
@@ -25,35 +29,34 @@ _KINDS = {
     "ARR": UNSUPPORTED,
     "OBJ": UNSUPPORTED,
 }
+_KINDS_TEXT = ",".join(f"{prefix}:{kind}" for prefix, kind in _KINDS.items())
 
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing a costly ``value`` once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def with_parsed_json(frame: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` as a variant column, which is null unless it is exactly one JSON value.
+def with_parsed_json(
+    frame: DataFrame, name: str, text: Column, shape: str = "variant"
+) -> DataFrame:
+    """Add ``text`` parsed as the type ``shape``; null unless it is exactly one such JSON value.
 
     Of a key repeated within an object the last value counts. Spark offers that only as a
     session setting, which this function switches on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. To see that nothing follows it, parse the array
-    # [text, seal], where the seal is a hash of the text and so cannot be part of the text.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    # The parser stops after the first value. To see that nothing follows it, the text is wrapped
+    # in an object whose only other key must be the text's hash, which the text itself cannot hold.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"entries":{"text":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    parsed = F.from_json(sealed, f"entries map<string,{shape}>, mismatch string", _STRICT)
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    def unseal(wrapper: Column) -> Column:
+        is_whole = F.map_keys(wrapper["entries"]) == F.array(F.lit("text"), seal)
+        return F.when(is_whole & wrapper["mismatch"].isNull(), wrapper["entries"]["text"])
 
-    return frame.withColumn(name, evaluate_once(F.try_parse_json(sealed), unseal))
+    return frame.withColumn(name, evaluate_once(parsed, unseal))
 
 
 def members(value: Column) -> Column:
     """An object as a map from its exact keys to variants; null for any other value."""
-    return F.try_variant_get(value, "$", MEMBERS)
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def kind_of(value: Column) -> Column:
@@ -61,8 +64,8 @@ def kind_of(value: Column) -> Column:
 
     Only a number written without fraction or exponent, and within 64 bits, is an Int64.
     """
-    kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
-    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.try_element_at(F.str_to_map(F.lit(_KINDS_TEXT)), prefix)
 
 
 def as_string(value: Column) -> Column:

@@ -62,8 +62,6 @@ def wire_type_of_name(type_name: Column) -> Column:
 
 def wire_columns(schema: T.StructType) -> Columns:
     """Declare a schema as a dashboard table, or raise ``SchemaError`` if it cannot be one."""
-    if not schema.fields:
-        raise SchemaError("A table needs at least one column")
     for field in schema:
         if wire_type(field.dataType) is None:
             raise SchemaError(UNSUPPORTED_MESSAGE + field.dataType.simpleString())

@@ -3,3 +3,29 @@
 A job that publishes has done so when it returns, and its result is read from the journal. Beside
 the jobs, ``sql/`` states their expected results for DuckDB; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def job(function: Job) -> Job:
+    """Mark a function as a job, so that the command line offers it."""
+    function.is_job = True
+    return function
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of every module in this package, by name."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
+        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+        jobs.update((name, function) for name, function in functions if hasattr(function, "is_job"))
+    return jobs

@@ -8,55 +8,65 @@ from pyspark.sql import functions as F
 from bipush.audit import calls, concurrency, deliveries, payloads
 from bipush.audit.log import BATCH
 from bipush.audit.resend import lost_batches, resend
-from bipush.functions.datetimes import parse_datetime, utc_date
+from bipush.functions.datetimes import parse_datetime, utc_instant
 from bipush.functions.strict_json import as_integer, as_string
+from bipush.jobs import job
 from bipush.jobs.common import job_service, output_folder
-from bipush.sources.tables import read_table
+from bipush.sources.tables import read_table, spread
 from bipush.storage import materialize
 
 
+@job
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which of the service's calls each request was, and on which target."""
     return calls.classified(_log(spark, data_dir))
 
 
+@job
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize failed requests by status and error text."""
     return calls.error_summary(_log(spark, data_dir))
 
 
+@job
 def request_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily latency percentiles, to tune the batch size and the timeout."""
     return calls.daily_latency(_log(spark, data_dir))
 
 
+@job
 def concurrency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hour by hour whether writes broke the limit on concurrent row requests."""
     return concurrency.hourly_concurrency(_log(spark, data_dir))
 
 
+@job
 def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batches that retries delivered more than once."""
-    return deliveries.repeated_batches(_log(spark, data_dir))
+    return deliveries.repeated_batches(spread(_log(spark, data_dir)))
 
 
+@job
 def run_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each past write a receipt, exposing half-finished ones and oversized requests."""
-    return deliveries.receipts_by_run(_log(spark, data_dir))
+    return deliveries.receipts_by_run(spread(_log(spark, data_dir)))
 
 
+@job
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report when each table was last cleared and loaded, and how many rows it got since."""
     tables = read_table(spark, data_dir, "service_tables")
     return deliveries.freshness_by_table(_log(spark, data_dir), tables)
 
 
+@job
 def payload_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every logged row against its table's declared columns."""
     tables = read_table(spark, data_dir, "service_tables")
-    return payloads.nonconforming_values(_log(spark, data_dir), tables)
+    return payloads.nonconforming_values(spread(_log(spark, data_dir)), tables)
 
 
+@job
 def decode_people_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the person rows that were delivered, which the service would never return."""
 
@@ -68,11 +78,12 @@ def decode_people_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_no",
         as_string(field("name")).alias("name"),
         as_integer(field("age")).alias("age"),
-        utc_date(parse_datetime(as_string(field("birthday")))).alias("birthday"),
-        parse_datetime(as_string(field("timestamp"))).alias("recorded_at"),
+        parse_datetime(as_string(field("birthday"))).cast("date").alias("birthday"),
+        utc_instant(parse_datetime(as_string(field("timestamp")))).alias("recorded_at"),
     )
 
 
+@job
 def resend_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the batches that were never accepted, and set the hopeless ones aside."""
     service = job_service(spark)

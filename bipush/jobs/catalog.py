@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bipush.jobs import job
 from bipush.jobs.common import output_folder
 from bipush.plans.outcomes import Catalog, write_outcomes
 from bipush.plans.schemas import column_drift, creation_bodies, defined_columns, schema_checks
@@ -17,6 +18,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(*(read_table(spark, data_dir, f"service_{name}") for name in Catalog._fields))
 
 
+@job
 def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reachable group, dataset and table, from a service restored from the snapshot."""
     snapshot, service = read_catalog(spark, data_dir), Service.offline(spark)
@@ -26,16 +28,19 @@ def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.format(FORMAT).option("level", "all").load()
 
 
+@job
 def plan_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what each queued write would do, or why it would fail."""
     return write_outcomes(read_table(spark, data_dir, "write_queue"), read_catalog(spark, data_dir))
 
 
+@job
 def validate_write_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each queued write for unsupported types and repeated column names."""
     return schema_checks(read_table(spark, data_dir, "write_queue"))
 
 
+@job
 def dataset_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive whole datasets from the queue, since no table can be added to one later.
 
@@ -48,6 +53,7 @@ def dataset_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns
 
 
+@job
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns in which queued writes differ from their tables."""
     return column_drift(read_table(spark, data_dir, "write_queue"), read_catalog(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bipush.errors import SchemaError
 from bipush.functions.wire_types import wire_type
+from bipush.jobs import job
 from bipush.jobs.feeds import start_fanout
 from bipush.operators.publish import push
 from bipush.service.client import RetryPolicy
@@ -30,6 +31,7 @@ _TYPE_REPORT = """
 """
 
 
+@job
 def rehearse_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to publish whole tables as they are, and show which columns block the others."""
     service, report = Service.offline(spark), []
@@ -46,6 +48,7 @@ def rehearse_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, report, _TYPE_REPORT)
 
 
+@job
 def rehearse_writer_cap(
     spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (16, 3)
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def rehearse_writer_cap(
     return reduce(DataFrame.union, map(publish, widths))
 
 
+@job
 def rehearse_writer_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings through a brief outage, and count how often each was delivered."""
     readings = read_table(spark, data_dir, "readings").select("reading_id", "device_id", "note")
@@ -80,6 +84,7 @@ def rehearse_writer_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
 
 
+@job
 def rehearse_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the people while the first token runs out and every writer is throttled."""
     people = read_table(spark, data_dir, "people").select("person_id", "name", "age", "recorded_at")
@@ -90,6 +95,7 @@ def rehearse_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.journal.table_rows(spark, receipt.target)
 
 
+@job
 def rehearse_stream_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the two-table message feed between its deliveries, restart it, and count copies."""
     healthy = Service.offline(spark)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bipush.functions.text import distinct_tags
+from bipush.jobs import job
 from bipush.jobs.common import job_service
-from bipush.operators.matching import matching_messages
+from bipush.operators.matching import term_filter
 from bipush.operators.publish import push
 from bipush.service.config import Service
 from bipush.service.protocol import EVICT_OLDEST
@@ -51,10 +52,9 @@ def start_live_posts(posts: DataFrame, **options: object) -> Feed:
 
 
 def start_tracked_posts(posts: DataFrame, terms: DataFrame, **options: object) -> Feed:
-    """Publish the messages that match a filter term. ``terms`` is read anew for each batch."""
+    """Publish the messages that match one of the filter terms."""
     messages = posts.select("post_id", "created_at", "text")
-    matches = partial(matching_messages, terms=terms)
-    return push_stream(messages, "Tracked Posts", "Posts", shape=matches, **options)
+    return push_stream(messages, "Tracked Posts", "Posts", shape=term_filter(terms), **options)
 
 
 def start_unique_posts(posts: DataFrame, **options: object) -> Feed:
@@ -117,12 +117,14 @@ def start_status_board(readings: DataFrame, **options: object) -> Feed:
     return push_stream(board, "Status Board", "Devices", output_mode="complete", **options)
 
 
+@job
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every event of a stream to a table that is found or created once."""
     start = partial(push_stream, dataset="Activity", table="Events")
     return _replayed(read_table(spark, data_dir, "events"), "event_id", start)
 
 
+@job
 def stream_posts_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the message stream into a message table and a tag table."""
     service = job_service(spark)
@@ -131,6 +133,7 @@ def stream_posts_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("table_name", "id", "created_at", "text", "tag", "screen_name")
 
 
+@job
 def stream_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the messages to the hosted service, with oldest-first retention.
 
@@ -140,23 +143,27 @@ def stream_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(read_table(spark, data_dir, "posts"), "received_at", start_live_posts)
 
 
+@job
 def stream_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the streamed messages that match the stored filter terms."""
     start = partial(start_tracked_posts, terms=read_table(spark, data_dir, "track_terms"))
     return _replayed(_posts(spark, data_dir, "post_id", "created_at", "text"), "received_at", start)
 
 
+@job
 def stream_unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each streamed message once, so that dashboard counts stay true."""
     posts = _posts(spark, data_dir, "post_id", "user_id", "text", "created_at")
     return _replayed(posts, "received_at", start_unique_posts)
 
 
+@job
 def stream_tag_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table by the running top 100 tags after every batch."""
     return _replayed(_posts(spark, data_dir, "hashtags"), "received_at", start_tag_leaderboard)
 
 
+@job
 def stream_tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish hourly tag counts as the hours close, and the last hours when the stream ends."""
     service = job_service(spark)
@@ -166,6 +173,7 @@ def stream_tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.journal.table_rows(spark, *feed.targets.values())
 
 
+@job
 def stream_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table by each device's newest reading after every batch."""
     readings = read_table(spark, data_dir, "readings").select(

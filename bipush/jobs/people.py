@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bipush.functions.encoding import encode_rows
 from bipush.functions.wire_types import wire_columns
+from bipush.jobs import job
 from bipush.jobs.common import refresh_dashboard
 from bipush.operators.incremental import merge_latest
 from bipush.operators.publish import Receipt, push
@@ -44,11 +45,13 @@ def person_records(people: DataFrame) -> RDD:
     return people.select("name", "age", "birthday", "recorded_at").rdd.map(Person.from_row)
 
 
+@job
 def tabulate_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn distributed ``Person`` records into the table that their type declares."""
     return from_records(spark, person_records(read_table(spark, data_dir, "people")), Person)
 
 
+@job
 def encode_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each person record as the JSON object that the service would receive."""
     people = read_table(spark, data_dir, "people").select(
@@ -57,6 +60,7 @@ def encode_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_rows(people, keep=["person_id"])
 
 
+@job
 def publish_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish records and distinct people by group and age band, with all subtotals.
 
@@ -89,6 +93,7 @@ def refresh_current_people(load: DataFrame, store: str, service: Service) -> Rec
     return push(current, "Current People", "People", "overwrite", service=service)
 
 
+@job
 def rehearse_group_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each person to their team's group, offline, and report what each group received.
 
@@ -98,24 +103,25 @@ def rehearse_group_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     service = Service.offline(spark)
     service.transport.restore_groups(read_table(spark, data_dir, "service_groups"))
     people = read_table(spark, data_dir, "people").select("group_name", "person_id", "name", "age")
-    targets = push_by_group(people, "group_name", "Roster", "People", service=service)
+    routing = push_by_group(people, "group_name", "Roster", "People", service=service)
 
-    routes = local_table(
+    routed = local_table(
         spark,
-        [(name, target.group_id, target.rows_path) for name, target in targets.items()],
-        "routed_name string, group_id string, url_path string",
+        [(name, target.group_id, target.rows_path) for name, target in routing.targets.items()],
+        "name string, group_id string, url_path string",
     )
+    unknown = routing.unrouted.select(F.col("group_name").alias("name"), "error").distinct()
+    outcomes = routed.unionByName(unknown, allowMissingColumns=True)
     delivered = (
         service.journal.row_requests(spark, wire_columns(people.select("age").schema))
         .select("url_path", F.inline("rows"))
         .groupBy("url_path")
         .agg(F.count("*").alias("rows_delivered"), F.sum("age").alias("age_sum"))
     )
-    not_found = F.format_string("group %s not found", "group_name")
     return (
         people.groupBy("group_name")
         .agg(F.count("*").alias("n_rows"))
-        .join(routes, F.col("group_name").eqNullSafe(F.col("routed_name")), "left")
+        .join(outcomes, F.col("group_name").eqNullSafe(F.col("name")), "left")
         .join(delivered, "url_path", "left")
         .select(
             "group_name",
@@ -123,6 +129,6 @@ def rehearse_group_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_rows",
             F.zeroifnull("rows_delivered").alias("rows_delivered"),
             F.zeroifnull("age_sum").alias("age_sum"),
-            F.when(F.col("url_path").isNull(), not_found).alias("error"),
+            "error",
         )
     )

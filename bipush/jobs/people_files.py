@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bipush.functions.wire_types import BOOLEAN, DATETIME, DOUBLE, INT64, STRING
+from bipush.jobs import job
 from bipush.jobs.common import job_service, output_folder
 from bipush.operators.publish import Receipt, push
 from bipush.service.config import Service
 from bipush.service.protocol import WireColumn
 from bipush.sources import json_lines
 from bipush.sources.lines import parse_people_lines, unpack_lines
-from bipush.sources.tables import read_table
+from bipush.sources.tables import read_table, spread
 from bipush.storage import Folder, materialize, new_folder
 from bipush.streaming.sink import Feed, push_stream
 
@@ -104,6 +105,7 @@ def start_json_feed(lines: DataFrame, quarantine: str, **options: object) -> Fee
     )
 
 
+@job
 def publish_people_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived text files and publish their people, setting bad lines aside."""
     service = job_service(spark)
@@ -112,11 +114,13 @@ def publish_people_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.journal.table_rows(spark, receipt.target)
 
 
+@job
 def publish_people_text_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the archived text files without a bad line, and report on each file."""
     return load_whole_files(read_table(spark, data_dir, "people_lines"), job_service(spark))
 
 
+@job
 def people_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every bad text line with its place and reason, for repair at the source."""
     lines = parse_people_lines(read_table(spark, data_dir, "people_lines"))
@@ -124,21 +128,23 @@ def people_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(rejects, output_folder(spark, "rejected-lines"))
 
 
+@job
 def publish_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived JSON-lines files and publish them under an inferred schema.
 
     Every field is published. The usual ones are returned, and null if they have another type.
     """
     service = job_service(spark)
-    files = unpack_lines(read_table(spark, data_dir, "people_json"))
+    files = unpack_lines(spread(read_table(spark, data_dir, "people_json")))
     receipt = load_json_files(spark, files, output_folder(spark, "bad-lines").uri, service)
     objects = service.journal.table_objects(spark, receipt.target)
     return objects.select(*(json_lines.typed_field(c).alias(c.name) for c in _USUAL_COLUMNS))
 
 
+@job
 def infer_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each JSON field's wire type per file and overall, to see drift before publishing."""
-    parsed = json_lines.parse_lines(read_table(spark, data_dir, "people_json"))
+    parsed = json_lines.parse_lines(spread(read_table(spark, data_dir, "people_json")))
     # Stored, so that the lines are parsed once for both uses.
     per_file = materialize(json_lines.field_profile(parsed, by=["file_name"]))
     overall = per_file.groupBy("field_name").agg(F.bit_or("kinds").alias("all_kinds"))
@@ -152,6 +158,7 @@ def infer_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stream_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived JSON-lines files into a watched folder and publish them as a stream."""
     service = job_service(spark)

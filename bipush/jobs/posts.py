@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bipush.functions.datetimes import utc_date
 from bipush.functions.text import distinct_tags, tags_of
+from bipush.jobs import job
 from bipush.jobs.common import refresh_dashboard
 from bipush.operators.chains import roots_of
 from bipush.operators.ordering import first_per_key
@@ -23,6 +24,7 @@ def first_deliveries(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return first_per_key(narrow, ["post_id"], ["received_at"]).drop("received_at")
 
 
+@job
 def publish_flattened_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every delivery as a flat row, since the service refuses nested columns."""
     tags = F.array_join("hashtags.text", " ")
@@ -40,6 +42,7 @@ def publish_flattened_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def publish_top_tags(spark: SparkSession, data_dir: str, per_day: int = 20) -> DataFrame:
     """Publish each UTC day's leading tags, with the number of their posts and authors.
 
@@ -63,6 +66,7 @@ def publish_top_tags(spark: SparkSession, data_dir: str, per_day: int = 20) -> D
     return refresh_dashboard(leading, "Top Tags", "Tags")
 
 
+@job
 def publish_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each tag's uses and an estimate of its authors. Only sketches are shuffled."""
     authors = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_SIZE_LOG2))
@@ -75,6 +79,7 @@ def publish_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(reach, "Tag Reach", "Tags")
 
 
+@job
 def publish_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one summary row per author, under their latest screen name."""
     posts = first_deliveries(
@@ -103,6 +108,7 @@ def publish_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(authors, "Author Activity", "Authors")
 
 
+@job
 def publish_reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per conversation: a root post and all replies below it, at any depth."""
     deliveries = read_table(spark, data_dir, "posts")

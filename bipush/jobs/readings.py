@@ -9,6 +9,7 @@ from bipush.functions.datetimes import datetime_text, utc_hour
 from bipush.functions.encoding import conform, format_datetimes
 from bipush.functions.numbers import finite_or_null
 from bipush.functions.wire_types import wire_columns
+from bipush.jobs import job
 from bipush.jobs.common import job_service, refresh_dashboard
 from bipush.operators.batching import keyed_batch_payloads
 from bipush.operators.losses import wire_losses
@@ -25,11 +26,13 @@ def publishable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings").drop(*_UNPUBLISHABLE)
 
 
+@job
 def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the readings to the service's column types."""
     return conform(publishable_readings(spark, data_dir))
 
 
+@job
 def reading_times(
     spark: SparkSession, data_dir: str, time_zone: str = "America/New_York"
 ) -> DataFrame:
@@ -46,6 +49,7 @@ def reading_times(
     return format_datetimes(times, time_zone)
 
 
+@job
 def site_payloads(spark: SparkSession, data_dir: str, batch_size: int = 250) -> DataFrame:
     """Build each site's request bodies, in order of reading."""
     readings = read_table(spark, data_dir, "readings").select(
@@ -55,11 +59,13 @@ def site_payloads(spark: SparkSession, data_dir: str, batch_size: int = 250) ->
     return payloads.withColumnsRenamed({"first": "first_id", "last": "last_id"})
 
 
+@job
 def reading_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of the readings that publishing would alter."""
     return wire_losses(read_table(spark, data_dir, "readings"), "reading_id")
 
 
+@job
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all readings through Spark's own writer interface, configured by options."""
     service = job_service(spark)
@@ -74,6 +80,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.journal.table_rows(spark, target)
 
 
+@job
 def publish_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish figures per site and UTC hour, few enough rows for any number of readings."""
     power = finite_or_null(F.col("power_w"))

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from bipush.audit.payloads import created_tables
 from bipush.functions.numbers import finite_or_null
+from bipush.jobs import job
 from bipush.jobs.common import job_service, refresh_dashboard
 from bipush.operators.publish import push_tables
-from bipush.sources.tables import read_table
+from bipush.sources.tables import read_table, spread
 
 _WAREHOUSE_TABLES = ("nation", "customer", "orders", "lineitem")
 
 
+@job
 def publish_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish order counts and revenue by month and status."""
     monthly = (
@@ -32,6 +34,7 @@ def publish_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(monthly, "Monthly Orders", "Months")
 
 
+@job
 def publish_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every order line with its order date, segment and nation, as one flat table.
 
@@ -43,7 +46,8 @@ def publish_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     buyers = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left")
     bought = orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"), "left")
-    facts = lineitem.join(bought, F.col("l_orderkey") == F.col("o_orderkey"), "left").select(
+    lines = spread(lineitem).join(bought, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    facts = lines.select(
         "l_orderkey",
         "l_linenumber",
         F.col("o_orderdate").alias("ordered_at"),
@@ -55,10 +59,11 @@ def publish_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(facts, "Order Facts", "Lines")
 
 
+@job
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four order tables as one dataset, and summarize what each of them received."""
     service = job_service(spark)
-    frames = {name: read_table(spark, data_dir, name) for name in _WAREHOUSE_TABLES}
+    frames = {name: spread(read_table(spark, data_dir, name)) for name in _WAREHOUSE_TABLES}
     receipts = push_tables(frames, "Warehouse", "overwrite", service=service)
 
     def summary(name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bipush.functions.text import distinct_words
+from bipush.jobs import job
 from bipush.jobs.common import refresh_dashboard
 from bipush.jobs.posts import first_deliveries
 from bipush.sources.tables import read_table
@@ -40,6 +41,7 @@ def with_sentiment(messages: DataFrame, rated: DataFrame) -> DataFrame:
     )
 
 
+@job
 def publish_post_sentiment(
     spark: SparkSession, data_dir: str, holdout_start: datetime = DEFAULT_HOLDOUT_START
 ) -> DataFrame:

@@ -82,10 +82,10 @@ def keyed_batch_payloads(
     ``first`` and ``last`` value of ``order_by``, and ``body``. A key may span many tasks.
     """
     batch_size = positive_count("batch_size", batch_size)
-    rows = encode_rows(frame.withColumn("_order", F.col(order_by)), time_zone, [*by, "_order"])
-    numbered = with_row_index(rows, by, ["_order"], "_index")
+    numbered = with_row_index(frame, by, [order_by], "_index").withColumn("_order", F.col(order_by))
+    rows = encode_rows(numbered, time_zone, keep=[*by, "_order", "_index"])
     in_order = F.sort_array(F.collect_list(F.struct("_index", ROW_JSON)))[ROW_JSON]
-    return numbered.groupBy(*by, F.expr(f"_index div {batch_size}").alias("batch_no")).agg(
+    return rows.groupBy(*by, F.expr(f"_index div {batch_size}").alias("batch_no")).agg(
         F.count("*").alias("n_rows"),
         F.min("_order").alias("first"),
         F.max("_order").alias("last"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bipush.storage import Folder, materialize
 
+_RESOLVED, _OPEN = "resolved=true", "resolved=false"
+
 
 def roots_of(links: DataFrame, workspace: Folder) -> DataFrame:
     """The ``root`` above each ``node`` that has one, and its ``depth`` in steps from there.
@@ -16,42 +18,57 @@ def roots_of(links: DataFrame, workspace: Folder) -> DataFrame:
     ``links`` has one row per ``node``, with its ``parent``. A root is a node whose parent is null
     or absent. Roots themselves get no row, and neither do nodes that lead into a cycle.
 
-    In each pass, every unresolved node takes over its ancestor's ancestor, which doubles its
-    reach. A chain of depth d takes about log2(d) passes, each over the unresolved nodes only.
-    Passes are stored in ``workspace``, so a lost executor costs one pass at most.
+    In each pass, every open node takes over its ancestor's ancestor, which doubles its reach, so
+    a chain of depth d takes about log2(d) passes. A pass reads only what the one before it wrote
+    to ``workspace``: passes shrink as nodes are resolved, and a lost executor costs one at most.
+    Each join feeds a write directly, which leaves Spark free to split a much-answered parent.
     """
+    spark = links.sparkSession
     nodes = links.select(F.col("node").alias("parent"))
-    # Null parents go before the join: they would all meet in one task.
-    edges = links.where(F.col("parent").isNotNull()).join(nodes, "parent", "left_semi")
-    edges = materialize(edges.select("node", "parent"), workspace / "edges")
-    inner = edges.select(F.col("node").alias("parent"), F.lit(False).alias("resolved"))
-    reach = edges.join(inner, "parent", "left").select(
+    edges = materialize(links.join(nodes, "parent", "left_semi"), workspace / "edges")
+    inner_nodes = edges.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    reached = edges.join(inner_nodes, "parent", "left").select(
         "node",
         F.col("parent").alias("ancestor"),
         F.lit(1).cast("bigint").alias("depth"),
-        F.col("resolved").isNull().alias("resolved"),
+        F.col("node").alias("via"),
+        F.lit(1).cast("bigint").alias("via_depth"),
+        F.col("has_parent").isNull().alias("resolved"),
+    )
+    reader, finished = spark.read.schema(reached.drop("resolved").schema), []
+    for pass_no in itertools.count():
+        folder = workspace / f"pass-{pass_no}"
+        reached.write.partitionBy("resolved").parquet(folder.uri)
+        # Every chain's shallowest open node is resolved in each pass, so only cycles can stall.
+        if not folder.has(_RESOLVED):
+            break
+        finished.append((folder / _RESOLVED).uri)
+        if not folder.has(_OPEN):
+            break
+        reached = _jump(reader.parquet((folder / _OPEN).uri), reader.parquet(finished[-1]))
+    return reader.parquet(*finished).select("node", F.col("ancestor").alias("root"), "depth")
+
+
+def _jump(open_nodes: DataFrame, just_resolved: DataFrame) -> DataFrame:
+    """Advance the open nodes by one pass.
+
+    An open node's ancestor is open itself, was just resolved, or was resolved earlier. In the
+    last case, the node halfway between the two was just resolved ``via`` that ancestor.
+    """
+    pointer = ["node", "ancestor", "depth"]
+    earlier = just_resolved.select("via", "ancestor", "via_depth")
+    resolved = just_resolved.select(pointer).union(earlier).distinct()
+    below = open_nodes.alias("below")
+    above = (
+        open_nodes.select(*pointer, F.lit(False).alias("resolved"))
+        .union(resolved.withColumn("resolved", F.lit(True)))
+        .alias("above")
     )
-    resolved = []
-    while True:
-        progress = Observation()
-        counted = reach.observe(
-            progress, F.count_if("resolved").alias("resolved"), F.count("*").alias("nodes")
-        )
-        reach = materialize(counted, workspace / f"pass-{len(resolved)}")
-        resolved.append(reach.where("resolved"))
-        known = reduce(DataFrame.union, resolved)
-        # A pass that resolves nothing leaves only cycles: any chain has a shallowest open node.
-        if progress.get["resolved"] in (0, progress.get["nodes"]):
-            return known.select("node", F.col("ancestor").alias("root"), "depth")
-        unresolved = reach.where(~F.col("resolved"))
-        reach = _jump(unresolved, known.union(unresolved))
-
-
-def _jump(nodes: DataFrame, ancestors: DataFrame) -> DataFrame:
-    below, above = nodes.alias("below"), ancestors.alias("above")
     return below.join(above, F.col("below.ancestor") == F.col("above.node")).select(
         "below.node",
         "above.ancestor",
         (F.col("below.depth") + F.col("above.depth")).alias("depth"),
+        F.col("above.node").alias("via"),
+        F.col("above.depth").alias("via_depth"),
         "above.resolved",
     )

@@ -115,9 +115,11 @@ class Outbox:
 
     def stage(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` at full width, and return it with one partition per writer."""
-        staged = materialize(frame, self.folder.new_child("rows"))
-        n_partitions = max(len(staged.inputFiles()), 1)
-        return cap_partitions(staged, min(n_partitions, self.service.max_partitions))
+        folder = self.folder.new_child("rows")
+        staged = materialize(frame, folder)
+        # Each partition left one file. Reading could split it, and give a narrow input more writers.
+        n_files = sum(entry.extension == "parquet" for entry in folder.entries())
+        return cap_partitions(staged, min(max(n_files, 1), self.service.max_partitions))
 
     def deliver(self, staged: DataFrame, cut: Cutter) -> Totals:
         """Send staged rows, running failed writers again for as long as that gets further.

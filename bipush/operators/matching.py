@@ -2,35 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bipush.functions.evaluation import evaluate_once, explode_once, keep_present
 from bipush.functions.text import distinct_words
 
+# Up to this many terms, trying each on every message costs less than a join.
+MAX_INLINE_TERMS = 200
+
 
-def matching_messages(messages: DataFrame, terms: DataFrame) -> DataFrame:
-    """The rows whose ``text`` has all the words of some ``term``, with ``n_terms`` matched.
+def term_filter(
+    terms: DataFrame, max_inline: int = MAX_INLINE_TERMS
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose ``text`` has all the words of some ``term``.
 
-    Each term is indexed under one of its words, and a message meets only the terms indexed under
-    its own words. So the work grows with the matches, not with messages times terms. Spark
-    broadcasts the index while it is small, and then only the matches are shuffled.
+    It adds ``n_terms``, the number of distinct terms matched. A term without words matches
+    nothing. A few terms become part of the plan, and nothing is shuffled; more are joined.
     """
-    index = (
-        terms.select("term")
-        .distinct()
-        .select(distinct_words(F.col("term")).alias("_needed"))
-        .withColumn("_word", F.get("_needed", 0))
-    )
-    words = (
-        # The number keeps equal rows apart, so that each of them is returned.
-        messages.withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_words", distinct_words(F.col("text")))
-        .withColumn("_word", F.explode("_words"))
-    )
-    return (
-        words.join(index, "_word")
-        .where(F.size(F.array_except("_needed", "_words")) == 0)
-        .groupBy("_row", *messages.columns)
-        .agg(F.count("*").alias("n_terms"))
-        .drop("_row")
+    needs = terms.select("term").distinct().withColumn("needed", distinct_words(F.col("term")))
+    needs = needs.where(F.size("needed") > 0)
+    few = [row.needed for row in needs.take(max_inline + 1)]
+    if len(few) > max_inline:
+        return partial(_match_joined, needs)
+    return partial(keep_present, name="n_terms", value=_count_inline(few))
+
+
+def _count_inline(word_lists: list[list[str]]) -> Column:
+    """The number of terms that ``text`` matches, or null. Most texts have no word of any term."""
+    needs = F.from_json(F.lit(json.dumps(word_lists)), "array<array<string>>")
+    vocabulary = sorted({word for words in word_lists for word in words})
+
+    def count(words: Column) -> Column:
+        matched = F.size(F.filter(needs, lambda needed: _has_all(words, needed))).cast("bigint")
+        return F.when(F.size(words) > 0, evaluate_once(matched, lambda n: F.when(n > 0, n)))
+
+    known_words = F.filter(distinct_words(F.col("text")), lambda word: word.isin(vocabulary))
+    return evaluate_once(known_words, count)
+
+
+def _match_joined(needs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Index each term under one of its words, so that a text meets only terms that might match."""
+    texts = messages.select("text", distinct_words(F.col("text")).alias("words"))
+    counts = (
+        explode_once(texts, "words", "word")
+        .join(needs, F.col("word") == F.get("needed", 0))
+        .where(_has_all(F.col("words"), F.col("needed")))
+        .groupBy("text")
+        .agg(F.count_distinct("term").alias("n_terms"))
     )
+    return messages.join(counts, "text").select(*messages.columns, "n_terms")
+
+
+def _has_all(words: Column, needed: Column) -> Column:
+    return F.forall(needed, lambda word: F.array_contains(words, word))

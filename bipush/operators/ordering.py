@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bipush.storage import materialize
@@ -28,29 +28,26 @@ def with_row_index(
 ) -> DataFrame:
     """Number the rows of each key from 0, without gathering a key in one task.
 
-    Rows are split into even ranges of key and order. Each range numbers its own rows and adds
-    the count of its key's rows in earlier ranges. The split comes from a sample, so it is stored:
-    both uses, and any retry, must see the same one.
+    Rows are sorted into even ranges of key and order, and numbered within their range. Only the
+    counts per range and key pass through a window, to find how many rows lie in earlier ranges.
+    The ranges come from a sample, so they are stored: both uses, and any retry, must see the same.
     """
-    ranged = materialize(
-        frame.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_key", F.struct(*by))
-    earlier = Window.partitionBy("_key").orderBy("_range")
-    offsets = (
+    in_order = frame.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialize(in_order.withColumns(places)).withColumn("_key", F.struct(*by))
+    earlier = F.sum("_size").over(Window.partitionBy("_key").orderBy("_range")) - F.col("_size")
+    shifts = (
         ranged.groupBy("_key", "_range")
-        .agg(F.count("*").alias("_size"))
-        .select("_key", "_range", (F.sum("_size").over(earlier) - F.col("_size")).alias("_offset"))
-    )
-    within_range = Window.partitionBy("_key", "_range").orderBy(*order_by)
-    return (
-        ranged.withColumn("_place", F.row_number().over(within_range))
-        .join(offsets, ["_key", "_range"])
-        .withColumn(name, F.col("_offset") + F.col("_place") - 1)
-        .drop("_key", "_range", "_offset", "_place")
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first_place"))
+        .select("_key", "_range", (earlier - F.col("_first_place")).alias("_shift"))
     )
+    index = (F.col("_place") + F.col("_shift")).alias(name)
+    return ranged.join(shifts, ["_key", "_range"]).select("*", index).drop("_key", "_shift", *places)
 
 
-def _one_per_key(frame: DataFrame, key: Sequence[str], order_by: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    frame: DataFrame, key: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
     # The remaining columns break ties, so that a retry picks the same row.
     rest = [name for name in frame.columns if name not in (*key, *order_by)]
     picked = frame.groupBy(*key).agg(pick(F.struct(*order_by, *rest)).alias("_picked"))

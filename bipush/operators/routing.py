@@ -6,21 +6,33 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bipush.functions.encoding import ROW_JSON, encode_rows
 from bipush.functions.wire_types import wire_columns
 from bipush.operators.batching import cut_bodies
 from bipush.operators.delivery import Batch, open_outbox
-from bipush.operators.targets import DatasetWrite, SaveMode, ids_by_name
+from bipush.operators.targets import GROUP_NOT_FOUND, DatasetWrite, SaveMode, ids_by_name
 from bipush.service.config import Service
 from bipush.service.protocol import Target
 from bipush.sources.tables import local_table
 
 
+class Routing(NamedTuple):
+    """The ``targets`` that received rows, by group name, and the rows that could not be sent.
+
+    ``unrouted`` is lazy. It has the input's columns, and an ``error`` that names the group.
+    """
+
+    targets: dict[str | None, Target]
+    unrouted: DataFrame
+
+
 def push_by_group(
     frame: DataFrame,
     group_column: str,
@@ -29,12 +41,11 @@ def push_by_group(
     mode: str = "errorifexists",
     *,
     service: Service | None = None,
-) -> dict[str | None, Target]:
+) -> Routing:
     """Publish rows to the same dataset and table name in many groups, in one pass over them.
 
     ``group_column`` holds group names, null for the account's own space, and is not published.
-    Returns the target of every name that received rows. Rows naming a group that the service
-    doesn't list are not sent, and do not stop the others.
+    Rows naming a group that the service doesn't list are handed back, and do not stop the others.
 
     All groups share the same writers. So the limit on concurrent requests holds over the whole
     write, and a large group is spread over all writers instead of holding up one.
@@ -46,7 +57,8 @@ def push_by_group(
     with service.connect() as client, open_outbox(spark, service, client.run_id) as outbox:
         group_ids = {None: None, **ids_by_name(client.groups())}
         listed = local_table(spark, [(name,) for name in group_ids], "name string")
-        routable = frame.join(listed, frame[group_column].eqNullSafe(listed["name"]), "left_semi")
+        is_listed = frame[group_column].eqNullSafe(listed["name"])
+        routable = frame.join(listed, is_listed, "left_semi")
         rows = encode_rows(routable, service.time_zone, keep=[group_column]).toDF("group", ROW_JSON)
         staged = outbox.stage(rows.sortWithinPartitions("group"))
         # No more names can be left than the service's listing holds.
@@ -55,7 +67,8 @@ def push_by_group(
             write.check(client, group_ids[name])
         targets = {name: write.prepare(client, group_ids[name])[table] for name in names}
         outbox.deliver(staged, partial(_cut_by_group, targets, service.batch_size))
-    return targets
+    error = F.format_string(GROUP_NOT_FOUND, group_column)
+    return Routing(targets, frame.join(listed, is_listed, "left_anti").withColumn("error", error))
 
 
 def _cut_by_group(

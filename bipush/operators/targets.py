@@ -10,6 +10,8 @@ from bipush.errors import OptionError, TargetError
 from bipush.service.client import Client, Listed
 from bipush.service.protocol import EVICT_OLDEST, KEEP_ALL, Columns, Target
 
+GROUP_NOT_FOUND = "group %s not found"
+
 
 class SaveMode(Enum):
     """What a write does if its dataset exists. A missing dataset is created in every mode."""
@@ -45,7 +47,7 @@ def resolve_group(client: Client, name: str | None) -> str | None:
         return None
     group_id = ids_by_name(client.groups()).get(name)
     if group_id is None:
-        raise TargetError(f"group {name} not found")
+        raise TargetError(GROUP_NOT_FOUND % name)
     return group_id
 
 

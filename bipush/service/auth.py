@@ -4,12 +4,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
-
-import requests
-
-from bipush.errors import ServiceError
-from bipush.service.protocol import DEFAULT_TIMEOUT_SECONDS
 
 TokenSource = Callable[[], str]
 
@@ -34,37 +28,3 @@ class Credentials:
 
     def renew(self) -> None:
         self._token, self._issued_at = self._source(), time.time()
-
-
-@dataclass(frozen=True)
-class PasswordLogin:
-    """A token source that signs in with the OAuth 2.0 password grant (RFC 6749, section 4.3)."""
-
-    token_uri: str
-    client_id: str
-    username: str
-    password: str = field(repr=False)
-    resource: str | None = None
-    timeout: float = DEFAULT_TIMEOUT_SECONDS
-    new_session: Callable[[], requests.Session] = requests.Session
-
-    def __call__(self) -> str:
-        form = {
-            "grant_type": "password",
-            "client_id": self.client_id,
-            "username": self.username,
-            "password": self.password,
-            "resource": self.resource,
-        }
-        try:
-            with self.new_session() as session:
-                answer = session.post(
-                    self.token_uri, data=form, timeout=self.timeout, allow_redirects=False
-                )
-        except requests.RequestException as error:
-            raise ServiceError(f"sign-in got no answer ({type(error).__name__})") from None
-        try:
-            return answer.json()["access_token"]
-        except (ValueError, LookupError, TypeError):
-            status = answer.status_code
-            raise ServiceError(f"sign-in gave no token (status {status})", status) from None

@@ -8,14 +8,14 @@ import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
 from bipush.errors import OptionError
 from bipush.service import protocol
-from bipush.service.auth import Credentials, PasswordLogin, TokenSource
+from bipush.service.auth import Credentials, TokenSource
 from bipush.service.client import Client, RetryPolicy
-from bipush.service.http import HttpTransport
 from bipush.service.journal import Journal, new_id
 from bipush.service.offline import OfflineTransport
 from bipush.storage import Folder, new_folder
@@ -43,6 +43,10 @@ class Service:
     def __post_init__(self) -> None:
         for name in _COUNT_SETTINGS:
             object.__setattr__(self, name, positive_count(name, getattr(self, name)))
+        try:
+            ZoneInfo(self.time_zone)
+        except (KeyError, ValueError, OSError):
+            raise OptionError(f"'time_zone' must be an IANA name: {self.time_zone!r}") from None
 
     @classmethod
     def from_session(cls, spark: SparkSession, tokens: TokenSource | None = None) -> Service:
@@ -50,11 +54,13 @@ class Service:
 
         Without ``tokens``, the settings must also hold an account to sign in with.
         """
-        transport = HttpTransport(_required(spark, "uri"))
+        # Imported here, as the HTTP library would add a third to the start-up of every Python task.
+        from bipush.service.http import HttpTransport, PasswordLogin
+
         journal = setting(spark, "journal")
         return cls(
-            transport,
-            Credentials(tokens or _password_login(spark)),
+            HttpTransport(_required(spark, "uri")),
+            Credentials(tokens or PasswordLogin(**_account(spark))),
             Journal(Folder.at(spark, journal)) if journal else None,
             **_tuning(spark),
         )
@@ -104,16 +110,16 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in values.items() if value is not None}
 
 
-def _password_login(spark: SparkSession) -> PasswordLogin:
-    def account(key: str) -> str:
+def _account(spark: SparkSession) -> dict[str, object]:
+    def secret(key: str) -> str:
         return os.environ.get(ENVIRONMENT_PREFIX + key.upper()) or _required(spark, key)
 
     timeout = setting(spark, "timeout") or protocol.DEFAULT_TIMEOUT_SECONDS
-    return PasswordLogin(
-        token_uri=_required(spark, "token.uri"),
-        client_id=account("clientid"),
-        username=account("username"),
-        password=account("password"),
-        resource=setting(spark, "token.resource"),
-        timeout=positive_count("timeout", timeout),
-    )
+    return {
+        "token_uri": _required(spark, "token.uri"),
+        "client_id": secret("clientid"),
+        "username": secret("username"),
+        "password": secret("password"),
+        "resource": setting(spark, "token.resource"),
+        "timeout": positive_count("timeout", timeout),
+    }

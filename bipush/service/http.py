@@ -1,15 +1,22 @@
-"""The transport to a hosted service."""
+"""Reaching a hosted service, and signing in to it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import requests
 
-from bipush.service.protocol import JSON_MEDIA_TYPE, Request, Response, Send
+from bipush.errors import ServiceError
+from bipush.service.protocol import (
+    DEFAULT_TIMEOUT_SECONDS,
+    JSON_MEDIA_TYPE,
+    Request,
+    Response,
+    Send,
+)
 
 
 @dataclass(frozen=True)
@@ -35,7 +42,7 @@ class HttpTransport:
             # A followed redirect would turn a POST into a GET, and report lost rows as accepted.
             answer = session.request(
                 request.method,
-                self.uri.rstrip("/") + request.path,
+                f"{self.uri.rstrip('/')}/{request.path.removeprefix('/')}",
                 data=request.body,
                 headers=headers,
                 timeout=timeout,
@@ -52,3 +59,37 @@ class HttpTransport:
             body=answer.content.decode("utf-8-sig", errors="replace"),
             retry_after=float(pause) if pause.isdecimal() else None,
         )
+
+
+@dataclass(frozen=True)
+class PasswordLogin:
+    """A token source that signs in with the OAuth 2.0 password grant (RFC 6749, section 4.3)."""
+
+    token_uri: str
+    client_id: str
+    username: str
+    password: str = field(repr=False)
+    resource: str | None = None
+    timeout: float = DEFAULT_TIMEOUT_SECONDS
+    new_session: Callable[[], requests.Session] = requests.Session
+
+    def __call__(self) -> str:
+        form = {
+            "grant_type": "password",
+            "client_id": self.client_id,
+            "username": self.username,
+            "password": self.password,
+            "resource": self.resource,
+        }
+        try:
+            with self.new_session() as session:
+                answer = session.post(
+                    self.token_uri, data=form, timeout=self.timeout, allow_redirects=False
+                )
+        except requests.RequestException as error:
+            raise ServiceError(f"sign-in got no answer ({type(error).__name__})") from None
+        try:
+            return answer.json()["access_token"]
+        except (ValueError, LookupError, TypeError):
+            status = answer.status_code
+            raise ServiceError(f"sign-in gave no token (status {status})", status) from None

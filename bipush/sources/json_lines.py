@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bipush.errors import SchemaError
 from bipush.functions import strict_json
 from bipush.functions.datetimes import parse_date
+from bipush.functions.evaluation import explode_once, keep_present
 from bipush.functions.wire_types import (
     BOOLEAN,
     DATETIME,
@@ -47,8 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The ``fields`` of the lines that are objects."""
-    # Catalyst would push a filter below the projection, and so parse every line twice.
-    return parsed.select(F.explode(F.array_compact(F.array("fields"))).alias("fields"))
+    return keep_present(parsed, "fields", F.col("fields")).select("fields")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def field_profile(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ``field_name``: the lines having it, those where it isn't null, and its ``kinds``."""
-    fields = parsed.select(*by, F.explode("fields").alias("field_name", "value"))
+    fields = explode_once(parsed, "fields", "field_name", "value")
     kinds = fields.select(*by, "field_name", strict_json.kind_of(F.col("value")).alias("kind"))
     return kinds.groupBy(*by, "field_name").agg(
         F.count("*").alias("n_present"),

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bipush.functions.evaluation import explode_once
 from bipush.storage import Folder
 
 
@@ -23,7 +24,7 @@ def windowed_counts(events: DataFrame, length: timedelta, grace: timedelta) -> D
     """
     delay = f"{grace.total_seconds():.0f} seconds"
     on_time = events.where(F.col("arrival_time") <= F.col("event_time") + grace)
-    keyed = on_time.select("event_time", F.explode("keys").alias("key"))
+    keyed = explode_once(on_time, "keys", "key").select("event_time", "key")
     # An event dated in the future would close windows early. Spark follows the slower of two
     # watermarks, so keyless ticks of the arrival clock hold them open.
     ticks = events.select(F.col("arrival_time").alias("event_time"))
