@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bipush.audit.log import decode_segment, each_once, is_accepted
 from bipush.functions.datetimes import utc_date
-from bipush.functions.strict_json import as_string, with_parsed_json
+from bipush.functions.strict_json import as_string, with_variants
 from bipush.service.protocol import DEFAULT_TIMEOUT_SECONDS, JSON_MEDIA_TYPE
 
 # The service's seven calls, each with its method and a pattern for its whole path.
@@ -57,7 +57,7 @@ def classified(log: DataFrame) -> DataFrame:
 def error_summary(log: DataFrame) -> DataFrame:
     """Failed requests, counted by status and by the text that a writer would report."""
     json_body = F.when(F.col("response_type").startswith(JSON_MEDIA_TYPE), F.col("response_body"))
-    failed = with_parsed_json(log.where(~is_accepted()), "response", json_body)
+    failed = with_variants(log.where(~is_accepted()), "response", json_body)
     message = as_string(F.try_variant_get("response", "$.error.message", "variant"))
     error_text = (
         F.when(F.col("status").isNull(), "no answer")

@@ -49,7 +49,8 @@ def _changes(log: DataFrame) -> DataFrame:
     """The net ``step`` of the level ``at`` each microsecond, per write and for the whole log."""
     sent = F.unix_micros("sent_at")
     ended = sent + F.col("duration_ms").cast("bigint") * 1000
-    requests = each_once(log.where(is_row_request()), "run_id", sent.alias("from"), ended.alias("to"))
+    spans = sent.alias("from"), ended.alias("to")
+    requests = each_once(log.where(is_row_request()), "run_id", *spans)
 
     start, end, day = F.col("from"), F.col("to"), F.col("day")
     days = F.sequence(_floor(start, _MICROS_PER_DAY), end, F.lit(_MICROS_PER_DAY))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from bipush.audit.log import (
     BATCH,
+    body_size,
     each_once,
     is_accepted,
     is_clear,
     is_row_request,
     table_requests,
-    with_body_size,
 )
 from bipush.service.protocol import MAX_ROWS_PER_REQUEST
 
@@ -21,16 +21,17 @@ _TABLE = ["dataset_id", "table_name"]
 
 def repeated_batches(log: DataFrame) -> DataFrame:
     """The batches accepted more than once, and the surplus rows that this left behind."""
-    accepted = with_body_size(log.where(is_row_request() & is_accepted()))
-    requests = each_once(accepted, *BATCH, "sent_at", "url_path", F.zeroifnull("n_rows").alias("n"))
-    first = F.min(F.struct("sent_at", "request_id", "url_path", "n"))
+    accepted = log.where(is_row_request() & is_accepted())
+    size = F.coalesce(body_size(), F.lit(0)).alias("size")
+    requests = each_once(accepted, *BATCH, "sent_at", "url_path", size)
+    first = F.min(F.struct("sent_at", "request_id", "url_path", "size"))
     return (
         requests.groupBy(*BATCH)
         .agg(
             F.count("*").alias("n_accepted"),
             first["request_id"].alias("first_request_id"),
             first["url_path"].alias("url_path"),
-            (F.sum("n") - first["n"]).alias("surplus_rows"),
+            (F.sum("size") - first["size"]).alias("surplus_rows"),
         )
         .where(F.col("n_accepted") > 1)
     )
@@ -39,12 +40,12 @@ def repeated_batches(log: DataFrame) -> DataFrame:
 def receipts_by_run(log: DataFrame) -> DataFrame:
     """Per write: its requests, batches and rows, and whether it was left half done."""
     requests = each_once(
-        with_body_size(log),
+        log,
         *BATCH,
         is_row_request().alias("is_batch"),
         is_clear().alias("is_clear"),
         is_accepted().alias("accepted"),
-        F.when(is_row_request(), F.col("n_rows")).alias("size"),
+        F.when(is_row_request(), body_size()).alias("size"),
     )
     batches = requests.groupBy(*BATCH, "is_batch").agg(
         F.count("*").alias("n_requests"),
@@ -77,10 +78,12 @@ def freshness_by_table(log: DataFrame, tables: DataFrame) -> DataFrame:
     it, so Spark broadcasts them, and the loads of a busy table are summed where they lie.
     """
     requests = table_requests(log.where(is_accepted()))
-    clears = requests.where(is_clear()).groupBy(*_TABLE).agg(F.max("sent_at").alias("last_clear_at"))
+    last_clear = F.max("sent_at").alias("last_clear_at")
+    clears = requests.where(is_clear()).groupBy(*_TABLE).agg(last_clear)
     listed = tables.select("dataset_id", F.col("name").alias("table_name"))
     cleared = listed.join(clears, _TABLE, "left")
-    loads = each_once(with_body_size(requests.where(is_row_request())), *_TABLE, "sent_at", "n_rows")
+    size = body_size().alias("n_rows")
+    loads = each_once(requests.where(is_row_request()), *_TABLE, "sent_at", size)
     is_held = F.col("last_clear_at").isNull() | (F.col("sent_at") > F.col("last_clear_at"))
     loaded = (
         loads.join(cleared, _TABLE)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bipush.functions.evaluation import evaluate_once, explode_once
-from bipush.functions.strict_json import members, with_parsed_json
+from bipush.functions.strict_json import members, parse_exactly, with_variants
 
 # The columns that tell one batch from another. Nulls in them are equal.
 BATCH = ["run_id", "task_no", "batch_no"]
@@ -56,21 +57,25 @@ def table_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def with_body_size(log: DataFrame) -> DataFrame:
-    """Add ``n_rows``, the number of rows in the body, or null if the body is unreadable.
+def body_size() -> Column:
+    """The number of rows in the body, or null if the body is unreadable.
 
-    A body is readable if it is a JSON object whose ``rows`` is an array of objects. Their content
-    is checked for syntax and skipped, so no value is built.
+    A body is readable if it is a JSON object whose ``rows`` is an array of objects.
     """
-    parsed = with_parsed_json(log, "n_rows", F.col("body"), "struct<rows: array<struct<>>>")
-    rows = F.col("n_rows.rows")
-    return parsed.withColumn("n_rows", F.when(~F.exists(rows, F.isnull), F.size(rows)))
+    rows = parse_exactly(F.col("body"), _body_of(T.StructType()))["rows"]
+    return F.array_size(_unless_any_null(rows))
 
 
 def body_rows(log: DataFrame) -> DataFrame:
-    """One row per object of each readable body, with its ``position`` and, as a map, the ``row``."""
-    parsed = with_parsed_json(log, "rows", F.col("body"), "struct<rows: array<variant>>")
-    objects = evaluate_once(
-        F.transform("rows.rows", members), lambda rows: F.when(~F.exists(rows, F.isnull), rows)
-    )
-    return explode_once(parsed.withColumn("rows", objects), "rows", "row").drop("body", "rows")
+    """One row per object of each readable body: its ``position``, and the ``row`` as a map."""
+    parsed = with_variants(log, "body", F.col("body"), _body_of(T.VariantType()))
+    objects = parsed.withColumn("body", _unless_any_null(F.transform("body.rows", members)))
+    return explode_once(objects, "body", "row").drop("body")
+
+
+def _body_of(row: T.DataType) -> T.StructType:
+    return T.StructType().add("rows", T.ArrayType(row))
+
+
+def _unless_any_null(elements: Column) -> Column:
+    return evaluate_once(elements, lambda array: F.when(~F.exists(array, F.isnull), array))

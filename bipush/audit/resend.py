@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bipush.audit.log import BATCH, each_once, is_accepted, is_clear, is_row_request, with_body_size
+from bipush.audit.log import BATCH, body_size, each_once, is_accepted, is_clear, is_row_request
 from bipush.operators.batching import cut_bodies
 from bipush.operators.delivery import Batch, Totals, open_outbox
 from bipush.service.config import Service
@@ -56,8 +56,11 @@ def lost_batches(log: DataFrame) -> DataFrame:
         .when(F.col("n_rows").isNull(), "unreadable")
         .otherwise("resent")
     )
-    judged = with_body_size(lost).join(clears, _table_path() == F.col("table_path"), "left")
-    return judged.select(*lost.columns, "n_rows", action.alias("action"))
+    return (
+        lost.withColumn("n_rows", body_size())
+        .join(clears, _table_path() == F.col("table_path"), "left")
+        .select(*lost.columns, "n_rows", action.alias("action"))
+    )
 
 
 def resend(batches: DataFrame, service: Service) -> Totals:

@@ -52,7 +52,8 @@ def _wall_clock(column: pa.Array, time_zone: str) -> pa.Array:
         return seconds
     # Arrow's own conversion knows no daylight saving after 2037.
     zone, distinct = ZoneInfo(time_zone), seconds.cast(pa.int64()).dictionary_encode()
-    offsets = [datetime.fromtimestamp(at, zone).utcoffset() for at in distinct.dictionary.to_pylist()]
+    instants = distinct.dictionary.to_pylist()
+    offsets = [datetime.fromtimestamp(instant, zone).utcoffset() for instant in instants]
     return pc.add(seconds, pa.array(offsets, pa.duration("s")).take(distinct.indices))
 
 

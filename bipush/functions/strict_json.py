@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bipush.functions.evaluation import evaluate_once
 from bipush.functions.wire_types import BOOLEAN, DOUBLE, INT64, STRING, UNSUPPORTED
@@ -32,26 +33,38 @@ _KINDS = {
 _KINDS_TEXT = ",".join(f"{prefix}:{kind}" for prefix, kind in _KINDS.items())
 
 
-def with_parsed_json(
-    frame: DataFrame, name: str, text: Column, shape: str = "variant"
-) -> DataFrame:
-    """Add ``text`` parsed as the type ``shape``; null unless it is exactly one such JSON value.
+def parse_exactly(text: Column, shape: T.DataType) -> Column:
+    """``text`` parsed as ``shape``; null unless it is exactly one JSON value of that shape.
 
-    Of a key repeated within an object the last value counts. Spark offers that only as a
-    session setting, which this function switches on.
+    Members that a struct leaves out are checked for syntax and skipped, which is cheap.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. To see that nothing follows it, the text is wrapped
-    # in an object whose only other key must be the text's hash, which the text itself cannot hold.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"entries":{"text":'), text, F.lit(',"'), seal, F.lit('":null}}'))
-    parsed = F.from_json(sealed, f"entries map<string,{shape}>, mismatch string", _STRICT)
+    # The parser stops after the first value. To see that nothing follows it, the text is placed
+    # in an object between two keys made of its hash, which the text itself cannot hold.
+    opening = F.xxhash64(text).cast("string")
+    closing = F.concat(opening, F.lit("."))
+    sealed = F.concat(
+        F.lit('{"entries":{"'), opening, F.lit('":'), text, F.lit(',"'), closing, F.lit('":null}}')
+    )
+    entries = T.StructField("entries", T.MapType(T.StringType(), shape))
+    schema = T.StructType([entries, T.StructField("mismatch", T.StringType())])
 
     def unseal(wrapper: Column) -> Column:
-        is_whole = F.map_keys(wrapper["entries"]) == F.array(F.lit("text"), seal)
-        return F.when(is_whole & wrapper["mismatch"].isNull(), wrapper["entries"]["text"])
+        is_whole = F.map_keys(wrapper["entries"]) == F.array(opening, closing)
+        return F.when(is_whole & wrapper["mismatch"].isNull(), F.map_values(wrapper["entries"])[0])
+
+    return evaluate_once(F.from_json(sealed, schema, _STRICT), unseal)
+
 
-    return frame.withColumn(name, evaluate_once(parsed, unseal))
+def with_variants(
+    frame: DataFrame, name: str, text: Column, shape: T.DataType = T.VariantType()
+) -> DataFrame:
+    """Add the column ``parse_exactly(text, shape)``, for a shape that holds variants.
+
+    Of a key repeated within an object the last value counts. For variants Spark offers that only
+    as a session setting, which this function switches on.
+    """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return frame.withColumn(name, parse_exactly(text, shape))
 
 
 def members(value: Column) -> Column:

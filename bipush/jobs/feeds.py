@@ -48,7 +48,8 @@ def start_fanout(posts: DataFrame, **options: object) -> Feed:
 
 def start_live_posts(posts: DataFrame, **options: object) -> Feed:
     """Publish messages for as long as they come, to a table that evicts its oldest rows."""
-    return push_stream(message_rows(posts), "Live Posts", "Posts", retention=EVICT_OLDEST, **options)
+    messages = message_rows(posts)
+    return push_stream(messages, "Live Posts", "Posts", retention=EVICT_OLDEST, **options)
 
 
 def start_tracked_posts(posts: DataFrame, terms: DataFrame, **options: object) -> Feed:

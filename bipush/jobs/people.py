@@ -89,7 +89,8 @@ def refresh_current_people(load: DataFrame, store: str, service: Service) -> Rec
     A person's latest record wins; ties go to the greatest age, then name, then birthday.
     """
     records = load.select("person_id", "name", "age", "birthday", "recorded_at")
-    current = merge_latest(records, ["person_id"], ["recorded_at", "age", "name", "birthday"], store)
+    precedence = ["recorded_at", "age", "name", "birthday"]
+    current = merge_latest(records, ["person_id"], precedence, store)
     return push(current, "Current People", "People", "overwrite", service=service)
 
 

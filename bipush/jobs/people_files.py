@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bipush.functions.wire_types import BOOLEAN, DATETIME, DOUBLE, INT64, STRING
+from bipush.functions.wire_types import BOOLEAN, DATETIME, DOUBLE, INT64, STRING, delivered_schema
 from bipush.jobs import job
 from bipush.jobs.common import job_service, output_folder
 from bipush.operators.publish import Receipt, push
@@ -51,7 +53,7 @@ def load_text_files(spark: SparkSession, path: str, quarantine: str, service: Se
 def load_whole_files(lines: DataFrame, service: Service) -> DataFrame:
     """Append the files that have no bad line at all, and return each file's outcome.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line``. Verdicts come from an aggregate and are
+    ``lines`` is as ``read_numbered_lines`` returns it. Verdicts come from an aggregate and are
     joined back, so a file of any length is both checked and encoded by many tasks.
     """
     parsed = parse_people_lines(lines)
@@ -78,9 +80,9 @@ def load_json_files(spark: SparkSession, path: str, quarantine: str, service: Se
 
     Lines that are neither one JSON object nor blank are kept in ``quarantine``.
     """
-    parsed = json_lines.parse_lines(spark.read.text(path).toDF("line"))
-    json_lines.bad_lines(parsed).write.mode("append").text(quarantine)
-    return push(json_lines.inferred_rows(parsed), DATASET, TABLE, service=service)
+    lines = spark.read.text(path).toDF("line")
+    json_lines.bad_lines(lines).write.mode("append").text(quarantine)
+    return push(json_lines.inferred_rows(lines), DATASET, TABLE, service=service)
 
 
 def start_json_feed(lines: DataFrame, quarantine: str, **options: object) -> Feed:
@@ -91,17 +93,18 @@ def start_json_feed(lines: DataFrame, quarantine: str, **options: object) -> Fee
     """
     set_aside = Folder.at(lines.sparkSession, quarantine)
 
-    def people(batch: DataFrame) -> DataFrame:
-        return json_lines.declared_rows(json_lines.parse_lines(batch), DECLARED_COLUMNS)
-
     def keep_bad_lines(batch: DataFrame, batch_id: int) -> None:
         folder = set_aside / f"batch_id={batch_id}"
         if not folder.has("_SUCCESS"):
-            bad = json_lines.bad_lines(json_lines.parse_lines(batch))
-            bad.write.mode("append").text(folder.uri)
+            json_lines.bad_lines(batch).write.mode("append").text(folder.uri)
 
     return push_stream(
-        lines.toDF("line"), "People Feed", TABLE, shape=people, side_output=keep_bad_lines, **options
+        lines.toDF("line"),
+        "People Feed",
+        TABLE,
+        shape=partial(json_lines.declared_rows, columns=DECLARED_COLUMNS),
+        side_output=keep_bad_lines,
+        **options,
     )
 
 
@@ -137,16 +140,23 @@ def publish_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     service = job_service(spark)
     files = unpack_lines(spread(read_table(spark, data_dir, "people_json")))
     receipt = load_json_files(spark, files, output_folder(spark, "bad-lines").uri, service)
-    objects = service.journal.table_objects(spark, receipt.target)
-    return objects.select(*(json_lines.typed_field(c).alias(c.name) for c in _USUAL_COLUMNS))
+    declared = dict(receipt.target.columns)
+
+    def usual(name: str, wanted: str) -> Column:
+        fits = declared.get(name) == wanted or (declared.get(name), wanted) == (INT64, DOUBLE)
+        return F.col(name) if fits else F.lit(None).alias(name)
+
+    delivered = service.journal.table_rows(spark, receipt.target, only=dict(_USUAL_COLUMNS))
+    rows = delivered.select(*(usual(*column) for column in _USUAL_COLUMNS))
+    return rows.to(delivered_schema(_USUAL_COLUMNS))
 
 
 @job
 def infer_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each JSON field's wire type per file and overall, to see drift before publishing."""
-    parsed = json_lines.parse_lines(spread(read_table(spark, data_dir, "people_json")))
+    lines = spread(read_table(spark, data_dir, "people_json"))
     # Stored, so that the lines are parsed once for both uses.
-    per_file = materialize(json_lines.field_profile(parsed, by=["file_name"]))
+    per_file = materialize(json_lines.field_profile(lines, by=["file_name"]))
     overall = per_file.groupBy("field_name").agg(F.bit_or("kinds").alias("all_kinds"))
     return per_file.join(overall, "field_name").select(
         "file_name",

@@ -11,7 +11,7 @@ from bipush.functions.numbers import finite_or_null
 from bipush.functions.wire_types import wire_columns
 from bipush.jobs import job
 from bipush.jobs.common import job_service, refresh_dashboard
-from bipush.operators.batching import keyed_batch_payloads
+from bipush.operators.batching import cap_partitions, keyed_batch_payloads
 from bipush.operators.losses import wire_losses
 from bipush.operators.targets import ids_by_name
 from bipush.service.protocol import Target
@@ -71,7 +71,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     service = job_service(spark)
     register(spark, service)
     readings = publishable_readings(spark, data_dir)
-    writer = readings.write.format(FORMAT).mode("append")
+    writer = cap_partitions(readings, service.max_partitions).write.format(FORMAT).mode("append")
     writer.options(dataset="Plant", table="Readings", batchSize=2500).save()
 
     with service.connect() as client:

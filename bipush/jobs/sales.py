@@ -11,6 +11,7 @@ from bipush.audit.payloads import created_tables
 from bipush.functions.numbers import finite_or_null
 from bipush.jobs import job
 from bipush.jobs.common import job_service, refresh_dashboard
+from bipush.operators.batching import batch_payloads
 from bipush.operators.publish import push_tables
 from bipush.sources.tables import read_table, spread
 
@@ -59,6 +60,16 @@ def publish_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(facts, "Order Facts", "Lines")
 
 
+@job
+def preview_line_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rows and bytes of the requests that the order lines would make, sending none.
+
+    Each partition is cut where it lies, so the batches follow how the table is stored.
+    """
+    payloads = batch_payloads(spread(read_table(spark, data_dir, "lineitem")))
+    return payloads.withColumn("n_bytes", F.octet_length("body").cast("bigint")).drop("body")
+
+
 @job
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four order tables as one dataset, and summarize what each of them received."""

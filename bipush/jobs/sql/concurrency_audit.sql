@@ -11,7 +11,8 @@ WITH flights AS (
     SELECT
         one.sent_at,
         1 + count(*) FILTER (other.request_id <> one.request_id) AS total,
-        1 + count(*) FILTER (other.request_id <> one.request_id AND other.run_id = one.run_id) AS own
+        1 + count(*) FILTER (other.request_id <> one.request_id AND other.run_id = one.run_id)
+            AS own
     FROM flights AS one
     LEFT JOIN flights AS other ON other.began <= one.began AND one.began < other.ended
     GROUP BY one.request_id, one.sent_at

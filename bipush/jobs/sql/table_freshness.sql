@@ -19,7 +19,8 @@ WITH parsed AS (
 ), dated AS (
     SELECT
         *,
-        max(sent_at) FILTER (http_method = 'DELETE') OVER (PARTITION BY dataset_id, name) AS cleared,
+        max(sent_at) FILTER (http_method = 'DELETE') OVER (PARTITION BY dataset_id, name)
+            AS cleared,
         adds_rows AND (cleared IS NULL OR sent_at > cleared) AS held
     FROM addressed
     WHERE accepted

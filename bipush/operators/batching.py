@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bipush.functions.encoding import ROW_JSON, encode_rows
@@ -22,13 +22,19 @@ from bipush.service.protocol import (
 from bipush.shipping import ship_package
 
 
-def cap_partitions(frame: DataFrame, limit: int = MAX_CONCURRENT_REQUESTS) -> DataFrame:
+def cap_partitions(
+    frame: DataFrame, limit: int = MAX_CONCURRENT_REQUESTS, by: Column | None = None
+) -> DataFrame:
     """Merge partitions down to ``limit``, without a shuffle. A narrower frame is not widened.
 
     Work since the last shuffle runs in those few tasks too, which is why ``push`` stages its
-    rows first and caps only the tasks that send them.
+    rows first and caps only the tasks that send them. With an integer column ``by``, rows are
+    shuffled instead, each to the partition of that number, wrapping around at ``limit``.
     """
-    return frame.coalesce(positive_count("max_partitions", limit))
+    limit = positive_count("max_partitions", limit)
+    if by is None:
+        return frame.coalesce(limit)
+    return frame.repartitionById(limit, F.pmod(by, F.lit(limit)).cast("int"))
 
 
 def cut_bodies(chunks: Iterable[pa.Array], batch_size: int) -> Iterator[tuple[int, bytes]]:

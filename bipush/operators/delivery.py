@@ -117,7 +117,7 @@ class Outbox:
         """Compute ``frame`` at full width, and return it with one partition per writer."""
         folder = self.folder.new_child("rows")
         staged = materialize(frame, folder)
-        # Each partition left one file. Reading could split it, and give a narrow input more writers.
+        # Each partition left one file. Reading could split it, and so add writers.
         n_files = sum(entry.extension == "parquet" for entry in folder.entries())
         return cap_partitions(staged, min(max(n_files, 1), self.service.max_partitions))
 

@@ -23,15 +23,16 @@ def wire_losses(frame: DataFrame, id_column: str) -> DataFrame:
     """
     numbered, columns = by_position(frame)
     row_id, id_field = columns[frame.columns.index(id_column)]
-    findings = []
+    flags, findings = {}, []
     for value, field in columns:
         if type(field.dataType) in _LOSSES:
             loss, is_affected = _LOSSES[type(field.dataType)]
-            affected = is_affected(value)
-            counts = F.count(value), F.count_if(affected), F.min(F.when(affected, row_id))
+            flag = f"affected{len(flags)}"
+            flags[flag] = is_affected(value)
+            counts = F.count(flag), F.count_if(flag), F.min(F.when(F.col(flag), row_id))
             findings.append(F.struct(F.lit(field.name), F.lit(loss), *counts))
-    report = T.StructType.fromDDL(_REPORT).add("example_id", id_field.dataType)
-    summary = numbered.agg(F.array(*findings).cast(T.ArrayType(report)).alias("findings"))
+    report = T.ArrayType(T.StructType.fromDDL(_REPORT).add("example_id", id_field.dataType))
+    summary = numbered.withColumns(flags).agg(F.array(*findings).cast(report).alias("findings"))
     return summary.select(F.inline("findings"))
 
 
@@ -40,8 +41,8 @@ def _is_not_finite(value: Column) -> Column:
 
 
 def _is_too_precise(value: Column) -> Column:
-    digits = F.regexp_replace(value.cast("string"), "E.*|[-.]", "")
-    return F.length(F.btrim(digits, F.lit("0"))) > _DOUBLE_DIGITS
+    digits = F.replace(F.substring_index(value.cast("string"), "E", 1), F.lit("."))
+    return F.length(F.btrim(digits, F.lit("-0"))) > _DOUBLE_DIGITS
 
 
 def _has_fraction(value: Column) -> Column:

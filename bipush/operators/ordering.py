@@ -41,8 +41,11 @@ def with_row_index(
         .agg(F.count("*").alias("_size"), F.min("_place").alias("_first_place"))
         .select("_key", "_range", (earlier - F.col("_first_place")).alias("_shift"))
     )
-    index = (F.col("_place") + F.col("_shift")).alias(name)
-    return ranged.join(shifts, ["_key", "_range"]).select("*", index).drop("_key", "_shift", *places)
+    return (
+        ranged.join(shifts, ["_key", "_range"])
+        .withColumn(name, F.col("_place") + F.col("_shift"))
+        .drop("_key", "_shift", *places)
+    )
 
 
 def _one_per_key(

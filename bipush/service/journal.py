@@ -90,7 +90,7 @@ class Journal:
 
     def row_requests(self, spark: SparkSession, columns: Columns = ()) -> DataFrame:
         """The accepted row requests to all tables, with ``columns`` of their ``rows``."""
-        return _accepted_rows(spark, self.folder / "rows", delivered_schema(columns))
+        return _accepted_rows(spark, self.folder / "rows", columns)
 
     def table_rows(
         self, spark: SparkSession, target: Target, only: Collection[str] | None = None
@@ -100,14 +100,8 @@ class Journal:
         Naming ``only`` some columns saves parsing the others.
         """
         columns = tuple(c for c in target.columns if only is None or c.name in only)
-        folder = self._since_clear(target.rows_path)
-        return _accepted_rows(spark, folder, delivered_schema(columns)).select(F.inline("rows"))
-
-    def table_objects(self, spark: SparkSession, target: Target) -> DataFrame:
-        """The same rows untyped, each as a map ``fields`` from its keys to variants."""
-        fields = T.MapType(T.StringType(), T.VariantType())
-        requests = _accepted_rows(spark, self._since_clear(target.rows_path), fields)
-        return requests.select(F.explode("rows").alias("fields"))
+        requests = _accepted_rows(spark, self._since_clear(target.rows_path), columns)
+        return requests.select(F.inline("rows"))
 
     def dataset_rows(self, spark: SparkSession, targets: Iterable[Target]) -> DataFrame:
         """``table_rows`` of several tables, with ``table_name``; null where one lacks a column."""
@@ -138,6 +132,6 @@ def _accepted(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("status").between(200, 299))
 
 
-def _accepted_rows(spark: SparkSession, folder: Folder, row: T.DataType) -> DataFrame:
-    body = T.StructType([T.StructField("rows", T.ArrayType(row))])
+def _accepted_rows(spark: SparkSession, folder: Folder, columns: Columns) -> DataFrame:
+    body = T.StructType().add("rows", T.ArrayType(delivered_schema(columns)))
     return _accepted(_read(spark, folder, body)).select("*", "body.rows").drop("body")

@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
-import io
-import weakref
+import threading
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from bipush.storage import new_folder
-
-_ARCHIVE = "bipush-tasks.zip"
-_shipped_to = weakref.WeakSet()
+_lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors, once per application.
+    """Hand the package to Spark, once per application, to pass on to every executor.
 
     Nothing is sent if it was itself imported from an archive, as with ``--py-files``.
     """
-    context, package = spark.sparkContext, Path(__file__).parent
-    if context in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = new_folder(spark, "package")
-    folder.write(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
-    _shipped_to.add(context)
+    package = Path(__file__).parent
+    bundle = Path(SparkFiles.getRootDirectory()) / "bundles" / "bipush-tasks.zip"
+    with _lock:
+        if bundle.exists() or not package.is_dir():
+            return
+        bundle.parent.mkdir(parents=True, exist_ok=True)
+        with zipfile.ZipFile(bundle, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(bundle))

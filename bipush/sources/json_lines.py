@@ -1,13 +1,16 @@
-"""JSON-lines input: finding its columns, and reading it under inferred or declared ones."""
+"""JSON-lines input: finding its columns, and reading it under inferred or declared ones.
+
+Each function takes a frame with a ``line`` column. A line counts only if it is exactly one JSON
+object. Field names match exactly, and of a repeated field the last value counts.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bipush.errors import SchemaError
 from bipush.functions import strict_json
@@ -40,25 +43,15 @@ _STRICT_READERS = {
 }
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, a map by exact name, which is null unless ``line`` is one JSON object."""
-    parsed = strict_json.with_parsed_json(lines, "fields", F.col("line"))
-    return parsed.withColumn("fields", strict_json.members(F.col("fields")))
-
-
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The ``fields`` of the lines that are objects."""
-    return keep_present(parsed, "fields", F.col("fields")).select("fields")
-
-
-def bad_lines(parsed: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither objects nor blank."""
-    return parsed.where(F.col("line").rlike(r"\S") & F.col("fields").isNull()).select("line")
+    parsed = strict_json.parse_exactly(F.col("line"), T.StructType())
+    return lines.where(F.col("line").rlike(r"\S") & parsed.isNull()).select("line")
 
 
-def field_profile(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def field_profile(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ``field_name``: the lines having it, those where it isn't null, and its ``kinds``."""
-    fields = explode_once(parsed, "fields", "field_name", "value")
+    fields = explode_once(_with_fields(lines), "fields", "field_name", "value")
     kinds = fields.select(*by, "field_name", strict_json.kind_of(F.col("value")).alias("kind"))
     return kinds.groupBy(*by, "field_name").agg(
         F.count("*").alias("n_present"),
@@ -81,9 +74,9 @@ def common_type(kinds: Column) -> Column:
     )
 
 
-def infer_columns(parsed: DataFrame) -> Columns:
+def infer_columns(lines: DataFrame) -> Columns:
     """The columns of all lines, by name. Raises ``SchemaError`` if a field is ever nested."""
-    types = field_profile(parsed).select("field_name", common_type(F.col("kinds")))
+    types = field_profile(lines).select("field_name", common_type(F.col("kinds")))
     found = types.orderBy("field_name").take(MAX_INFERRED_COLUMNS + 1)
     if len(found) > MAX_INFERRED_COLUMNS:
         raise SchemaError(f"The lines have over {MAX_INFERRED_COLUMNS} different fields")
@@ -93,43 +86,38 @@ def infer_columns(parsed: DataFrame) -> Columns:
     return tuple(WireColumn(*column) for column in found)
 
 
-def inferred_rows(parsed: DataFrame) -> DataFrame:
+def inferred_rows(lines: DataFrame) -> DataFrame:
     """One row per object, under columns inferred from every line.
 
     Numbers and booleans in a String column become their text.
     """
-    schema = delivered_schema(infer_columns(parsed))
-    return good_lines(parsed).select(
-        *(_field(field.name).try_cast(field.dataType).alias(field.name) for field in schema)
-    )
+    schema = delivered_schema(infer_columns(lines))
+    # Any value can be read as text, even one that a repeated field goes on to replace.
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    row = strict_json.parse_exactly(F.col("line"), as_text).cast(schema)
+    return lines.select(F.inline(F.array_compact(F.array(row))))
 
 
-def declared_rows(parsed: DataFrame, columns: Columns) -> DataFrame:
+def declared_rows(lines: DataFrame, columns: Columns) -> DataFrame:
     """One row per object, under declared columns, with the count ``n_misfits``.
 
-    A misfit is a value that ``typed_field`` turns to null. Undeclared fields are ignored.
-    """
-    values = {column.name: typed_field(column) for column in columns}
-    misfits = (
-        F.when(value.isNull() & strict_json.kind_of(_field(name)).isNotNull(), 1).otherwise(0)
-        for name, value in values.items()
-    )
-    return good_lines(parsed).select(
-        *(value.alias(name) for name, value in values.items()),
-        reduce(operator.add, misfits).alias("n_misfits"),
-    )
-
-
-def typed_field(column: WireColumn) -> Column:
-    """A column's value in ``fields``; null if it is of another kind, as nothing is coerced.
-
-    A Datetime column takes ``yyyy-MM-dd`` text.
+    A value of another kind than its column's is a misfit and becomes null; nothing is coerced.
+    A Datetime column takes ``yyyy-MM-dd`` text. Undeclared fields are ignored.
     """
-    return _STRICT_READERS[column.data_type](_field(column.name))
-
-
-def _field(name: str) -> Column:
-    return F.try_element_at("fields", F.lit(name))
+    values, misfits = [], F.lit(0)
+    for name, data_type in columns:
+        found = F.try_element_at("fields", F.lit(name))
+        value = _STRICT_READERS[data_type](found)
+        values.append(value.alias(name))
+        misfits += (value.isNull() & strict_json.kind_of(found).isNotNull()).cast("int")
+    objects = keep_present(_with_fields(lines), "fields", F.col("fields"))
+    return objects.select(*values, misfits.alias("n_misfits"))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, a map from names to variants, which is null unless the line is an object."""
+    parsed = strict_json.with_variants(lines, "fields", F.col("line"))
+    return parsed.withColumn("fields", strict_json.members(F.col("fields")))
 
 
 def _kind_bit(kind: Column) -> Column:

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bipush.functions.numbers import is_integer_text, parse_int
+from bipush.operators.ordering import with_row_index
 from bipush.storage import new_folder
 
 # Every character up to U+0020 counts as padding around an age. A no-break space does not.
 _PADDING = "".join(map(chr, range(0x21)))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``file_name``, ``line_no`` (from 1) and ``line``. Files may span many tasks."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place_in_block"),
+        F.col("value").alias("line"),
+    )
+    numbered = with_row_index(lines, ["file_name"], ["block", "place_in_block"], "index")
+    return numbered.select("file_name", (F.col("index") + 1).alias("line_no"), "line")
+
+
 def parse_people_lines(lines: DataFrame) -> DataFrame:
     """Add ``name``, ``age`` and ``reason`` to a frame with a ``line`` column.
 

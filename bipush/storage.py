@@ -6,6 +6,7 @@ systems instead, because Python tasks have no access to Spark's.
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bipush.errors import OptionError
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)")
@@ -116,8 +119,12 @@ class Scratch:
         return self._folder
 
     def discard(self) -> None:
+        """Remove the folder. Failing to do so must not fail, or hide the error of, a write."""
         system, path = _locate(self._folder.uri)
-        system.delete_dir(path)
+        try:
+            system.delete_dir(path)
+        except OSError as error:
+            logger.warning("Could not remove %s: %s", self._folder.uri, error)
 
     def __enter__(self) -> Folder:
         return self._folder
@@ -132,12 +139,13 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a single-machine session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise OptionError(f"'{SHARED_FOLDER_SETTING}' must name a folder all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="bipush-"))
-    return Folder(context.getCheckpointDir())
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bipush-"))
+        root = context.getCheckpointDir()
+    return Folder.at(spark, root) / f"bipush-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:

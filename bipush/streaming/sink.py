@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +18,7 @@ from bipush.service.config import Service
 from bipush.service.protocol import EVICT_OLDEST, Target
 from bipush.shipping import ship_package
 from bipush.storage import Folder
+from bipush.streaming.state import scalable_state
 
 # Derives a table's rows from a micro-batch. It may use any batch operation.
 Shape = Callable[[DataFrame], DataFrame]
@@ -26,8 +26,6 @@ Shape = Callable[[DataFrame], DataFrame]
 # Left in the checkpoint folder once the tables are ready, so that a restart never clears them.
 _STARTED = "bipush-started"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class Feed(NamedTuple):
     """A started streaming query, the tables that it publishes to, and its checkpoint."""
@@ -98,7 +96,7 @@ def push_stream_tables(
     progress.write(_STARTED)
     ship_package(spark)
     sink = _Sink(service, targets, shapes, output_mode.lower() == "complete", side_output)
-    with _state_sized_to_cluster(spark):
+    with scalable_state(spark):
         return Feed(writer.foreachBatch(sink).start(), targets, progress.uri)
 
 
@@ -128,23 +126,6 @@ class _Sink:
                 batch.unpersist()
 
 
-@contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Split state into one part per core, unless the session has chosen a number.
-
-    Spark never adapts that number and fixes it in the checkpoint. Its default of 200 is far too
-    many for one machine and too few for a large cluster.
-    """
-    is_unset = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-    if is_unset:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-
-
 def _empty_batch(stream: DataFrame) -> DataFrame:
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
     return stream.sparkSession.range(0).select(*nulls)

@@ -23,6 +23,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MARCH = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
+GROUPS = "group_id string, list_pos bigint, name string"
+DATASETS = f"dataset_id string, {GROUPS}"
+TABLES = """
+    dataset_id string, name string, declared_columns array<struct<name: string, data_type: string>>
+"""
+
 
 def at(**offset: float) -> datetime:
     return MARCH + timedelta(**offset)

@@ -8,10 +8,10 @@ from datetime import timedelta
 
 from bipush import push
 from bipush.audit import calls, concurrency, deliveries, payloads
-from bipush.audit.log import body_rows, with_body_size
+from bipush.audit.log import body_rows, body_size
 from bipush.audit.resend import lost_batches, resend
 from bipush.sources.tables import local_table
-from tests.helpers import MARCH, accepted, at, tuples
+from tests.helpers import MARCH, TABLES, accepted, at, tuples
 
 ROWS = "/datasets/d/tables/T/rows"
 LOG = """
@@ -19,14 +19,18 @@ LOG = """
     duration_ms int, http_method string, url_path string, status int, status_text string,
     response_type string, response_body string, body string
 """
-TABLES = """
-    dataset_id string, name string, declared_columns array<struct<name: string, data_type: string>>
-"""
 _ids = itertools.count(1)
 
 
 def request(
-    call=f"POST {ROWS}", *, batch=(1, 0, 0), sent=MARCH, ms=1, status=200, answer=(None,) * 3, body=None
+    call=f"POST {ROWS}",
+    *,
+    batch=(1, 0, 0),
+    sent=MARCH,
+    ms=1,
+    status=200,
+    answer=(None, None, None),
+    body=None,
 ):
     run_id, task_no, batch_no = batch
     method, path = call.split(" ", 1)
@@ -53,7 +57,7 @@ def test_which_bodies_are_readable(spark):
         '{"rows":[{"a":"\\x"}]}': None,
     }
     bodies = local_table(spark, [(text, text) for text in sizes], "text string, body string")
-    assert dict(tuples(with_body_size(bodies).select("text", "n_rows"))) == sizes
+    assert dict(tuples(bodies.select("text", body_size()))) == sizes
     exploded = dict(tuples(body_rows(bodies).groupBy("text").count()))
     assert exploded == {text: size for text, size in sizes.items() if size}
 
@@ -213,7 +217,8 @@ def test_resending_delivers_what_is_worth_it_and_settles_those_batches(spark, se
     ]
     log = log_of(spark, requests)
     lost = lost_batches(log)
-    actions = {2: "rejected", 3: "superseded", 4: "unreadable", **dict.fromkeys([5, 6, 7], "resent")}
+    actions = {2: "rejected", 3: "superseded", 4: "unreadable"}
+    actions |= dict.fromkeys([5, 6, 7], "resent")
     assert dict(tuples(lost.select("run_id", "action"))) == actions
 
     assert resend(lost, service.with_settings(batch_size=2))[:2] == (6, 4)

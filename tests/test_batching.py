@@ -45,6 +45,12 @@ def test_partitions_are_merged_but_never_added(spark, before, after):
     assert cap_partitions(spark.range(0, 32, 1, before)).rdd.getNumPartitions() == after
 
 
+def test_rows_can_be_dealt_to_chosen_partitions(spark):
+    frame = spark.range(-2, 7, 1, 1)
+    dealt = cap_partitions(frame, 3, by=frame.id).selectExpr("id", "spark_partition_id()")
+    assert dict(tuples(dealt)) == {n: n % 3 for n in range(-2, 7)}
+
+
 def test_limits_must_be_positive(spark):
     for operation in (cap_partitions, batch_payloads):
         with pytest.raises(OptionError):

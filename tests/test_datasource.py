@@ -9,7 +9,10 @@ from bipush.operators.turns import Turns
 from bipush.sources.tables import local_table
 from bipush.storage import Folder
 from tests.helpers import (
+    DATASETS,
+    GROUPS,
     MARCH,
+    TABLES,
     accepted,
     changes,
     delivered_ids,
@@ -30,13 +33,10 @@ def save(frame, mode="append", **options):
 def listed(spark, service):
     groups = [("g1", 1, "Sales"), ("g2", 2, "Sales")]
     datasets = [("d1", "g1", 1, "A"), ("d2", None, 2, "A"), ("d3", "gone", 3, "B")]
-    tables = [("d1", "x/y"), ("d1", "z"), ("d3", "lost"), ("d9", "lost")]
-    service.transport.restore_groups(
-        local_table(spark, groups, "group_id string, list_pos bigint, name string")
-    )
+    tables = [("d1", "x/y", []), ("d1", "z", []), ("d3", "lost", []), ("d9", "lost", [])]
+    service.transport.restore_groups(local_table(spark, groups, GROUPS))
     service.transport.restore_datasets(
-        local_table(spark, datasets, "dataset_id string, group_id string, list_pos bigint, name string"),
-        local_table(spark, tables, "dataset_id string, name string"),
+        local_table(spark, datasets, DATASETS), local_table(spark, tables, TABLES)
     )
     register(spark, service)
     return service
@@ -47,7 +47,8 @@ def test_append_then_overwrite_with_options(spark, listed):
     target = {"dataset": "Test", "table": "People", "group": "Sales"}
     save(spark.range(0, 5, 1, 1), **target, batchSize=3)
     assert [len(request["body"]["rows"]) for request in accepted(listed, "rows")] == [3, 2]
-    assert accepted(listed, "create")[0]["url_path"] == "/groups/g1/datasets?retentionPolicy=basicFIFO"
+    (creation,) = accepted(listed, "create")
+    assert creation["url_path"] == "/groups/g1/datasets?retentionPolicy=basicFIFO"
 
     moment = local_table(spark, [(MARCH,)], "at timestamp")
     save(moment, "overwrite", **target, updateSchema=True, timeZone="Asia/Tokyo")
@@ -93,7 +94,10 @@ def test_the_catalog_at_each_level(spark, listed):
         return set(tuples(spark.read.format("bipush").options(**options).load()))
 
     groups = {("group", name, "Sales", None, None, None) for name in ("g1", "g2")}
-    datasets = {("dataset", "g1", "Sales", "d1", "A", None), ("dataset", None, None, "d2", "A", None)}
+    datasets = {
+        ("dataset", "g1", "Sales", "d1", "A", None),
+        ("dataset", None, None, "d2", "A", None),
+    }
     tables = {("table", "g1", "Sales", "d1", "A", name) for name in ("x/y", "z")}
     assert scan(level="groups") == groups
     assert {request["url_path"] for request in sent(listed)} == {"/groups"}

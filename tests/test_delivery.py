@@ -24,16 +24,20 @@ from tests.helpers import (
 )
 
 
-def statuses(service):
-    return [request["status"] for request in sent(service) if kind_of(request) == "rows"]
+def row_requests(service):
+    return [request for request in sent(service) if kind_of(request) == "rows"]
 
 
-@pytest.mark.parametrize(("partitions", "cap", "writers"), [(16, None, 5), (3, None, 3), (16, 2, 2)])
-def test_writers_are_capped_and_never_added(spark, service, configure, partitions, cap, writers):
+def statuses(service, task_no=0):
+    return [request["status"] for request in row_requests(service) if request["task_no"] == task_no]
+
+
+@pytest.mark.parametrize(("width", "cap", "writers"), [(16, None, 5), (3, None, 3), (16, 2, 2)])
+def test_writers_are_capped_and_never_added(spark, service, configure, width, cap, writers):
     configure({"spark.sql.files.maxPartitionBytes": 512})
     slow = intercepting(service, lambda request: time.sleep(0.02))
     capped = slow.with_settings(batch_size=50, max_partitions=cap)
-    receipt = push(spark.range(0, 1600, 1, partitions), "D", "T", service=capped)
+    receipt = push(spark.range(0, 1600, 1, width), "D", "T", service=capped)
 
     requests = accepted(service, "rows")
     assert receipt.n_writers == len({request["task_no"] for request in requests}) <= writers
@@ -53,7 +57,7 @@ def test_a_failed_writer_resumes_where_it_stopped(spark, service, tmp_path):
     flaky = replace(service, transport=outage)
     receipt = push(spark.range(0, 50, 1, 1), "D", "T", "overwrite", batch_size=10, service=flaky)
 
-    tries = [(r["attempt"], r["batch_no"], r["status"]) for r in sent(service) if kind_of(r) == "rows"]
+    tries = [(r["attempt"], r["batch_no"], r["status"]) for r in row_requests(service)]
     assert tries == [(0, 0, 200), (0, 1, 200), (0, 2, 500), (1, 2, 200), (1, 3, 200), (1, 4, 200)]
     assert changes(service) == ["create", "rows"]
     assert receipt.n_rows == 50 and delivered_ids(service) == list(range(50))
@@ -65,13 +69,15 @@ def test_a_writer_whose_process_dies_loses_and_repeats_nothing(spark, service, t
             (tmp_path / "died").touch()
             os._exit(1)
 
-    push(spark.range(0, 100, 1, 2), "D", "T", batch_size=10, service=intercepting(service, die_once))
+    mortal = intercepting(service, die_once)
+    push(spark.range(0, 100, 1, 2), "D", "T", batch_size=10, service=mortal)
     assert (tmp_path / "died").exists()
     assert delivered_ids(service) == list(range(100))
 
 
 def test_equal_batches_are_each_sent(spark, service):
-    push(spark.range(0, 40, 1, 2).select(F.lit(7).alias("id")), "D", "T", batch_size=5, service=service)
+    sevens = spark.range(0, 40, 1, 2).select(F.lit(7).alias("id"))
+    push(sevens, "D", "T", batch_size=5, service=service)
     assert delivered_ids(service) == [7] * 40
 
 
@@ -93,7 +99,7 @@ def test_a_lasting_outage_fails_only_after_every_writer_has_stopped(spark, servi
     with pytest.raises(ServiceError, match="^store offline$") as raised:
         push(spark.range(0, 20, 1, 2), "D", "T", batch_size=2, service=down)
     assert raised.value.status == 500
-    assert statuses(service).count(500) == 1 + service.retries.reruns
+    assert sum(r["status"] == 500 for r in row_requests(service)) == 1 + service.retries.reruns
     assert delivered_ids(service) == list(range(10, 20))
 
 
@@ -109,8 +115,7 @@ def test_each_writer_renews_its_token_and_waits_out_throttling(spark, service):
     troubled = replace(service, transport=Throttling(service.transport, first_token))
     push(spark.range(0, 40, 1, 2), "D", "T", batch_size=10, service=troubled)
 
-    for task_no in (0, 1):
-        assert [r["status"] for r in sent(service) if r["task_no"] == task_no] == [401, 429, 200, 200]
+    assert statuses(service, 0) == statuses(service, 1) == [401, 429, 200, 200]
     assert delivered_ids(service) == list(range(40))
     files = local_path(service.journal.folder.uri).rglob("*.json")
     assert not any(first_token in file.read_text() for file in files)
@@ -125,7 +130,8 @@ def test_endless_throttling_is_given_up(spark, service):
 
 
 def test_the_journal_reads_as_a_request_log(spark, service):
-    receipt = push(spark.range(0, 2, 1, 1).selectExpr("id", "'é\n' AS s"), "D", "T", service=service)
+    frame = spark.range(0, 2, 1, 1).selectExpr("id", "'é\n' AS s")
+    receipt = push(frame, "D", "T", service=service)
     log = service.journal.request_log(spark)
     (request,) = log.where("task_no IS NOT NULL").collect()
     assert request.body == '{"rows":[{"id":0,"s":"é\\n"},{"id":1,"s":"é\\n"}]}'

@@ -86,7 +86,8 @@ ANY_ROW = st.tuples(
     st.none() | st.booleans(),
     st.none() | st.dates(),
     st.none() | st.datetimes(),
-    st.none() | st.datetimes(datetime(1902, 1, 1), datetime(2200, 1, 1), timezones=st.just(timezone.utc)),
+    st.none()
+    | st.datetimes(datetime(1902, 1, 1), datetime(2200, 1, 1), timezones=st.just(timezone.utc)),
 )
 ANY_SCHEMA = """
     i bigint, f float, d double, n decimal(38,18), s string, b boolean,

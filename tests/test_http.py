@@ -34,7 +34,8 @@ class Playback(BaseAdapter):
         response = requests.Response()
         response.status_code, response.reason, body, headers = answer
         response.headers.update(headers)
-        response.raw, response.request, response.url = io.BytesIO(body.encode()), request, request.url
+        response.raw = io.BytesIO(body.encode())
+        response.request, response.url = request, request.url
         return response
 
     def close(self):
@@ -86,7 +87,9 @@ def test_the_seven_calls():
     assert {r.headers["Authorization"] for r in playback.requests} == {"Bearer made-up-token-0"}
     update = playback.requests[4]
     assert update.headers["Content-Type"] == JSON["Content-Type"]
-    assert update.body.decode() == '{"name":"My Table","columns":[{"name":"né","dataType":"String"}]}'
+    assert update.body.decode() == (
+        '{"name":"My Table","columns":[{"name":"né","dataType":"String"}]}'
+    )
     assert set(playback.timeouts) == {30}
 
 
@@ -140,9 +143,7 @@ def test_an_old_token_is_renewed_before_use():
 
 def test_password_login():
     playback = Playback(ok({"access_token": "made-up"}), (400, "Bad", "made-up-password", {}))
-    login = PasswordLogin(
-        "https://login.example/token", "app", "ada", "made-up-password", new_session=playback.session
-    )
+    login = PasswordLogin(API, "app", "ada", "made-up-password", new_session=playback.session)
     assert login() == "made-up"
     assert parse_qs(playback.requests[0].body) == {
         "grant_type": ["password"],
@@ -186,5 +187,5 @@ def test_the_environment_wins_over_account_settings(spark, configure, monkeypatc
 
     monkeypatch.setenv("BIPUSH_USERNAME", "grace")
     monkeypatch.setenv("BIPUSH_PASSWORD", "made-up-password")
-    monkeypatch.setattr(PasswordLogin, "__call__", lambda login: f"{login.client_id} {login.username}")
+    monkeypatch.setattr(PasswordLogin, "__call__", lambda it: f"{it.client_id} {it.username}")
     assert Service.from_session(spark).credentials.token() == "app grace"

@@ -1,13 +1,16 @@
 """The ready-made jobs over whole tables: against their SQL, or the bounds that they promise."""
 
+from collections import Counter, defaultdict
 from importlib.resources import files
 
+import pyarrow.parquet as pq
 import pytest
 
+from bipush import encode_rows
 from bipush.__main__ import main
 from bipush.jobs import all_jobs
 from bipush.jobs.sentiment import with_sentiment
-from bipush.sources.tables import local_table
+from bipush.sources.tables import local_table, read_table
 from tests.expected import assert_same_table, run_sql
 from tests.helpers import tuples
 
@@ -23,8 +26,8 @@ def tables(data_root):
     return str(data_root / "sf0.01")
 
 
-def sql_rows(sql, tables):
-    return [tuple(row.values()) for row in run_sql(sql, tables).to_pylist()]
+def stored_rows(tables, name):
+    return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -35,6 +38,7 @@ def test_a_job_matches_its_sql(spark, tables, name):
 
 def test_the_jobs_without_sql_are_those_tested_below():
     assert JOBS.keys() - SQL.keys() == {
+        "preview_line_requests",
         "publish_post_sentiment",
         "publish_tag_reach",
         "rehearse_stream_crash",
@@ -43,26 +47,33 @@ def test_the_jobs_without_sql_are_those_tested_below():
     }
 
 
+def test_previewed_requests_add_up_to_the_table(spark, tables):
+    rows = [text for (text,) in tuples(encode_rows(read_table(spark, tables, "lineitem")))]
+    requests = JOBS["preview_line_requests"](spark, tables).collect()
+    assert sum(request.n_rows for request in requests) == len(rows)
+    framing = len(requests) * len('{"rows":[]}') + len(rows) - len(requests)
+    assert sum(request.n_bytes for request in requests) == len("".join(rows).encode()) + framing
+
+
 def test_tag_reach_is_close_for_every_tag(spark, tables):
-    exact = """
-        SELECT lower(entry.text) AS tag, count(*), count(DISTINCT user_id)
-        FROM posts, unnest(hashtags) AS entries (entry)
-        WHERE entry.text IS NOT NULL GROUP BY ALL
-    """
-    found = {tag: counts for tag, *counts in tuples(JOBS["publish_tag_reach"](spark, tables))}
-    for tag, uses, authors in sql_rows(exact, tables):
-        n_uses, estimate = found.pop(tag)
-        assert n_uses == uses and abs(estimate - authors) <= 0.05 * authors
-    assert not found
+    users = defaultdict(list)
+    for post in stored_rows(tables, "posts"):
+        for entry in post["hashtags"] or []:
+            if entry and entry["text"] is not None:
+                users[entry["text"].lower()].append(post["user_id"])
+    for tag, n_uses, estimate in tuples(JOBS["publish_tag_reach"](spark, tables)):
+        uses = users.pop(tag)
+        assert n_uses == len(uses) and estimate == pytest.approx(len(set(uses)), rel=0.05)
+    assert not users
 
 
 def test_latency_quantiles_are_durations_of_nearly_the_right_rank(spark, tables):
-    exact = """
-        SELECT timezone('UTC', sent_at)::DATE, http_method, list(duration_ms ORDER BY duration_ms)
-        FROM (SELECT DISTINCT * FROM request_log) GROUP BY ALL
-    """
-    groups = {(day, method): durations for day, method, durations in sql_rows(exact, tables)}
-    for day, method, n, timeouts, *found in tuples(JOBS["request_latency_quantiles"](spark, tables)):
+    requests = {row["request_id"]: row for row in stored_rows(tables, "request_log")}
+    groups = defaultdict(list)
+    for row in sorted(requests.values(), key=lambda row: row["duration_ms"]):
+        groups[row["sent_at"].date(), row["http_method"]].append(row["duration_ms"])
+    report = JOBS["request_latency_quantiles"](spark, tables)
+    for day, method, n, timeouts, *found in tuples(report):
         durations = groups.pop((day, method))
         assert (n, timeouts) == (len(durations), sum(ms >= 30_000 for ms in durations))
         for share, value in zip((0.5, 0.95, 0.99), found, strict=True):
@@ -72,10 +83,10 @@ def test_latency_quantiles_are_durations_of_nearly_the_right_rank(spark, tables)
 
 
 def test_sentiment_beats_the_commonest_label_on_held_out_posts(spark, tables):
-    labels = dict(sql_rows("SELECT post_id, sentiment FROM post_labels", tables))
+    labels = {row["post_id"]: row["sentiment"] for row in stored_rows(tables, "post_labels")}
     scores = tuples(JOBS["publish_post_sentiment"](spark, tables))
-    posts = sql_rows("SELECT DISTINCT post_id FROM posts ORDER BY 1", tables)
-    assert sorted((post_id,) for post_id, *_ in scores) == posts
+    posts = {post["post_id"] for post in stored_rows(tables, "posts")}
+    assert sorted(post_id for post_id, *_ in scores) == sorted(posts)
     assert all(0 <= confidence <= 1 for *_, confidence in scores)
     assert all((role == "unrated") == (post_id not in labels) for post_id, role, *_ in scores)
 
@@ -90,18 +101,23 @@ def test_sentiment_beats_the_commonest_label_on_held_out_posts(spark, tables):
     [
         ([], ["neutral"] * 3),
         ([(None, "positive")], ["positive"] * 3),
-        ([("Good", "positive"), ("bad", "negative"), ("ugh", "negative")], ["positive", *["negative"] * 2]),
+        (
+            [("Good", "positive"), ("bad", "negative"), ("ugh", "negative")],
+            ["positive", "negative", "negative"],
+        ),
     ],
 )
 def test_sentiment_with_few_ratings(spark, rated, expected):
     messages = local_table(spark, [("GOOD!",), ("",), (None,)], "text string")
-    scored = tuples(with_sentiment(messages, local_table(spark, rated, "text string, sentiment string")))
+    ratings = local_table(spark, rated, "text string, sentiment string")
+    scored = tuples(with_sentiment(messages, ratings))
     assert [predicted for _, predicted, _ in scored] == expected
     assert scored[1][1:] == scored[2][1:]
 
 
 def test_the_writer_cap_drill(spark, tables):
-    (totals,) = sql_rows("SELECT count(*), count(DISTINCT post_id) FROM posts", tables)
+    ids = [post["post_id"] for post in stored_rows(tables, "posts")]
+    totals = len(ids), len(set(ids))
     assert set(tuples(JOBS["rehearse_writer_cap"](spark, tables))) == {
         (16, *totals, 5, 5),
         (3, *totals, 3, 3),
@@ -109,8 +125,11 @@ def test_the_writer_cap_drill(spark, tables):
 
 
 def test_the_crash_drill_repeats_one_batch_of_one_table(spark, tables):
-    undisturbed = f"SELECT table_name, id, tag, count(*) FROM ({SQL['stream_posts_fanout']}) GROUP BY ALL"
-    expected = {tuple(key): n for *key, n in sql_rows(undisturbed, tables)}
+    expected = Counter()
+    for post in stored_rows(tables, "posts"):
+        expected["Tweets", post["post_id"], None] += 1
+        for entry in post["hashtags"] or []:
+            expected["HashTags", post["post_id"], entry and entry["text"]] += 1
     found = {tuple(key): n for *key, n in tuples(JOBS["rehearse_stream_crash"](spark, tables))}
     assert found.keys() == expected.keys()
     assert all(n <= found[key] <= 2 * n for key, n in expected.items())

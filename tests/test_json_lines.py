@@ -13,8 +13,8 @@ from bipush.sources.tables import local_table
 from tests.helpers import accepted, bag, changes, rows_of, tuples
 
 
-def parsed(spark, lines):
-    return json_lines.parse_lines(local_table(spark, [(line,) for line in lines], "line string"))
+def table_of(spark, lines):
+    return local_table(spark, [(line,) for line in lines], "line string")
 
 
 def is_one_object(line):
@@ -39,12 +39,17 @@ def test_a_line_is_good_exactly_if_python_reads_it_as_one_object(spark):
     lines = {
         *("{}", " {} ", "", "null", "7", '"{}"', "[{}]", "{}{}", "{},{}", "{} x", "{}]", "{},"),
         *("{'a':1}", "{a:1}", '{"a":01}', '{"a":1,}', '{"a":Infinity}', '{"a":"\t"}', '{"a":+1}'),
+        *('{},"x":{}', '{},"text":{}', "{}}}", '{}},"entries":{"text":{}', '{}},"x":{"y":1'),
         *('{}],"x":[', '{}],"only":[{}', '{}],"seal":0}', '{"a":{"b":1,"b":2}}', '{"mismatch":1}'),
         *(damaged(damaged(whole, chance), chance) for _ in range(1500)),
         *(damaged(whole, chance) for _ in range(1500)),
     }
-    verdicts = parsed(spark, lines).selectExpr("line", "fields IS NOT NULL")
-    assert dict(tuples(verdicts)) == {line: is_one_object(line) for line in lines}
+    good = set(filter(is_one_object, lines))
+    table = table_of(spark, lines)
+    assert bag(json_lines.bad_lines(table)) == {(line,): 1 for line in lines - good if line.strip()}
+    assert json_lines.declared_rows(table, DECLARED_COLUMNS).count() == len(good)
+    fields = json_lines.field_profile(table, by=["line"]).select("line", "field_name")
+    assert set(tuples(fields)) == {(line, name) for line in good for name in json.loads(line)}
 
 
 def test_inference(spark):
@@ -61,12 +66,12 @@ def test_inference(spark):
     lines = [f'{{"{name}":{text}}}' for name, (_, *texts) in values.items() for text in texts]
     lines += ['{"whole":[],"wh\\u006fle":3}', '{"broken":']
     expected = sorted((name, wire) for name, (wire, *_) in values.items())
-    assert list(json_lines.infer_columns(parsed(spark, lines))) == expected
+    assert list(json_lines.infer_columns(table_of(spark, lines))) == expected
 
 
 def test_inferred_rows_keep_awkward_names_and_widen_values(spark):
     lines = ['{"a.b":1,"zip":1234,"Zip":true}', '{"a.b":2.5,"zip":"01234","`\\"\'":"x"}', "{}", "x"]
-    rows = json_lines.inferred_rows(parsed(spark, lines))
+    rows = json_lines.inferred_rows(table_of(spark, lines))
     assert rows.columns == ["Zip", "`\"'", "a.b", "zip"]
     assert tuples(rows) == [(True, None, 1.0, "1234"), (None, "x", 2.5, "01234"), (None,) * 4]
 
@@ -74,7 +79,7 @@ def test_inferred_rows_keep_awkward_names_and_widen_values(spark):
 def test_data_used_as_keys_is_refused_and_not_cut_off(spark, monkeypatch):
     monkeypatch.setattr(json_lines, "MAX_INFERRED_COLUMNS", 3)
     with pytest.raises(SchemaError, match="over 3 different fields"):
-        json_lines.infer_columns(parsed(spark, [f'{{"key{n}":1}}' for n in range(4)]))
+        json_lines.infer_columns(table_of(spark, [f'{{"key{n}":1}}' for n in range(4)]))
 
 
 def test_declared_rows_coerce_nothing(spark):
@@ -91,7 +96,7 @@ def test_declared_rows_coerce_nothing(spark):
         '{"name":{},"joined":"2024-02-09 ","age":"x","age":4}': (None, 4, None, None, None, 2),
         "{}": (None, None, None, None, None, 0),
     }
-    rows = json_lines.declared_rows(parsed(spark, lines), DECLARED_COLUMNS)
+    rows = json_lines.declared_rows(table_of(spark, lines), DECLARED_COLUMNS)
     assert tuples(rows) == list(lines.values())
 
 

@@ -1,7 +1,7 @@
 """Text loads. The broken lines here are made up for the tests."""
 
 from bipush.jobs.people_files import load_text_files, load_whole_files
-from bipush.sources.lines import parse_people_lines
+from bipush.sources.lines import parse_people_lines, read_numbered_lines
 from bipush.sources.tables import local_table
 from tests.helpers import accepted, bag, rows_of, tuples
 
@@ -39,6 +39,17 @@ def test_bad_lines_are_set_aside_unchanged(spark, service, tmp_path):
     assert bag(spark.read.text(quarantine)) == {("name,age",): 1, ("",): 1, (" Bob , x ",): 1}
 
 
+def test_lines_are_numbered_across_the_splits_of_their_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 400})
+    contents = {"long.txt": [f"Ada,{n % 7}" for n in range(600)], "short.txt": ["", "Bob,1"]}
+    for name, lines in contents.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    found = tuples(read_numbered_lines(spark, str(tmp_path)))
+    assert sorted((path.rpartition("/")[2], *rest) for path, *rest in found) == [
+        (name, *numbered) for name, lines in contents.items() for numbered in enumerate(lines, 1)
+    ]
+
+
 def test_one_bad_line_fails_its_own_file_only(spark, service):
     rows = [("a", 1, "Ada,1"), ("a", 2, "Ada,1"), ("b", 1, "Bob,2"), ("b", 3, "x"), ("b", 2, "")]
     lines = local_table(spark, rows, "file_name string, line_no bigint, line string")

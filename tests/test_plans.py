@@ -7,7 +7,7 @@ from bipush.operators.targets import DatasetWrite, SaveMode, resolve_group
 from bipush.plans.outcomes import Catalog, write_outcomes
 from bipush.plans.schemas import column_drift, creation_bodies, defined_columns, schema_checks
 from bipush.sources.tables import local_table
-from tests.helpers import MARCH, at, tuples
+from tests.helpers import DATASETS, GROUPS, MARCH, TABLES, at, tuples
 
 QUEUE = """
     write_id bigint, queued_at timestamp, group_name string, dataset_name string,
@@ -19,22 +19,19 @@ QUEUE = """
 @pytest.fixture
 def catalog(spark):
     groups = [("late", 2, "Sales"), ("g", 1, "Sales")]
-    datasets = [("d2", "g", 2, "D"), ("d1", "g", 1, "D"), ("own", None, 3, "D"), ("x", "late", 0, "E")]
+    datasets = [("d2", "g", 2, "D"), ("d1", "g", 1, "D"), ("own", None, 3, "D")]
+    datasets.append(("hidden", "late", 0, "E"))
     declared = [("id", "int64"), ("name", "String"), ("gone", "Double")]
     return Catalog(
-        local_table(spark, groups, "group_id string, list_pos bigint, name string"),
-        local_table(spark, datasets, "dataset_id string, group_id string, list_pos bigint, name string"),
-        local_table(
-            spark,
-            [("d1", "T", declared), ("d2", "U", []), ("own", "U", [])],
-            "dataset_id string, name string,"
-            "declared_columns array<struct<name: string, data_type: string>>",
-        ),
+        local_table(spark, groups, GROUPS),
+        local_table(spark, datasets, DATASETS),
+        local_table(spark, [("d1", "T", declared), ("d2", "U", []), ("own", "U", [])], TABLES),
     )
 
 
 def write(write_id, *columns, target=("Sales", "D", "T"), queued=MARCH):
-    return write_id, queued, *target, None, None, [tuple(column.split(" ", 1)) for column in columns]
+    schema = [tuple(column.split(" ", 1)) for column in columns]
+    return write_id, queued, *target, None, None, schema
 
 
 def as_a_write_would(service, client, group, dataset, table, mode, batch_size):
@@ -108,7 +105,10 @@ def test_the_earliest_usable_write_defines_a_table(spark):
             {"name": "A", "columns": [{"name": "b", "dataType": "Boolean"}]},
             {
                 "name": "T",
-                "columns": [{"name": "z", "dataType": "String"}, {"name": "a", "dataType": "Datetime"}],
+                "columns": [
+                    {"name": "z", "dataType": "String"},
+                    {"name": "a", "dataType": "Datetime"},
+                ],
             },
         ],
     }

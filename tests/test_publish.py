@@ -4,7 +4,7 @@ from pyspark.errors import PySparkException
 from bipush import OptionError, SchemaError, TargetError, push, push_by_group, push_tables
 from bipush.sources.tables import local_table
 from bipush.storage import shared_folder
-from tests.helpers import accepted, bag, changes, delivered_ids, rows_of, sent, tuples
+from tests.helpers import GROUPS, accepted, bag, changes, delivered_ids, rows_of, sent, tuples
 
 ALL_MODES = ["append", "overwrite", "errorifexists", "ignore"]
 
@@ -12,8 +12,7 @@ ALL_MODES = ["append", "overwrite", "errorifexists", "ignore"]
 @pytest.fixture
 def with_groups(spark, service):
     groups = [("g3", 3, "Sales"), ("g/1", 1, "Sales"), ("g2", 2, "sales"), ("g4", 4, "Idle")]
-    listing = local_table(spark, groups, "group_id string, list_pos bigint, name string")
-    service.transport.restore_groups(listing)
+    service.transport.restore_groups(local_table(spark, groups, GROUPS))
     return service
 
 
@@ -45,7 +44,8 @@ def test_modes_on_an_existing_dataset(spark, service, mode, steps, held):
     push(spark.range(2), "Test", "People", service=service)
     receipt = push(spark.range(1, 3), "Test", "People", mode, service=service)
     assert changes(service) == ["create", "rows", *steps]
-    assert sorted(row.id for row in service.journal.table_rows(spark, receipt.target).collect()) == held
+    rows = service.journal.table_rows(spark, receipt.target).collect()
+    assert sorted(row.id for row in rows) == held
 
 
 @pytest.mark.parametrize("table", ["People", "Others"])
@@ -73,8 +73,9 @@ def test_a_failing_query_leaves_the_dashboard_as_it_was(spark, service):
 
 
 def test_an_unsupported_type_stops_a_write_before_any_request(spark, service):
+    frame = spark.range(1).selectExpr("binary('x') AS raw")
     with pytest.raises(SchemaError, match="Unsupported type binary"):
-        push(spark.range(1).selectExpr("binary('x') AS raw"), "Test", "T", "overwrite", service=service)
+        push(frame, "Test", "T", "overwrite", service=service)
     assert sent(service) == []
 
 

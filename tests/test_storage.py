@@ -31,7 +31,7 @@ def test_tables_are_stored_in_the_shared_folder(spark):
     assert all(local_path(file).is_relative_to(shared) for file in stored.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077", "local-cluster[2,1,512]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example:7077", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(OptionError, match="spark.checkpoint.dir"):

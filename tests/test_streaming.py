@@ -87,7 +87,8 @@ def test_a_batch_is_done_only_when_every_table_has_it(spark, run, service):
 
     assert changes(service) == ["create", "rows"]
     once = Counter((table, n) for table in "AB" for n in (1, 2, 3))
-    assert bag(service.journal.dataset_rows(spark, feed.targets.values())) == once + Counter([("A", 2)])
+    delivered = service.journal.dataset_rows(spark, feed.targets.values())
+    assert bag(delivered) == once + Counter([("A", 2)])
 
 
 def test_first_arrivals_within_batches_and_across_restarts(spark, run, service):
@@ -158,6 +159,7 @@ def test_state_is_split_by_cores_unless_the_session_says_otherwise(spark, run, c
     feed = run(feeds.start_tag_leaderboard, [tagged(0, 0, "a")], TAGGED)
     (state,) = feed.query.lastProgress["stateOperators"]
     assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    assert "rocksdbPutCount" in state["customMetrics"]
     assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
 
 
