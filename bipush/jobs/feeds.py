@@ -22,11 +22,13 @@ from bipush.service.config import Service
 from bipush.service.protocol import EVICT_OLDEST
 from bipush.sources.replay import replay
 from bipush.sources.tables import read_table
-from bipush.storage import new_folder
+from bipush.storage import Folder, new_folder
 from bipush.streaming.dedup import push_first_arrivals
+from bipush.streaming.leaders import running_leaders
 from bipush.streaming.sink import Feed, push_stream, push_stream_tables
 from bipush.streaming.windows import final_counts, open_counts, windowed_counts
 
+_MESSAGE_COLUMNS = ("post_id", "created_at", "text", "author")
 _TREND_TABLE = ("Tag Trends", "Hours")
 _TREND_COLUMNS = ("window_start", "tag", "n_messages")
 
@@ -42,8 +44,9 @@ def tag_rows(posts: DataFrame) -> DataFrame:
 
 def start_fanout(posts: DataFrame, **options: object) -> Feed:
     """Publish each message to one table, and each of its tags to another of the same dataset."""
+    needed = posts.select(*_MESSAGE_COLUMNS, "hashtags")
     shapes = {"Tweets": message_rows, "HashTags": tag_rows}
-    return push_stream_tables(posts, "Messages", shapes, **options)
+    return push_stream_tables(needed, "Messages", shapes, **options)
 
 
 def start_live_posts(posts: DataFrame, **options: object) -> Feed:
@@ -64,21 +67,21 @@ def start_unique_posts(posts: DataFrame, **options: object) -> Feed:
     return push_first_arrivals(rows, "post_id", "received_at", "Unique Posts", "Posts", **options)
 
 
-def start_tag_leaderboard(posts: DataFrame, size: int = 100, **options: object) -> Feed:
+def start_tag_leaderboard(
+    posts: DataFrame, size: int = 100, *, checkpoint: str, **options: object
+) -> Feed:
     """Keep a table of the tags with the most messages so far."""
-
-    def leading(counts: DataFrame) -> DataFrame:
-        top = counts.orderBy(F.desc("count"), "tag").limit(size)
-        entries = F.collect_list(F.struct((-F.col("count")).alias("behind"), "tag", "count"))
-        places = top.agg(F.sort_array(entries).alias("entries")).select(F.posexplode("entries"))
-        return places.select(F.col("pos") + 1, "col.tag", "col.count").toDF(
-            "place", "tag", "n_messages"
-        )
-
+    leaders = running_leaders(Folder.at(posts.sparkSession, checkpoint), size)
     tags = posts.select(F.explode(distinct_tags(F.col("hashtags"))).alias("tag"))
-    counts = tags.groupBy("tag").count()
     return push_stream(
-        counts, "Tag Leaderboard", "Tags", shape=leading, output_mode="complete", **options
+        tags.groupBy("tag").count(),
+        "Tag Leaderboard",
+        "Tags",
+        checkpoint=checkpoint,
+        shape=lambda changed: leaders(changed).toDF("place", "tag", "n_messages"),
+        output_mode="update",
+        replace=True,
+        **options,
     )
 
 
@@ -129,7 +132,8 @@ def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_posts_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the message stream into a message table and a tag table."""
     service = job_service(spark)
-    feed = _play(read_table(spark, data_dir, "posts"), "received_at", start_fanout, service)
+    posts = _posts(spark, data_dir, *_MESSAGE_COLUMNS, "hashtags")
+    feed = _play(posts, "received_at", start_fanout, service)
     rows = service.journal.dataset_rows(spark, feed.targets.values())
     return rows.select("table_name", "id", "created_at", "text", "tag", "screen_name")
 
@@ -141,7 +145,7 @@ def stream_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     Every writer renews its own token, and each request has the service's timeout. Without
     ``spark.bipush.uri`` this is a dry run, like the other jobs.
     """
-    return _replayed(read_table(spark, data_dir, "posts"), "received_at", start_live_posts)
+    return _replayed(_posts(spark, data_dir, *_MESSAGE_COLUMNS), "received_at", start_live_posts)
 
 
 @job

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import json
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -37,6 +38,9 @@ from bipush.storage import Folder, Scratch, materialize, shared_folder
 
 logger = logging.getLogger(__name__)
 
+# Holds the error that no rerun would mend, so that the other writers stop too.
+_GIVEN_UP = "given-up"
+
 _WRITER_REPORT = pa.schema(
     {
         "n_rows": pa.int64(),
@@ -86,20 +90,20 @@ class Writer:
     run_id: int
     marks: Folder
     rerun_no: int = 0
-    turn: Callable[[], AbstractContextManager] = nullcontext
+    turn: Callable[[int], AbstractContextManager] = nullcontext
 
     def send(self, batches: Iterable[Batch]) -> Iterator[Batch]:
         """Send batches one after another, yielding each once the service has it."""
         task = TaskContext.get()
-        attempt = self.rerun_no + task.attemptNumber()
-        marks = self.marks / task.partitionId()
+        task_no, attempt = task.partitionId(), self.rerun_no + task.attemptNumber()
+        marks = self.marks / task_no
         with self.service.connect(self.run_id) as client:
             for batch_no, batch in enumerate(batches):
                 # The mark names the content too: rows that come back in another order are resent.
                 mark = f"{batch_no}-{_digest(batch)}"
                 if not marks.has(mark):
-                    batch_id = batch.origin or BatchId(self.run_id, task.partitionId(), batch_no)
-                    with self.turn():
+                    batch_id = batch.origin or BatchId(self.run_id, task_no, batch_no)
+                    with self.turn(task_no):
                         client.add_rows(batch.rows_path, batch.body, batch_id, attempt)
                     marks.write(mark)
                 yield batch
@@ -168,8 +172,12 @@ def _run_writer(
         for batch in writer.send(cut(chunks)):
             report["n_rows"] += batch.n_rows
             report["n_requests"] += 1
+            if writer.marks.has(_GIVEN_UP):
+                raise ServiceError(*json.loads(writer.marks.read(_GIVEN_UP)))
     except ServiceError as error:
         report.update(error=str(error), status=error.status)
+        if not error.transient:
+            writer.marks.write(_GIVEN_UP, json.dumps([str(error), error.status]).encode())
     yield pa.RecordBatch.from_pylist([report], _WRITER_REPORT)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from bipush.storage import Folder
+from bipush.storage import Scratch
 
 _FIRST_WAIT_SECONDS = 0.01
 _LONGEST_WAIT_SECONDS = 5.0
@@ -18,27 +18,29 @@ _LONGEST_WAIT_SECONDS = 5.0
 class Turns:
     """Lets at most ``limit`` tasks, on any machines, be inside ``take`` at a time.
 
-    A task leaves a ticket in a shared folder and goes ahead if it then sees no more than
-    ``limit``. Among one task too many, the last to look would see all their tickets and step
-    back. The ticket of a lost executor stops counting after ``lease_seconds``.
+    A task leaves a ticket in a shared folder and goes ahead if it then sees fewer than ``limit``
+    others. Among one task too many, the last to look would see all the others and step back.
+    The ticket of a lost task is taken over by its retry, or stops counting after
+    ``lease_seconds``.
     """
 
-    folder: Folder
+    tickets: Scratch
     limit: int
     lease_seconds: float
 
     @contextmanager
-    def take(self) -> Iterator[None]:
-        wait = _FIRST_WAIT_SECONDS
+    def take(self, task_no: int) -> Iterator[None]:
+        own, wait = str(task_no), _FIRST_WAIT_SECONDS
         while True:
-            if self._tickets() < self.limit:
-                with self.folder.temporary_file():
-                    if self._tickets() <= self.limit:
+            if self._has_room_for(own):
+                with self.tickets.holding(own):
+                    if self._has_room_for(own):
                         yield
                         return
             time.sleep(random.uniform(0, wait))
             wait = min(2 * wait, _LONGEST_WAIT_SECONDS)
 
-    def _tickets(self) -> int:
+    def _has_room_for(self, own: str) -> bool:
         oldest_ns = (time.time() - self.lease_seconds) * 1e9
-        return sum((ticket.mtime_ns or 0) > oldest_ns for ticket in self.folder.entries())
+        others = (ticket for ticket in self.tickets.folder.entries() if ticket.base_name != own)
+        return sum((ticket.mtime_ns or 0) > oldest_ns for ticket in others) < self.limit

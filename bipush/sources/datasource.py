@@ -95,7 +95,7 @@ class TableWriter(DataSourceArrowWriter):
         self._scratch = Scratch(shared, "write")
         folder = self._scratch.folder
         lease = service.retries.longest_call_seconds(service.timeout)
-        turns = Turns(folder / "turns", service.max_partitions, lease)
+        turns = Turns(Scratch(folder, "turns"), service.max_partitions, lease)
         self._writer = Writer(service, client.run_id, folder / "marks", turn=turns.take)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Sent:

@@ -97,16 +97,6 @@ class Folder:
         system, path = _locate(self.uri)
         system.move(path, _locate(destination.uri)[1])
 
-    @contextmanager
-    def temporary_file(self) -> Iterator[None]:
-        """Keep one new, empty file in the folder for as long as the block runs."""
-        system, path = _locate(self.create().new_child("held").uri)
-        system.open_output_stream(path).close()
-        try:
-            yield
-        finally:
-            system.delete_file(path)
-
 
 class Scratch:
     """A new folder for intermediate files, and the only kind of folder this library removes."""
@@ -118,6 +108,16 @@ class Scratch:
     def folder(self) -> Folder:
         return self._folder
 
+    @contextmanager
+    def holding(self, name: str) -> Iterator[None]:
+        """Keep an empty file in the folder for as long as the block runs."""
+        system, path = _locate((self._folder / name).uri)
+        system.open_output_stream(path).close()
+        try:
+            yield
+        finally:
+            system.delete_file(path)
+
     def discard(self) -> None:
         """Remove the folder. Failing to do so must not fail, or hide the error of, a write."""
         system, path = _locate(self._folder.uri)
@@ -158,4 +158,6 @@ def materialize(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     spark = frame.sparkSession
     folder = folder or new_folder(spark, "table")
     frame.write.parquet(folder.uri)
-    return spark.read.schema(frame.schema).parquet(folder.uri)
+    # A session may be set to skip unreadable files of its sources. Here that would lose rows.
+    reader = spark.read.options(ignoreMissingFiles=False, ignoreCorruptFiles=False)
+    return reader.schema(frame.schema).parquet(folder.uri)

@@ -20,7 +20,8 @@ from bipush.shipping import ship_package
 from bipush.storage import Folder
 from bipush.streaming.state import scalable_state
 
-# Derives a table's rows from a micro-batch. It may use any batch operation.
+# Derives a table's rows from a micro-batch, with any batch operation. At each start it is also
+# given an empty one, to learn the table's columns.
 Shape = Callable[[DataFrame], DataFrame]
 
 # Left in the checkpoint folder once the tables are ready, so that a restart never clears them.
@@ -60,6 +61,7 @@ def push_stream_tables(
     *,
     checkpoint: str,
     append: bool = True,
+    replace: bool = False,
     output_mode: str = "append",
     trigger: Mapping[str, object] | None = None,
     side_output: Callable[[DataFrame, int], None] | None = None,
@@ -73,8 +75,8 @@ def push_stream_tables(
         shapes: For each table, the function that derives its rows from a micro-batch.
         checkpoint: Where progress and state are saved. Start again with it to resume.
         append: If off, the tables are cleared at the very first start, and never on resuming.
-        output_mode: Spark's output mode. In ``complete`` mode each micro-batch holds the whole
-            result and replaces the tables' rows; in the others it is added to them.
+        replace: Whether every micro-batch replaces the tables' rows instead of adding to them.
+        output_mode: Spark's output mode. ``complete`` implies ``replace``.
         trigger: Arguments of Spark's ``trigger``, such as ``{"processingTime": "5 seconds"}``.
         side_output: Called with each micro-batch and its id before its rows are sent.
 
@@ -95,7 +97,8 @@ def push_stream_tables(
         targets = write.prepare(client, resolve_group(client, group))
     progress.write(_STARTED)
     ship_package(spark)
-    sink = _Sink(service, targets, shapes, output_mode.lower() == "complete", side_output)
+    replaces = replace or output_mode.lower() == "complete"
+    sink = _Sink(service, targets, shapes, replaces, side_output)
     with scalable_state(spark):
         return Feed(writer.foreachBatch(sink).start(), targets, progress.uri)
 

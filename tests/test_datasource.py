@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from bipush import register
 from bipush.operators.turns import Turns
 from bipush.sources.tables import local_table
-from bipush.storage import Folder
+from bipush.storage import Folder, Scratch
 from tests.helpers import (
     DATASETS,
     GROUPS,
@@ -18,6 +18,7 @@ from tests.helpers import (
     delivered_ids,
     intercepting,
     kind_of,
+    local_path,
     peak_concurrency,
     rows_of,
     sent,
@@ -81,12 +82,15 @@ def test_a_wide_input_takes_turns(spark, service):
     assert delivered_ids(service) == list(range(160))
 
 
-def test_the_ticket_of_a_lost_writer_runs_out(tmp_path):
-    (tmp_path / "abandoned").touch()
-    os.utime(tmp_path / "abandoned", (0, time.time() - 60))
-    with Turns(Folder(str(tmp_path)), limit=1, lease_seconds=30).take():
-        assert len(list(tmp_path.iterdir())) == 2
-    assert [path.name for path in tmp_path.iterdir()] == ["abandoned"]
+def test_the_ticket_of_a_lost_task_runs_out_or_is_taken_over(tmp_path):
+    tickets = Scratch(Folder(str(tmp_path)), "turns")
+    long_lost, just_lost = (local_path(tickets.folder.uri) / name for name in ("1", "2"))
+    long_lost.touch()
+    just_lost.touch()
+    os.utime(long_lost, (0, time.time() - 60))
+    with Turns(tickets, limit=1, lease_seconds=30).take(task_no=2):
+        assert just_lost.exists()
+    assert not just_lost.exists()
 
 
 def test_the_catalog_at_each_level(spark, listed):

@@ -110,6 +110,16 @@ def test_a_refusal_of_the_rows_is_not_retried(spark, service):
     assert statuses(service) == [400]
 
 
+def test_a_refusal_stops_the_other_writers_too(spark, service):
+    def refuse_the_first_row(request):
+        return Response(400, "Bad Request") if b'{"id":0}' in request.body else time.sleep(0.05)
+
+    picky = intercepting(service, refuse_the_first_row)
+    with pytest.raises(ServiceError, match="^Bad Request$"):
+        push(spark.range(0, 2000, 1, 2), "D", "T", batch_size=1, service=picky)
+    assert len(delivered_ids(service)) < 1000
+
+
 def test_each_writer_renews_its_token_and_waits_out_throttling(spark, service):
     first_token = service.credentials.token()
     troubled = replace(service, transport=Throttling(service.transport, first_token))

@@ -31,6 +31,14 @@ def test_tables_are_stored_in_the_shared_folder(spark):
     assert all(local_path(file).is_relative_to(shared) for file in stored.inputFiles())
 
 
+def test_a_damaged_stored_table_is_an_error_even_in_a_lenient_session(spark, configure):
+    configure({"spark.sql.files.ignoreCorruptFiles": True})
+    stored = materialize(spark.range(0, 4, 1, 2))
+    local_path(stored.inputFiles()[0]).write_text("damage made up for the test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stored.collect()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example:7077", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

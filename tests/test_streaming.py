@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from functools import partial
 
@@ -17,6 +18,8 @@ from bipush.jobs import feeds
 from bipush.service.protocol import Response
 from bipush.sources.replay import replay
 from bipush.sources.tables import local_table
+from bipush.storage import Folder
+from bipush.streaming.leaders import running_leaders
 from tests.helpers import accepted, at, bag, changes, delivered_ids, intercepting, sent, tuples
 
 TAGGED = "created_at timestamp, received_at timestamp, hashtags array<struct<text: string>>"
@@ -129,6 +132,17 @@ def test_the_leaderboard_is_replaced_after_every_batch(spark, run, service):
     assert changes(service) == ["create", "clear", "rows", "clear", "rows"]
 
 
+def test_running_leaders_are_those_of_a_full_count_even_with_replays(spark, tmp_path):
+    leaders, counts, chance = running_leaders(Folder(str(tmp_path)), 3), Counter(), random.Random(4)
+    for _ in range(8):
+        arrived = chance.choices(["a", "b", "c", "d", "e", "\uffff", "😀"], k=7)
+        counts.update(arrived)
+        changed = local_table(spark, {(key, counts[key]) for key in arrived}, "k string, n bigint")
+        ranked = sorted(sorted(counts.items()), key=lambda entry: -entry[1])[:3]
+        expected = [(place, *entry) for place, entry in enumerate(ranked, 1)]
+        assert tuples(leaders(changed)) == tuples(leaders(changed)) == expected
+
+
 def test_a_late_reading_never_displaces_a_newer_one(spark, run, service):
     schema = "device_id int, reading_id int, is_online boolean, power_w double, taken_at timestamp"
     run(feeds.start_status_board, [(1, 5, None, 1.5, at(hours=2)), (2, 6, True, 2.0, None)], schema)
