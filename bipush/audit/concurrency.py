@@ -2,9 +2,9 @@
 
 A request adds one to a level when it is sent and takes one off when it ends, so the level at any
 instant is a running total. That total is never taken over the whole log. Each UTC day starts
-afresh, with the requests still in flight at midnight, and within a day each minute sums its own
-instants on top of the earlier minutes' totals. Instants are pre-aggregated, so no window grows
-with a burst of requests or with one busy write.
+afresh, with the requests still in flight at midnight, and within a day each second sums its own
+instants on top of the earlier seconds' totals. Instants are pre-aggregated, so no window holds
+more than a second's microseconds or a day's seconds, whatever the bursts or busy writes.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from bipush.audit.log import each_once, is_row_request
 from bipush.functions.datetimes import SECONDS_PER_DAY, utc_hour
 from bipush.service.protocol import MAX_CONCURRENT_REQUESTS
 
-_MICROS_PER_MINUTE = 60 * 1_000_000
-_MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_DAY = SECONDS_PER_DAY * _MICROS_PER_SECOND
 
 
 def hourly_concurrency(log: DataFrame, limit: int = MAX_CONCURRENT_REQUESTS) -> DataFrame:
@@ -72,17 +72,17 @@ def _changes(log: DataFrame) -> DataFrame:
 
 
 def _with_level(changes: DataFrame) -> DataFrame:
-    changes = changes.withColumn("minute", _floor(F.col("at"), _MICROS_PER_MINUTE))
-    in_minute = Window.partitionBy("scope", "minute").orderBy("at")
-    in_day = Window.partitionBy("scope", _floor(F.col("minute"), _MICROS_PER_DAY)).orderBy("minute")
+    changes = changes.withColumn("second", _floor(F.col("at"), _MICROS_PER_SECOND))
+    in_second = Window.partitionBy("scope", "second").orderBy("at")
+    in_day = Window.partitionBy("scope", _floor(F.col("second"), _MICROS_PER_DAY)).orderBy("second")
     carried = (
-        changes.groupBy("scope", "minute")
+        changes.groupBy("scope", "second")
         .agg(F.sum("step").alias("net"))
-        .select("scope", "minute", (F.sum("net").over(in_day) - F.col("net")).alias("carried"))
+        .select("scope", "second", (F.sum("net").over(in_day) - F.col("net")).alias("carried"))
     )
     return (
-        changes.withColumn("so_far", F.sum("step").over(in_minute))
-        .join(carried, ["scope", "minute"])
+        changes.withColumn("so_far", F.sum("step").over(in_second))
+        .join(carried, ["scope", "second"])
         .withColumn("level", F.col("carried") + F.col("so_far"))
     )
 

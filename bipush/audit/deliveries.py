@@ -14,6 +14,7 @@ from bipush.audit.log import (
     is_row_request,
     table_requests,
 )
+from bipush.operators.lookups import as_lookup
 from bipush.service.protocol import MAX_ROWS_PER_REQUEST
 
 _TABLE = ["dataset_id", "table_name"]
@@ -74,28 +75,30 @@ def receipts_by_run(log: DataFrame) -> DataFrame:
 def freshness_by_table(log: DataFrame, tables: DataFrame) -> DataFrame:
     """Per catalog table: its last clear and load, and what was loaded since that clear.
 
-    Clears are found by a scan that reads no body. Joined to the catalog they are no larger than
-    it, so Spark broadcasts them, and the loads of a busy table are summed where they lie.
+    Clears are found by a scan that reads no body, and are reduced to one row per table before
+    the loads meet them.
     """
     requests = table_requests(log.where(is_accepted()))
     last_clear = F.max("sent_at").alias("last_clear_at")
     clears = requests.where(is_clear()).groupBy(*_TABLE).agg(last_clear)
     listed = tables.select("dataset_id", F.col("name").alias("table_name"))
-    cleared = listed.join(clears, _TABLE, "left")
+    cleared = as_lookup(listed.join(clears, _TABLE, "left"))
     size = body_size().alias("n_rows")
     loads = each_once(requests.where(is_row_request()), *_TABLE, "sent_at", size)
-    is_held = F.col("last_clear_at").isNull() | (F.col("sent_at") > F.col("last_clear_at"))
-    loaded = (
+    sent_at = F.col("sent_at")
+    is_held = F.coalesce(sent_at > F.col("last_clear_at"), sent_at.isNotNull())
+    return (
         loads.join(cleared, _TABLE)
-        .groupBy(*_TABLE)
+        # Keeps the tables without loads, and leaves Spark free to split a busy table in the join.
+        .unionByName(cleared, allowMissingColumns=True)
+        .groupBy(*cleared.columns)
         .agg(
-            F.max("sent_at").alias("last_load_at"),
+            F.max(sent_at).alias("last_load_at"),
             F.count_if(is_held).alias("n_loads"),
             _sum_where(is_held, F.col("n_rows")).alias("n_rows"),
             F.count_if(is_held & F.col("n_rows").isNull()).alias("n_unreadable"),
         )
     )
-    return cleared.join(loaded, _TABLE, "left").fillna(0, ["n_loads", "n_rows", "n_unreadable"])
 
 
 def _sum_where(condition: Column, value: Column) -> Column:

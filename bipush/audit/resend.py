@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bipush.audit.log import BATCH, body_size, each_once, is_accepted, is_clear, is_row_request
 from bipush.operators.batching import cut_bodies
 from bipush.operators.delivery import Batch, Totals, open_outbox
+from bipush.operators.lookups import as_lookup
 from bipush.service.config import Service
 from bipush.service.journal import new_id
 from bipush.service.protocol import BatchId
@@ -58,7 +59,7 @@ def lost_batches(log: DataFrame) -> DataFrame:
     )
     return (
         lost.withColumn("n_rows", body_size())
-        .join(clears, _table_path() == F.col("table_path"), "left")
+        .join(as_lookup(clears), _table_path() == F.col("table_path"), "left")
         .select(*lost.columns, "n_rows", action.alias("action"))
     )
 

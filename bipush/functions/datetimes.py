@@ -32,12 +32,12 @@ def datetime_text(value: Column, data_type: T.DataType, time_zone: str = "UTC")
 
 def parse_date(text: Column) -> Column:
     """The date in a text that is exactly a real ``yyyy-MM-dd``, else null."""
-    return F.regexp_extract(text, rf"\A{_DATE}\z", 0).try_cast("date")
+    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
 def parse_datetime(text: Column) -> Column:
     """The wall clock in a text that is exactly a real ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.regexp_extract(text, rf"\A{_DATE} {_TIME}\z", 0).try_cast("timestamp_ntz")
+    return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
 def utc_instant(wall_clock: Column) -> Column:

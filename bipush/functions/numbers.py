@@ -32,11 +32,6 @@ def widen_float(value: Column) -> Column:
     return F.when(text.contains("E"), shortest).otherwise(text).cast("double")
 
 
-def is_integer_text(text: Column) -> Column:
-    """Whether a text is an optional sign and the digits 0-9, and nothing else."""
-    return text.rlike(r"\A[+-]?[0-9]+\z")
-
-
 def parse_int(text: Column) -> Column:
     """The 32-bit integer in a text, else null. Unlike a cast, it allows no padding."""
-    return F.when(is_integer_text(text), text.try_cast("int"))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))

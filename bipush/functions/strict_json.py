@@ -7,6 +7,8 @@ of value they were written as.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,10 @@ from pyspark.sql import types as T
 from bipush.functions.evaluation import evaluate_once
 from bipush.functions.wire_types import BOOLEAN, DOUBLE, INT64, STRING, UNSUPPORTED
 
+# The parser stops after the first value. To see that nothing follows it, a text is parsed inside
+# an object that must have exactly these two keys. They are random, so no text can hold them.
+_SEALS = [secrets.token_hex(8), secrets.token_hex(8)]
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,18 +44,13 @@ def parse_exactly(text: Column, shape: T.DataType) -> Column:
 
     Members that a struct leaves out are checked for syntax and skipped, which is cheap.
     """
-    # The parser stops after the first value. To see that nothing follows it, the text is placed
-    # in an object between two keys made of its hash, which the text itself cannot hold.
-    opening = F.xxhash64(text).cast("string")
-    closing = F.concat(opening, F.lit("."))
-    sealed = F.concat(
-        F.lit('{"entries":{"'), opening, F.lit('":'), text, F.lit(',"'), closing, F.lit('":null}}')
-    )
+    before, after = f'{{"entries":{{"{_SEALS[0]}":', f',"{_SEALS[1]}":null}}}}'
+    sealed = F.concat(F.lit(before), text, F.lit(after))
     entries = T.StructField("entries", T.MapType(T.StringType(), shape))
     schema = T.StructType([entries, T.StructField("mismatch", T.StringType())])
 
     def unseal(wrapper: Column) -> Column:
-        is_whole = F.map_keys(wrapper["entries"]) == F.array(opening, closing)
+        is_whole = F.map_keys(wrapper["entries"]) == F.lit(_SEALS)
         return F.when(is_whole & wrapper["mismatch"].isNull(), F.map_values(wrapper["entries"])[0])
 
     return evaluate_once(F.from_json(sealed, schema, _STRICT), unseal)

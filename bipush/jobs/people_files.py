@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bipush.functions.wire_types import BOOLEAN, DATETIME, DOUBLE, INT64, STRING, delivered_schema
 from bipush.jobs import job
 from bipush.jobs.common import job_service, output_folder
+from bipush.operators.lookups import as_lookup
 from bipush.operators.publish import Receipt, push
 from bipush.service.config import Service
 from bipush.service.protocol import WireColumn
@@ -158,7 +159,7 @@ def infer_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     # Stored, so that the lines are parsed once for both uses.
     per_file = materialize(json_lines.field_profile(lines, by=["file_name"]))
     overall = per_file.groupBy("field_name").agg(F.bit_or("kinds").alias("all_kinds"))
-    return per_file.join(overall, "field_name").select(
+    return per_file.join(as_lookup(overall), "field_name").select(
         "file_name",
         "field_name",
         "n_present",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bipush.functions.evaluation import evaluate_once, explode_once, keep_present
 from bipush.functions.text import distinct_words
+from bipush.operators.lookups import as_lookup
 
 # Up to this many terms, trying each on every message costs less than a join.
 MAX_INLINE_TERMS = 200
@@ -55,7 +56,7 @@ def _match_joined(needs: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("text")
         .agg(F.count_distinct("term").alias("n_terms"))
     )
-    return messages.join(counts, "text").select(*messages.columns, "n_terms")
+    return messages.join(as_lookup(counts), "text").select(*messages.columns, "n_terms")
 
 
 def _has_all(words: Column, needed: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bipush.functions.numbers import parse_int
+from bipush.operators.lookups import as_lookup
 from bipush.operators.ordering import first_per_key
 from bipush.operators.targets import SaveMode
 from bipush.service.protocol import MAX_ROWS_PER_REQUEST
@@ -47,7 +48,7 @@ def resolve_targets(writes: DataFrame, catalog: Catalog) -> DataFrame:
         & (F.col("dataset_name") == F.col("listed_as"))
     )
     return (
-        writes.join(groups, "group_name", "left")
+        writes.join(as_lookup(groups), "group_name", "left")
         .withColumn("group_found", F.col("group_name").isNull() | F.col("group_id").isNotNull())
         .join(datasets, is_its_dataset, "left")
         .join(tables, ["dataset_id", "table_name"], "left")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bipush.functions.numbers import is_integer_text, parse_int
 from bipush.operators.ordering import with_row_index
 from bipush.storage import new_folder
 
-# Every character up to U+0020 counts as padding around an age. A no-break space does not.
-_PADDING = "".join(map(chr, range(0x21)))
+# A line up to the end of its second field. Every character up to U+0020 counts as padding there.
+_SECOND_FIELD = r"\A[^,]*+,[\x00-\x20]*+({})[\x00-\x20]*+(?:,|\z)"
+_INTEGER_AGE = _SECOND_FIELD.format("[+-]?[0-9]++")
+_EMPTY_AGE = _SECOND_FIELD.format("")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,16 +33,16 @@ def parse_people_lines(lines: DataFrame) -> DataFrame:
     the age the second without padding; further fields are ignored. ``reason`` is null for a good
     line, and otherwise 'no_age', 'not_integer' or 'out_of_range' (of 32 bits).
     """
-    fields = F.split("line", ",", 3)
-    age_text = F.btrim(F.coalesce(F.get(fields, 1), F.lit("")), F.lit(_PADDING))
-    age = parse_int(age_text)
+    line = F.col("line")
+    age = F.nullif(F.regexp_extract(line, _INTEGER_AGE, 1), F.lit("")).try_cast("int")
     reason = (
         F.when(age.isNotNull(), None)
-        .when(age_text == "", "no_age")
-        .when(is_integer_text(age_text), "out_of_range")
+        .when(~line.contains(",") | line.rlike(_EMPTY_AGE), "no_age")
+        .when(line.rlike(_INTEGER_AGE), "out_of_range")
         .otherwise("not_integer")
     )
-    return lines.withColumns({"name": F.get(fields, 0), "age": age, "reason": reason})
+    name = F.substring_index(line, ",", 1)
+    return lines.withColumns({"name": name, "age": age, "reason": reason})
 
 
 def unpack_lines(archive: DataFrame) -> str:

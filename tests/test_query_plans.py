@@ -9,6 +9,7 @@ import pytest
 from bipush import encode_rows
 from bipush.audit.resend import lost_batches
 from bipush.jobs import audits, catalog, people, readings
+from bipush.operators.lookups import as_lookup
 from bipush.operators.matching import term_filter
 from bipush.sources import json_lines
 from bipush.sources.tables import read_table, spread
@@ -81,6 +82,20 @@ def test_few_terms_are_matched_in_one_pass_without_a_shuffle(spark, tables):
     assert "Exchange" not in plan and plan.count("regexp_extract_all(") == 1
 
 
+def test_a_hot_key_joined_to_a_lookup_is_split(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("rand(1) AS x", "if(id < 300, id, 0) AS key")
+    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_only_small_tables_are_spread(spark):
     assert "Exchange" in plan_of(spread(spark.range(0, 9, 1, 1)))
     assert "Exchange" not in plan_of(spread(spark.range(0, 9, 1, 8)))
