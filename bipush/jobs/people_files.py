@@ -15,7 +15,7 @@ from bipush.operators.publish import Receipt, push
 from bipush.service.config import Service
 from bipush.service.protocol import WireColumn
 from bipush.sources import json_lines
-from bipush.sources.lines import parse_people_lines, unpack_lines
+from bipush.sources.lines import as_lines, parse_people_lines, unpack_lines
 from bipush.sources.tables import read_table, spread
 from bipush.storage import Folder, materialize, new_folder
 from bipush.streaming.sink import Feed, push_stream
@@ -43,15 +43,17 @@ _USUAL_COLUMNS = (
 _STREAM_BATCHES = 3
 
 
-def load_text_files(spark: SparkSession, path: str, quarantine: str, service: Service) -> Receipt:
+def load_text_files(
+    spark: SparkSession, path: str, quarantine: str, service: Service, dataset: str = DATASET
+) -> Receipt:
     """Append the people in ``name, age`` files, and keep the bad lines in ``quarantine``."""
-    lines = parse_people_lines(spark.read.text(path).toDF("line"))
+    lines = parse_people_lines(as_lines(spark.read.text(path)))
     lines.where(F.col("age").isNull()).select("line").write.mode("append").text(quarantine)
     people = lines.where(F.col("age").isNotNull()).select("name", "age")
-    return push(people, DATASET, TABLE, "append", service=service)
+    return push(people, dataset, TABLE, "append", service=service)
 
 
-def load_whole_files(lines: DataFrame, service: Service) -> DataFrame:
+def load_whole_files(lines: DataFrame, service: Service, dataset: str = DATASET) -> DataFrame:
     """Append the files that have no bad line at all, and return each file's outcome.
 
     ``lines`` is as ``read_numbered_lines`` returns it. Verdicts come from an aggregate and are
@@ -66,7 +68,7 @@ def load_whole_files(lines: DataFrame, service: Service) -> DataFrame:
     )
     is_good = F.col("first_bad_line").isNull()
     people = parsed.join(verdicts.where(is_good), "file_name", "left_semi").select("name", "age")
-    push(people, DATASET, TABLE, "append", service=service)
+    push(people, dataset, TABLE, "append", service=service)
     return verdicts.select(
         "file_name",
         "n_lines",
@@ -76,23 +78,27 @@ def load_whole_files(lines: DataFrame, service: Service) -> DataFrame:
     )
 
 
-def load_json_files(spark: SparkSession, path: str, quarantine: str, service: Service) -> Receipt:
+def load_json_files(
+    spark: SparkSession, path: str, quarantine: str, service: Service, dataset: str = DATASET
+) -> Receipt:
     """Publish JSON-lines files to a new dataset, under columns inferred from every line.
 
     Lines that are neither one JSON object nor blank are kept in ``quarantine``.
     """
-    lines = spark.read.text(path).toDF("line")
+    lines = as_lines(spark.read.text(path))
     json_lines.bad_lines(lines).write.mode("append").text(quarantine)
-    return push(json_lines.inferred_rows(lines), DATASET, TABLE, service=service)
+    return push(json_lines.inferred_rows(lines), dataset, TABLE, service=service)
 
 
-def start_json_feed(lines: DataFrame, quarantine: str, **options: object) -> Feed:
-    """Start publishing a stream of JSON lines under ``DECLARED_COLUMNS``.
+def start_json_feed(
+    text: DataFrame, quarantine: str, dataset: str = "People Feed", **options: object
+) -> Feed:
+    """Start publishing a text stream of JSON lines under ``DECLARED_COLUMNS``.
 
     Bad lines go to a subfolder of ``quarantine`` per micro-batch, which a replay leaves alone.
     The options are those of ``push_stream``.
     """
-    set_aside = Folder.at(lines.sparkSession, quarantine)
+    set_aside = Folder.at(text.sparkSession, quarantine)
 
     def keep_bad_lines(batch: DataFrame, batch_id: int) -> None:
         folder = set_aside / f"batch_id={batch_id}"
@@ -100,8 +106,8 @@ def start_json_feed(lines: DataFrame, quarantine: str, **options: object) -> Fee
             json_lines.bad_lines(batch).write.mode("append").text(folder.uri)
 
     return push_stream(
-        lines.toDF("line"),
-        "People Feed",
+        as_lines(text),
+        dataset,
         TABLE,
         shape=partial(json_lines.declared_rows, columns=DECLARED_COLUMNS),
         side_output=keep_bad_lines,

@@ -143,6 +143,7 @@ class Outbox:
             )
             errors = [ServiceError(r.error, r.status) for r in reports if r.error is not None]
             if not errors:
+                logger.info("Delivered %d rows in %d requests from %d writers", *totals)
                 return totals
             if totals.n_requests > furthest:
                 furthest, idle_reruns = totals.n_requests, 0

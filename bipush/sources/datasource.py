@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from bipush.sources.catalog import CatalogEntry, CatalogReader
 from bipush.sources.records import record_schema
 from bipush.storage import Folder, Scratch, shared_folder
 
+logger = logging.getLogger(__name__)
+
 FORMAT = "bipush"
 
 
@@ -104,7 +107,8 @@ class TableWriter(DataSourceArrowWriter):
         batches = (Batch(self._rows_path, *cut) for cut in cut_bodies(rows, service.batch_size))
         return _Sent(sum(batch.n_rows for batch in self._writer.send(batches)))
 
-    def commit(self, messages: list[_Sent | None]) -> None:
+    def commit(self, messages: list[_Sent]) -> None:
+        logger.info("Delivered %d rows", sum(message.n_rows for message in messages))
         self._scratch.discard()
 
     def abort(self, messages: list[_Sent | None]) -> None:

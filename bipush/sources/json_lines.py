@@ -94,7 +94,7 @@ def inferred_rows(lines: DataFrame) -> DataFrame:
     schema = delivered_schema(infer_columns(lines))
     # Any value can be read as text, even one that a repeated field goes on to replace.
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    row = strict_json.parse_exactly(F.col("line"), as_text).cast(schema)
+    row = strict_json.parse_exactly(F.col("line"), as_text).try_cast(schema)
     return lines.select(F.inline(F.array_compact(F.array(row))))
 
 

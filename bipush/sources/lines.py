@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bipush.operators.ordering import with_row_index
@@ -13,6 +13,13 @@ _SECOND_FIELD = r"\A[^,]*+,[\x00-\x20]*+({})[\x00-\x20]*+(?:,|\z)"
 _INTEGER_AGE = _SECOND_FIELD.format("[+-]?[0-9]++")
 _EMPTY_AGE = _SECOND_FIELD.format("")
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def as_lines(text: DataFrame) -> DataFrame:
+    """What Spark's text source reads, batch or streaming, as the single column ``line``."""
+    return text.select(F.col("value").alias("line"))
+
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` (from 1) and ``line``. Files may span many tasks."""
@@ -51,5 +58,14 @@ def unpack_lines(archive: DataFrame) -> str:
     Each task writes the lines it holds, so one huge original becomes many files.
     """
     folder = new_folder(archive.sparkSession, "lines")
-    archive.select("line").write.text(folder.uri)
+    # This merges nothing. It makes Spark work out first lines in the tasks, and not at planning.
+    files = archive.coalesce(2**31 - 1).select(_guard_first_line(F.col("line")))
+    files.write.option("maxRecordsPerFile", 0).text(folder.uri)
     return folder.uri
+
+
+def _guard_first_line(line: Column) -> Column:
+    """Readers drop a byte order mark that begins a file, so a first line's own is doubled."""
+    is_first = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
+    mark = F.lit(_BYTE_ORDER_MARK)
+    return F.when(is_first & line.startswith(mark), F.concat(mark, line)).otherwise(line)

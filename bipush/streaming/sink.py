@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,6 +27,8 @@ Shape = Callable[[DataFrame], DataFrame]
 
 # Left in the checkpoint folder once the tables are ready, so that a restart never clears them.
 _STARTED = "bipush-started"
+# Lists the tables that have the latest micro-batch, so that a replay of it passes them over.
+_DELIVERED = "bipush-delivered"
 
 
 class Feed(NamedTuple):
@@ -80,8 +83,8 @@ def push_stream_tables(
         trigger: Arguments of Spark's ``trigger``, such as ``{"processingTime": "5 seconds"}``.
         side_output: Called with each micro-batch and its id before its rows are sent.
 
-    A micro-batch is done only when every table has it. One that is interrupted is sent again
-    after the restart, so its rows can repeat, but none is lost.
+    A micro-batch is done only when every table has it. After a restart, an interrupted one is
+    sent to the tables that didn't get all of it. Its rows can repeat there, but none is lost.
     """
     spark = stream.sparkSession
     service = service or Service.from_session(spark)
@@ -98,7 +101,7 @@ def push_stream_tables(
     progress.write(_STARTED)
     ship_package(spark)
     replaces = replace or output_mode.lower() == "complete"
-    sink = _Sink(service, targets, shapes, replaces, side_output)
+    sink = _Sink(service, progress, targets, shapes, replaces, side_output)
     with scalable_state(spark):
         return Feed(writer.foreachBatch(sink).start(), targets, progress.uri)
 
@@ -106,27 +109,37 @@ def push_stream_tables(
 @dataclass(frozen=True)
 class _Sink:
     service: Service
+    progress: Folder
     targets: Mapping[str, Target]
     shapes: Mapping[str, Shape]
     replaces: bool
     side_output: Callable[[DataFrame, int], None] | None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Each use of a micro-batch would read its source and update its state again.
+        if len(self.targets) > 1 or self.side_output:
+            batch.persist()
+        try:
+            if self.side_output:
+                self.side_output(batch, batch_id)
+            self._publish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
         spark, service = batch.sparkSession, self.service
+        done = json.loads(self.progress.read(_DELIVERED) or "{}").get(str(batch_id), [])
         with service.connect() as client, open_outbox(spark, service, client.run_id) as outbox:
-            # Each use of a micro-batch would read its source and update its state again.
-            if len(self.targets) > 1 or self.side_output:
-                batch.persist()
-            try:
-                if self.side_output:
-                    self.side_output(batch, batch_id)
-                for table, target in self.targets.items():
-                    staged = outbox.stage(encode_rows(self.shapes[table](batch), service.time_zone))
-                    if self.replaces:
-                        client.clear_rows(target)
-                    outbox.deliver(staged, table_cutter(target.rows_path, service.batch_size))
-            finally:
-                batch.unpersist()
+            for table, target in self.targets.items():
+                # Computed even for a table that has it, since that is what advances the state.
+                staged = outbox.stage(encode_rows(self.shapes[table](batch), service.time_zone))
+                if table in done:
+                    continue
+                if self.replaces:
+                    client.clear_rows(target)
+                outbox.deliver(staged, table_cutter(target.rows_path, service.batch_size))
+                done.append(table)
+                self.progress.write(_DELIVERED, json.dumps({batch_id: done}).encode())
 
 
 def _empty_batch(stream: DataFrame) -> DataFrame:

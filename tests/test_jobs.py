@@ -1,18 +1,19 @@
 """The ready-made jobs over whole tables: against their SQL, or the bounds that they promise."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from importlib.resources import files
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 
-from bipush import encode_rows
+from bipush import Service, encode_rows
 from bipush.__main__ import main
 from bipush.jobs import all_jobs
 from bipush.jobs.sentiment import with_sentiment
 from bipush.sources.tables import local_table, read_table
 from tests.expected import assert_same_table, run_sql
-from tests.helpers import tuples
+from tests.helpers import changes, kind_of, sent, tuples
 
 JOBS = all_jobs()
 SQL = {
@@ -41,7 +42,6 @@ def test_the_jobs_without_sql_are_those_tested_below():
         "preview_line_requests",
         "publish_post_sentiment",
         "publish_tag_reach",
-        "rehearse_stream_crash",
         "rehearse_writer_cap",
         "request_latency_quantiles",
     }
@@ -124,18 +124,17 @@ def test_the_writer_cap_drill(spark, tables):
     }
 
 
-def test_the_crash_drill_repeats_one_batch_of_one_table(spark, tables):
-    expected = Counter()
-    for post in stored_rows(tables, "posts"):
-        expected["Tweets", post["post_id"], None] += 1
-        for entry in post["hashtags"] or []:
-            expected["HashTags", post["post_id"], entry and entry["text"]] += 1
-    found = {tuple(key): n for *key, n in tuples(JOBS["rehearse_stream_crash"](spark, tables))}
-    assert found.keys() == expected.keys()
-    assert all(n <= found[key] <= 2 * n for key, n in expected.items())
-    repeated = [key[0] for key, n in expected.items() if found[key] > n]
-    assert set(repeated) == {"Tweets"}
-    assert len(repeated) < sum(key[0] == "Tweets" for key in expected) / 2
+def test_the_crash_drill_fails_once_between_the_tables_of_its_second_batch(
+    spark, data_root, service, monkeypatch
+):
+    monkeypatch.setattr(Service, "offline", lambda spark: service)
+    JOBS["rehearse_stream_crash"](spark, str(data_root / "sf0.001"))
+    requests = [r for r in sent(service) if kind_of(r) == "rows"]
+    outcomes = ((request["url_path"].split("/")[-2], request["status"]) for request in requests)
+    steps = [step for step, _ in groupby(outcomes)]
+    whole = [("Tweets", 200), ("HashTags", 200)]
+    assert steps == [*whole, ("Tweets", 200), ("HashTags", 403), ("HashTags", 200), *whole]
+    assert changes(service) == ["create", "rows"]
 
 
 def test_the_command_line_saves_a_result_and_a_jobs_files(spark, tables, tmp_path, configure):

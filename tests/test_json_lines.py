@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from bipush import SchemaError, TargetError
+from bipush import SchemaError, TargetError, encode_rows
 from bipush.jobs.people_files import DECLARED_COLUMNS, load_json_files, start_json_feed
 from bipush.sources import json_lines
 from bipush.sources.tables import local_table
@@ -76,6 +76,11 @@ def test_inferred_rows_keep_awkward_names_and_widen_values(spark):
     assert tuples(rows) == [(True, None, 1.0, "1234"), (None, "x", 2.5, "01234"), (None,) * 4]
 
 
+def test_a_number_too_large_for_a_double_costs_only_its_own_value(spark):
+    rows = encode_rows(json_lines.inferred_rows(table_of(spark, ['{"a":1e400,"b":1}'])))
+    assert tuples(rows) == [('{"a":null,"b":1}',)]
+
+
 def test_data_used_as_keys_is_refused_and_not_cut_off(spark, monkeypatch):
     monkeypatch.setattr(json_lines, "MAX_INFERRED_COLUMNS", 3)
     with pytest.raises(SchemaError, match="over 3 different fields"):

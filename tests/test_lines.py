@@ -1,7 +1,7 @@
 """Text loads. The broken lines here are made up for the tests."""
 
 from bipush.jobs.people_files import load_text_files, load_whole_files
-from bipush.sources.lines import parse_people_lines, read_numbered_lines
+from bipush.sources.lines import parse_people_lines, read_numbered_lines, unpack_lines
 from bipush.sources.tables import local_table
 from tests.helpers import accepted, bag, rows_of, tuples
 
@@ -32,13 +32,21 @@ def test_parsing(spark):
 
 
 def test_bad_lines_are_set_aside_unchanged(spark, service, tmp_path):
-    (tmp_path / "people.txt").write_text("name,age\nAda, 36\r\n\n Bob , x \nAda, 36\n")
+    day = tmp_path / "people" / "day=1"
+    day.mkdir(parents=True)
+    (day / "people.txt").write_text("name,age\nAda, 36\r\n\n Bob , x \nAda, 36\n")
     quarantine = str(tmp_path / "quarantine")
-    load_text_files(spark, str(tmp_path / "people.txt"), quarantine, service)
+    load_text_files(spark, str(tmp_path / "people"), quarantine, service)
     assert rows_of(accepted(service, "rows")) == [{"name": "Ada", "age": 36}] * 2
     assert bag(spark.read.text(quarantine)) == {("name,age",): 1, ("",): 1, (" Bob , x ",): 1}
 
 
+def test_unpacked_lines_read_back_unchanged(spark):
+    lines = [("\ufeffAda,1",), ("\ufeffBob,2",), ("",), (" é ",)] * 8
+    archive = local_table(spark, lines, "line string")
+    assert bag(spark.read.text(unpack_lines(archive))) == bag(archive)
+
+
 def test_lines_are_numbered_across_the_splits_of_their_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 400})
     contents = {"long.txt": [f"Ada,{n % 7}" for n in range(600)], "short.txt": ["", "Bob,1"]}

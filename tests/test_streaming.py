@@ -91,7 +91,27 @@ def test_a_batch_is_done_only_when_every_table_has_it(spark, run, service):
     assert changes(service) == ["create", "rows"]
     once = Counter((table, n) for table in "AB" for n in (1, 2, 3))
     delivered = service.journal.dataset_rows(spark, feed.targets.values())
-    assert bag(delivered) == once + Counter([("A", 2)])
+    assert bag(delivered) == once
+
+
+def test_a_table_that_got_half_a_batch_gets_all_of_it_again(run, service):
+    row_by_row = service.with_settings(batch_size=1)
+    picky = intercepting(row_by_row, lambda r: Response(403) if b":2}" in r.body else None)
+    with pytest.raises(StreamingQueryException):
+        run(to_one_table, [(1,), (2,)], service=picky)
+    run(to_one_table, [])
+    assert delivered_ids(service) == [1, 1, 2]
+
+
+def test_a_delivered_batch_that_was_never_committed_only_updates_the_state(run, service, tmp_path):
+    start = partial(push_first_arrivals, key="id", arrival="id", dataset="D", table="T")
+    run(start, [(1,)])
+    run(start, [(2,)])
+    for commit in (tmp_path / "checkpoint" / "commits").glob("*1*"):
+        commit.unlink()
+    run(start, [(2,), (3,)])
+    run(start, [])
+    assert delivered_ids(service) == [1, 2, 3]
 
 
 def test_first_arrivals_within_batches_and_across_restarts(spark, run, service):
