@@ -32,7 +32,9 @@ def with_sentiment(messages: DataFrame, rated: DataFrame) -> DataFrame:
         unsure = {"predicted": F.lit("neutral"), "confidence": F.lit(1 / len(SENTIMENTS))}
         return messages.withColumns(unsure)
     labels = StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc")
-    indexer, model = Pipeline(stages=[labels, NaiveBayes()]).fit(_with_features(rated)).stages
+    # Every task hands in a model-sized summary, so their number must not grow with the data.
+    examples = _with_features(rated.coalesce(rated.sparkSession.sparkContext.defaultParallelism))
+    indexer, model = Pipeline(stages=[labels, NaiveBayes()]).fit(examples).stages
     names = F.array(*map(F.lit, indexer.labels))
     return model.transform(_with_features(messages)).select(
         *messages.columns,

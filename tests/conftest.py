@@ -12,6 +12,10 @@ from bipush import RetryPolicy, Service
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session with task retries, in a zone with daylight saving that no result may depend on."""
+    # For the tests' many tiny jobs, the JVM's optimizing compiler costs more than it saves.
+    os.environ.setdefault(
+        "JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    )
     session = (
         SparkSession.builder.master("local[8,2]")
         .config("spark.sql.shuffle.partitions", "8")
