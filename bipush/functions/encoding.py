@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bipush.functions.columns import by_position
 from bipush.functions.datetimes import datetime_text
 from bipush.functions.numbers import finite_or_null, widen_float
 from bipush.functions.wire_types import DATETIME, DOUBLE, INT64, wire_columns, wire_type
@@ -52,12 +53,6 @@ def encode_rows(frame: DataFrame, time_zone: str = "UTC", keep: Sequence[str] =
     return numbered.select(*kept, row.alias(ROW_JSON))
 
 
-def by_position(frame: DataFrame) -> tuple[DataFrame, list[tuple[Column, T.StructField]]]:
-    """Address columns by position: names may hold dots or backticks, or differ only in case."""
-    names = [f"c{position}" for position in range(len(frame.columns))]
-    return frame.toDF(*names), list(zip(map(F.col, names), frame.schema))
-
-
 def _conformed(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.FloatType):
         return widen_float(value)

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bipush.functions.columns import all_quoted, quoted
 from bipush.functions.encoding import ROW_JSON, encode_rows
 from bipush.operators.ordering import with_row_index
 from bipush.service.config import positive_count
@@ -88,10 +89,11 @@ def keyed_batch_payloads(
     ``first`` and ``last`` value of ``order_by``, and ``body``. A key may span many tasks.
     """
     batch_size = positive_count("batch_size", batch_size)
-    numbered = with_row_index(frame, by, [order_by], "_index").withColumn("_order", F.col(order_by))
+    numbered = with_row_index(frame, by, [order_by], "_index")
+    numbered = numbered.withColumn("_order", F.col(quoted(order_by)))
     rows = encode_rows(numbered, time_zone, keep=[*by, "_order", "_index"])
     in_order = F.sort_array(F.collect_list(F.struct("_index", ROW_JSON)))[ROW_JSON]
-    return rows.groupBy(*by, F.expr(f"_index div {batch_size}").alias("batch_no")).agg(
+    return rows.groupBy(*all_quoted(by), F.expr(f"_index div {batch_size}").alias("batch_no")).agg(
         F.count("*").alias("n_rows"),
         F.min("_order").alias("first"),
         F.max("_order").alias("last"),

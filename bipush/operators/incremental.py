@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from bipush.functions.columns import all_quoted
 from bipush.operators.ordering import last_per_key
 from bipush.operators.publish import Receipt, push
 from bipush.service.config import Service
@@ -32,7 +33,7 @@ def push_new(
     succeeded, so a load that fails is made up for by the next. Unlike a high-water mark, it never
     skips a row for arriving late.
     """
-    spark = frame.sparkSession
+    spark, key = frame.sparkSession, all_quoted(key)
     location = Folder.at(spark, ledger).create().uri
     delivered = spark.read.schema(frame.select(*key).schema).parquet(location)
     same_key = [frame[name].eqNullSafe(delivered[name]) for name in key]

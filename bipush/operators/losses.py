@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bipush.functions.encoding import by_position
+from bipush.functions.columns import by_position
 from bipush.functions.numbers import is_finite
 
 # A double keeps any decimal number of up to this many significant digits.

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bipush.functions.columns import all_quoted
 from bipush.storage import materialize
 
 
@@ -32,6 +33,7 @@ def with_row_index(
     counts per range and key pass through a window, to find how many rows lie in earlier ranges.
     The ranges come from a sample, so they are stored: both uses, and any retry, must see the same.
     """
+    by, order_by = all_quoted(by), all_quoted(order_by)
     in_order = frame.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ranged = materialize(in_order.withColumns(places)).withColumn("_key", F.struct(*by))
@@ -51,7 +53,8 @@ def with_row_index(
 def _one_per_key(
     frame: DataFrame, key: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
+    key, order_by, columns = map(all_quoted, (key, order_by, frame.columns))
     # The remaining columns break ties, so that a retry picks the same row.
-    rest = [name for name in frame.columns if name not in (*key, *order_by)]
+    rest = [name for name in columns if name not in (*key, *order_by)]
     picked = frame.groupBy(*key).agg(pick(F.struct(*order_by, *rest)).alias("_picked"))
-    return picked.select(*key, "_picked.*").select(*frame.columns)
+    return picked.select(*key, "_picked.*").select(*columns)

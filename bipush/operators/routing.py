@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bipush.functions.columns import quoted
 from bipush.functions.encoding import ROW_JSON, encode_rows
 from bipush.functions.wire_types import wire_columns
 from bipush.operators.batching import cut_bodies
@@ -50,14 +51,14 @@ def push_by_group(
     All groups share the same writers. So the limit on concurrent requests holds over the whole
     write, and a large group is spread over all writers instead of holding up one.
     """
-    spark = frame.sparkSession
+    spark, group = frame.sparkSession, frame[quoted(group_column)]
     service = service or Service.from_session(spark)
     columns = wire_columns(frame.drop(group_column).schema)
     write = DatasetWrite(dataset, {table: columns}, SaveMode.named(mode))
     with service.connect() as client, open_outbox(spark, service, client.run_id) as outbox:
         group_ids = {None: None, **ids_by_name(client.groups())}
         listed = local_table(spark, [(name,) for name in group_ids], "name string")
-        is_listed = frame[group_column].eqNullSafe(listed["name"])
+        is_listed = group.eqNullSafe(listed["name"])
         routable = frame.join(listed, is_listed, "left_semi")
         rows = encode_rows(routable, service.time_zone, keep=[group_column]).toDF("group", ROW_JSON)
         staged = outbox.stage(rows.sortWithinPartitions("group"))
@@ -67,7 +68,7 @@ def push_by_group(
             write.check(client, group_ids[name])
         targets = {name: write.prepare(client, group_ids[name])[table] for name in names}
         outbox.deliver(staged, partial(_cut_by_group, targets, service.batch_size))
-    error = F.format_string(GROUP_NOT_FOUND, group_column)
+    error = F.format_string(GROUP_NOT_FOUND, group)
     return Routing(targets, frame.join(listed, is_listed, "left_anti").withColumn("error", error))
 
 

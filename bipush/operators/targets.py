@@ -66,6 +66,8 @@ class DatasetWrite:
             raise OptionError("'dataset' must be specified")
         if not self.tables or not all(self.tables):
             raise OptionError("'table' must be specified")
+        if {".", ".."} & self.tables.keys():
+            raise OptionError("A table cannot be named . or .., which no URL can hold as a name")
         if self.retention not in (KEEP_ALL, EVICT_OLDEST):
             raise OptionError(f"'retention' must be {KEEP_ALL} or {EVICT_OLDEST}")
 

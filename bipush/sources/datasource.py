@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NoReturn
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -58,6 +59,9 @@ def register(spark: SparkSession, service: Service | None = None) -> None:
         def writer(self, schema: StructType, overwrite: bool) -> TableWriter:
             return TableWriter(bound, shared, self.options, schema, overwrite)
 
+        def streamWriter(self, schema: StructType, overwrite: bool) -> NoReturn:
+            raise OptionError("Publish a stream with bipush.push_stream")
+
     ship_package(spark)
     spark.dataSource.register(DashboardFormat)
 

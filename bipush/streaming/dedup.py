@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bipush.functions.columns import quoted
 from bipush.streaming.sink import Feed, push_stream
 
 
@@ -19,7 +20,7 @@ def push_first_arrivals(
 
     The options are those of ``push_stream``.
     """
-    rows = stream.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    rows = stream.select(F.col(quoted(key)).alias("key"), F.struct("*").alias("row"))
     totals = rows.groupBy("key").agg(F.count("*").alias("seen_so_far"))
 
     def new_rows(batch: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -96,41 +97,51 @@ def push_stream_tables(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress.uri)
     if trigger:
         writer = writer.trigger(**trigger)
-    with service.connect() as client:
-        targets = write.prepare(client, resolve_group(client, group))
-    progress.write(_STARTED)
-    ship_package(spark)
     replaces = replace or output_mode.lower() == "complete"
-    sink = _Sink(service, progress, targets, shapes, replaces, side_output)
-    with scalable_state(spark):
-        return Feed(writer.foreachBatch(sink).start(), targets, progress.uri)
+    sink = _Sink(service, progress, Future(), shapes, replaces, side_output)
+    ship_package(spark)
+    with service.connect() as client:
+        group_id = resolve_group(client, group)
+        # Started first, so that a query which Spark refuses creates and clears nothing.
+        with scalable_state(spark):
+            query = writer.foreachBatch(sink).start()
+        try:
+            targets = write.prepare(client, group_id)
+            progress.write(_STARTED)
+        except BaseException:
+            sink.targets.cancel()
+            query.stop()
+            raise
+    sink.targets.set_result(targets)
+    return Feed(query, targets, progress.uri)
 
 
 @dataclass(frozen=True)
 class _Sink:
     service: Service
     progress: Folder
-    targets: Mapping[str, Target]
+    targets: Future[Mapping[str, Target]]
     shapes: Mapping[str, Shape]
     replaces: bool
     side_output: Callable[[DataFrame, int], None] | None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        targets = self.targets.result()
         # Each use of a micro-batch would read its source and update its state again.
-        if len(self.targets) > 1 or self.side_output:
+        if len(targets) > 1 or self.side_output:
             batch.persist()
         try:
             if self.side_output:
                 self.side_output(batch, batch_id)
-            self._publish(batch, batch_id)
+            self._publish(batch, batch_id, targets)
         finally:
             batch.unpersist()
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+    def _publish(self, batch: DataFrame, batch_id: int, targets: Mapping[str, Target]) -> None:
         spark, service = batch.sparkSession, self.service
         done = json.loads(self.progress.read(_DELIVERED) or "{}").get(str(batch_id), [])
         with service.connect() as client, open_outbox(spark, service, client.run_id) as outbox:
-            for table, target in self.targets.items():
+            for table, target in targets.items():
                 # Computed even for a table that has it, since that is what advances the state.
                 staged = outbox.stage(encode_rows(self.shapes[table](batch), service.time_zone))
                 if table in done:

@@ -1,6 +1,6 @@
 import pytest
 
-from bipush import ServiceError, merge_latest, push_new
+from bipush import ServiceError, keyed_batch_payloads, merge_latest, push_by_group, push_new
 from bipush.service.protocol import Response
 from bipush.sources.tables import local_table
 from tests.helpers import changes, delivered_ids, intercepting, tuples
@@ -23,7 +23,17 @@ def test_a_failed_load_is_made_up_for(spark, service, tmp_path):
     assert delivered_ids(service) == [0, 1, 2]
 
 
-EARLY = [(1, 1, "old"), (2, 5, "kept"), (3, None, "undated"), (4, 1, "￿")]
+def test_keyed_writes_take_names_literally(spark, service, tmp_path):
+    key, value = "author.id", "tag `count`"
+    frame = local_table(spark, [(None, 1), (None, 2)], "a string, b int").toDF(key, value)
+    current = merge_latest(frame, [key], [value], str(tmp_path / "store"))
+    assert (current.columns, tuples(current)) == ([key, value], [(None, 2)])
+    assert push_new(current, [key], str(tmp_path / "ledger"), "D", "T", service=service).n_rows == 1
+    assert list(push_by_group(frame, key, "E", "T", service=service).targets) == [None]
+    assert keyed_batch_payloads(frame, [key], value).first().n_rows == 2
+
+
+EARLY = [(1, 1, "old"), (2, 5, "kept"), (3, None, "undated"), (4, 1, "\uffff")]
 LATE = [(1, 2, None), (2, None, "undated"), (4, 1, "😀"), (5, 1, "new")]
 CURRENT = {(1, 2, None), (2, 5, "kept"), (3, None, "undated"), (4, 1, "😀"), (5, 1, "new")}
 

@@ -92,6 +92,7 @@ def test_a_missing_table_is_reported_before_anything_is_cleared(spark, service):
     [
         ({"dataset": ""}, "'dataset' must be specified"),
         ({"table": None}, "'table' must be specified"),
+        ({"table": ".."}, "cannot be named"),
         ({"mode": "upsert"}, "Unknown save mode"),
         ({"batch_size": 0}, "'batch_size' must be a whole number"),
         ({"retention": "forever"}, "'retention' must be none or basicFIFO"),

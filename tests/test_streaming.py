@@ -3,11 +3,12 @@ from collections import Counter
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from bipush import (
     SchemaError,
+    TargetError,
     push,
     push_first_arrivals,
     push_stream,
@@ -79,6 +80,22 @@ def test_an_unsupported_type_stops_a_stream_before_any_request(run, service):
     assert sent(service) == []
 
 
+def test_a_query_that_spark_refuses_clears_nothing(spark, run, service):
+    push(spark.range(1), "D", "T", service=service)
+    with pytest.raises(AnalysisException):
+        run(lambda stream, **options: to_one_table(stream.sort("id"), **options), [], append=False)
+    assert changes(service) == ["create", "rows"]
+
+
+def test_a_missing_table_leaves_no_query_running_and_no_row_behind(spark, run, service):
+    push(spark.range(0), "D", "Other", service=service)
+    with pytest.raises(TargetError, match="table T not found"):
+        run(to_one_table, [(1,)])
+    assert spark.streams.active == []
+    run(to_one_table, [(2,)], table="Other")
+    assert delivered_ids(service) == [1, 2]
+
+
 def test_a_batch_is_done_only_when_every_table_has_it(spark, run, service):
     shapes = {"A": lambda batch: batch, "B": lambda batch: batch}
     start = partial(push_stream_tables, dataset="D", shapes=shapes, append=False)
