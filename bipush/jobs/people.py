@@ -19,7 +19,7 @@ from bipush.operators.routing import push_by_group
 from bipush.service.config import Service
 from bipush.shipping import ship_package
 from bipush.sources.records import from_records
-from bipush.sources.tables import local_table, read_table
+from bipush.sources.tables import local_table, read_table, spread
 
 _BAND_YEARS = 10
 _OLDEST_PLAUSIBLE_AGE = 119
@@ -42,7 +42,7 @@ class Person:
 def person_records(people: DataFrame) -> RDD:
     """Each row as a ``Person``, for code that works on objects."""
     ship_package(people.sparkSession)
-    return people.select("name", "age", "birthday", "recorded_at").rdd.map(Person.from_row)
+    return spread(people.select("name", "age", "birthday", "recorded_at")).rdd.map(Person.from_row)
 
 
 @job

@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bipush.errors import ServiceError
@@ -47,6 +47,7 @@ _WRITER_REPORT = pa.schema(
         "n_requests": pa.int64(),
         "error": pa.string(),
         "status": pa.int32(),
+        "signed_in": pa.bool_(),
     }
 )
 
@@ -134,8 +135,7 @@ class Outbox:
         marks, policy = self.folder.new_child("marks"), self.service.retries
         furthest, idle_reruns = 0, 0
         for rerun_no in itertools.count():
-            write = partial(_run_writer, Writer(self.service, self.run_id, marks, rerun_no), cut)
-            reports = staged.mapInArrow(write, from_arrow_schema(_WRITER_REPORT)).collect()
+            reports = _run_writers(staged, Writer(self.service, self.run_id, marks, rerun_no), cut)
             totals = Totals(
                 n_rows=sum(report.n_rows for report in reports),
                 n_requests=sum(report.n_requests for report in reports),
@@ -165,10 +165,23 @@ def open_outbox(spark: SparkSession, service: Service, run_id: int) -> Iterator[
         yield Outbox(service, run_id, folder)
 
 
+def _run_writers(staged: DataFrame, writer: Writer, cut: Cutter) -> list[Row]:
+    """Sign in once, run a copy of ``writer`` on each partition, and return their reports."""
+    credentials = writer.service.credentials
+    credentials.token()
+    run = partial(_run_writer, writer, cut)
+    reports = staged.mapInArrow(run, from_arrow_schema(_WRITER_REPORT)).collect()
+    if any(report.signed_in for report in reports):
+        # Otherwise each writer of each later micro-batch would start with the same stale token.
+        credentials.forget()
+    return reports
+
+
 def _run_writer(
     writer: Writer, cut: Cutter, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    report = {"n_rows": 0, "n_requests": 0}
+    report, credentials = {"n_rows": 0, "n_requests": 0}, writer.service.credentials
+    issued_at = credentials.issued_at
     try:
         for batch in writer.send(cut(chunks)):
             report["n_rows"] += batch.n_rows
@@ -179,6 +192,7 @@ def _run_writer(
         report.update(error=str(error), status=error.status)
         if not error.transient:
             writer.marks.write(_GIVEN_UP, json.dumps([str(error), error.status]).encode())
+    report["signed_in"] = credentials.issued_at != issued_at
     yield pa.RecordBatch.from_pylist([report], _WRITER_REPORT)
 
 

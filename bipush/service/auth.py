@@ -19,12 +19,13 @@ class Credentials:
         self._source = source
         self._max_age_seconds = max_age_seconds
         self._token: str | None = None
-        self._issued_at = 0.0
+        self.issued_at = 0.0
 
     def token(self) -> str:
-        if self._token is None or time.time() - self._issued_at > self._max_age_seconds:
-            self.renew()
+        if self._token is None or time.time() - self.issued_at > self._max_age_seconds:
+            self._token, self.issued_at = self._source(), time.time()
         return self._token
 
-    def renew(self) -> None:
-        self._token, self._issued_at = self._source(), time.time()
+    def forget(self) -> None:
+        """Drop a token that has run out. The next use fetches a new one."""
+        self._token = None

@@ -109,7 +109,7 @@ class Client:
             if response.accepted:
                 return response.body
             if response.status == HTTPStatus.UNAUTHORIZED and not just_renewed:
-                self.credentials.renew()
+                self.credentials.forget()
                 just_renewed = True
             elif response.status in _TRY_LATER and resends < self.retries.resends:
                 self.retries.pause(resends, response.retry_after)

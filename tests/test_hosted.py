@@ -82,4 +82,5 @@ def test_a_long_feed_outlives_its_token(spark, service, tmp_path):
 
     assert delivered_ids(service) == list(range(60))
     assert accepted(service, "create")[0]["url_path"].endswith("=basicFIFO")
-    assert any(request["status"] == 401 for request in sent(service))
+    batches_with_a_stale_token = {r["run_id"] for r in sent(service) if r["status"] == 401}
+    assert len(batches_with_a_stale_token) == 1
