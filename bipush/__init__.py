@@ -10,7 +10,7 @@ from bipush.operators.routing import push_by_group
 from bipush.service.client import RetryPolicy
 from bipush.service.config import Service
 from bipush.sources.datasource import register
-from bipush.sources.records import from_records
+from bipush.sources.records import from_records, record_schema
 from bipush.streaming.backfill import push_with_backfill
 from bipush.streaming.dedup import push_first_arrivals
 from bipush.streaming.sink import Feed, push_stream, push_stream_tables
@@ -42,6 +42,7 @@ __all__ = [
     "push_stream_tables",
     "push_tables",
     "push_with_backfill",
+    "record_schema",
     "register",
     "wire_columns",
 ]

@@ -32,7 +32,11 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 def _file_system(scheme: str | None, host: str | None) -> tuple[fs.FileSystem, str]:
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), ""
-    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}/")
+    address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}/"
+    try:
+        system, root = fs.FileSystem.from_uri(address)
+    except ValueError as error:
+        raise OptionError(f"PyArrow cannot open {address}; name a mount of it as file:") from error
     return system, root.rstrip("/")
 
 

@@ -16,6 +16,11 @@ def test_spark_and_python_tasks_mean_the_same_folder(spark, tmp_path):
     assert spark.read.text(folder.uri).first().value == "one two"
 
 
+def test_a_file_system_that_tasks_cannot_open_is_named():
+    with pytest.raises(OptionError, match="cannot open unheard://of/"):
+        Folder("unheard://of/folder").entries()
+
+
 def test_a_scratch_folder_removes_itself_and_nothing_else(tmp_path):
     (tmp_path / "keep").touch()
     with pytest.raises(RuntimeError), Scratch(Folder(str(tmp_path)), "work") as folder:
