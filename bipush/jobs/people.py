@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,6 +21,7 @@ from bipush.shipping import ship_package
 from bipush.sources.records import from_records
 from bipush.sources.tables import local_table, read_table, spread
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _BAND_YEARS = 10
 _OLDEST_PLAUSIBLE_AGE = 119
 
@@ -32,17 +33,18 @@ class Person:
     birthday: date | None
     recorded_at: datetime | None
 
-    @classmethod
-    def from_row(cls, row: Row) -> Person:
-        # A row's timestamp is local time without a zone, which is ambiguous when clocks go back.
-        recorded_at = row.recorded_at and row.recorded_at.astimezone(timezone.utc)
-        return cls(row.name, row.age, row.birthday, recorded_at)
-
 
 def person_records(people: DataFrame) -> RDD:
     """Each row as a ``Person``, for code that works on objects."""
     ship_package(people.sparkSession)
-    return spread(people.select("name", "age", "birthday", "recorded_at")).rdd.map(Person.from_row)
+    # As a timestamp, the instant would reach Python in the local time of whichever machine.
+    rows = people.select("name", "age", "birthday", F.unix_micros("recorded_at"))
+    return spread(rows).rdd.map(_as_person)
+
+
+def _as_person(row: Row) -> Person:
+    *fields, micros = row
+    return Person(*fields, None if micros is None else _EPOCH + timedelta(microseconds=micros))
 
 
 @job

@@ -1,5 +1,13 @@
-WITH firsts AS (
-    SELECT * FROM posts
+-- DuckDB's lower lacks two of Unicode's default rules: the final sigma and the dotted capital I.
+WITH tagged AS (
+    SELECT
+        *,
+        [lower(replace(
+            regexp_replace(entry.text, '(\pL)Σ($|\PL)', '\1ς\2', 'g'), 'İ', 'i' || chr(775)
+        )) FOR entry IN hashtags] AS lowered
+    FROM posts
+), firsts AS (
+    SELECT * FROM tagged
     QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
 ), counted AS (
     SELECT
@@ -7,7 +15,7 @@ WITH firsts AS (
         tag,
         count(*) AS n_posts,
         count(DISTINCT user_id) AS n_authors
-    FROM firsts, unnest(list_distinct([lower(entry.text) FOR entry IN hashtags])) AS tags (tag)
+    FROM firsts, unnest(list_distinct(lowered)) AS tags (tag)
     GROUP BY ALL
 )
 SELECT

@@ -1,8 +1,16 @@
+-- DuckDB's lower lacks two of Unicode's default rules: the final sigma and the dotted capital I.
 WITH terms AS (
-    SELECT [lower(word) FOR word IN regexp_extract_all(term, '[\pL\pM\p{Nd}_]+')] AS needed
+    SELECT
+        [lower(replace(
+            regexp_replace(word, '(\pL)Σ($|\PL)', '\1ς\2', 'g'), 'İ', 'i' || chr(775)
+        )) FOR word IN regexp_extract_all(term, '[\pL\pM\p{Nd}_]+')] AS needed
     FROM (SELECT DISTINCT term FROM track_terms)
 ), messages AS (
-    SELECT *, [lower(word) FOR word IN regexp_extract_all(text, '[\pL\pM\p{Nd}_]+')] AS words
+    SELECT
+        *,
+        [lower(replace(
+            regexp_replace(word, '(\pL)Σ($|\PL)', '\1ς\2', 'g'), 'İ', 'i' || chr(775)
+        )) FOR word IN regexp_extract_all(text, '[\pL\pM\p{Nd}_]+')] AS words
     FROM posts
 ), counted AS (
     SELECT

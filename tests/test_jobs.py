@@ -14,6 +14,7 @@ from bipush.jobs.sentiment import with_sentiment
 from bipush.sources.tables import local_table, read_table
 from tests.expected import assert_same_table, run_sql
 from tests.helpers import changes, kind_of, sent, tuples
+from tests.odd_tables import write_odd_tables
 
 JOBS = all_jobs()
 SQL = {
@@ -23,18 +24,27 @@ SQL = {
 
 
 @pytest.fixture(scope="module")
-def tables(data_root):
+def sample(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, sample, tmp_path_factory):
+    if request.param == "sample":
+        return sample
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 def stored_rows(tables, name):
     return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_a_job_matches_its_sql(spark, tables, name):
-    expected = run_sql(SQL[name], tables)
-    assert_same_table(JOBS[name](spark, tables), expected, inexact=("revenue", "avg_power_w"))
+def test_a_job_matches_its_sql(spark, sample, name):
+    expected = run_sql(SQL[name], sample)
+    assert_same_table(JOBS[name](spark, sample), expected, inexact=("revenue", "avg_power_w"))
 
 
 def test_the_jobs_without_sql_are_those_tested_below():
@@ -137,10 +147,10 @@ def test_the_crash_drill_fails_once_between_the_tables_of_its_second_batch(
     assert changes(service) == ["create", "rows"]
 
 
-def test_the_command_line_saves_a_result_and_a_jobs_files(spark, tables, tmp_path, configure):
+def test_the_command_line_saves_a_result_and_a_jobs_files(spark, sample, tmp_path, configure):
     configure({"spark.bipush.output": None})
     output = f"spark.bipush.output={tmp_path / 'output'}"
-    main(["dataset_definitions", tables, "--conf", output, "--save", str(tmp_path / "result")])
+    main(["dataset_definitions", sample, "--conf", output, "--save", str(tmp_path / "result")])
 
     datasets = spark.read.parquet(str(tmp_path / "result")).select("group_name", "dataset_name")
     (bodies,) = tmp_path.glob("output/definitions-*/bodies")

@@ -1,13 +1,15 @@
 from collections import namedtuple
-from dataclasses import dataclass, make_dataclass
-from datetime import date, datetime
+from dataclasses import make_dataclass
+from datetime import date, datetime, timezone
 from decimal import Decimal
 from typing import NamedTuple, Optional
 
 import pytest
 
 from bipush import SchemaError, from_records, push_records, wire_columns
+from bipush.jobs.people import Person, person_records
 from bipush.sources.records import record_schema
+from bipush.sources.tables import local_table
 from tests.helpers import MARCH, accepted, changes, rows_of, sent, tuples
 
 
@@ -54,14 +56,18 @@ def test_any_number_fits_a_double_field(spark):
     assert tuples(from_records(spark, records, price)) == [(0.0, None), (1.0, 0.1)]
 
 
-def test_records_append_by_default_and_clear_when_asked(spark, service):
-    @dataclass
-    class Person:
-        name: str
-        age: int
-        birthday: date
-        timestamp: datetime
+def test_people_come_back_from_records_unchanged(spark):
+    rows = [
+        ("Ada", 36, date.min, datetime.min.replace(tzinfo=timezone.utc)),
+        ("", -1, date.max, datetime.max.replace(tzinfo=timezone.utc)),
+        ("Epoch", 0, date(1582, 10, 10), datetime(1970, 1, 1, tzinfo=timezone.utc)),
+        (None, 2**31 - 1, None, None),
+    ]
+    people = local_table(spark, rows, "name string, age int, birthday date, recorded_at timestamp")
+    assert set(tuples(from_records(spark, person_records(people), Person))) == set(rows)
+
 
+def test_records_append_by_default_and_clear_when_asked(spark, service):
     people = spark.sparkContext.range(6, numSlices=6).map(
         lambda n: Person(f"Person{n}", n, date(2015, 1, 1), MARCH)
     )
@@ -76,5 +82,5 @@ def test_records_append_by_default_and_clear_when_asked(spark, service):
         "name": "Person3",
         "age": 3,
         "birthday": "2015-01-01 00:00:00",
-        "timestamp": "2024-03-01 00:00:00",
+        "recorded_at": "2024-03-01 00:00:00",
     } in rows_of(accepted(service, "rows"))
