@@ -153,19 +153,19 @@ def _surplus(items: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorts the runs, so that equal ones are neighbours and a long text costs n log n."""
-    runs = ngrams(words, _REPEAT_WORDS, lambda *run: F.concat_ws(" ", *run))
-
-    def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
-        twins = ngrams(
-            F.sort_array(placed),
-            2,
-            lambda a, b: F.when(a["run"] == b["run"], F.array(a["at"], b["at"])),
-        )
-        starts = F.sort_array(F.flatten(F.filter(twins, lambda twin: twin.isNotNull())))
-        steps = ngrams(starts, 2, lambda start, next_: F.least(next_ - start, F.lit(_REPEAT_WORDS)))
-        total = F.aggregate(steps, F.lit(_REPEAT_WORDS), lambda sum_, step: sum_ + step)
-        return F.when(_surplus(runs) > 0, total).otherwise(0)
+    """Sorts the runs, so that equal ones are neighbours and a long text costs n log n.
 
-    return let(runs, count)
+    Most texts repeat no run, which their hashes show at a third of the cost.
+    """
+    runs = ngrams(words, _REPEAT_WORDS, lambda *run: F.concat_ws(" ", *run))
+    placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
+    twins = ngrams(
+        F.sort_array(placed), 2, lambda a, b: F.when(a["run"] == b["run"], F.array(a.at, b.at))
+    )
+    starts = F.sort_array(F.flatten(F.filter(twins, lambda twin: twin.isNotNull())))
+    steps = ngrams(starts, 2, lambda start, next_: F.least(next_ - start, F.lit(_REPEAT_WORDS)))
+    total = F.aggregate(steps, F.lit(_REPEAT_WORDS), lambda sum_, step: sum_ + step)
+    hashed_runs = ngrams(F.transform(words, lambda word: F.hash(word)), _REPEAT_WORDS, F.xxhash64)
+    # Equal hashes without equal runs leave no steps, and so just the first term.
+    confirmed = let(total, lambda n: F.when(n > _REPEAT_WORDS, n).otherwise(0))
+    return F.when(_surplus(hashed_runs) > 0, confirmed).otherwise(0)
