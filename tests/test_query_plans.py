@@ -1,7 +1,5 @@
 """Properties of the physical plans that decide whether a job still works on far more data."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -13,6 +11,7 @@ from bipush.operators.lookups import as_lookup
 from bipush.operators.matching import term_filter
 from bipush.sources import json_lines
 from bipush.sources.tables import read_table, spread
+from tests.helpers import plan_of
 
 REPORTS = [
     audits.classify_requests,
@@ -37,12 +36,6 @@ def tables(data_root):
     return str(data_root / "sf0.001")
 
 
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_stay_in_the_jvm_and_gather_nothing(spark, tables, configure, report):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
