@@ -19,7 +19,7 @@ from bipush.operators.routing import push_by_group
 from bipush.service.config import Service
 from bipush.shipping import ship_package
 from bipush.sources.records import from_records
-from bipush.sources.tables import local_table, read_table, spread
+from bipush.sources.tables import local_table, read_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _BAND_YEARS = 10
@@ -39,7 +39,7 @@ def person_records(people: DataFrame) -> RDD:
     ship_package(people.sparkSession)
     # As a timestamp, the instant would reach Python in the local time of whichever machine.
     rows = people.select("name", "age", "birthday", F.unix_micros("recorded_at"))
-    return spread(rows).rdd.map(_as_person)
+    return rows.rdd.map(_as_person)
 
 
 def _as_person(row: Row) -> Person:

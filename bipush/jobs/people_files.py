@@ -16,7 +16,7 @@ from bipush.service.config import Service
 from bipush.service.protocol import WireColumn
 from bipush.sources import json_lines
 from bipush.sources.lines import as_lines, parse_people_lines, unpack_lines
-from bipush.sources.tables import read_table, spread
+from bipush.sources.tables import read_table
 from bipush.storage import Folder, materialize, new_folder
 from bipush.streaming.sink import Feed, push_stream
 
@@ -145,7 +145,7 @@ def publish_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     Every field is published. The usual ones are returned, and null if they have another type.
     """
     service = job_service(spark)
-    files = unpack_lines(spread(read_table(spark, data_dir, "people_json")))
+    files = unpack_lines(read_table(spark, data_dir, "people_json"))
     receipt = load_json_files(spark, files, output_folder(spark, "bad-lines").uri, service)
     declared = dict(receipt.target.columns)
 
@@ -161,7 +161,7 @@ def publish_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def infer_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each JSON field's wire type per file and overall, to see drift before publishing."""
-    lines = spread(read_table(spark, data_dir, "people_json"))
+    lines = read_table(spark, data_dir, "people_json")
     # Stored, so that the lines are parsed once for both uses.
     per_file = materialize(json_lines.field_profile(lines, by=["file_name"]))
     overall = per_file.groupBy("field_name").agg(F.bit_or("kinds").alias("all_kinds"))

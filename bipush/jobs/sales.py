@@ -13,7 +13,7 @@ from bipush.jobs import job
 from bipush.jobs.common import job_service, refresh_dashboard
 from bipush.operators.batching import batch_payloads
 from bipush.operators.publish import push_tables
-from bipush.sources.tables import read_table, spread
+from bipush.sources.tables import read_table
 
 _WAREHOUSE_TABLES = ("nation", "customer", "orders", "lineitem")
 
@@ -47,7 +47,7 @@ def publish_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     buyers = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left")
     bought = orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"), "left")
-    lines = spread(lineitem).join(bought, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    lines = lineitem.join(bought, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     facts = lines.select(
         "l_orderkey",
         "l_linenumber",
@@ -66,7 +66,7 @@ def preview_line_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each partition is cut where it lies, so the batches follow how the table is stored.
     """
-    payloads = batch_payloads(spread(read_table(spark, data_dir, "lineitem")))
+    payloads = batch_payloads(read_table(spark, data_dir, "lineitem"))
     return payloads.withColumn("n_bytes", F.octet_length("body").cast("bigint")).drop("body")
 
 
@@ -74,7 +74,7 @@ def preview_line_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four order tables as one dataset, and summarize what each of them received."""
     service = job_service(spark)
-    frames = {name: spread(read_table(spark, data_dir, name)) for name in _WAREHOUSE_TABLES}
+    frames = {name: read_table(spark, data_dir, name) for name in _WAREHOUSE_TABLES}
     receipts = push_tables(frames, "Warehouse", "overwrite", service=service)
 
     def summary(name: str) -> DataFrame:

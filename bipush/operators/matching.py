@@ -2,62 +2,40 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bipush.functions.evaluation import evaluate_once, explode_once, keep_present
+from bipush.functions.evaluation import explode_once
 from bipush.functions.text import distinct_words
 from bipush.operators.lookups import as_lookup
+from bipush.storage import materialize
 
-# Up to this many terms, trying each on every message costs less than a join.
-MAX_INLINE_TERMS = 200
 
-
-def term_filter(
-    terms: DataFrame, max_inline: int = MAX_INLINE_TERMS
-) -> Callable[[DataFrame], DataFrame]:
+def term_filter(terms: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose ``text`` has all the words of some ``term``.
 
     It adds ``n_terms``, the number of distinct terms matched. A term without words matches
-    nothing. A few terms become part of the plan, and nothing is shuffled; more are joined.
+    nothing. The terms are stored as they are now, so their source may change under a stream.
     """
     needs = terms.select("term").distinct().withColumn("needed", distinct_words(F.col("term")))
-    needs = needs.where(F.size("needed") > 0)
-    few = [row.needed for row in needs.take(max_inline + 1)]
-    if len(few) > max_inline:
-        return partial(_match_joined, needs)
-    return partial(keep_present, name="n_terms", value=_count_inline(few))
-
-
-def _count_inline(word_lists: list[list[str]]) -> Column:
-    """The number of terms that ``text`` matches, or null. Most texts have no word of any term."""
-    needs = F.from_json(F.lit(json.dumps(word_lists)), "array<array<string>>")
-    vocabulary = sorted({word for words in word_lists for word in words})
-
-    def count(words: Column) -> Column:
-        matched = F.size(F.filter(needs, lambda needed: _has_all(words, needed))).cast("bigint")
-        return F.when(F.size(words) > 0, evaluate_once(matched, lambda n: F.when(n > 0, n)))
+    index = needs.select("term", F.size("needed").alias("size"), F.explode("needed").alias("word"))
+    return partial(_matching, materialize(index))
 
-    known_words = F.filter(distinct_words(F.col("text")), lambda word: word.isin(vocabulary))
-    return evaluate_once(known_words, count)
 
-
-def _match_joined(needs: DataFrame, messages: DataFrame) -> DataFrame:
-    """Index each term under one of its words, so that a text meets only terms that might match."""
-    texts = messages.select("text", distinct_words(F.col("text")).alias("words"))
-    counts = (
+def _matching(index: DataFrame, messages: DataFrame) -> DataFrame:
+    """Only a digest of each text goes on with those of its words that some term needs."""
+    digest = F.unhex(F.md5("text"))
+    texts = messages.select(digest.alias("digest"), distinct_words(F.col("text")).alias("words"))
+    counts = as_lookup(
         explode_once(texts, "words", "word")
-        .join(needs, F.col("word") == F.get("needed", 0))
-        .where(_has_all(F.col("words"), F.col("needed")))
-        .groupBy("text")
-        .agg(F.count_distinct("term").alias("n_terms"))
+        .join(index, "word")
+        .groupBy("digest", "term", "size")
+        .agg(F.size(F.collect_set("word")).alias("n_found"))
+        .where(F.col("n_found") == F.col("size"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("n_terms"))
     )
-    return messages.join(as_lookup(counts), "text").select(*messages.columns, "n_terms")
-
-
-def _has_all(words: Column, needed: Column) -> Column:
-    return F.forall(needed, lambda word: F.array_contains(words, word))
+    return messages.join(counts, digest == counts["digest"]).drop(counts["digest"])

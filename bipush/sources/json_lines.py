@@ -28,9 +28,6 @@ from bipush.functions.wire_types import (
 )
 from bipush.service.protocol import Columns, WireColumn
 
-# More distinct field names than this are data used as keys, and no table's columns.
-MAX_INFERRED_COLUMNS = 10_000
-
 # Sets of kinds are kept as bits, which merge in a plain hash aggregate.
 _BITS = {INT64: 1, DOUBLE: 2, BOOLEAN: 4, STRING: 8, UNSUPPORTED: 16}
 
@@ -77,9 +74,7 @@ def common_type(kinds: Column) -> Column:
 def infer_columns(lines: DataFrame) -> Columns:
     """The columns of all lines, by name. Raises ``SchemaError`` if a field is ever nested."""
     types = field_profile(lines).select("field_name", common_type(F.col("kinds")))
-    found = types.orderBy("field_name").take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise SchemaError(f"The lines have over {MAX_INFERRED_COLUMNS} different fields")
+    found = types.orderBy("field_name").collect()
     for name, data_type in found:
         if data_type == UNSUPPORTED:
             raise SchemaError(f"{UNSUPPORTED_MESSAGE}array or object in field {name}")

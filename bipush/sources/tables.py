@@ -15,16 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a stored table, ahead of costly work on each row.
-
-    A table large enough to be read in that many parts anyway is left alone, so only small ones
-    are ever shuffled.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores)
-
-
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. Passed through Arrow, it has a known size and needs no task."""
     fields = StructType.fromDDL(schema)

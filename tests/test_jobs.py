@@ -7,13 +7,13 @@ from itertools import groupby
 import pyarrow.parquet as pq
 import pytest
 
-from bipush import Service, encode_rows
+from bipush import Service, encode_rows, push
 from bipush.__main__ import main
 from bipush.jobs import all_jobs
 from bipush.jobs.sentiment import with_sentiment
 from bipush.sources.tables import local_table, read_table
 from tests.expected import assert_same_table, run_sql
-from tests.helpers import changes, kind_of, sent, tuples
+from tests.helpers import accepted, changes, kind_of, sent, tuples
 from tests.odd_tables import write_odd_tables
 
 JOBS = all_jobs()
@@ -65,6 +65,13 @@ def test_previewed_requests_add_up_to_the_table(spark, tables):
     assert sum(request.n_bytes for request in requests) == len("".join(rows).encode()) + framing
 
 
+def test_previewed_requests_are_those_that_a_write_sends(spark, sample, service):
+    push(read_table(spark, sample, "lineitem"), "D", "T", service=service)
+    sizes = [len(request["body"]["rows"]) for request in accepted(service, "rows")]
+    assert [request.n_rows for request in JOBS["preview_line_requests"](spark, sample).collect()] == sizes
+    assert sizes == [10_000] * 6
+
+
 def test_tag_reach_is_close_for_every_tag(spark, tables):
     users = defaultdict(list)
     for post in stored_rows(tables, "posts"):

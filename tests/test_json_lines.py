@@ -81,10 +81,9 @@ def test_a_number_too_large_for_a_double_costs_only_its_own_value(spark):
     assert tuples(rows) == [('{"a":null,"b":1}',)]
 
 
-def test_data_used_as_keys_is_refused_and_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(json_lines, "MAX_INFERRED_COLUMNS", 3)
-    with pytest.raises(SchemaError, match="over 3 different fields"):
-        json_lines.infer_columns(table_of(spark, [f'{{"key{n}":1}}' for n in range(4)]))
+def test_any_number_of_fields_is_inferred(spark):
+    lines = table_of(spark, [f'{{"key{n}":1}}' for n in range(10_001)])
+    assert len(json_lines.infer_columns(lines)) == 10_001
 
 
 def test_declared_rows_coerce_nothing(spark):

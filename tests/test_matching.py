@@ -1,7 +1,5 @@
 from collections import Counter
 
-import pytest
-
 from bipush.operators.matching import term_filter
 from bipush.sources.tables import local_table
 from tests.helpers import bag
@@ -23,13 +21,20 @@ MATCHES = {
 }
 
 
-@pytest.mark.parametrize("max_inline", [100, 2], ids=["inline", "joined"])
-def test_both_ways_count_the_same_terms_and_keep_equal_rows(spark, max_inline):
-    keep = term_filter(local_table(spark, [(term,) for term in TERMS], "term string"), max_inline)
+def test_terms_are_counted_and_equal_rows_kept(spark):
+    keep = term_filter(local_table(spark, [(term,) for term in TERMS], "term string"))
     messages = local_table(spark, [(1, text) for text in MATCHES] * 2, "id int, text string")
     assert bag(keep(messages)) == Counter({(1, text, n): 2 for text, n in MATCHES.items() if n})
 
 
+def test_a_filter_outlives_the_table_of_its_terms(spark, tmp_path):
+    path = str(tmp_path / "terms")
+    spark.range(500).selectExpr("concat('w', id) AS term").write.parquet(path)
+    keep = term_filter(spark.read.parquet(path))
+    spark.range(1).selectExpr("'other' AS term").write.mode("overwrite").parquet(path)
+    assert bag(keep(local_table(spark, [("w7 w499",), ("other",)], "text string"))) == {("w7 w499", 2): 1}
+
+
 def test_without_words_nothing_matches(spark):
     keep = term_filter(local_table(spark, [("#",)], "term string"))
     assert keep(local_table(spark, [("# x",)], "text string")).count() == 0

@@ -10,7 +10,7 @@ from bipush.jobs import audits, catalog, people, readings
 from bipush.operators.lookups import as_lookup
 from bipush.operators.matching import term_filter
 from bipush.sources import json_lines
-from bipush.sources.tables import read_table, spread
+from bipush.sources.tables import read_table
 from tests.helpers import plan_of
 
 REPORTS = [
@@ -69,10 +69,10 @@ def test_encoding_is_one_projection(spark, tables):
     assert not re.findall("Python|Arrow|Exchange", plan)
 
 
-def test_few_terms_are_matched_in_one_pass_without_a_shuffle(spark, tables):
+def test_texts_are_split_once_and_never_serve_as_keys(spark, tables):
     keep = term_filter(read_table(spark, tables, "track_terms"))
     plan = plan_of(keep(read_table(spark, tables, "posts")))
-    assert "Exchange" not in plan and plan.count("regexp_extract_all(") == 1
+    assert "hashpartitioning(text" not in plan and plan.count("regexp_extract_all(") == 1
 
 
 def test_a_hot_key_joined_to_a_lookup_is_split(spark, configure):
@@ -87,8 +87,3 @@ def test_a_hot_key_joined_to_a_lookup_is_split(spark, configure):
     joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
-
-
-def test_only_small_tables_are_spread(spark):
-    assert "Exchange" in plan_of(spread(spark.range(0, 9, 1, 1)))
-    assert "Exchange" not in plan_of(spread(spark.range(0, 9, 1, 8)))
