@@ -23,14 +23,19 @@ EDGES = "node bigint, root bigint"
 _EDGES_AT_ONCE = 1 << 20
 
 
-def connected_components(edges: DataFrame, store: Store) -> DataFrame:
+def connected_components(
+    edges: DataFrame, store: Store, edges_per_task: int = _EDGES_AT_ONCE
+) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``; roots have no row.
 
-    ``edges`` has two bigint columns, in either direction. Every pass is stored.
+    ``edges`` has two bigint columns, in either direction. Before each pass, every task shortens
+    the paths within its own million edges, which saves most passes. Every pass is stored.
     """
     ship_package(edges.sparkSession)
     while True:
-        edges = store(edges.mapInArrow(_contract_partition, EDGES))
+        edges = store(edges)
+        filled = edges.coalesce(edges.count() // edges_per_task + 1)
+        edges = store(filled.mapInArrow(_contract_partition, EDGES))
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges)).distinct()

@@ -147,7 +147,8 @@ def _links(fingerprints: DataFrame, simhash: SimHash, keep: Store) -> DataFrame:
     # Each fingerprint becomes dozens of rows, which Spark can't know when it merges partitions.
     width = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = schema_of("key bigint, fingerprint bigint, nearest boolean")
-    keys = keep(map_batches(fingerprints.repartition(width, "fingerprint"), keys_of, schema))
+    dealt = fingerprints.repartition(width, F.xxhash64("fingerprint"))
+    keys = keep(map_batches(dealt, keys_of, schema))
     shared = (
         keys.groupBy("key")
         .agg(F.count("*").alias("size"), F.max("nearest").alias("has_nearest"))
