@@ -26,11 +26,11 @@ from tokenizers import Tokenizer
 
 from bipush.llm.arrays import offsets_of
 from bipush.llm.frames import Columns, map_batches, map_texts, packed, schema_of, unpacked
-from bipush.llm.merges import Merges
+from bipush.llm.merges import Merges, TrieEncoder
 
 TOKEN_DTYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 400_000
+_MAX_KNOWN_WORDS = 300_000
 # How a ByteLevel pre-tokenizer splits words, which its file doesn't spell out.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LOWER_CASE_STEPS = [
@@ -40,20 +40,28 @@ _LOWER_CASE_STEPS = [
 ]
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",), decode: bool = False
+) -> DataFrame:
     """Encode every whole ``text`` as the library does without adding special tokens.
 
     Returns one row per input row, repeated ones included: the columns ``keep``, ``n_tokens`` and
     ``token_ids``, packed as ``TOKEN_DTYPE`` the way training loaders read them. These replace kept
     columns of the same name. A null text is an empty one; an empty table gives an empty one.
+    With ``decode``, the same pass also adds what ``decode_tokens`` would.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_file))
 
     def encode(texts: list[str]) -> Columns:
         encoded = shared.value.encode(texts)
-        return {"n_tokens": [len(ids) // TOKEN_DTYPE.itemsize for ids in encoded], "token_ids": encoded}
+        return {
+            "n_tokens": [len(ids) // TOKEN_DTYPE.itemsize for ids in encoded],
+            "token_ids": encoded,
+            "decoded": shared.value.decode(encoded) if decode else None,
+        }
 
-    return map_texts(docs, encode, "n_tokens bigint, token_ids binary", keep)
+    added = "n_tokens bigint, token_ids binary" + (", decoded string" if decode else "")
+    return map_texts(docs, encode, added, keep)
 
 
 def decode_tokens(
@@ -95,14 +103,14 @@ class Vocabulary:
         if len(self._known) > _MAX_KNOWN_WORDS:
             # The words that were met first tend to be the frequent ones.
             self._known = dict(islice(self._known.items(), _MAX_KNOWN_WORDS * 3 // 4))
-        known, (merges, inner, last) = self._known, self._model
+        known, (encoder, inner, last) = self._known, self._model
         known.update({token: array("I", [token]).tobytes() for token in self._special.values()})
         split = list(map(self._words, texts))
         new_words = ((word, word.encode()) for word in set(chain(*split)) if word not in known)
         spelled = (
             (word, [*map(inner.__getitem__, data[:-1]), last[data[-1]]]) for word, data in new_words
         )
-        known.update((word, array("I", ids).tobytes()) for word, ids in merges.encode(spelled))
+        known.update((word, array("I", ids).tobytes()) for word, ids in encoder.encode(spelled))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def decode(self, encoded: list[bytes]) -> list[str]:
@@ -159,14 +167,14 @@ class Vocabulary:
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @cached_property
-    def _model(self) -> tuple[Merges, list[int], list[int]]:
-        """The merges, and the symbol of each byte within a word and at its end."""
+    def _model(self) -> tuple[TrieEncoder, list[int], list[int]]:
+        """The encoder, and the symbol of each byte within a word and at its end."""
         model = json.loads(self._source)["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = {(ids[left], ids[right]): ids[left + right] for left, right in pairs}
         inner, last = ([ids[char + end] for char in _byte_characters()] for end in ("", suffix))
-        return Merges(inner + last, merges), inner, last
+        return TrieEncoder(Merges(inner + last, merges)), inner, last
 
     @cached_property
     def _pieces(self) -> pa.Array:

@@ -15,13 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from bipush.functions.columns import all_quoted, quoted
+from bipush.functions.evaluation import evaluate_once
 from bipush.llm.arrays import even_cuts
 from bipush.shipping import ship_package
 from bipush.storage import Folder, Scratch, materialize, shared_folder
 
 BATCH_BYTES = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's own batches for Python hold up to 64 MB, of which a task keeps several copies.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_STEP_SETTINGS = {**SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 # Columns by name, each an Arrow array, a NumPy array or a list.
 Columns = Mapping[str, Any]
@@ -41,11 +44,6 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``, even if that uses it for each element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def ngrams(items: Column, length: int, combine: Callable[..., Column]) -> Column:
     """``combine`` of every run of ``length`` elements of an array, in order."""
 
@@ -55,7 +53,7 @@ def ngrams(items: Column, length: int, combine: Callable[..., Column]) -> Column
             firsts, lambda first, at: combine(first, *(array[at + n] for n in range(1, length)))
         )
 
-    return let(items, runs)
+    return evaluate_once(items, runs)
 
 
 def packed(columns: Sequence[str]) -> Column:
@@ -128,12 +126,14 @@ def store(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     Later steps read the table, so a lost executor never repeats this one.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
+    unset = [key for key in _STEP_SETTINGS if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, _STEP_SETTINGS[key])
     try:
         return materialize(frame, folder)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for key in unset:
+            settings.unset(key)
 
 
 @contextmanager

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bipush.llm.bpe import decode_tokens, encode_texts
+from bipush.llm.bpe import encode_texts
 from bipush.llm.decontamination import find_leaks
 from bipush.llm.extraction import extract_articles
+from bipush.llm.frames import store
 from bipush.llm.labels import is_held_out, training_labels
 from bipush.llm.lexicon import Lexicon
 from bipush.llm.licenses import scan_licenses
@@ -128,10 +129,9 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and give digests of the ids and of that text."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file())
-    hashed = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = decode_tokens(hashed, tokenizer_file(), keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file(), decode=True)
+    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return store(encoded.withColumns(digests).drop("token_ids", "decoded"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

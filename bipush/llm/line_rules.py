@@ -8,15 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bipush.functions.columns import quoted
-from bipush.llm.frames import (
-    let,
-    ngrams,
-    packed_without_text,
-    store,
-    unpacked,
-    whole_text,
-    workspace,
-)
+from bipush.functions.evaluation import evaluate_once
+from bipush.llm.frames import ngrams, packed_without_text, store, unpacked, whole_text, workspace
 from bipush.operators.lookups import as_lookup
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -95,12 +88,12 @@ def text_statistics(text: Column) -> Column:
             F.size(words),
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit(_SYMBOL)),
-            let(lines, _surplus),
+            evaluate_once(lines, _surplus),
             _repeated_words(words),
         )
         return F.struct(*(n.cast("bigint").alias(name) for n, name in zip(counts, STATISTICS)))
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)
+    return evaluate_once(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)
 
 
 def _frequent_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
@@ -145,7 +138,7 @@ def _without_lines(text: Column, positions: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    return F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), others))
+    return F.when(positions.isNull(), text).otherwise(evaluate_once(F.split(text, "\n"), others))
 
 
 def _surplus(items: Column) -> Column:
@@ -167,5 +160,5 @@ def _repeated_words(words: Column) -> Column:
     total = F.aggregate(steps, F.lit(_REPEAT_WORDS), lambda sum_, step: sum_ + step)
     hashed_runs = ngrams(F.transform(words, lambda word: F.hash(word)), _REPEAT_WORDS, F.xxhash64)
     # Equal hashes without equal runs leave no steps, and so just the first term.
-    confirmed = let(total, lambda n: F.when(n > _REPEAT_WORDS, n).otherwise(0))
+    confirmed = evaluate_once(total, lambda n: F.when(n > _REPEAT_WORDS, n).otherwise(0))
     return F.when(_surplus(hashed_runs) > 0, confirmed).otherwise(0)

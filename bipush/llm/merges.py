@@ -12,7 +12,7 @@ import math
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
-_CACHE_SIZE = 1 << 18
+_CACHE_SIZE = 1 << 17
 _WORD = None
 
 
@@ -30,13 +30,39 @@ class Merges:
         spelling = {symbol: (symbol,) for symbol in self._born}
         for rank, ((left, right), token) in enumerate(merges.items()):
             # A merge that earlier ones always pre-empt makes a token that no text is encoded to.
-            if left in spelling and right in spelling and self._stay_apart(left, right, rank):
+            if left in spelling and right in spelling and self.stay_apart(left, right, rank):
                 spelling[token] = spelling[left] + spelling[right]
                 self._born[token], self._parts[token] = rank, (left, right)
         self._tokens = {symbols: token for token, symbols in spelling.items()}
         self._prefixes = {some[:end] for some in self._tokens for end in range(len(some) + 1)}
-        self._fits = lru_cache(_CACHE_SIZE)(self._stay_apart)
-        self._step = lru_cache(_CACHE_SIZE)(self._extend)
+
+    def extend(self, suffix: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], list]:
+        """The longest end of a path that may still grow into a token, and the tokens it ends in."""
+        suffix += (symbol,)
+        while suffix not in self._prefixes:
+            suffix = suffix[1:]
+        ends = (suffix[start:] for start in range(len(suffix)))
+        return suffix, [(self._tokens[end], len(end)) for end in ends if end in self._tokens]
+
+    def stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
+        """Whether no merge crosses the border of two tokens, as their own merges are undone."""
+        while self._rank.get((left, right), math.inf) >= before:
+            if self._born[left] > self._born[right]:
+                before, left = self._born[left], self._parts[left][1]
+            elif right in self._parts:
+                # Of equal merges the leftmost applies first, so one across the border would win.
+                before, right = self._born[right] + 1, self._parts[right][0]
+            else:
+                return True
+        return False
+
+
+class TrieEncoder:
+    """Encodes words with given merges, and remembers recent steps between calls."""
+
+    def __init__(self, merges: Merges):
+        self._fits = lru_cache(_CACHE_SIZE)(merges.stay_apart)
+        self._step = lru_cache(_CACHE_SIZE)(merges.extend)
 
     def encode(
         self, words: Iterable[tuple[Hashable, Sequence[int]]]
@@ -66,26 +92,6 @@ class Merges:
                 else:
                     pending.append((symbol, child, depth + 1, suffix))
 
-    def _extend(self, suffix: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], list]:
-        """The longest end of a path that may still grow into a token, and the tokens it ends in."""
-        suffix += (symbol,)
-        while suffix not in self._prefixes:
-            suffix = suffix[1:]
-        ends = (suffix[start:] for start in range(len(suffix)))
-        return suffix, [(self._tokens[end], len(end)) for end in ends if end in self._tokens]
-
-    def _stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
-        """Whether no merge crosses the border of two tokens, as their own merges are undone."""
-        while self._rank.get((left, right), math.inf) >= before:
-            if self._born[left] > self._born[right]:
-                before, left = self._born[left], self._parts[left][1]
-            elif right in self._parts:
-                # Of equal merges the leftmost applies first, so one across the border would win.
-                before, right = self._born[right] + 1, self._parts[right][0]
-            else:
-                return True
-        return False
-
 
 def _read_back(path: dict[int, tuple[int, int]], depth: int) -> list[int]:
     tokens = []

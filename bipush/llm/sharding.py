@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bipush.functions.columns import all_quoted, quoted
-from bipush.llm.frames import let, packed, unpacked
+from bipush.functions.evaluation import evaluate_once
+from bipush.llm.frames import packed, unpacked
 
 # Shards are numbered in so many pieces overall, which bounds the table of their offsets.
 PIECES = 1 << 16
@@ -36,7 +37,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
         return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), lot))["shard"]
 
-    return let(F.xxhash64(key.cast("string")), winner)
+    return evaluate_once(F.xxhash64(key.cast("string")), winner)
 
 
 def assign_shards(
