@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bipush import llm
-from bipush.llm.frames import packed_without_text, store, unpacked
+from bipush.llm.frames import SMALL_BATCHES, packed_without_text, store, unpacked
 from bipush.llm.jobs import corpus_lexicon, tokenizer_file
 from bipush.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the lexicon, extended from the folder's labels, finds toxic."""
+    _use_small_batches(spark)
     return llm.drop_toxic(docs, corpus_lexicon(docs, sf_dir))
 
 
@@ -44,8 +45,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``n_tokens``, packed ``token_ids`` and what these are ``decoded`` to."""
-    encoded = llm.encode_texts(docs, tokenizer_file())
-    return llm.decode_tokens(encoded, tokenizer_file(), keep=encoded.columns)
+    _use_small_batches(spark)
+    return llm.encode_texts(docs, tokenizer_file(), decode=True)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Leave the executors' memory to the operators, unless the session has chosen a batch size."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
 
 
 STAGES = [
