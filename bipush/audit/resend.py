@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,16 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bipush.audit.log import BATCH, body_size, each_once, is_accepted, is_clear, is_row_request
-from bipush.operators.batching import cut_bodies
-from bipush.operators.delivery import Batch, Totals, open_outbox
+from bipush.operators.delivery import Totals, open_outbox
 from bipush.operators.lookups import as_lookup
+from bipush.operators.writers import Batch
 from bipush.service.config import Service
 from bipush.service.journal import new_id
-from bipush.service.protocol import BatchId
+from bipush.service.protocol import BODY_END, BODY_START, BatchId
 
 # With these statuses the service would refuse the same rows again.
 _HOPELESS_STATUSES = (400, 404)
 
+_BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
+_DECODER = json.JSONDecoder(parse_float=str, parse_int=str)
+
 
 def lost_batches(log: DataFrame) -> DataFrame:
     """The last try of every batch that was never accepted, with the ``action`` that it needs.
@@ -67,29 +72,50 @@ def lost_batches(log: DataFrame) -> DataFrame:
 def resend(batches: DataFrame, service: Service) -> Totals:
     """Send those of ``lost_batches`` that are to be resent, each to its original path.
 
-    A body is sent as it was logged. One over the batch size is split, and one writer sends its
-    parts in order. The journal files the requests under the original batch, so a log that
-    includes them shows that batch as accepted.
+    A body is sent as it was logged. One over the batch size is cut between its rows, whose text
+    stays as it is, and one writer sends the parts in order. The journal files the requests under
+    the original batch, so a log that includes them shows that batch as accepted.
     """
-    fits = F.col("n_rows") <= service.batch_size
-    to_send = batches.where((F.col("action") == "resent") & (F.col("n_rows") > 0)).select(
-        *BATCH,
-        "url_path",
-        "n_rows",
-        F.when(fits, F.col("body").cast("binary")).alias("body"),
-        F.when(~fits, F.from_json("body", "rows array<string>")["rows"]).alias("rows"),
-    )
+    is_due = (F.col("action") == "resent") & (F.col("n_rows") > 0)
+    bodies = batches.where(is_due).select(*BATCH, "url_path", "n_rows", "body")
     with open_outbox(batches.sparkSession, service, new_id()) as outbox:
-        return outbox.deliver(outbox.stage(to_send), partial(_requests, service.batch_size))
+        parts = bodies.mapInArrow(partial(_within_size, service.batch_size), bodies.schema)
+        return outbox.deliver(outbox.stage(parts), _requests)
+
 
+def _within_size(batch_size: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts_of(lost: dict) -> Iterator[dict]:
+        if lost["n_rows"] <= batch_size:
+            yield lost
+            return
+        rows = _row_texts(lost["body"])
+        for part in (rows[at : at + batch_size] for at in range(0, len(rows), batch_size)):
+            yield lost | {"n_rows": len(part), "body": BODY_START + ",".join(part) + BODY_END}
 
-def _requests(batch_size: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
     for chunk in chunks:
-        for lost, rows in zip(chunk.drop_columns("rows").to_pylist(), chunk["rows"]):
-            origin = BatchId(*(lost[name] for name in BATCH))
-            whole = [(lost["n_rows"], lost["body"])]
-            for n_rows, body in cut_bodies([rows.values], batch_size) if rows.is_valid else whole:
-                yield Batch(lost["url_path"], n_rows, body, origin)
+        parts = [part for lost in chunk.to_pylist() for part in parts_of(lost)]
+        yield pa.RecordBatch.from_pylist(parts, chunk.schema)
+
+
+def _row_texts(body: str) -> list[str]:
+    """Each row of a readable body, exactly as it is written there."""
+    members = _elements(body.strip())
+    return _elements(dict(zip(map(json.loads, members[::2]), members[1::2]))["rows"])
+
+
+def _elements(container: str) -> list[str]:
+    """The texts of the elements of a valid JSON array, or of an object's keys and values."""
+    texts, end = [], 1
+    while (start := _BETWEEN_VALUES.match(container, end).end()) < len(container) - 1:
+        end = _DECODER.raw_decode(container, start)[1]
+        texts.append(container[start:end])
+    return texts
+
+
+def _requests(chunks: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+    for part in (part for chunk in chunks for part in chunk.to_pylist()):
+        origin = BatchId(*(part[name] for name in BATCH))
+        yield Batch(part["url_path"], part["n_rows"], part["body"].encode(), origin)
 
 
 def _table_path() -> Column:

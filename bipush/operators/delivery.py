@@ -3,62 +3,40 @@
 The service takes only a handful of requests at a time. Merging a query down to that many
 partitions would run its last stage in as few tasks, so a write has two steps:
 
-1. The query runs at full width and stores its encoded rows in an outbox in the shared folder.
-2. At most ``max_partitions`` writers read the outbox, cut it into batches and send them.
-
-A writer marks every batch that was accepted. When it is run again, because its executor was lost
-or the service failed, it skips the marked ones. Delivery is still at least once, since the service
-has no idempotency keys, but a failure repeats only the batch that was in flight.
+1. The query runs at full width and stores its encoded rows in an outbox in the shared folder. A
+   manifest deals the files out to at most ``max_partitions`` writers, once and for all.
+2. Each writer runs as a Spark job of its own, so that losing one interrupts no other.
 """
 
 from __future__ import annotations
 
-import hashlib
-import itertools
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+import re
+import threading
+import uuid
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
-from bipush.errors import ServiceError
-from bipush.functions.encoding import ROW_JSON
-from bipush.operators.batching import cap_partitions, cut_bodies
+from bipush.operators.writers import Cutter, Report, Writer
 from bipush.service.config import Service
-from bipush.service.protocol import BatchId
 from bipush.shipping import ship_package
-from bipush.storage import Folder, Scratch, materialize, shared_folder
+from bipush.storage import Folder, Scratch, shared_folder
 
 logger = logging.getLogger(__name__)
 
-# Holds the error that no rerun would mend, so that the other writers stop too.
-_GIVEN_UP = "given-up"
-
-_WRITER_REPORT = pa.schema(
-    {
-        "n_rows": pa.int64(),
-        "n_requests": pa.int64(),
-        "error": pa.string(),
-        "status": pa.int32(),
-        "signed_in": pa.bool_(),
-    }
-)
-
-
-class Batch(NamedTuple):
-    """One row request. ``origin`` is set if it makes up for a batch of an earlier write."""
-
-    rows_path: str
-    n_rows: int
-    body: bytes
-    origin: BatchId | None = None
+_MANIFEST = "manifest"
+# How Spark reports that a task's process or machine is gone, rather than that its job was stopped.
+_WRITER_LOST = re.compile("exited unexpectedly|ExecutorLostFailure|Connection reset")
 
 
 class Totals(NamedTuple):
@@ -69,134 +47,127 @@ class Totals(NamedTuple):
     n_writers: int
 
 
-# Turns one writer's share of an outbox into requests.
-Cutter = Callable[[Iterator[pa.RecordBatch]], Iterable[Batch]]
-
-
-def table_cutter(rows_path: str, batch_size: int) -> Cutter:
-    """A cutter for encoded rows that all go to one table."""
+class Load(NamedTuple):
+    """Rows that are ready to be sent: for each writer, its files within ``folder``."""
 
-    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
-        for n_rows, body in cut_bodies((chunk[ROW_JSON] for chunk in chunks), batch_size):
-            yield Batch(rows_path, n_rows, body)
-
-    return cut
-
-
-@dataclass(frozen=True)
-class Writer:
-    """The part of a write that runs in a task."""
-
-    service: Service
-    run_id: int
-    marks: Folder
-    rerun_no: int = 0
-    turn: Callable[[int], AbstractContextManager] = nullcontext
-
-    def send(self, batches: Iterable[Batch]) -> Iterator[Batch]:
-        """Send batches one after another, yielding each once the service has it."""
-        task = TaskContext.get()
-        task_no, attempt = task.partitionId(), self.rerun_no + task.attemptNumber()
-        marks = self.marks / task_no
-        with self.service.connect(self.run_id) as client:
-            for batch_no, batch in enumerate(batches):
-                # The mark names the content too: rows that come back in another order are resent.
-                mark = f"{batch_no}-{_digest(batch)}"
-                if not marks.has(mark):
-                    batch_id = batch.origin or BatchId(self.run_id, task_no, batch_no)
-                    with self.turn(task_no):
-                        client.add_rows(batch.rows_path, batch.body, batch_id, attempt)
-                    marks.write(mark)
-                yield batch
+    folder: Folder
+    shares: list[list[str]]
+
+    @classmethod
+    def deal(cls, folder: Folder, file_sizes: Mapping[str, int], max_writers: int) -> Load:
+        """Give each writer consecutive files of about equal size, and store that as the manifest."""
+        files, shares = list(file_sizes.items())[::-1], []
+        for writers_left in range(min(max_writers, len(files)), 0, -1):
+            due, share = sum(size for _, size in files) / writers_left, []
+            while len(files) >= writers_left and (not share or files[-1][1] <= 2 * due):
+                name, size = files.pop()
+                share.append(name)
+                due -= size
+            shares.append(share)
+        folder.write(_MANIFEST, json.dumps(shares).encode())
+        return cls(folder, shares)
+
+    @property
+    def file_uris(self) -> list[str]:
+        return [(self.folder / name).uri for share in self.shares for name in share]
 
 
 @dataclass(frozen=True)
 class Outbox:
     """Holds the rows of one write between computing and sending. Get it from ``open_outbox``."""
 
+    spark: SparkSession
     service: Service
     run_id: int
     folder: Folder
 
-    def stage(self, frame: DataFrame) -> DataFrame:
-        """Compute ``frame`` at full width, and return it with one partition per writer."""
-        folder = self.folder.new_child("rows")
-        staged = materialize(frame, folder)
-        # Each partition left one file. Reading could split it, and so add writers.
-        n_files = sum(entry.extension == "parquet" for entry in folder.entries())
-        return cap_partitions(staged, min(max(n_files, 1), self.service.max_partitions))
-
-    def deliver(self, staged: DataFrame, cut: Cutter) -> Totals:
-        """Send staged rows, running failed writers again for as long as that gets further.
-
-        Writers report the service's errors instead of raising them. Spark therefore waits for
-        them all, and no request is still under way when ``ServiceError`` reaches the caller.
-        """
-        marks, policy = self.folder.new_child("marks"), self.service.retries
-        furthest, idle_reruns = 0, 0
-        for rerun_no in itertools.count():
-            reports = _run_writers(staged, Writer(self.service, self.run_id, marks, rerun_no), cut)
-            totals = Totals(
-                n_rows=sum(report.n_rows for report in reports),
-                n_requests=sum(report.n_requests for report in reports),
-                n_writers=sum(report.n_requests > 0 for report in reports),
-            )
-            errors = [ServiceError(r.error, r.status) for r in reports if r.error is not None]
-            if not errors:
-                logger.info("Delivered %d rows in %d requests from %d writers", *totals)
-                return totals
-            if totals.n_requests > furthest:
-                furthest, idle_reruns = totals.n_requests, 0
-            error = min(errors, key=lambda candidate: candidate.transient)
-            if not error.transient or idle_reruns >= policy.reruns:
-                raise error
-            logger.warning("Running %d failed writer(s) again after: %s", len(errors), error)
-            policy.pause(idle_reruns)
-            idle_reruns += 1
+    def stage(self, frame: DataFrame, load_no: int = 0) -> Load:
+        """Compute ``frame`` at full width, unless an earlier run has staged this load already."""
+        folder = self.folder / f"load-{load_no}"
+        if manifest := folder.read(_MANIFEST):
+            return Load(folder, json.loads(manifest))
+        rows = f"rows-{uuid.uuid4().hex}"
+        # One file per partition, so that a narrow input never gains writers.
+        frame.write.option("maxRecordsPerFile", 0).parquet((folder / rows).uri, compression="snappy")
+        files = (entry for entry in (folder / rows).entries() if entry.extension == "parquet")
+        in_order = sorted(files, key=lambda file: int(file.base_name.split("-")[1]))
+        sizes = {f"{rows}/{file.base_name}": file.size for file in in_order}
+        return Load.deal(folder, sizes, self.service.max_partitions)
+
+    def deliver(self, load: Load, cut: Cutter) -> Totals:
+        """Send what is left of a load. No request is still under way when this returns or raises."""
+        credentials, alarm = self.service.credentials, f"alarm-{uuid.uuid4().hex}"
+        credentials.token()
+        writers = [
+            Writer(self.service, self.run_id, writer_no, load.folder, files, cut, alarm)
+            for writer_no, files in enumerate(load.shares)
+        ]
+        with ThreadPoolExecutor(max(len(writers), 1)) as threads:
+            # Inherited job groups let a stream or user that is stopped cancel its writers.
+            runs = (partial(self._run_to_end, writer) for writer in writers)
+            started = [threads.submit(inheritable_thread_target(self.spark)(run)) for run in runs]
+        reports = [run.result() for run in started]
+        if any(report.signed_in for report in reports):
+            # Otherwise each writer of each later micro-batch would start with the same stale token.
+            credentials.forget()
+        if errors := [report.error for report in reports if report.error]:
+            raise min(errors, key=lambda error: error.transient)
+        totals = Totals(
+            n_rows=sum(report.cursor.n_rows for report in reports),
+            n_requests=sum(report.cursor.n_requests for report in reports),
+            n_writers=sum(report.cursor.n_requests > 0 for report in reports),
+        )
+        logger.info("Delivered %d rows in %d requests from %d writers", *totals)
+        return totals
+
+    def _run_to_end(self, writer: Writer) -> Report:
+        """Run a writer, and again whenever Spark gives up on it, for as long as that gets further."""
+        reached, idle_reruns = None, 0
+        while True:
+            try:
+                with _WRITER_LIMIT.admitted(self.service):
+                    return self.spark.sparkContext.parallelize([0], 1).map(lambda _: writer.run()).collect()[0]
+            except Py4JJavaError as failure:
+                before, reached = reached, writer.cursor()
+                idle_reruns = idle_reruns + 1 if reached == before else 0
+                if not _WRITER_LOST.search(str(failure)) or idle_reruns >= self.service.retries.reruns:
+                    raise
+                logger.warning("Writer %d was lost and is run again", writer.writer_no)
+
+
+class _WriterLimit:
+    """Holds all writes of this application to one service within its limit on writers."""
+
+    def __init__(self) -> None:
+        self._running = Counter()
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def admitted(self, service: Service) -> Iterator[None]:
+        with self._changed:
+            self._changed.wait_for(lambda: self._running[service.transport] < service.max_partitions)
+            self._running[service.transport] += 1
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._running -= Counter([service.transport])
+                self._changed.notify_all()
+
+
+_WRITER_LIMIT = _WriterLimit()
 
 
 @contextmanager
-def open_outbox(spark: SparkSession, service: Service, run_id: int) -> Iterator[Outbox]:
-    """An empty outbox in the shared folder, which is removed when the block ends."""
+def open_outbox(
+    spark: SparkSession, service: Service, run_id: int, path: str | None = None
+) -> Iterator[Outbox]:
+    """The outbox at ``path``, which stays, or a new one that is removed when the block ends."""
     if spark.conf.get("spark.speculation", "false").lower() == "true":
         logger.warning("spark.speculation is on: a second copy of a writer can repeat batches")
     ship_package(spark)
+    if path is not None:
+        yield Outbox(spark, service, run_id, Folder.at(spark, path))
+        return
     with Scratch(shared_folder(spark), "outbox") as folder:
-        yield Outbox(service, run_id, folder)
-
-
-def _run_writers(staged: DataFrame, writer: Writer, cut: Cutter) -> list[Row]:
-    """Sign in once, run a copy of ``writer`` on each partition, and return their reports."""
-    credentials = writer.service.credentials
-    credentials.token()
-    run = partial(_run_writer, writer, cut)
-    reports = staged.mapInArrow(run, from_arrow_schema(_WRITER_REPORT)).collect()
-    if any(report.signed_in for report in reports):
-        # Otherwise each writer of each later micro-batch would start with the same stale token.
-        credentials.forget()
-    return reports
-
-
-def _run_writer(
-    writer: Writer, cut: Cutter, chunks: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    report, credentials = {"n_rows": 0, "n_requests": 0}, writer.service.credentials
-    issued_at = credentials.issued_at
-    try:
-        for batch in writer.send(cut(chunks)):
-            report["n_rows"] += batch.n_rows
-            report["n_requests"] += 1
-            if writer.marks.has(_GIVEN_UP):
-                raise ServiceError(*json.loads(writer.marks.read(_GIVEN_UP)))
-    except ServiceError as error:
-        report.update(error=str(error), status=error.status)
-        if not error.transient:
-            writer.marks.write(_GIVEN_UP, json.dumps([str(error), error.status]).encode())
-    report["signed_in"] = credentials.issued_at != issued_at
-    yield pa.RecordBatch.from_pylist([report], _WRITER_REPORT)
-
-
-def _digest(batch: Batch) -> str:
-    digest = hashlib.sha256(f"{batch.rows_path} {batch.origin}".encode())
-    digest.update(batch.body)
-    return digest.hexdigest()
+        yield Outbox(spark, service, run_id, folder)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+from bipush.errors import OptionError
 from bipush.functions.encoding import encode_rows
 from bipush.functions.wire_types import wire_columns
-from bipush.operators.delivery import open_outbox, table_cutter
+from bipush.operators.delivery import open_outbox
 from bipush.operators.targets import DatasetWrite, SaveMode, resolve_group
+from bipush.operators.writers import table_cutter
 from bipush.service.config import Service
 from bipush.service.protocol import EVICT_OLDEST, KEEP_ALL, Target
 from bipush.sources.records import from_records
 
+# Files of an outbox: which write it belongs to, and the dataset's ids once that is ready for rows.
+_WRITE, _PREPARED = "write", "prepared"
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -38,6 +44,7 @@ def push(
     batch_size: int | None = None,
     retention: str = EVICT_OLDEST,
     update_schema: bool = False,
+    outbox: str | None = None,
     service: Service | None = None,
 ) -> Receipt:
     """Publish a frame to one table, creating its dataset from the frame's schema if missing.
@@ -49,11 +56,13 @@ def push(
         batch_size: Rows per request, in place of the service's setting.
         retention: The policy of a dataset that this write creates.
         update_schema: Whether to replace an existing table's columns by the frame's.
+        outbox: A shared folder for this one write's rows and progress, which is never removed.
+            Called with it again, even by another application, the write goes on where it stopped.
         service: Where to publish; by default as the session's settings say.
 
     The dataset is not touched until every row has been computed, so a query that fails leaves
     the dashboard as it was. The service has no transactions, though: if sending fails, the rows
-    accepted so far stay. An overwrite can simply be run again.
+    accepted so far stay. An overwrite can simply be run again; give a long append an ``outbox``.
     """
     receipts = push_tables(
         {table: frame},
@@ -63,6 +72,7 @@ def push(
         batch_size=batch_size,
         retention=retention,
         update_schema=update_schema,
+        outbox=outbox,
         service=service,
     )
     return receipts[table]
@@ -77,6 +87,7 @@ def push_tables(
     batch_size: int | None = None,
     retention: str = KEEP_ALL,
     update_schema: bool = False,
+    outbox: str | None = None,
     service: Service | None = None,
 ) -> dict[str, Receipt]:
     """Publish frames to the tables of one dataset. The arguments are those of ``push``.
@@ -88,17 +99,26 @@ def push_tables(
     write = DatasetWrite(dataset, tables, SaveMode.named(mode), retention, update_schema)
     spark = next(iter(frames.values())).sparkSession
     service = (service or Service.from_session(spark)).with_settings(batch_size=batch_size)
-    with service.connect() as client, open_outbox(spark, service, client.run_id) as outbox:
-        group_id = resolve_group(client, group)
-        write.check(client, group_id)
-        staged = {
-            table: outbox.stage(encode_rows(frame, service.time_zone))
-            for table, frame in frames.items()
-        }
-        receipts = {}
-        for table, target in write.prepare(client, group_id).items():
-            cut = table_cutter(target.rows_path, service.batch_size)
-            receipts[table] = Receipt(target, client.run_id, *outbox.deliver(staged[table], cut))
+    with service.connect() as client, open_outbox(spark, service, client.run_id, outbox) as box:
+        description = json.dumps([group, dataset, tables]).encode()
+        if box.folder.read(_WRITE) not in (None, description):
+            raise OptionError(f"The outbox {outbox} belongs to another write")
+        box.folder.write(_WRITE, description)
+        if is_new := not box.folder.has(_PREPARED):
+            group_id = resolve_group(client, group)
+            write.check(client, group_id)
+        loads = [
+            box.stage(encode_rows(frame, service.time_zone), load_no)
+            for load_no, frame in enumerate(frames.values())
+        ]
+        if is_new:
+            first, *_ = write.prepare(client, group_id).values()
+            box.folder.write(_PREPARED, json.dumps([group_id, first.dataset_id]).encode())
+        ids, receipts = json.loads(box.folder.read(_PREPARED)), {}
+        for (table, columns), load in zip(tables.items(), loads):
+            target = Target(*ids, table, columns)
+            totals = box.deliver(load, table_cutter(target.rows_path, service.batch_size))
+            receipts[table] = Receipt(target, client.run_id, *totals)
         return receipts
 
 

@@ -17,8 +17,9 @@ from bipush.functions.columns import quoted
 from bipush.functions.encoding import ROW_JSON, encode_rows
 from bipush.functions.wire_types import wire_columns
 from bipush.operators.batching import cut_bodies
-from bipush.operators.delivery import Batch, open_outbox
+from bipush.operators.delivery import open_outbox
 from bipush.operators.targets import GROUP_NOT_FOUND, DatasetWrite, SaveMode, ids_by_name
+from bipush.operators.writers import Batch
 from bipush.service.config import Service
 from bipush.service.protocol import Target
 from bipush.sources.tables import local_table
@@ -43,13 +44,14 @@ def push_by_group(
     *,
     service: Service | None = None,
 ) -> Routing:
-    """Publish rows to the same dataset and table name in many groups, in one pass over them.
+    """Publish rows to the same dataset and table name in many groups, as one write.
 
     ``group_column`` holds group names, null for the account's own space, and is not published.
     Rows naming a group that the service doesn't list are handed back, and do not stop the others.
 
     All groups share the same writers. So the limit on concurrent requests holds over the whole
-    write, and a large group is spread over all writers instead of holding up one.
+    write, and a large group is spread over all writers instead of holding up one. Rows are
+    sorted by group across the cluster, so each writer sends at most one short request per group.
     """
     spark, group = frame.sparkSession, frame[quoted(group_column)]
     service = service or Service.from_session(spark)
@@ -61,13 +63,16 @@ def push_by_group(
         is_listed = group.eqNullSafe(listed["name"])
         routable = frame.join(listed, is_listed, "left_semi")
         rows = encode_rows(routable, service.time_zone, keep=[group_column]).toDF("group", ROW_JSON)
-        staged = outbox.stage(rows.sortWithinPartitions("group"))
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        by_group = rows.repartitionByRange(width, "group", F.xxhash64(ROW_JSON))
+        load = outbox.stage(by_group.sortWithinPartitions("group"))
+        staged = spark.read.schema("group string").parquet(*load.file_uris)
         # No more names can be left than the service's listing holds.
-        names = [row.group for row in staged.select("group").distinct().collect()]
+        names = [row.group for row in staged.distinct().collect()]
         for name in names:
             write.check(client, group_ids[name])
         targets = {name: write.prepare(client, group_ids[name])[table] for name in names}
-        outbox.deliver(staged, partial(_cut_by_group, targets, service.batch_size))
+        outbox.deliver(load, partial(_cut_by_group, targets, service.batch_size))
     error = F.format_string(GROUP_NOT_FOUND, group)
     return Routing(targets, frame.join(listed, is_listed, "left_anti").withColumn("error", error))
 

@@ -1,14 +1,16 @@
-"""The service's seven calls, with token renewal and waiting under throttling."""
+"""The service's seven calls, with token renewal and waiting under throttling and outages."""
 
 from __future__ import annotations
 
+import itertools
 import json
+import logging
 import random
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from http import HTTPStatus
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from bipush.errors import ServiceError
 from bipush.service import protocol
@@ -16,6 +18,10 @@ from bipush.service.auth import Credentials
 from bipush.service.journal import Journal
 from bipush.service.protocol import BatchId, Columns, Request, Response, Send, Target
 
+logger = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+
 # With these statuses the service took nothing and asks for the same request later.
 _TRY_LATER = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
 
@@ -24,24 +30,35 @@ _TRY_LATER = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
 class RetryPolicy:
     """How long a write persists.
 
-    ``resends`` bounds how often one throttled request is sent again. ``reruns`` bounds how often
-    failed writers are run again without getting any further. Pauses double each time.
+    ``resends`` bounds how often one throttled request is sent again, ``outage_seconds`` for how
+    long one that meets a fault of the service is, and ``reruns`` how often a writer whose process
+    was lost is run again without getting any further. Pauses double each time.
     """
 
     resends: int = 8
+    outage_seconds: float = 600.0
     reruns: int = 2
     first_pause_seconds: float = 1.0
     longest_pause_seconds: float = 60.0
 
+    def persist(self, action: Callable[[int], Result]) -> Result:
+        """Call ``action`` with the number of its try until it works or the outage lasts too long."""
+        deadline = None
+        for try_no in itertools.count():
+            try:
+                return action(try_no)
+            except ServiceError as error:
+                deadline = deadline or time.monotonic() + self.outage_seconds
+                if not error.transient or time.monotonic() >= deadline:
+                    raise
+                logger.warning("Trying again after: %s", error)
+                self.pause(try_no)
+
     def pause(self, pauses_so_far: int, asked_for: float | None = None) -> None:
         """Wait as long as the service asked, or back off with jitter to keep writers apart."""
-        backoff = self.first_pause_seconds * 2**pauses_so_far * random.uniform(0.5, 1.0)
+        backoff = self.first_pause_seconds * 2 ** min(pauses_so_far, 32) * random.uniform(0.5, 1.0)
         time.sleep(min(backoff if asked_for is None else asked_for, self.longest_pause_seconds))
 
-    def longest_call_seconds(self, timeout: float) -> float:
-        """How long one call can last if each try is refused, signs in anew and is throttled."""
-        return (self.resends + 1) * (3 * timeout + self.longest_pause_seconds)
-
 
 class Listed(NamedTuple):
     """A group or dataset in one of the service's listings."""
@@ -67,7 +84,7 @@ class Client:
         return self._listing(protocol.datasets_path(group_id))
 
     def tables(self, group_id: str | None, dataset_id: str) -> list[str]:
-        listing = json.loads(self._call("GET", protocol.tables_path(group_id, dataset_id)))
+        listing = json.loads(self._persist("GET", protocol.tables_path(group_id, dataset_id)))
         return [table["name"] for table in listing["value"]]
 
     def create_dataset(
@@ -76,23 +93,32 @@ class Client:
         """Create a dataset with all its tables, and return the id that the service gave it."""
         definitions = [protocol.table_definition(*table) for table in tables.items()]
         path = protocol.datasets_path(group_id) + protocol.RETENTION_QUERY + retention
-        answer = self._call("POST", path, _json({"name": name, "tables": definitions}))
-        return json.loads(answer)["id"]
+        body = _json({"name": name, "tables": definitions})
+
+        def create(try_no: int) -> str:
+            # A request whose answer was lost may have worked, and another would make a twin.
+            made = [found.id for found in self.datasets(group_id) if found.name == name] if try_no else []
+            return made[0] if made else json.loads(self._call("POST", path, body))["id"]
+
+        return self.retries.persist(create)
 
     def update_schema(self, target: Target) -> None:
         definition = protocol.table_definition(target.table, target.columns)
-        self._call("PUT", target.path, _json(definition))
+        self._persist("PUT", target.path, _json(definition))
 
     def clear_rows(self, target: Target) -> None:
-        self._call("DELETE", target.rows_path)
+        self._persist("DELETE", target.rows_path)
 
     def add_rows(self, rows_path: str, body: bytes, batch: BatchId, attempt: int) -> None:
         self._call("POST", rows_path, body, batch, attempt)
 
     def _listing(self, path: str) -> list[Listed]:
-        listing = json.loads(self._call("GET", path))
+        listing = json.loads(self._persist("GET", path))
         return [Listed(entry["id"], entry["name"]) for entry in listing["value"]]
 
+    def _persist(self, method: str, path: str, body: bytes | None = None) -> str:
+        return self.retries.persist(lambda _: self._call(method, path, body))
+
     def _call(
         self,
         method: str,

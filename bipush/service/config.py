@@ -80,6 +80,10 @@ class Service:
         """A copy with some fields changed. A value of ``None`` leaves its field as it is."""
         return replace(self, **{key: value for key, value in changes.items() if value is not None})
 
+    def tuned_by(self, spark: SparkSession) -> Service:
+        """A copy with the sizes, timeout and time zone that the session has settings for now."""
+        return self.with_settings(**_tuning(spark))
+
     @contextmanager
     def connect(self, run_id: int | None = None) -> Iterator[Client]:
         """Open a connection whose requests the journal files under one write, new by default."""

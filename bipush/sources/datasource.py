@@ -1,49 +1,59 @@
-"""The format ``bipush``, for ``DataFrame.write`` and ``SparkSession.read``."""
+"""The format ``bipush``, for ``DataFrame.write`` and ``SparkSession.read``.
+
+A write through the format takes the same two steps as ``push``. Its tasks only encode their rows
+into an outbox, at the query's full width. When Spark commits the write, the application prepares
+the table and runs the writers.
+"""
 
 from __future__ import annotations
 
-import logging
+import uuid
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from typing import NoReturn
+from dataclasses import dataclass, field
+from typing import NamedTuple, NoReturn
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from bipush.errors import OptionError
 from bipush.functions.arrow_encoding import encode_record_batch
+from bipush.functions.encoding import ROW_JSON
 from bipush.functions.wire_types import wire_columns
-from bipush.operators.batching import cut_bodies
-from bipush.operators.delivery import Batch, Writer
+from bipush.operators.delivery import Load, Outbox
 from bipush.operators.targets import DatasetWrite, SaveMode, resolve_group
-from bipush.operators.turns import Turns
+from bipush.operators.writers import table_cutter
 from bipush.service.config import Service
 from bipush.service.protocol import EVICT_OLDEST
 from bipush.shipping import ship_package
 from bipush.sources.catalog import CatalogEntry, CatalogReader
+from bipush.sources.mailbox import Mailbox
 from bipush.sources.records import record_schema
-from bipush.storage import Folder, Scratch, shared_folder
-
-logger = logging.getLogger(__name__)
+from bipush.storage import Folder, Scratch, shared_folder, temporary_folder
 
 FORMAT = "bipush"
 
+_STAGED_ROWS = pa.schema({ROW_JSON: pa.large_string()})
+_mailboxes: WeakKeyDictionary[SparkSession, Mailbox] = WeakKeyDictionary()
+
 
 def register(spark: SparkSession, service: Service | None = None) -> None:
-    """Make the format available in a session, bound to a service.
+    """Make the format available in a session, for ``service`` or else the configured one.
 
-    Spark runs Python formats without a session, so settings are read here, once. Register again
-    to change them.
+    Each write applies the ``spark.bipush.*`` settings that are in force when it starts.
 
     Writing takes the options ``dataset`` and ``table``, and optionally ``group``, ``batchSize``,
-    ``retention``, ``timeZone`` and ``updateSchema``. Spark allows Python formats only the modes
-    ``append`` and ``overwrite``; ``push`` has the others.
+    ``retention``, ``timeZone``, ``updateSchema`` and ``saveMode``. Spark allows Python formats
+    only the modes ``append`` and ``overwrite``; for ``errorifexists`` or ``ignore``, write in
+    append mode and name them as ``saveMode``.
 
     Reading lists the catalog, at the ``level`` groups, datasets, tables or all (the default).
     """
-    bound, shared = service or Service.from_session(spark), shared_folder(spark)
+    listed, shared = service or Service.from_session(spark), shared_folder(spark)
+    mailbox = _mailboxes[spark] = Mailbox(temporary_folder(spark, "format"))
 
     class DashboardFormat(DataSource):
         @classmethod
@@ -54,73 +64,113 @@ def register(spark: SparkSession, service: Service | None = None) -> None:
             return record_schema(CatalogEntry)
 
         def reader(self, schema: StructType) -> CatalogReader:
-            return CatalogReader(bound, self.options.get("level", "all"))
+            return CatalogReader(listed, self.options.get("level", "all"))
 
         def writer(self, schema: StructType, overwrite: bool) -> TableWriter:
-            return TableWriter(bound, shared, self.options, schema, overwrite)
+            return TableWriter(mailbox, shared, self.options, schema, overwrite)
 
         def streamWriter(self, schema: StructType, overwrite: bool) -> NoReturn:
             raise OptionError("Publish a stream with bipush.push_stream")
 
     ship_package(spark)
     spark.dataSource.register(DashboardFormat)
+    mailbox.attend(_Dispatcher(spark, service), lambda: _mailboxes[spark] is mailbox)
 
 
 @dataclass
-class _Sent(WriterCommitMessage):
+class _Staged(WriterCommitMessage):
+    file: str
     n_rows: int
 
 
 class TableWriter(DataSourceArrowWriter):
-    """Prepares the table when the write is planned, then sends each partition from its task.
-
-    A Python format cannot merge its input's partitions, so the tasks take turns instead.
-    """
+    """Spark's side of a write: each task stages one file, and only committed files are sent."""
 
     def __init__(
         self,
-        service: Service,
+        mailbox: Mailbox,
         shared: Folder,
         options: Mapping[str, str],
         schema: StructType,
         overwrite: bool,
     ):
-        table = options.get("table")
-        write = DatasetWrite(
+        self._mailbox = mailbox
+        self._write_id, self._time_zone = mailbox.call(
+            "begin", options=dict(options), schema=schema.jsonValue(), overwrite=overwrite
+        )
+        self._outbox = Scratch(shared, "outbox")
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Staged:
+        staged = _Staged(f"{uuid.uuid4().hex}.parquet", 0)
+        with self._outbox.folder.open_new(staged.file) as file:
+            with pq.ParquetWriter(file, _STAGED_ROWS, store_schema=False) as rows:
+                for chunk in iterator:
+                    encoded = encode_record_batch(chunk, self._time_zone)
+                    rows.write_table(pa.table([encoded], _STAGED_ROWS))
+                    staged.n_rows += len(chunk)
+        return staged
+
+    def commit(self, messages: list[_Staged]) -> None:
+        files = {staged.file: staged.n_rows for staged in messages if staged.n_rows}
+        with self._outbox as folder:
+            self._mailbox.call("send", write_id=self._write_id, folder=folder.uri, files=files)
+
+    def abort(self, messages: list[_Staged | None]) -> None:
+        self._mailbox.call("forget", write_id=self._write_id)
+        self._outbox.discard()
+
+
+class _Write(NamedTuple):
+    service: Service
+    dataset: DatasetWrite
+    group_id: str | None
+
+
+@dataclass
+class _Dispatcher:
+    """The application's side of the writes. Spark passes the names of options in lower case."""
+
+    spark: SparkSession
+    service: Service | None
+    writes: dict[str, _Write] = field(default_factory=dict)
+
+    def begin(self, options: dict[str, str], schema: dict, overwrite: bool) -> tuple[str, str]:
+        """Fix a write's settings and check that it can succeed, before its query runs."""
+        mode = SaveMode.named(options.get("savemode", "overwrite" if overwrite else "append"))
+        if overwrite and mode is not SaveMode.OVERWRITE:
+            raise OptionError(f"'saveMode' {mode.value} contradicts the mode overwrite")
+        dataset = DatasetWrite(
             options.get("dataset"),
-            {table: wire_columns(schema)},
-            SaveMode.OVERWRITE if overwrite else SaveMode.APPEND,
+            {options.get("table"): wire_columns(StructType.fromJson(schema))},
+            mode,
             options.get("retention", EVICT_OLDEST),
             _switch(options, "updateSchema"),
         )
+        service = (self.service or Service.from_session(self.spark)).tuned_by(self.spark)
         service = service.with_settings(
-            batch_size=options.get("batchSize"), time_zone=options.get("timeZone")
+            batch_size=options.get("batchsize"), time_zone=options.get("timezone")
         )
         with service.connect() as client:
             group_id = resolve_group(client, options.get("group"))
-            self._rows_path = write.prepare(client, group_id)[table].rows_path
-        self._scratch = Scratch(shared, "write")
-        folder = self._scratch.folder
-        lease = service.retries.longest_call_seconds(service.timeout)
-        turns = Turns(Scratch(folder, "turns"), service.max_partitions, lease)
-        self._writer = Writer(service, client.run_id, folder / "marks", turn=turns.take)
+            dataset.check(client, group_id)
+        write_id = uuid.uuid4().hex
+        self.writes[write_id] = _Write(service, dataset, group_id)
+        return write_id, service.time_zone
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Sent:
-        service = self._writer.service
-        rows = (encode_record_batch(chunk, service.time_zone) for chunk in iterator)
-        batches = (Batch(self._rows_path, *cut) for cut in cut_bodies(rows, service.batch_size))
-        return _Sent(sum(batch.n_rows for batch in self._writer.send(batches)))
-
-    def commit(self, messages: list[_Sent]) -> None:
-        logger.info("Delivered %d rows", sum(message.n_rows for message in messages))
-        self._scratch.discard()
+    def send(self, write_id: str, folder: str, files: dict[str, int]) -> None:
+        service, dataset, group_id = self.writes.pop(write_id)
+        with service.connect() as client:
+            outbox = Outbox(self.spark, service, client.run_id, Folder(folder))
+            (target,) = dataset.prepare(client, group_id).values()
+        load = Load.deal(outbox.folder, files, service.max_partitions)
+        outbox.deliver(load, table_cutter(target.rows_path, service.batch_size))
 
-    def abort(self, messages: list[_Sent | None]) -> None:
-        self._scratch.discard()
+    def forget(self, write_id: str) -> None:
+        self.writes.pop(write_id, None)
 
 
 def _switch(options: Mapping[str, str], name: str) -> bool:
-    value = options.get(name, "false").lower()
+    value = options.get(name.lower(), "false").lower()
     if value not in ("true", "false"):
         raise OptionError(f"'{name}' must be true or false")
     return value == "true"

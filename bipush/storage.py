@@ -6,16 +6,16 @@ systems instead, because Python tasks have no access to Spark's.
 
 from __future__ import annotations
 
+import atexit
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 
 from bipush.errors import OptionError
@@ -79,6 +79,14 @@ class Folder:
         system, path = _locate(self.uri)
         return system.get_file_info(f"{path}/{name}").type != fs.FileType.NotFound
 
+    def open(self, name: str) -> NativeFile:
+        system, path = _locate(self.uri)
+        return system.open_input_file(f"{path}/{name}")
+
+    def open_new(self, name: str) -> NativeFile:
+        system, path = _locate(self.uri)
+        return system.open_output_stream(f"{path}/{name}")
+
     def read(self, name: str) -> bytes | None:
         """The content of a file, or ``None`` if there is no such file."""
         system, path = _locate(self.uri)
@@ -112,21 +120,12 @@ class Scratch:
     def folder(self) -> Folder:
         return self._folder
 
-    @contextmanager
-    def holding(self, name: str) -> Iterator[None]:
-        """Keep an empty file in the folder for as long as the block runs."""
-        system, path = _locate((self._folder / name).uri)
-        system.open_output_stream(path).close()
-        try:
-            yield
-        finally:
-            system.delete_file(path)
-
     def discard(self) -> None:
         """Remove the folder. Failing to do so must not fail, or hide the error of, a write."""
         system, path = _locate(self._folder.uri)
         try:
-            system.delete_dir(path)
+            with suppress(FileNotFoundError):
+                system.delete_dir(path)
         except OSError as error:
             logger.warning("Could not remove %s: %s", self._folder.uri, error)
 
@@ -147,8 +146,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise OptionError(f"'{SHARED_FOLDER_SETTING}' must name a folder all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bipush-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_folder()
     return Folder.at(spark, root) / f"bipush-{context.applicationId}"
 
 
@@ -157,11 +155,31 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark).new_child(purpose)
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An unused folder that lasts as long as the application, for what lazy results read."""
+    return _application_scratch(shared_folder(spark)).folder.new_child(purpose)
+
+
 def materialize(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Compute ``frame`` once into a table that outlives executors, and read it from there."""
+    """Compute ``frame`` once into a table that outlives executors, and read it from there.
+
+    Unless a ``folder`` is given, the table is removed when the application ends.
+    """
     spark = frame.sparkSession
-    folder = folder or new_folder(spark, "table")
+    folder = folder or temporary_folder(spark, "table")
     frame.write.parquet(folder.uri)
     # A session may be set to skip unreadable files of its sources. Here that would lose rows.
     reader = spark.read.options(ignoreMissingFiles=False, ignoreCorruptFiles=False)
     return reader.schema(frame.schema).parquet(folder.uri)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="bipush-")
+
+
+@cache
+def _application_scratch(shared: Folder) -> Scratch:
+    scratch = Scratch(shared, "temporary")
+    atexit.register(scratch.discard)
+    return scratch

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bipush.functions.encoding import encode_rows
 from bipush.functions.wire_types import wire_columns
-from bipush.operators.delivery import open_outbox, table_cutter
+from bipush.operators.delivery import open_outbox
 from bipush.operators.targets import DatasetWrite, SaveMode, resolve_group
+from bipush.operators.writers import table_cutter
 from bipush.service.config import Service
 from bipush.service.protocol import EVICT_OLDEST, Target
 from bipush.shipping import ship_package
@@ -141,14 +142,15 @@ class _Sink:
         spark, service = batch.sparkSession, self.service
         done = json.loads(self.progress.read(_DELIVERED) or "{}").get(str(batch_id), [])
         with service.connect() as client, open_outbox(spark, service, client.run_id) as outbox:
-            for table, target in targets.items():
+            for load_no, (table, target) in enumerate(targets.items()):
                 # Computed even for a table that has it, since that is what advances the state.
-                staged = outbox.stage(encode_rows(self.shapes[table](batch), service.time_zone))
+                rows = encode_rows(self.shapes[table](batch), service.time_zone)
+                load = outbox.stage(rows, load_no)
                 if table in done:
                     continue
                 if self.replaces:
                     client.clear_rows(target)
-                outbox.deliver(staged, table_cutter(target.rows_path, service.batch_size))
+                outbox.deliver(load, table_cutter(target.rows_path, service.batch_size))
                 done.append(table)
                 self.progress.write(_DELIVERED, json.dumps({batch_id: done}).encode())
 

@@ -32,12 +32,15 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def service(spark: SparkSession) -> Service:
-    return Service.offline(spark).with_settings(retries=RetryPolicy(first_pause_seconds=0.01))
+    impatient = RetryPolicy(outage_seconds=0.5, first_pause_seconds=0.01)
+    return Service.offline(spark).with_settings(retries=impatient)
 
 
 @pytest.fixture

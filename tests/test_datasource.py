@@ -1,13 +1,10 @@
-import os
 import time
 
 import pytest
 from pyspark.errors import PySparkException
 
 from bipush import register
-from bipush.operators.turns import Turns
 from bipush.sources.tables import local_table
-from bipush.storage import Folder, Scratch
 from tests.helpers import (
     DATASETS,
     GROUPS,
@@ -18,7 +15,6 @@ from tests.helpers import (
     delivered_ids,
     intercepting,
     kind_of,
-    local_path,
     peak_concurrency,
     rows_of,
     sent,
@@ -74,23 +70,36 @@ def test_bad_writes_change_nothing(spark, service, column, options, message):
     assert changes(service) == []
 
 
-def test_a_wide_input_takes_turns(spark, service):
-    slow = intercepting(service, lambda request: time.sleep(0.05))
-    register(spark, slow.with_settings(max_partitions=2))
-    save(spark.range(0, 160, 1, 16), dataset="D", table="T", batchSize=5)
+def test_the_other_save_modes_are_options(spark, service):
+    register(spark, service)
+    save(spark.range(0, 1), dataset="D", table="People", saveMode="errorIfExists")
+    save(spark.range(1, 2), dataset="D", table="People", saveMode="ignore")
+    with pytest.raises(PySparkException, match="table People already exists"):
+        save(spark.range(2, 3), dataset="D", table="People", saveMode="errorIfExists")
+    with pytest.raises(PySparkException, match="contradicts"):
+        save(spark.range(2, 3), "overwrite", dataset="D", table="People", saveMode="ignore")
+    assert (changes(service), delivered_ids(service)) == (["create", "rows"], [0, 1])
+
+
+def test_a_wide_input_is_read_at_full_width_and_sent_by_few_writers(spark, service, configure):
+    register(spark, intercepting(service, lambda request: time.sleep(0.05)))
+    configure({"spark.bipush.max_partitions": 2, "spark.bipush.batch_size": 7})
+    wide = spark.range(0, 160, 1, 16).selectExpr("id", "spark_partition_id() AS task")
+    save(wide, dataset="D", table="T")
+    requests = accepted(service, "rows")
+    assert len({row["task"] for row in rows_of(requests)}) == 16
+    assert sorted(len(request["body"]["rows"]) for request in requests) == [3] * 2 + [7] * 22
     assert peak_concurrency(service) <= 2
     assert delivered_ids(service) == list(range(160))
 
 
-def test_the_ticket_of_a_lost_task_runs_out_or_is_taken_over(tmp_path):
-    tickets = Scratch(Folder(str(tmp_path)), "turns")
-    long_lost, just_lost = (local_path(tickets.folder.uri) / name for name in ("1", "2"))
-    long_lost.touch()
-    just_lost.touch()
-    os.utime(long_lost, (0, time.time() - 60))
-    with Turns(tickets, limit=1, lease_seconds=30).take(task_no=2):
-        assert just_lost.exists()
-    assert not just_lost.exists()
+def test_an_overwrite_whose_query_fails_changes_nothing(spark, service):
+    register(spark, service)
+    save(spark.range(3), dataset="D", table="T")
+    failing = spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('broken'), id) AS id")
+    with pytest.raises(Exception, match="broken"):
+        save(failing, "overwrite", dataset="D", table="T")
+    assert (changes(service), delivered_ids(service)) == (["create", "rows"], [0, 1, 2])
 
 
 def test_the_catalog_at_each_level(spark, listed):

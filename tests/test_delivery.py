@@ -2,12 +2,19 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from bipush import RetryPolicy, ServiceError, push
+from bipush import OptionError, RetryPolicy, Service, ServiceError, encode_rows, push
+from bipush.operators.delivery import Load, open_outbox
+from bipush.operators.writers import table_cutter
 from bipush.service.faults import Outage, Throttling
 from bipush.service.protocol import Response
 from bipush.storage import Folder
@@ -58,7 +65,7 @@ def test_a_failed_writer_resumes_where_it_stopped(spark, service, tmp_path):
     receipt = push(spark.range(0, 50, 1, 1), "D", "T", "overwrite", batch_size=10, service=flaky)
 
     tries = [(r["attempt"], r["batch_no"], r["status"]) for r in row_requests(service)]
-    assert tries == [(0, 0, 200), (0, 1, 200), (0, 2, 500), (1, 2, 200), (1, 3, 200), (1, 4, 200)]
+    assert tries == [(0, 0, 200), (0, 1, 200), (0, 2, 500), (1, 2, 200), (0, 3, 200), (0, 4, 200)]
     assert changes(service) == ["create", "rows"]
     assert receipt.n_rows == 50 and delivered_ids(service) == list(range(50))
 
@@ -93,13 +100,104 @@ def test_reruns_go_on_while_they_get_further(spark, service, tmp_path):
     assert statuses(service) == [None, 200] * 6
 
 
+def test_faults_of_the_service_make_no_batch_be_built_again(spark, service, tmp_path):
+    def fail_every_tenth_batch_once(request):
+        seen = tmp_path / request.body.hex()
+        if request.body.endswith(b"0}]}") and not seen.exists():
+            seen.touch()
+            return Response(502, "Bad Gateway")
+
+    def counting_cutter(chunks):
+        for batch in table_cutter("/datasets/d/tables/t/rows", 1)(chunks):
+            with open(tmp_path / "built", "a") as tally:
+                tally.write("x")
+            yield batch
+
+    with open_outbox(spark, intercepting(service, fail_every_tenth_batch_once), 1) as outbox:
+        outbox.deliver(outbox.stage(encode_rows(spark.range(0, 200, 1, 1))), counting_cutter)
+    assert (statuses(service).count(502), len((tmp_path / "built").read_text())) == (20, 200)
+    assert delivered_ids(service) == list(range(200))
+
+
+def test_an_outage_of_ten_seconds_is_outlasted_by_default(spark, tmp_path):
+    def down_for_a_while(request):
+        began = tmp_path / "began"
+        if b'{"id":20}' in request.body and not began.exists():
+            began.touch()
+        if began.exists() and time.time() < began.stat().st_mtime + 10:
+            return Response(502, "Bad Gateway")
+
+    service = Service.offline(spark)
+    troubled = intercepting(service, down_for_a_while)
+    push(spark.range(0, 80, 1, 2), "D", "T", batch_size=10, service=troubled)
+    assert 502 in statuses(service) and delivered_ids(service) == list(range(80))
+
+
+def test_other_calls_outlast_faults_too_and_create_no_twin(service):
+    calls = []
+
+    @contextmanager
+    def lose_each_first_answer(timeout):
+        def answer(request):
+            calls.append(request.method)
+            response = send(request)
+            return response if calls.count(request.method) > 1 else Response(None, "no answer")
+
+        with service.transport.open(timeout) as send:
+            yield answer
+
+    with replace(service, transport=SimpleNamespace(open=lose_each_first_answer)).connect() as client:
+        dataset_id = client.create_dataset(None, "D", {"T": ()}, "none")
+        assert client.datasets() == [(dataset_id, "D")]
+    assert calls == ["POST", "GET", "GET", "GET"]
+
+
+@pytest.mark.parametrize("mode", ["errorifexists", "overwrite"])
+def test_a_failed_write_resumes_from_its_outbox_at_any_parallelism(
+    spark, service, configure, tmp_path, mode
+):
+    write = partial(push, dataset="D", table="T", mode=mode, outbox=str(tmp_path / "outbox"))
+    down = replace(service, transport=Outage(service.transport, "id", 95))
+    with pytest.raises(ServiceError):
+        write(spark.range(0, 400, 1, 16), batch_size=7, service=down)
+    assert 0 < len(delivered_ids(service)) < 400
+
+    configure({"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.minPartitionNum": 3})
+    never_computed = spark.range(3).select(F.raise_error("again").cast("bigint").alias("id"))
+    for _ in range(2):
+        receipt = write(never_computed, batch_size=11, service=replace(service, max_partitions=2))
+        assert receipt.n_rows == 400 and delivered_ids(service) == list(range(400))
+    assert changes(service) == ["create", "rows"]
+    with pytest.raises(OptionError, match="belongs to another write"):
+        write(never_computed, table="Other", service=service)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "shares"),
+    [([], []), ([5, 5], ["a", "b"]), ([9, 1, 1, 1, 1], ["a", "bc", "de"]), ([1] * 6, ["ab", "cd", "ef"])],
+)
+def test_writers_get_consecutive_files_of_about_equal_size(tmp_path, sizes, shares):
+    load = Load.deal(Folder(str(tmp_path)), dict(zip("abcdef", sizes)), max_writers=3)
+    assert list(map("".join, load.shares)) == shares
+
+
+def test_writes_side_by_side_share_the_limit(spark, service):
+    slow = intercepting(service, lambda request: time.sleep(0.05)).with_settings(max_partitions=3)
+    write = partial(push, spark.range(0, 120, 1, 3), table="T", batch_size=4, service=slow)
+    with ThreadPoolExecutor() as threads:
+        assert [receipt.n_writers for receipt in threads.map(write, "AB")] == [3, 3]
+    assert peak_concurrency(service) <= 3
+
+
 def test_a_lasting_outage_fails_only_after_every_writer_has_stopped(spark, service):
     slow = intercepting(service, lambda request: time.sleep(0.1))
     down = replace(slow, transport=Outage(slow.transport, "id", 0))
     with pytest.raises(ServiceError, match="^store offline$") as raised:
         push(spark.range(0, 20, 1, 2), "D", "T", batch_size=2, service=down)
     assert raised.value.status == 500
-    assert sum(r["status"] == 500 for r in row_requests(service)) == 1 + service.retries.reruns
+    tries = [datetime.fromisoformat(r["sent_at"]) for r in sent(service) if r["status"] == 500]
+    assert (tries[-1] - tries[0]).total_seconds() >= 0.9 * service.retries.outage_seconds
+    assert (tries[-2] - tries[0]).total_seconds() <= 1.5 * service.retries.outage_seconds
     assert delivered_ids(service) == list(range(10, 20))
 
 

@@ -53,7 +53,8 @@ def ok(content=None):
 
 def service_for(playback, uri=API):
     tokens = iter(f"made-up-token-{n}" for n in range(9))
-    return Service(HttpTransport(uri, playback.session), Credentials(lambda: next(tokens)))
+    transport, once = HttpTransport(uri, playback.session), RetryPolicy(outage_seconds=0)
+    return Service(transport, Credentials(lambda: next(tokens)), retries=once)
 
 
 @pytest.fixture
