@@ -6,14 +6,16 @@
    and so template, or how much it varies.
 4. In every page, the slot with the varying text is the article, less the template within it.
 
-No task ever holds a host: pages meet their pivot and wrapper in joins that Spark can split. The
-HTML itself is shuffled once, by page, to meet the list of its blocks that stay.
+No task ever holds a host: pages meet their pivot and wrapper in joins that Spark can split. Only
+outlines are shuffled for the induction. The HTML moves at most once, to meet its host's wrappers,
+and not at all if Spark finds those small enough to broadcast.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,82 +35,83 @@ from bipush.llm.frames import (
 from bipush.llm.wrappers import PROSE, Block, Slot, Wrapper
 from bipush.operators.lookups import as_lookup
 
+# A layout gets its own wrapper from so many distinct pages, and such a share of its host's.
 MIN_LAYOUT_PAGES = 5
+MIN_LAYOUT_SHARE = 0.05
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
-_NO_TWIN = -1
 
 
-def extract_articles(pages: DataFrame, min_layout_pages: int = MIN_LAYOUT_PAGES) -> DataFrame:
+def extract_articles(pages: DataFrame) -> DataFrame:
     """The article in each page's whole ``html``, without what surrounds it.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. A layout with fewer than ``min_layout_pages`` distinct pages shares the
-    wrapper of its host's commonest layout. Copies of a page count once, so they can't turn its
-    article into template. A page without a host, or alone on it, is judged by its own structure.
+    joined by line feeds. Pages of a rare layout share the wrapper of their host's commonest one.
+    Copies of a page count once, so they can't turn its article into template. A page without a
+    host, or alone on it, is judged by its own structure.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars`` for every input row, repeated ones and
     null ids included. Null or empty HTML gives the empty text. Other columns are ignored, and an
     empty table gives an empty one.
     """
-    page = F.xxhash64("page_id", "url", "html")
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    keyed = pages.select(
-        "page_id",
-        "url",
-        whole_text("html").alias("html"),
-        F.struct("page_id", page.alias("version")).alias("page"),
-        F.when(host.isNull(), page).otherwise(F.xxhash64(host)).alias("host"),
-    )
+    html = whole_text("html")
+    hosted = pages.select("page_id", "url", html.alias("html"), F.xxhash64(F.coalesce(host, html)).alias("host"))
     with workspace(pages.sparkSession, "wrappers") as keep:
-        chosen = store(_chosen_blocks(keyed, min_layout_pages, keep))
-    joined = keyed.join(chosen, "page").select("page_id", "url", "html", "blocks")
-    schema = schema_of(*joined.schema[:2], "text string, n_chars bigint")
-    return map_batches(joined, _texts, schema, "html")
-
-
-def _chosen_blocks(pages: DataFrame, min_layout_pages: int, keep: Store) -> DataFrame:
-    """Each ``page`` with the places of the ``blocks`` that make up its article."""
-    outlined = map_texts(pages, _outlines, "layout bigint, outline string", ["page", "host"], "html")
-    outlined = keep(outlined.withColumn("content", F.xxhash64("host", "outline")))
-    distinct = outlined.select("host", "layout", "content", "outline").distinct()
-    paired = distinct.join(_pivots(distinct, min_layout_pages), ["host", "layout"])
-    schema = schema_of(
-        "content bigint, wrapper bigint, outline string, twins array<int>",
-        "filled array<struct<node int, text bigint, n_chars bigint>>",
+        wrappers = store(_induce_wrappers(hosted, keep))
+    schema = schema_of(*hosted.schema[:2], "text string, n_chars bigint")
+    return map_batches(hosted.join(wrappers, "host"), _articles, schema, "html")
+
+
+def _induce_wrappers(pages: DataFrame, keep: Store) -> DataFrame:
+    """Each ``host`` with its few ``wrappers`` as JSON, that of its commonest layout first."""
+    outlined = map_texts(pages, _outlines, "layout bigint, outline string", ["host"], "html")
+    outlines = keep(outlined.distinct())
+    pivots = keep(_pivots(outlines))
+    schema = schema_of("wrapper bigint, node int, text bigint, n_chars bigint")
+    filled = map_batches(outlines.join(pivots, ["host", "layout"]), _alignments, schema, "outline")
+    wrapper = F.struct("is_commonest", "layout", "pivot", "n_pages", "slots")
+    return (
+        pivots.where("has_own")
+        .join(_slots(filled), "wrapper")
+        .groupBy("host")
+        .agg(F.to_json(F.sort_array(F.collect_list(wrapper), asc=False)).alias("wrappers"))
     )
-    aligned = keep(map_batches(paired, _alignments, schema, "outline"))
-    wrapped = aligned.drop("filled").join(as_lookup(_wrappers(aligned)), "wrapper")
-    articles = map_batches(wrapped, _articles, schema_of("content bigint, blocks array<int>"), "outline")
-    return outlined.select("page", "content").distinct().join(articles, "content").drop("content")
 
 
-def _pivots(outlines: DataFrame, min_layout_pages: int) -> DataFrame:
+def _pivots(outlines: DataFrame) -> DataFrame:
     """Per ``host`` and ``layout``, the ``pivot`` to align with and the id of its ``wrapper``."""
     smallest = F.min(F.struct(F.length("outline"), "outline"))["outline"].alias("pivot")
     own = F.struct(F.count("*").alias("n_pages"), smallest).alias("own")
     layouts = outlines.groupBy("host", "layout").agg(own)
-    commonest = as_lookup(layouts.groupBy("host").agg(F.max("own").alias("commonest")))
-    has_enough = F.col("own.n_pages") >= min_layout_pages
-    pivot = F.when(has_enough, F.col("own.pivot")).otherwise(F.col("commonest.pivot"))
-    wrapper = F.xxhash64("host", pivot).alias("wrapper")
-    return layouts.join(commonest, "host").select("host", "layout", pivot.alias("pivot"), wrapper)
+    needed = F.greatest(F.sum("own.n_pages") * MIN_LAYOUT_SHARE, F.lit(MIN_LAYOUT_PAGES))
+    hosts = layouts.groupBy("host").agg(F.max("own").alias("commonest"), needed.alias("needed"))
+    is_commonest = F.col("own") == F.col("commonest")
+    has_own = is_commonest | (F.col("own.n_pages") >= F.col("needed"))
+    pivot = F.when(has_own, F.col("own.pivot")).otherwise(F.col("commonest.pivot"))
+    return layouts.join(as_lookup(hosts), "host").select(
+        "host",
+        "layout",
+        pivot.alias("pivot"),
+        F.xxhash64("host", pivot).alias("wrapper"),
+        has_own.alias("has_own"),
+        is_commonest.alias("is_commonest"),
+    )
 
 
-def _wrappers(aligned: DataFrame) -> DataFrame:
+def _slots(filled: DataFrame) -> DataFrame:
     """Per ``wrapper``, ``n_pages`` and the ``slots``: at most one for each node of the pivot."""
     n_chars = F.sum("n_chars").alias("n_chars")
     commonest = F.max(F.when(F.col("text") != 0, F.struct("support", "text", "n_chars")))
     return (
-        aligned.select("wrapper", F.inline("filled"))
-        .groupBy("wrapper", "node", "text")
+        filled.groupBy("wrapper", "node", "text")
         .agg(F.count("*").alias("support"), n_chars)
         .groupBy("wrapper", "node")
         .agg(commonest.alias("commonest"), n_chars, F.sum("support").alias("n_pages"))
         .groupBy("wrapper")
         .agg(
             F.max("n_pages").alias("n_pages"),
-            F.to_json(F.collect_list(F.struct("node", "n_chars", "commonest"))).alias("slots"),
+            F.collect_list(F.struct("node", "n_chars", "commonest")).alias("slots"),
         )
     )
 
@@ -138,48 +141,43 @@ def _read(outline: str) -> list[Block]:
 
 
 def _alignments(batch: pa.RecordBatch) -> Columns:
-    """Each node's twin in the pivot, and what the page has ``filled`` in at the pivot's nodes."""
-    all_twins, all_filled = [], []
-    for outline, pivot in zip(batch["outline"].to_pylist(), batch["pivot"].to_pylist()):
-        blocks = _read(outline)
-        twins = dom.align(blocks, _read(pivot))
+    """What each page has at its pivot's nodes. Unmatched text counts for the node above it."""
+    filled = []
+    for page in batch.select(["wrapper", "outline", "pivot"]).to_pylist():
+        blocks = _read(page["outline"])
+        twins = dom.align(blocks, _read(page["pivot"]))
         n_chars = [block.n_chars for block in blocks]
         for place in range(len(blocks) - 1, 0, -1):
             if place not in twins:
                 n_chars[blocks[place].parent] += n_chars[place]
-        all_twins.append([twins.get(place, _NO_TWIN) for place in range(len(blocks))])
-        all_filled.append([(twin, blocks[at].text, n_chars[at]) for at, twin in twins.items()])
-    kept = {name: batch[name] for name in ("content", "wrapper", "outline")}
-    return {**kept, "twins": all_twins, "filled": all_filled}
+        filled += ((page["wrapper"], twin, blocks[at].text, n_chars[at]) for at, twin in twins.items())
+    return dict(zip(("wrapper", "node", "text", "n_chars"), zip(*filled)))
 
 
 def _articles(batch: pa.RecordBatch) -> Columns:
-    rows = batch.select(["outline", "twins", "n_pages", "slots"]).to_pylist()
-    wrappers = {key: _wrapper(*key) for key in {(row["n_pages"], row["slots"]) for row in rows}}
-    blocks = [
-        wrappers[row["n_pages"], row["slots"]].article(_read(row["outline"]), row["twins"])
-        for row in rows
-    ]
-    return {"content": batch["content"], "blocks": blocks}
-
-
-def _wrapper(n_pages: int, counts: str) -> Wrapper:
-    slots = {}
-    for slot in json.loads(counts):
-        top, n_chars = slot.get("commonest"), slot["n_chars"]
-        if top and top["support"] > max(n_pages / 2, 1):
-            varying_chars = (n_chars - top["n_chars"]) / n_pages
-            slots[slot["node"]] = Slot(top["text"], top["support"], varying_chars)
-        else:
-            slots[slot["node"]] = Slot(varying_chars=n_chars / n_pages)
-    return Wrapper(n_pages, slots)
-
-
-def _texts(batch: pa.RecordBatch) -> Columns:
-    trees = map(dom.parse, batch["html"].to_pylist())
-    texts = [
-        "\n".join(nodes[place].text for place in blocks)
-        for nodes, blocks in zip(trees, batch["blocks"].to_pylist())
-    ]
+    texts = list(map(_article, batch["html"].to_pylist(), batch["wrappers"].to_pylist()))
     kept = {name: batch[name] for name in ("page_id", "url")}
     return {**kept, "text": texts, "n_chars": list(map(len, texts))}
+
+
+def _article(page: str, host_wrappers: str) -> str:
+    nodes, wrappers = dom.parse(page), _wrappers_by_layout(host_wrappers)
+    outline = list(map(_block, nodes))
+    wrapper = wrappers.get(_layout(outline), next(iter(wrappers.values())))
+    return "\n".join(nodes[place].text for place in wrapper.article(outline))
+
+
+@lru_cache(maxsize=128)
+def _wrappers_by_layout(stored: str) -> dict[int, Wrapper]:
+    def wrapper(counts: dict) -> Wrapper:
+        slots = {slot["node"]: _slot(slot, counts["n_pages"]) for slot in counts["slots"]}
+        return Wrapper(_read(counts["pivot"]), counts["n_pages"], slots)
+
+    return {counts["layout"]: wrapper(counts) for counts in json.loads(stored)}
+
+
+def _slot(counts: dict, n_pages: int) -> Slot:
+    top, n_chars = counts.get("commonest"), counts["n_chars"]
+    if top and top["support"] > max(n_pages / 2, 1):
+        return Slot(top["text"], top["support"], (n_chars - top["n_chars"]) / n_pages)
+    return Slot(varying_chars=n_chars / n_pages)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from bipush.llm.dom import HEADINGS, children_of
+from bipush.llm.dom import HEADINGS, align, children_of
 
 # Elements that are parts of a text, rather than of a layout.
 PROSE = HEADINGS | frozenset(
@@ -45,12 +45,14 @@ class Slot(NamedTuple):
 class Wrapper(NamedTuple):
     """The slots of ``n_pages`` distinct pages, by node of their pivot."""
 
+    pivot: Sequence[Block]
     n_pages: int
     slots: Mapping[int, Slot]
 
-    def article(self, outline: Sequence[Block], alignment: Sequence[int]) -> list[int]:
-        """The places of the blocks that are content, given each one's pivot node or -1."""
-        slots = [self.slots.get(twin, Slot()) for twin in alignment]
+    def article(self, outline: Sequence[Block]) -> list[int]:
+        """The places of a page's blocks that are content."""
+        twins = align(outline, self.pivot)
+        slots = [self.slots.get(twins.get(place), Slot()) for place in range(len(outline))]
         support = [s.support if s.constant == b.text else 0 for b, s in zip(outline, slots)]
         varying = [place for place, block in enumerate(outline) if block.text and not support[place]]
         weight = [slot.varying_chars for slot in slots]
