@@ -12,7 +12,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from itertools import chain, islice
 from pathlib import Path
 
@@ -143,17 +143,17 @@ class Vocabulary:
         """The file's normalizer and pre-tokenizer in Python, if they are of a usual kind."""
         match self._steps:
             case None, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
-                return regex.compile(_BYTE_LEVEL_WORD).findall
+                return _finder(_BYTE_LEVEL_WORD)
             case {"normalizers": normalizers}, {
                 "pretokenizers": [
                     {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             } if normalizers == _LOWER_CASE_STEPS:
-                find = regex.compile(pattern).findall
+                find = _finder(pattern)
+                # Collapsing white space makes no difference if no word can hold any.
                 if " " not in "".join(find(" a  1  .  ")):
-                    # The library lowers letter by letter, and so never writes a final sigma.
-                    return lambda text: find(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+                    return lambda text: find(_lower_case(text))
         return None
 
     @cached_property
@@ -185,6 +185,15 @@ class Vocabulary:
         return pa.array([pieces[token] for token in range(len(pieces))], pa.binary())
 
 
+def _finder(pattern: str) -> Callable[[str], list[str]]:
+    return partial(regex.compile(pattern).findall, concurrent=False)
+
+
+def _lower_case(text: str) -> str:
+    """The library lowers letter by letter, and so never writes a final sigma."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 @cache
 def _byte_characters() -> dict[str, int]:
     """The character that a file writes for each byte: itself if printable, else from U+0100 on."""

@@ -12,19 +12,14 @@ position of its first word, its *start*, and all ranges are half-open.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from xxhash import xxh3_64_intdigest
 
-from bipush.llm.arrays import (
-    ascii_words,
-    covered,
-    expand_ranges,
-    offsets_of,
-    remix,
-    shingle_hashes,
-)
+from bipush.llm.arrays import ascii_words, covered, expand_ranges, offsets_of, remix
 from bipush.llm.frames import Columns
 
 # Candidate passages travel in blocks of so many starts, as 32-bit shingle hashes.
@@ -34,6 +29,7 @@ SHINGLE_BYTES = 4
 _TREE_STARTS = 1024
 # Puts ranges of different groups far apart on one axis, so that one sweep serves them all.
 _GROUP = 1 << 32
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -173,9 +169,15 @@ def verify_candidates(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
 
 
 def _shingles(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    texts = batch["text"].to_pylist()
-    hashes = [shingle_hashes(ascii_words(text), similarity.shingle_words) for text in texts]
-    return np.concatenate([np.empty(0, np.uint64), *hashes]), offsets_of(list(map(len, hashes)))
+    """The hashes of all texts' shingles, rolled from those of their words, and each text's offset."""
+    words = [ascii_words(text) for text in batch["text"].to_pylist()]
+    offsets = offsets_of(list(map(len, words)))
+    hashes = np.fromiter(map(xxh3_64_intdigest, chain(*words)), np.uint64, offsets[-1])
+    rolled = hashes.copy()
+    for shift in range(1, similarity.shingle_words):
+        rolled[:-shift] = rolled[:-shift] * _ODD_MULTIPLIER + hashes[shift:]
+    ends = np.maximum(offsets[1:] - similarity.shingle_words + 1, offsets[:-1])
+    return rolled[expand_ranges(offsets[:-1], ends)[1]], offsets_of(ends - offsets[:-1])
 
 
 def _candidates(

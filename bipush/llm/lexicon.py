@@ -14,7 +14,7 @@ import ahocorasick
 _HOMOGLYPHS = str.maketrans("авекмнорстухіјѕԁαβεικνορτυχıl", "abekmhopctyxijsdabeikvoptuxii")
 # Digits and symbols that are written for letters.
 _STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
-_STAND_IN_RUN = re.compile(r"[0-9@$!]+")
+_STAND_IN_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
 _ORNAMENT = re.compile(r"(?:!|\${3}).*")
 
 # Words added to every text's length, so that one hit cannot make a tiny text arbitrarily dense.
