@@ -13,7 +13,7 @@ from bipush.sources.datasource import register
 from bipush.sources.records import from_records, record_schema
 from bipush.streaming.backfill import push_with_backfill
 from bipush.streaming.dedup import push_first_arrivals
-from bipush.streaming.sink import Feed, push_stream, push_stream_tables
+from bipush.streaming.sink import Feed, push_record_stream, push_stream, push_stream_tables
 
 __all__ = [
     "Feed",
@@ -37,6 +37,7 @@ __all__ = [
     "push_by_group",
     "push_first_arrivals",
     "push_new",
+    "push_record_stream",
     "push_records",
     "push_stream",
     "push_stream_tables",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bipush.audit.log import decode_segment, each_once, is_accepted
 from bipush.functions.datetimes import utc_date
-from bipush.functions.strict_json import as_string, with_variants
+from bipush.functions.evaluation import evaluate_once
+from bipush.functions.strict_json import as_string, parse_marked
 from bipush.service.protocol import DEFAULT_TIMEOUT_SECONDS, JSON_MEDIA_TYPE
 
 # The service's seven calls, each with its method and a pattern for its whole path.
@@ -57,8 +59,8 @@ def classified(log: DataFrame) -> DataFrame:
 def error_summary(log: DataFrame) -> DataFrame:
     """Failed requests, counted by status and by the text that a writer would report."""
     json_body = F.when(F.col("response_type").startswith(JSON_MEDIA_TYPE), F.col("response_body"))
-    failed = with_variants(log.where(~is_accepted()), "response", json_body)
-    message = as_string(F.try_variant_get("response", "$.error.message", "variant"))
+    failed, shape = log.where(~is_accepted()), StructType.fromDDL("error struct<message string>")
+    message = evaluate_once(parse_marked(json_body, shape)["error"]["message"], as_string)
     error_text = (
         F.when(F.col("status").isNull(), "no answer")
         .when(F.coalesce("response_body", F.lit("")) == "", F.col("status_text"))

@@ -45,6 +45,11 @@ def hourly_concurrency(log: DataFrame, limit: int = MAX_CONCURRENT_REQUESTS) ->
     )
 
 
+def peak_in_flight(log: DataFrame) -> int:
+    """The most row requests that were ever in flight at once."""
+    return hourly_concurrency(log).agg(F.max("peak_load")).first()[0] or 0
+
+
 def _changes(log: DataFrame) -> DataFrame:
     """The net ``step`` of the level ``at`` each microsecond, per write and for the whole log."""
     sent = F.unix_micros("sent_at")

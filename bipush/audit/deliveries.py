@@ -16,25 +16,29 @@ from bipush.audit.log import (
 )
 from bipush.operators.lookups import as_lookup
 from bipush.service.protocol import MAX_ROWS_PER_REQUEST
+from bipush.storage import materialize
 
 _TABLE = ["dataset_id", "table_name"]
 
 
 def repeated_batches(log: DataFrame) -> DataFrame:
-    """The batches accepted more than once, and the surplus rows that this left behind."""
-    accepted = log.where(is_row_request() & is_accepted())
+    """The batches accepted more than once, and the surplus rows that this left behind.
+
+    They are found without reading a body, and only their own bodies are then parsed.
+    """
+    accepted = log.where(is_row_request() & is_accepted()).withColumn("batch", F.struct(*BATCH))
+    is_repeated = (F.min("request_id") < F.max("request_id")).alias("is_repeated")
+    # Stored, so that Spark knows its size when it chooses how to join.
+    repeated = materialize(accepted.groupBy("batch").agg(is_repeated).where("is_repeated"))
     size = F.coalesce(body_size(), F.lit(0)).alias("size")
-    requests = each_once(accepted, *BATCH, "sent_at", "url_path", size)
+    concerned = accepted.join(repeated, "batch", "left_semi")
+    requests = each_once(concerned, *BATCH, "sent_at", "url_path", size)
     first = F.min(F.struct("sent_at", "request_id", "url_path", "size"))
-    return (
-        requests.groupBy(*BATCH)
-        .agg(
-            F.count("*").alias("n_accepted"),
-            first["request_id"].alias("first_request_id"),
-            first["url_path"].alias("url_path"),
-            (F.sum("size") - first["size"]).alias("surplus_rows"),
-        )
-        .where(F.col("n_accepted") > 1)
+    return requests.groupBy(*BATCH).agg(
+        F.count("*").alias("n_accepted"),
+        first["request_id"].alias("first_request_id"),
+        first["url_path"].alias("url_path"),
+        (F.sum("size") - first["size"]).alias("surplus_rows"),
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bipush.functions.evaluation import evaluate_once, explode_once
-from bipush.functions.strict_json import members, parse_exactly, with_variants
+from bipush.functions.evaluation import evaluate_once
+from bipush.functions.strict_json import MEMBERS, last_members, parse_exactly, parse_marked
 
 # The columns that tell one batch from another. Nulls in them are equal.
 BATCH = ["run_id", "task_no", "batch_no"]
@@ -68,9 +68,9 @@ def body_size() -> Column:
 
 def body_rows(log: DataFrame) -> DataFrame:
     """One row per object of each readable body: its ``position``, and the ``row`` as a map."""
-    parsed = with_variants(log, "body", F.col("body"), _body_of(T.VariantType()))
-    objects = parsed.withColumn("body", _unless_any_null(F.transform("body.rows", members)))
-    return explode_once(objects, "body", "row").drop("body")
+    rows = parse_marked(F.col("body"), _body_of(MEMBERS))["rows"]
+    objects = _unless_any_null(F.transform(rows, last_members))
+    return log.select("*", F.posexplode(objects).alias("position", "row")).drop("body")
 
 
 def _body_of(row: T.DataType) -> T.StructType:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bipush.audit.log import body_rows, each_once, is_accepted, is_row_request, table_requests
 from bipush.functions.datetimes import parse_datetime
-from bipush.functions.strict_json import kind_of
+from bipush.functions.strict_json import as_string, kind_of
 from bipush.functions.wire_types import DATETIME, DOUBLE, INT64
 from bipush.service.protocol import RETENTION_QUERY
+from bipush.storage import materialize
 
 _FINDING = ["dataset_id", "table_name", "column_name", "problem"]
 _DEFINITION = """
@@ -39,9 +40,15 @@ def delivered_objects(log: DataFrame, table_segment: str) -> DataFrame:
     """The rows that tables of one name accepted: ``request_id``, ``row_no`` and the map ``row``.
 
     ``table_segment`` is the name as request paths spell it. Unreadable bodies give no rows.
+    Requests logged twice are found by their ids, and only their bodies are deduplicated.
     """
     is_to_table = F.col("url_path").endswith(f"/tables/{table_segment}/rows")
-    requests = each_once(log.where(is_row_request() & is_accepted() & is_to_table), "body")
+    logged = log.where(is_row_request() & is_accepted() & is_to_table).select("request_id", "body")
+    # Stored, so that Spark knows its size when it chooses how to join.
+    twice = materialize(logged.groupBy("request_id").count().where("count > 1").drop("count"))
+    once = logged.join(twice, "request_id", "left_anti")
+    repeats = logged.join(twice, "request_id", "left_semi")
+    requests = once.union(repeats.dropDuplicates(["request_id"]))
     return body_rows(requests).select("request_id", (F.col("position") + 1).alias("row_no"), "row")
 
 
@@ -80,11 +87,10 @@ def _problem(name: Column) -> Column:
     fits = (
         F.when(wire_type == DOUBLE, kind.isin(INT64, DOUBLE))
         .when(wire_type != DATETIME, kind == wire_type)
-        .otherwise(parse_datetime(value.try_cast("string")).isNotNull() | kind.isNull())
+        .otherwise(parse_datetime(as_string(value)).isNotNull() | kind.isNull())
     )
-    # JSON's null is a variant like any other, so ``value`` is null only where the key is absent.
     return (
         F.when(wire_type.isNull(), "undeclared")
-        .when(value.isNull(), "missing")
+        .when(~F.map_contains_key("row", name), "missing")
         .when(~fits, "wrong_type")
     )

@@ -1,15 +1,15 @@
 """Reading JSON without coercion.
 
 Left to itself, ``from_json`` turns numbers into strings, takes single quotes and ignores trailing
-text. These expressions close those gaps, and keep values as variants, which remember what kind
-of value they were written as.
+text. These expressions close those gaps, and keep each value as a text that still shows what
+kind of value it was written as.
 """
 
 from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,17 +26,17 @@ _STRICT = {
     "columnNameOfCorruptRecord": "mismatch",
 }
 
-# Wire types by the first three letters of a variant's type. JSON's null (VOID) has none.
-_KINDS = {
-    "BIG": INT64,
-    "DEC": DOUBLE,
-    "DOU": DOUBLE,
-    "STR": STRING,
-    "BOO": BOOLEAN,
-    "ARR": UNSUPPORTED,
-    "OBJ": UNSUPPORTED,
-}
-_KINDS_TEXT = ",".join(f"{prefix}:{kind}" for prefix, kind in _KINDS.items())
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# Each of these goes on where its last match ended, and so never starts within a string.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+)"({_REST_OF_STRING})'
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+# The parser reads any value as text, so strings first get a prefix that no other value has.
+_STRING_MARK = "s"
+
+# An object's members, each with its value as marked text.
+MEMBERS = T.MapType(T.StringType(), T.StringType())
 
 
 def parse_exactly(text: Column, shape: T.DataType) -> Column:
@@ -56,43 +56,55 @@ def parse_exactly(text: Column, shape: T.DataType) -> Column:
     return evaluate_once(F.from_json(sealed, schema, _STRICT), unseal)
 
 
-def with_variants(
-    frame: DataFrame, name: str, text: Column, shape: T.DataType = T.VariantType()
-) -> DataFrame:
-    """Add the column ``parse_exactly(text, shape)``, for a shape that holds variants.
+def parse_marked(text: Column, shape: T.DataType) -> Column:
+    """``parse_exactly``, where each string of ``shape`` takes any value, as marked text."""
+    return parse_exactly(F.regexp_replace(text, _UP_TO_STRING_VALUE, f'$1"{_STRING_MARK}$2'), shape)
 
-    Of a key repeated within an object the last value counts. For variants Spark offers that only
-    as a session setting, which this function switches on.
-    """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return frame.withColumn(name, parse_exactly(text, shape))
 
+def numbers_as_strings(text: Column) -> Column:
+    """JSON with its numbers in quotes, so that the parser hands them over as they were written."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+
+
+def last_members(members: Column) -> Column:
+    """Parsed ``MEMBERS`` with only the last value of a repeated key."""
+
+    def each_key_once(found: Column) -> Column:
+        keys, entries = F.reverse(F.map_keys(found)), F.reverse(F.map_entries(found))
+        lasts = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
+        has_repeats = F.size(F.array_distinct(F.map_keys(found))) < F.size(found)
+        return F.when(has_repeats, F.map_from_entries(lasts)).otherwise(found)
 
-def members(value: Column) -> Column:
-    """An object as a map from its exact keys to variants; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return evaluate_once(members, each_key_once)
 
 
 def kind_of(value: Column) -> Column:
-    """The narrowest wire type of a variant; 'Unsupported' if it is nested, null for null.
+    """The narrowest wire type of a marked value; 'Unsupported' if it is nested, null for null.
 
     Only a number written without fraction or exponent, and within 64 bits, is an Int64.
     """
-    prefix = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.try_element_at(F.str_to_map(F.lit(_KINDS_TEXT)), prefix)
+    initial = F.substring(value, 1, 1)
+    return (
+        F.when(initial == _STRING_MARK, STRING)
+        .when(initial.isin("t", "f"), BOOLEAN)
+        .when(initial.isin("[", "{"), UNSUPPORTED)
+        .when(as_integer(value).isNotNull(), INT64)
+        .when(value.isNotNull(), DOUBLE)
+    )
 
 
 def as_string(value: Column) -> Column:
-    return F.when(kind_of(value) == STRING, value.try_cast("string"))
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def as_integer(value: Column) -> Column:
-    return F.when(kind_of(value) == INT64, value.try_cast("bigint"))
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
-    return F.when(kind_of(value).isin(INT64, DOUBLE), value.try_cast("double"))
+    # The parser writes a number beyond the range of a double as "Infinity", in quotes.
+    return F.when(value.rlike(r'\A["0-9-]'), F.btrim(value, F.lit('"')).try_cast("double"))
 
 
 def as_boolean(value: Column) -> Column:
-    return F.when(kind_of(value) == BOOLEAN, value.try_cast("boolean"))
+    return F.when(value.isin("true", "false"), value == "true")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bipush.operators.publish import push
@@ -9,15 +11,20 @@ from bipush.service.config import Service, setting
 from bipush.service.journal import Journal
 from bipush.storage import Folder, new_folder
 
+logger = logging.getLogger(__name__)
 
-def job_service(spark: SparkSession) -> Service:
-    """The hosted service if ``spark.bipush.uri`` is set, and otherwise a new offline one.
 
-    It always has a journal, from which a job reads back what was delivered.
-    """
-    if not setting(spark, "uri"):
-        return Service.offline(spark)
-    service = Service.from_session(spark)
+def configured_service(spark: SparkSession) -> Service:
+    """The hosted service if ``spark.bipush.uri`` is set, and otherwise a new offline one."""
+    if setting(spark, "uri"):
+        return Service.from_session(spark)
+    logger.warning("spark.bipush.uri is not set: this is a dry run, and nothing is published")
+    return Service.offline(spark)
+
+
+def job_service(spark: SparkSession) -> Service:
+    """The configured service with a journal, from which a job reads back what was delivered."""
+    service = configured_service(spark)
     return service.with_settings(journal=service.journal or Journal(new_folder(spark, "journal")))
 
 

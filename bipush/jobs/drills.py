@@ -5,7 +5,6 @@ They always run against an offline service, some with faults injected, and retur
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
@@ -13,14 +12,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bipush.errors import SchemaError
-from bipush.functions.wire_types import wire_type
+from bipush.audit.concurrency import peak_in_flight
+from bipush.errors import PublishError, SchemaError
+from bipush.functions.wire_types import wire_columns, wire_type
 from bipush.jobs import job
 from bipush.jobs.feeds import start_fanout
+from bipush.operators.ordering import with_row_index
 from bipush.operators.publish import push
+from bipush.operators.targets import ids_by_name
 from bipush.service.client import RetryPolicy
-from bipush.service.config import Service
-from bipush.service.faults import Crash, Outage, Throttling
+from bipush.service.config import SETTINGS_PREFIX, Service
+from bipush.service.faults import CRASH_MESSAGE, Crash, Outage, SuddenDeath, Throttling
+from bipush.sessions import session_settings
+from bipush.sources.datasource import FORMAT, register
 from bipush.sources.replay import replay
 from bipush.sources.tables import local_table, read_table
 from bipush.storage import new_folder
@@ -29,6 +33,10 @@ _TYPE_REPORT = """
     table_name string, column_no int, column_name string, wire_type string,
     refused boolean, rows_delivered bigint
 """
+_SETTINGS_REPORT = """
+    write_no int, n_rows bigint, n_orders bigint, n_requests bigint, largest_request bigint,
+    n_short bigint, peak_in_flight int
+"""
 
 
 @job
@@ -84,6 +92,64 @@ def rehearse_writer_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
 
 
+@job
+def rehearse_writer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the readings while a writer's process dies halfway, and count each one's copies."""
+    readings = read_table(spark, data_dir, "readings").select("reading_id", "device_id", "note")
+    ids = readings.select("reading_id", F.lit(0).alias("table"))
+    numbered = with_row_index(ids, ["table"], ["reading_id"], "index")
+    middle = numbered.where(F.col("index") == (readings.count() - 1) // 2)
+    middle_id = middle.agg(F.max("reading_id")).first()[0]
+    healthy = Service.offline(spark)
+    journal, noted_in = healthy.journal, new_folder(spark, "death")
+    death = SuddenDeath(healthy.transport, "reading_id", middle_id, journal, noted_in)
+    mortal = replace(healthy, transport=death)
+    receipt = push(readings, "Plant", "Readings", "append", batch_size=250, service=mortal)
+    was_in_flight = F.array_contains("rows.reading_id", F.lit(middle_id).cast("bigint"))
+    return (
+        journal.row_requests(spark, receipt.target.columns)
+        .withColumn("in_flight", was_in_flight)
+        .select(F.inline("rows"), "in_flight")
+        .groupBy(*readings.columns)
+        .agg(F.bool_or("in_flight").alias("in_flight"), F.count("*").alias("copies"))
+    )
+
+
+@job
+def rehearse_format_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the orders through the named format as its settings change, and count the requests."""
+    orders = read_table(spark, data_dir, "orders")
+    changed = {f"{SETTINGS_PREFIX}batch_size": 1000, f"{SETTINGS_PREFIX}max_partitions": 2}
+
+    def write(write_no: int, **options: int) -> tuple[int, ...]:
+        dataset = f"Orders {write_no}"
+        writer = orders.repartition(16).write.format(FORMAT).mode("append")
+        writer.options(dataset=dataset, table="Orders", **options).save()
+        with service.connect() as client:
+            is_own = F.col("url_path").contains(ids_by_name(client.datasets())[dataset])
+        key = wire_columns(orders.select("o_orderkey").schema)
+        requests = service.journal.row_requests(spark, key).where(is_own)
+        rows = requests.withColumn("size", F.size("rows")).select("size", F.posexplode("rows"))
+        is_first = F.col("pos") == 0
+        batch_size = options.get("batchSize", service.tuned_by(spark).batch_size)
+        counts = rows.agg(
+            F.count("*"),
+            F.count_distinct("col"),
+            F.count_if(is_first),
+            F.zeroifnull(F.max("size")),
+            F.count_if(is_first & (F.col("size") < batch_size)),
+        )
+        return write_no, *counts.first(), peak_in_flight(requests)
+
+    with session_settings(spark, dict.fromkeys(changed)):
+        service = Service.offline(spark)
+        register(spark, service)
+        report = [write(1)]
+    with session_settings(spark, changed):
+        report += [write(2), write(3, batchSize=2500)]
+    return local_table(spark, report, _SETTINGS_REPORT)
+
+
 @job
 def rehearse_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the people while the first token runs out and every writer is throttled."""
@@ -106,8 +172,14 @@ def rehearse_stream_crash(spark: SparkSession, data_dir: str) -> DataFrame:
         feed = start_fanout(source.stream, checkpoint=checkpoint, service=doomed)
         source.advance(feed.query)
         crash.arm()
-        with suppress(StreamingQueryException):
+        try:
             source.play(feed.query)
+        except StreamingQueryException as failure:
+            if CRASH_MESSAGE not in str(failure):
+                raise
+        else:
+            if source.n_batches > 1:
+                raise PublishError("No crash was rehearsed, as no later batch has a tag")
         feed = start_fanout(source.stream, checkpoint=checkpoint, service=healthy)
         source.play(feed.query)
     delivered = healthy.journal.dataset_rows(spark, feed.targets.values())

@@ -7,25 +7,31 @@ of ``push_stream``. Each ``stream_`` job runs one of them over a stored table, r
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bipush.audit.concurrency import peak_in_flight
+from bipush.errors import OptionError
 from bipush.functions.text import distinct_tags
+from bipush.functions.wire_types import delivered_schema
 from bipush.jobs import job
-from bipush.jobs.common import job_service
+from bipush.jobs.common import configured_service, job_service
 from bipush.operators.matching import term_filter
 from bipush.operators.publish import push
-from bipush.service.config import Service
+from bipush.service.config import Service, setting
 from bipush.service.protocol import EVICT_OLDEST
-from bipush.sources.replay import replay
-from bipush.sources.tables import read_table
+from bipush.sources.replay import MAX_BATCH_BYTES, replay
+from bipush.sources.tables import read_table, watch_table
 from bipush.storage import Folder, new_folder
 from bipush.streaming.dedup import push_first_arrivals
 from bipush.streaming.leaders import running_leaders
-from bipush.streaming.sink import Feed, push_stream, push_stream_tables
+from bipush.streaming.sink import Feed, push_record_stream, push_stream, push_stream_tables
 from bipush.streaming.windows import final_counts, open_counts, windowed_counts
 
 _MESSAGE_COLUMNS = ("post_id", "created_at", "text", "author")
@@ -33,6 +39,15 @@ _TREND_TABLE = ("Tag Trends", "Hours")
 _TREND_COLUMNS = ("window_start", "tag", "n_messages")
 
 
+class Reading(NamedTuple):
+    reading_id: int
+    pulse_count: int | None
+    power_w: float | None
+    note: str | None
+    is_online: bool | None
+    taken_at: datetime | None
+
+
 def message_rows(posts: DataFrame) -> DataFrame:
     return posts.select(F.col("post_id").alias("id"), "created_at", "text", "author.screen_name")
 
@@ -142,10 +157,64 @@ def stream_posts_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the messages to the hosted service, with oldest-first retention.
 
-    Every writer renews its own token, and each request has the service's timeout. Without
-    ``spark.bipush.uri`` this is a dry run, like the other jobs.
+    Progress is kept in the folder ``spark.bipush.checkpoint``, so a later run sends only the files
+    added since. With ``spark.bipush.interval``, such as "5 seconds", the job keeps watching for
+    them. Every writer renews its own token, and each request has the service's timeout. A hosted
+    feed keeps no journal, and so returns no rows, unless ``spark.bipush.journal`` asks for one.
     """
-    return _replayed(_posts(spark, data_dir, *_MESSAGE_COLUMNS), "received_at", start_live_posts)
+    service, interval = configured_service(spark), setting(spark, "interval")
+    checkpoint = setting(spark, "checkpoint")
+    if not setting(spark, "uri"):
+        # A dry run must not mark as sent what a later, real run has yet to send.
+        checkpoint = new_folder(spark, "checkpoint").uri
+    elif not checkpoint:
+        raise OptionError("'spark.bipush.checkpoint' must be specified")
+    feed = start_live_posts(
+        watch_table(spark, data_dir, "posts", MAX_BATCH_BYTES),
+        checkpoint=checkpoint,
+        trigger={"processingTime": interval} if interval else {"availableNow": True},
+        service=service,
+    )
+    feed.query.awaitTermination()
+    (target,) = feed.targets.values()
+    if service.journal is None:
+        return spark.createDataFrame([], delivered_schema(target.columns))
+    return service.journal.table_rows(spark, target)
+
+
+@job
+def stream_reading_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the readings as a stream of ``Reading`` records, whose type declares the columns."""
+    service, readings = job_service(spark), read_table(spark, data_dir, "readings")
+    start = partial(push_record_stream, record_type=Reading, dataset="Plant", table="Readings")
+    feed = _play(readings.select(*Reading._fields), "reading_id", start, service)
+    (target,) = feed.targets.values()
+    declared = ",".join(map(":".join, target.columns))
+    return service.journal.table_rows(spark, target).withColumn("declared", F.lit(declared))
+
+
+@job
+def stream_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the event and the reading feed at once, together within the service's limits."""
+    service = job_service(spark)
+    sources = {
+        ("Site", "Events"): ("events", "event_id", "value", "ts"),
+        ("Plant", "Readings"): ("readings", "reading_id", "power_w", "taken_at"),
+    }
+    with ExitStack() as running, ThreadPoolExecutor() as threads:
+        plays, targets = [], []
+        for destination, (name, *columns) in sources.items():
+            rows = read_table(spark, data_dir, name).select(columns).toDF("id", "value", "seen_at")
+            source, checkpoint = running.enter_context(replay(rows, "id")), new_folder(spark, name)
+            options = {"checkpoint": checkpoint.uri, "service": service}
+            feed = push_stream(source.stream, *destination, **options)
+            running.callback(feed.query.stop)
+            plays.append(partial(source.play, feed.query))
+            targets += feed.targets.values()
+        for play in [threads.submit(play) for play in plays]:
+            play.result()
+    peak = F.lit(peak_in_flight(service.journal.row_requests(spark)))
+    return service.journal.dataset_rows(spark, targets).withColumn("peak_in_flight", peak)
 
 
 @job

@@ -15,9 +15,9 @@ from bipush.operators.publish import Receipt, push
 from bipush.service.config import Service
 from bipush.service.protocol import WireColumn
 from bipush.sources import json_lines
-from bipush.sources.lines import as_lines, parse_people_lines, unpack_lines
+from bipush.sources.lines import as_lines, parse_people_lines, read_numbered_lines, unpack_lines
 from bipush.sources.tables import read_table
-from bipush.storage import Folder, materialize, new_folder
+from bipush.storage import Folder, Scratch, materialize, new_folder, shared_folder
 from bipush.streaming.sink import Feed, push_stream
 
 DATASET, TABLE = "Test", "People"
@@ -41,6 +41,7 @@ _USUAL_COLUMNS = (
 )
 
 _STREAM_BATCHES = 3
+_MAX_LINES_PER_FILE = 1_000_000
 
 
 def load_text_files(
@@ -78,6 +79,21 @@ def load_whole_files(lines: DataFrame, service: Service, dataset: str = DATASET)
     )
 
 
+def load_numbered_files(
+    spark: SparkSession, path: str, service: Service, dataset: str = DATASET
+) -> DataFrame:
+    """Load the text files under ``path`` strictly, and report on each of their lines.
+
+    Returns ``file_name``, ``line_no``, ``line``, whether it ``is_good``, and whether its file was
+    ``published``, which it is only if all its lines are good.
+    """
+    lines = read_numbered_lines(spark, path)
+    outcomes = load_whole_files(lines, service, dataset)
+    is_good, published = F.col("age").isNotNull(), F.col("outcome") == "published"
+    report = parse_people_lines(lines).join(outcomes, "file_name")
+    return report.select(*lines.columns, is_good.alias("is_good"), published.alias("published"))
+
+
 def load_json_files(
     spark: SparkSession, path: str, quarantine: str, service: Service, dataset: str = DATASET
 ) -> Receipt:
@@ -86,8 +102,11 @@ def load_json_files(
     Lines that are neither one JSON object nor blank are kept in ``quarantine``.
     """
     lines = as_lines(spark.read.text(path))
-    json_lines.bad_lines(lines).write.mode("append").text(quarantine)
-    return push(json_lines.inferred_rows(lines), dataset, TABLE, service=service)
+    with Scratch(shared_folder(spark), "findings") as scratch:
+        findings = materialize(json_lines.examine(lines), scratch / "table")
+        json_lines.found_bad_lines(findings).write.mode("append").text(quarantine)
+        columns = json_lines.found_columns(findings)
+    return push(json_lines.inferred_rows(lines, columns), dataset, TABLE, service=service)
 
 
 def start_json_feed(
@@ -142,7 +161,7 @@ def people_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived JSON-lines files and publish them under an inferred schema.
 
-    Every field is published. The usual ones are returned, and null if they have another type.
+    Every field is published. The usual ones are returned, with null for values of other types.
     """
     service = job_service(spark)
     files = unpack_lines(read_table(spark, data_dir, "people_json"))
@@ -150,6 +169,8 @@ def publish_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = dict(receipt.target.columns)
 
     def usual(name: str, wanted: str) -> Column:
+        if (declared.get(name), wanted) == (DOUBLE, INT64):
+            return F.when(F.col(name) % 1 == 0, F.col(name).try_cast("bigint")).alias(name)
         fits = declared.get(name) == wanted or (declared.get(name), wanted) == (INT64, DOUBLE)
         return F.col(name) if fits else F.lit(None).alias(name)
 
@@ -181,7 +202,8 @@ def stream_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     service = job_service(spark)
     width = spark.sparkContext.defaultParallelism
     archive = read_table(spark, data_dir, "people_json")
-    inbox = unpack_lines(archive.repartition(_STREAM_BATCHES * width, "file_name", "line_no"))
+    lines_per_file = min(archive.count() // (_STREAM_BATCHES * width) + 1, _MAX_LINES_PER_FILE)
+    inbox = unpack_lines(archive, lines_per_file)
     feed = start_json_feed(
         spark.readStream.option("maxFilesPerTrigger", width).text(inbox),
         output_folder(spark, "bad-lines").uri,

@@ -20,7 +20,9 @@ WITH members AS (
 )
 SELECT
     max(text) FILTER (field_name = 'name' AND wire = 'String') AS name,
-    max(text) FILTER (field_name = 'age' AND wire = 'Int64')::BIGINT AS age,
+    max(TRY_CAST(text AS BIGINT)) FILTER (
+        field_name = 'age' AND wire IN ('Int64', 'Double') AND TRY_CAST(text AS DOUBLE) % 1 = 0
+    ) AS age,
     max(text) FILTER (field_name = 'score' AND wire IN ('Int64', 'Double'))::DOUBLE AS score,
     max(text) FILTER (field_name = 'active' AND wire = 'Boolean')::BOOLEAN AS active,
     max(text) FILTER (field_name = 'joined' AND wire = 'String') AS joined,

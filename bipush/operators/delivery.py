@@ -55,7 +55,7 @@ class Load(NamedTuple):
 
     @classmethod
     def deal(cls, folder: Folder, file_sizes: Mapping[str, int], max_writers: int) -> Load:
-        """Give each writer consecutive files of about equal size, and store that as the manifest."""
+        """Give each writer an about equal run of the files, and store that as the manifest."""
         files, shares = list(file_sizes.items())[::-1], []
         for writers_left in range(min(max_writers, len(files)), 0, -1):
             due, share = sum(size for _, size in files) / writers_left, []
@@ -88,14 +88,14 @@ class Outbox:
             return Load(folder, json.loads(manifest))
         rows = f"rows-{uuid.uuid4().hex}"
         # One file per partition, so that a narrow input never gains writers.
-        frame.write.option("maxRecordsPerFile", 0).parquet((folder / rows).uri, compression="snappy")
+        frame.write.options(maxRecordsPerFile=0, compression="snappy").parquet((folder / rows).uri)
         files = (entry for entry in (folder / rows).entries() if entry.extension == "parquet")
         in_order = sorted(files, key=lambda file: int(file.base_name.split("-")[1]))
         sizes = {f"{rows}/{file.base_name}": file.size for file in in_order}
         return Load.deal(folder, sizes, self.service.max_partitions)
 
     def deliver(self, load: Load, cut: Cutter) -> Totals:
-        """Send what is left of a load. No request is still under way when this returns or raises."""
+        """Send what is left of a load. No request is under way when this returns or raises."""
         credentials, alarm = self.service.credentials, f"alarm-{uuid.uuid4().hex}"
         credentials.token()
         writers = [
@@ -121,16 +121,18 @@ class Outbox:
         return totals
 
     def _run_to_end(self, writer: Writer) -> Report:
-        """Run a writer, and again whenever Spark gives up on it, for as long as that gets further."""
+        """Run a writer, and again if Spark gives up on it, for as long as that gets further."""
+        task = self.spark.sparkContext.parallelize([None], 1).map(lambda _: writer.run())
         reached, idle_reruns = None, 0
         while True:
             try:
                 with _WRITER_LIMIT.admitted(self.service):
-                    return self.spark.sparkContext.parallelize([0], 1).map(lambda _: writer.run()).collect()[0]
+                    return task.collect()[0]
             except Py4JJavaError as failure:
                 before, reached = reached, writer.cursor()
                 idle_reruns = idle_reruns + 1 if reached == before else 0
-                if not _WRITER_LOST.search(str(failure)) or idle_reruns >= self.service.retries.reruns:
+                was_lost = _WRITER_LOST.search(str(failure))
+                if not was_lost or idle_reruns >= self.service.retries.reruns:
                     raise
                 logger.warning("Writer %d was lost and is run again", writer.writer_no)
 
@@ -145,7 +147,8 @@ class _WriterLimit:
     @contextmanager
     def admitted(self, service: Service) -> Iterator[None]:
         with self._changed:
-            self._changed.wait_for(lambda: self._running[service.transport] < service.max_partitions)
+            while self._running[service.transport] >= service.max_partitions:
+                self._changed.wait()
             self._running[service.transport] += 1
         try:
             yield

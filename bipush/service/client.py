@@ -42,7 +42,7 @@ class RetryPolicy:
     longest_pause_seconds: float = 60.0
 
     def persist(self, action: Callable[[int], Result]) -> Result:
-        """Call ``action`` with the number of its try until it works or the outage lasts too long."""
+        """Call ``action`` with the number of its try, until it works or the time is up."""
         deadline = None
         for try_no in itertools.count():
             try:
@@ -97,7 +97,8 @@ class Client:
 
         def create(try_no: int) -> str:
             # A request whose answer was lost may have worked, and another would make a twin.
-            made = [found.id for found in self.datasets(group_id) if found.name == name] if try_no else []
+            listed = self.datasets(group_id) if try_no else []
+            made = [dataset.id for dataset in listed if dataset.name == name]
             return made[0] if made else json.loads(self._call("POST", path, body))["id"]
 
         return self.retries.persist(create)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import re
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
-from bipush.service.protocol import Request, Response, Send, Transport
+from bipush.service.journal import Journal, new_id
+from bipush.service.protocol import BatchId, Request, Response, Send, Transport
 from bipush.storage import Folder
 
+CRASH_MESSAGE = "refused to rehearse a crash"
+
 
 @dataclass(frozen=True)
 class Outage:
@@ -27,11 +32,8 @@ class Outage:
 
     @contextmanager
     def open(self, timeout: float) -> Iterator[Send]:
-        pair = re.escape(f'"{self.column}":{self.value}')
-        pattern = re.compile(rf"[{{,]{pair}[,}}]".encode())
-
         def answer(request: Request) -> Response:
-            if request.adds_rows and pattern.search(request.body) and self._strikes():
+            if _carries(request, self.column, self.value) and _is_first(self.ends_in):
                 error = {"error": {"message": self.message}}
                 return Response.of_json(500, "Internal Server Error", error)
             return send(request)
@@ -39,12 +41,31 @@ class Outage:
         with self.inner.open(timeout) as send:
             yield answer
 
-    def _strikes(self) -> bool:
-        if self.ends_in is None:
-            return True
-        over = self.ends_in.has("over")
-        self.ends_in.write("over")
-        return not over
+
+@dataclass(frozen=True)
+class SuddenDeath:
+    """Ends a writer's process, once, just after the request with a value was accepted.
+
+    The writer never learns the answer, so the request is put into the ``journal`` for it.
+    """
+
+    inner: Transport
+    column: str
+    value: int
+    journal: Journal
+    noted_in: Folder
+
+    @contextmanager
+    def open(self, timeout: float) -> Iterator[Send]:
+        def answer(request: Request) -> Response:
+            sent_at, response = time.time(), send(request)
+            if _carries(request, self.column, self.value) and _is_first(self.noted_in):
+                self.journal.record(request, response, BatchId(new_id()), None, sent_at)
+                os._exit(1)
+            return response
+
+        with self.inner.open(timeout) as send:
+            yield answer
 
 
 @dataclass(frozen=True)
@@ -89,8 +110,22 @@ class Crash:
 
         def answer(request: Request) -> Response:
             if request.adds_rows and request.path.endswith(path_end) and self.switch.has("armed"):
-                return Response(403, "Forbidden")
+                return Response(403, CRASH_MESSAGE)
             return send(request)
 
         with self.inner.open(timeout) as send:
             yield answer
+
+
+def _carries(request: Request, column: str, value: int) -> bool:
+    pair = re.escape(f'"{column}":{value}')
+    return request.adds_rows and bool(re.search(rf"[{{,]{pair}[,}}]".encode(), request.body))
+
+
+def _is_first(noted_in: Folder | None) -> bool:
+    """Whether a fault has yet to strike. Without a folder to note that in, it always has."""
+    if noted_in is None:
+        return True
+    struck = noted_in.has("struck")
+    noted_in.write("struck")
+    return not struck

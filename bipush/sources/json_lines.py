@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from bipush.errors import SchemaError
 from bipush.functions import strict_json
 from bipush.functions.datetimes import parse_date
-from bipush.functions.evaluation import explode_once, keep_present
+from bipush.functions.evaluation import evaluate_once, keep_present
 from bipush.functions.wire_types import (
     BOOLEAN,
     DATETIME,
@@ -28,6 +28,8 @@ from bipush.functions.wire_types import (
 )
 from bipush.service.protocol import Columns, WireColumn
 
+_REPEATS_AT_ONCE = 100_000
+
 # Sets of kinds are kept as bits, which merge in a plain hash aggregate.
 _BITS = {INT64: 1, DOUBLE: 2, BOOLEAN: 4, STRING: 8, UNSUPPORTED: 16}
 
@@ -48,7 +50,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def field_profile(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ``field_name``: the lines having it, those where it isn't null, and its ``kinds``."""
-    fields = explode_once(_with_fields(lines), "fields", "field_name", "value")
+    fields = lines.select(*by, F.explode(_fields()).alias("field_name", "value"))
     kinds = fields.select(*by, "field_name", strict_json.kind_of(F.col("value")).alias("kind"))
     return kinds.groupBy(*by, "field_name").agg(
         F.count("*").alias("n_present"),
@@ -71,26 +73,58 @@ def common_type(kinds: Column) -> Column:
     )
 
 
-def infer_columns(lines: DataFrame) -> Columns:
-    """The columns of all lines, by name. Raises ``SchemaError`` if a field is ever nested."""
-    types = field_profile(lines).select("field_name", common_type(F.col("kinds")))
-    found = types.orderBy("field_name").collect()
+def examine(lines: DataFrame) -> DataFrame:
+    """In one parse, each ``field_name`` with its ``kinds`` and ``bad_line`` with its ``count``."""
+    line = F.col("line")
+
+    def findings(fields: Column) -> Column:
+        kinds = F.transform_values(fields, lambda _, value: strict_json.kind_of(value))
+        unreadable = F.struct(F.lit(None).alias("key"), F.lit(None).alias("value"))
+        return F.coalesce(F.map_entries(kinds), F.when(line.rlike(r"\S"), F.array(unreadable)))
+
+    found = F.inline(evaluate_once(_fields(), findings)).alias("field_name", "kind")
+    return (
+        lines.select("line", found)
+        .groupBy("field_name", F.when(F.col("field_name").isNull(), line).alias("bad_line"))
+        .agg(F.bit_or(_kind_bit(F.col("kind"))).alias("kinds"), F.count("*").alias("count"))
+    )
+
+
+def found_bad_lines(findings: DataFrame) -> DataFrame:
+    """What ``bad_lines`` gives, from the findings of ``examine``."""
+    pending = findings.where(F.col("bad_line").isNotNull())
+    # Repeats are restored in two steps, so that no array holds those of a very frequent line.
+    firsts = F.sequence(F.lit(1), "count", F.lit(_REPEATS_AT_ONCE))
+    starts = pending.withColumn("first", F.explode(firsts))
+    repeats = F.sequence("first", F.least("count", F.col("first") + _REPEATS_AT_ONCE - 1))
+    return starts.select(F.col("bad_line").alias("line"), F.explode(repeats)).select("line")
+
+
+def found_columns(findings: DataFrame) -> Columns:
+    """The columns, by name, in the findings of ``examine``. Raises if a field is ever nested."""
+    fields = findings.where(F.col("field_name").isNotNull())
+    found = sorted(fields.select("field_name", common_type(F.col("kinds"))).collect())
     for name, data_type in found:
         if data_type == UNSUPPORTED:
             raise SchemaError(f"{UNSUPPORTED_MESSAGE}array or object in field {name}")
     return tuple(WireColumn(*column) for column in found)
 
 
-def inferred_rows(lines: DataFrame) -> DataFrame:
-    """One row per object, under columns inferred from every line.
+def infer_columns(lines: DataFrame) -> Columns:
+    """The columns of all lines, by name. Raises ``SchemaError`` if a field is ever nested."""
+    return found_columns(examine(lines))
+
+
+def inferred_rows(lines: DataFrame, columns: Columns | None = None) -> DataFrame:
+    """One row per object, under ``columns`` inferred from every line, here unless they are given.
 
-    Numbers and booleans in a String column become their text.
+    Numbers and booleans in a String column become their text, exactly as it was written.
     """
-    schema = delivered_schema(infer_columns(lines))
+    schema = delivered_schema(infer_columns(lines) if columns is None else columns)
     # Any value can be read as text, even one that a repeated field goes on to replace.
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    row = strict_json.parse_exactly(F.col("line"), as_text).try_cast(schema)
-    return lines.select(F.inline(F.array_compact(F.array(row))))
+    row = strict_json.parse_exactly(strict_json.numbers_as_strings(F.col("line")), as_text)
+    return lines.select(F.inline(F.array_compact(F.array(row.try_cast(schema)))))
 
 
 def declared_rows(lines: DataFrame, columns: Columns) -> DataFrame:
@@ -105,14 +139,13 @@ def declared_rows(lines: DataFrame, columns: Columns) -> DataFrame:
         value = _STRICT_READERS[data_type](found)
         values.append(value.alias(name))
         misfits += (value.isNull() & strict_json.kind_of(found).isNotNull()).cast("int")
-    objects = keep_present(_with_fields(lines), "fields", F.col("fields"))
+    objects = keep_present(lines, "fields", _fields())
     return objects.select(*values, misfits.alias("n_misfits"))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, a map from names to variants, which is null unless the line is an object."""
-    parsed = strict_json.with_variants(lines, "fields", F.col("line"))
-    return parsed.withColumn("fields", strict_json.members(F.col("fields")))
+def _fields() -> Column:
+    """A map from names to marked values, which is null unless the line is an object."""
+    return strict_json.last_members(strict_json.parse_marked(F.col("line"), strict_json.MEMBERS))
 
 
 def _kind_bit(kind: Column) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bipush.operators.ordering import with_row_index
-from bipush.storage import new_folder
+from bipush.storage import temporary_folder
 
 # A line up to the end of its second field. Every character up to U+0020 counts as padding there.
 _SECOND_FIELD = r"\A[^,]*+,[\x00-\x20]*+({})[\x00-\x20]*+(?:,|\z)"
@@ -14,6 +14,8 @@ _INTEGER_AGE = _SECOND_FIELD.format("[+-]?[0-9]++")
 _EMPTY_AGE = _SECOND_FIELD.format("")
 
 _BYTE_ORDER_MARK = "\ufeff"
+# How far apart ``monotonically_increasing_id`` starts the numbers of two tasks.
+_ROWS_PER_TASK = 1 << 33
 
 
 def as_lines(text: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def as_lines(text: DataFrame) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` (from 1) and ``line``. Files may span many tasks."""
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
@@ -52,20 +54,17 @@ def parse_people_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"name": name, "age": age, "reason": reason})
 
 
-def unpack_lines(archive: DataFrame) -> str:
-    """Write the ``line`` column of an archive as text files, and return their new folder.
+def unpack_lines(archive: DataFrame, lines_per_file: int = _ROWS_PER_TASK) -> str:
+    """Write the ``line`` column of an archive as temporary text files, and return their folder.
 
     Each task writes the lines it holds, so one huge original becomes many files.
     """
-    folder = new_folder(archive.sparkSession, "lines")
+    folder = temporary_folder(archive.sparkSession, "lines")
+    # Readers drop a byte order mark that begins a file, so a first line's own is doubled.
+    is_first = F.monotonically_increasing_id() % _ROWS_PER_TASK % lines_per_file == 0
+    line, mark = F.col("line"), F.lit(_BYTE_ORDER_MARK)
+    guarded = F.when(is_first & line.startswith(mark), F.concat(mark, line)).otherwise(line)
     # This merges nothing. It makes Spark work out first lines in the tasks, and not at planning.
-    files = archive.coalesce(2**31 - 1).select(_guard_first_line(F.col("line")))
-    files.write.option("maxRecordsPerFile", 0).text(folder.uri)
+    files = archive.coalesce(2**31 - 1).select(guarded)
+    files.write.option("maxRecordsPerFile", lines_per_file).text(folder.uri)
     return folder.uri
-
-
-def _guard_first_line(line: Column) -> Column:
-    """Readers drop a byte order mark that begins a file, so a first line's own is doubled."""
-    is_first = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
-    mark = F.lit(_BYTE_ORDER_MARK)
-    return F.when(is_first & line.startswith(mark), F.concat(mark, line)).otherwise(line)

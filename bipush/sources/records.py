@@ -5,12 +5,17 @@ from __future__ import annotations
 import dataclasses
 import types
 import typing
-from datetime import date, datetime
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date, datetime, timezone
 from decimal import Decimal
+from itertools import islice
+from operator import attrgetter
 
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bipush.errors import SchemaError
 from bipush.functions.wire_types import UNSUPPORTED_MESSAGE
@@ -26,6 +31,13 @@ _SPARK_TYPES = {
     datetime: T.TimestampType(),
 }
 
+# Arrow takes a decimal for no double, and a datetime without a zone for one in UTC.
+_CONVERSIONS = {
+    pa.float64(): float,
+    pa.timestamp("us", "UTC"): lambda moment: moment.astimezone(timezone.utc),
+}
+_RECORDS_PER_BATCH = 4096
+
 
 def record_schema(record_type: type) -> T.StructType:
     """The columns that a record type declares, in order of declaration. No data is sampled."""
@@ -46,17 +58,47 @@ def from_records(spark: SparkSession, records: RDD, record_type: type) -> DataFr
     zone of the machine that holds it.
     """
     schema = record_schema(record_type)
-    fields = [(field.name, isinstance(field.dataType, T.DoubleType)) for field in schema]
+    fields = to_arrow_schema(schema)
 
-    def as_tuple(record: object) -> tuple:
-        values = ((getattr(record, name), is_double) for name, is_double in fields)
-        return tuple(
-            float(value) if is_double and value is not None else value
-            for value, is_double in values
-        )
+    def pack(partition: Iterable[object]) -> Iterator[tuple[bytes]]:
+        return ((batch.serialize().to_pybytes(),) for batch in _as_batches(partition, fields))
+
+    def unpack(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (batch.as_py() for chunk in chunks for batch in chunk["batch"])
+        return (pa.ipc.read_record_batch(batch, fields) for batch in batches)
 
     ship_package(spark)
-    return spark.createDataFrame(records.map(as_tuple), schema)
+    # Whole batches cross from the RDD to the frame, so each record is touched only once.
+    packed = spark.createDataFrame(records.mapPartitions(pack), "batch binary")
+    return packed.mapInArrow(unpack, schema)
+
+
+def map_to_records(frame: DataFrame, record_type: type, build: Callable[..., object]) -> DataFrame:
+    """The records that ``build`` makes of a batch or streaming frame, with the declared columns.
+
+    ``build`` gets each row's values as keyword arguments; instants come with their zone.
+    """
+    schema = record_schema(record_type)
+    fields = to_arrow_schema(schema)
+
+    def convert(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches((build(**row) for chunk in chunks for row in chunk.to_pylist()), fields)
+
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(convert, schema)
+
+
+def _as_batches(records: Iterable[object], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    records = iter(records)
+    while some := list(islice(records, _RECORDS_PER_BATCH)):
+        yield pa.record_batch([_as_column(some, field) for field in fields], fields)
+
+
+def _as_column(records: list[object], field: pa.Field) -> pa.Array:
+    values = list(map(attrgetter(field.name), records))
+    if convert := _CONVERSIONS.get(field.type):
+        values = [None if value is None else convert(value) for value in values]
+    return pa.array(values, field.type)
 
 
 def _spark_type(annotation: object) -> T.DataType:

@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bipush.functions.columns import all_quoted, quoted
 from bipush.storage import Folder, Scratch, shared_folder
 
-_CUT_POINT_ERROR = 0.01
+MIN_BATCHES = 3
+MAX_BATCH_BYTES = 1 << 30
+
+_SAMPLE_PER_BATCH = 100
 
 
 class Replay:
     """A table in slices, and the ``stream`` on which they arrive. Get it from ``replay``."""
 
-    def __init__(self, table: DataFrame, order_by: str, n_batches: int, folder: Folder):
-        position = F.col(order_by).cast("double")
-        shares = [step / n_batches for step in range(1, n_batches)]
-        cuts = table.select(position.alias("at")).approxQuantile("at", shares, _CUT_POINT_ERROR)
-        slice_no = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    def __init__(self, table: DataFrame, order_by: str, max_batch_bytes: int, folder: Folder):
         waiting = folder / "waiting"
-        table.withColumn("slice_no", slice_no).write.partitionBy("slice_no").parquet(waiting.uri)
-
-        names = (f"slice_no={number}" for number in range(n_batches))
-        self._slices = deque(waiting / name for name in names if waiting.has(name))
+        sliced = _with_slice_no(table, order_by, max_batch_bytes)
+        sliced.write.partitionBy("slice_no").parquet(waiting.uri)
+        names = (entry.base_name for entry in waiting.entries() if "=" in entry.base_name)
+        self._slices = deque(waiting / name for name in sorted(names, key=lambda n: (len(n), n)))
+        self.n_batches = len(self._slices)
         self._arrived = (folder / "arrived").create()
         reader = table.sparkSession.readStream.schema(table.schema)
         self.stream = reader.parquet(self._arrived.uri, recursiveFileLookup=True)
@@ -52,11 +54,40 @@ class Replay:
 
 
 @contextmanager
-def replay(table: DataFrame, order_by: str, n_batches: int = 3) -> Iterator[Replay]:
+def replay(
+    table: DataFrame, order_by: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> Iterator[Replay]:
     """Cut a table into about equal slices by a numeric or timestamp column; nulls come first.
 
+    There are at least ``MIN_BATCHES``, and as many as keep each near ``max_batch_bytes`` of JSON.
+    Ties are broken by a hash of the row, so only exact copies always stay together.
+
     Slicing takes no shuffle, and a slice is a folder of many files that the whole cluster reads.
     It arrives through one atomic rename, so a micro-batch never sees part of one.
     """
     with Scratch(shared_folder(table.sparkSession), "replay") as folder:
-        yield Replay(table, order_by, n_batches, folder)
+        yield Replay(table, order_by, max_batch_bytes, folder)
+
+
+def _with_slice_no(table: DataFrame, order_by: str, max_batch_bytes: int) -> DataFrame:
+    columns = all_quoted(table.columns)
+    position = F.coalesce(F.col(quoted(order_by)).cast("double"), F.lit(-math.inf))
+    placed = table.withColumn("_place", F.array(position, F.xxhash64(*columns).cast("double")))
+
+    def sample(n_batches: int) -> list[Row]:
+        rows = placed.orderBy(F.xxhash64("_place")).limit(n_batches * _SAMPLE_PER_BATCH)
+        size = F.octet_length(F.to_json(F.struct(*columns)))
+        return sorted(rows.select("_place", size).collect())
+
+    rows = sample(MIN_BATCHES)
+    n_bytes = table.count() * sum(size for _, size in rows) / max(len(rows), 1)
+    n_batches = max(math.ceil(n_bytes / max_batch_bytes), MIN_BATCHES)
+    rows = rows if n_batches == MIN_BATCHES else sample(n_batches)
+    cuts = [rows[len(rows) * step // n_batches][0] for step in range(1, n_batches) if rows]
+    # A binary search for the number of cuts at or before each row.
+    placed, all_cuts = placed.withColumn("slice_no", F.lit(0)), F.lit(cuts)
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_beyond = F.get(all_cuts, F.col("slice_no") + step - 1) <= F.col("_place")
+        advance = F.when(is_beyond, step).otherwise(0)
+        placed = placed.withColumn("slice_no", F.col("slice_no") + advance)
+    return placed.drop("_place")

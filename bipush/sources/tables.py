@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def watch_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+    """The files of a table as a stream, those that are added later included. Nothing is copied."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    # Written as a pattern, the path may also be that of a single file.
+    pattern = f"{data_dir}/{{{name}}}.parquet"
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. Passed through Arrow, it has a known size and needs no task."""
     fields = StructType.fromDDL(schema)

@@ -20,6 +20,7 @@ from bipush.operators.writers import table_cutter
 from bipush.service.config import Service
 from bipush.service.protocol import EVICT_OLDEST, Target
 from bipush.shipping import ship_package
+from bipush.sources.records import map_to_records
 from bipush.storage import Folder
 from bipush.streaming.state import scalable_state
 
@@ -59,6 +60,29 @@ def push_stream(
     return push_stream_tables(stream, dataset, {table: shape}, checkpoint=checkpoint, **options)
 
 
+def push_record_stream(
+    stream: DataFrame,
+    record_type: type,
+    dataset: str,
+    table: str,
+    *,
+    checkpoint: str,
+    build: Callable[..., object] | None = None,
+    append: bool = True,
+    group: str | None = None,
+    **options: object,
+) -> Feed:
+    """Start publishing a stream of typed records, with the columns that their type declares.
+
+    ``build`` makes a record of each row's values, given by name; by default it is the type itself.
+    ``push_stream_tables`` describes the options.
+    """
+    records = map_to_records(stream, record_type, build or record_type)
+    return push_stream(
+        records, dataset, table, checkpoint=checkpoint, append=append, group=group, **options
+    )
+
+
 def push_stream_tables(
     stream: DataFrame,
     dataset: str,

@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from bipush.sessions import session_defaults
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def scalable_state(spark: SparkSession) -> Iterator[None]:
+def scalable_state(spark: SparkSession) -> AbstractContextManager:
     """Give queries started in this block state that can grow, unless the session chose otherwise.
 
     Spark fixes these choices in the checkpoint. Its own are to hold all state on the heap, in 200
     parts whatever the cluster. Here state spills to disk, in one part per core, and only its
-    changes are written to the checkpoint, from which a lost executor's share is rebuilt.
+    changes are written to the checkpoint, from which a lost executor's share is rebuilt. Under
+    dynamic allocation the present cores say little, so there are never fewer parts than Spark's.
     """
+    cores = spark.sparkContext.defaultParallelism
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
     defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        _PARTITIONS: max(cores, int(spark.conf.get(_PARTITIONS))) if may_grow else cores,
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return session_defaults(spark, defaults)

@@ -229,6 +229,16 @@ def test_resending_delivers_what_is_worth_it_and_settles_those_batches(spark, se
     assert {row.run_id for row in lost_batches(log.unionByName(journal)).collect()} == {2, 3, 4, 7}
 
 
+def test_an_oversized_body_is_cut_without_changing_a_byte_of_any_row(spark, service):
+    awkward = r'{ "n":%d, "x":12345678901234567890.123456789, "y":[1e400, -0.0], "s":"},{éé\""}'
+    rows = [awkward % n for n in range(10_001)]
+    logged = ' {"rows":[{}], "note":"\\"rows\\":[", "rows" : [\n' + " ,\n".join(rows) + "\n] } "
+    resend(lost_batches(log_of(spark, [request(status=413, body=logged)])), service)
+    sent_bodies = tuples(service.journal.request_log(spark).orderBy("sent_at").select("body"))
+    parts = rows[:10_000], rows[10_000:]
+    assert sent_bodies == [('{"rows":[' + ",".join(part) + "]}",) for part in parts]
+
+
 def test_a_journal_can_be_audited_like_any_log(spark, service):
     push(spark.range(1), "D", "T", service=service)
     last = push(spark.range(0, 25, 1, 1), "D", "T", "overwrite", batch_size=10, service=service)

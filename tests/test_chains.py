@@ -1,5 +1,6 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from bipush.operators.chains import roots_of
@@ -36,3 +37,17 @@ def test_roots_are_those_found_by_walking(spark, tmp_path, parents):
     links = local_table(spark, parents.items(), "node bigint, parent bigint")
     assert sorted(tuples(roots_of(links, Folder(str(tmp_path))))) == sorted(by_walking(parents))
     assert len(list(tmp_path.glob("pass-*"))) <= 10
+
+
+def test_the_replies_to_a_hot_parent_are_split_in_every_join(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    links = spark.range(0, 30_000, 1, 8).selectExpr("id AS node", "least(id - 1, 5) AS parent")
+    assert roots_of(links, Folder(str(tmp_path))).count() == 29_999
+    rows_per_task = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(rows_per_task) > 4 * 30_000 and max(rows_per_task) < 10_000

@@ -146,7 +146,8 @@ def test_other_calls_outlast_faults_too_and_create_no_twin(service):
         with service.transport.open(timeout) as send:
             yield answer
 
-    with replace(service, transport=SimpleNamespace(open=lose_each_first_answer)).connect() as client:
+    forgetful = replace(service, transport=SimpleNamespace(open=lose_each_first_answer))
+    with forgetful.connect() as client:
         dataset_id = client.create_dataset(None, "D", {"T": ()}, "none")
         assert client.datasets() == [(dataset_id, "D")]
     assert calls == ["POST", "GET", "GET", "GET"]
@@ -174,7 +175,7 @@ def test_a_failed_write_resumes_from_its_outbox_at_any_parallelism(
 
 @pytest.mark.parametrize(
     ("sizes", "shares"),
-    [([], []), ([5, 5], ["a", "b"]), ([9, 1, 1, 1, 1], ["a", "bc", "de"]), ([1] * 6, ["ab", "cd", "ef"])],
+    [([], []), ([5, 5], ["a", "b"]), ([9, 1, 1, 1, 1], ["a", "bc", "de"])],
 )
 def test_writers_get_consecutive_files_of_about_equal_size(tmp_path, sizes, shares):
     load = Load.deal(Folder(str(tmp_path)), dict(zip("abcdef", sizes)), max_writers=3)

@@ -1,11 +1,13 @@
 """The ready-made jobs over whole tables: against their SQL, or the bounds that they promise."""
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from importlib.resources import files
 from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bipush import Service, encode_rows, push
 from bipush.__main__ import main
@@ -52,8 +54,11 @@ def test_the_jobs_without_sql_are_those_tested_below():
         "preview_line_requests",
         "publish_post_sentiment",
         "publish_tag_reach",
+        "rehearse_format_settings",
         "rehearse_writer_cap",
+        "rehearse_writer_loss",
         "request_latency_quantiles",
+        "stream_side_by_side",
     }
 
 
@@ -68,7 +73,8 @@ def test_previewed_requests_add_up_to_the_table(spark, tables):
 def test_previewed_requests_are_those_that_a_write_sends(spark, sample, service):
     push(read_table(spark, sample, "lineitem"), "D", "T", service=service)
     sizes = [len(request["body"]["rows"]) for request in accepted(service, "rows")]
-    assert [request.n_rows for request in JOBS["preview_line_requests"](spark, sample).collect()] == sizes
+    previewed = JOBS["preview_line_requests"](spark, sample).collect()
+    assert [request.n_rows for request in previewed] == sizes
     assert sizes == [10_000] * 6
 
 
@@ -141,11 +147,42 @@ def test_the_writer_cap_drill(spark, tables):
     }
 
 
+def test_the_writer_loss_drill_repeats_only_the_batch_in_flight(spark, tables):
+    ids = sorted(reading["reading_id"] for reading in stored_rows(tables, "readings"))
+    rows = sorted(JOBS["rehearse_writer_loss"](spark, tables).collect())
+    assert [row.reading_id for row in rows] == ids and rows[(len(ids) - 1) // 2].in_flight
+    assert all(row.copies == 1 + row.in_flight for row in rows)
+    assert sum(row.in_flight for row in rows) <= 250
+
+
+def test_the_format_settings_drill(spark, sample):
+    n_orders = len(stored_rows(sample, "orders"))
+    writes = JOBS["rehearse_format_settings"](spark, sample).collect()
+    for write, size, cap in zip(writes, (10_000, 1000, 2500), (5, 2, 2), strict=True):
+        assert write.n_rows == write.n_orders == n_orders
+        assert 0 <= write.n_requests - math.ceil(n_orders / size) < cap
+        assert write.largest_request <= size and write.n_short <= cap
+        assert 1 <= write.peak_in_flight <= cap
+    assert [write.largest_request for write in writes[1:]] == [1000, 2500]
+    assert spark.conf.get("spark.bipush.batch_size", None) is None
+
+
+def test_feeds_side_by_side_deliver_every_row_within_the_limit(spark, sample):
+    rows = JOBS["stream_side_by_side"](spark, sample).collect()
+    expected = [("Events", event["event_id"]) for event in stored_rows(sample, "events")]
+    expected += [("Readings", reading["reading_id"]) for reading in stored_rows(sample, "readings")]
+    assert Counter(row[:2] for row in rows) == Counter(expected)
+    assert 1 <= rows[0].peak_in_flight <= 5
+
+
+@pytest.mark.parametrize("arrival", ["received_at", "TIMESTAMP '2024-03-01'"])
 def test_the_crash_drill_fails_once_between_the_tables_of_its_second_batch(
-    spark, data_root, service, monkeypatch
+    spark, data_root, service, monkeypatch, tmp_path, arrival
 ):
+    posts = read_table(spark, data_root / "sf0.001", "posts")
+    posts.withColumn("received_at", F.expr(arrival)).write.parquet(f"{tmp_path}/posts.parquet")
     monkeypatch.setattr(Service, "offline", lambda spark: service)
-    JOBS["rehearse_stream_crash"](spark, str(data_root / "sf0.001"))
+    JOBS["rehearse_stream_crash"](spark, str(tmp_path))
     requests = [r for r in sent(service) if kind_of(r) == "rows"]
     outcomes = ((request["url_path"].split("/")[-2], request["status"]) for request in requests)
     steps = [step for step, _ in groupby(outcomes)]

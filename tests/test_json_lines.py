@@ -7,7 +7,12 @@ from datetime import date
 import pytest
 
 from bipush import SchemaError, TargetError, encode_rows
-from bipush.jobs.people_files import DECLARED_COLUMNS, load_json_files, start_json_feed
+from bipush.jobs.people_files import (
+    DECLARED_COLUMNS,
+    load_json_files,
+    publish_people_json,
+    start_json_feed,
+)
 from bipush.sources import json_lines
 from bipush.sources.tables import local_table
 from tests.helpers import accepted, bag, changes, rows_of, tuples
@@ -47,7 +52,11 @@ def test_a_line_is_good_exactly_if_python_reads_it_as_one_object(spark):
     good = set(filter(is_one_object, lines))
     table = table_of(spark, lines)
     assert bag(json_lines.bad_lines(table)) == {(line,): 1 for line in lines - good if line.strip()}
+    findings = json_lines.examine(table.union(table))
+    once = bag(json_lines.bad_lines(table))
+    assert bag(json_lines.found_bad_lines(findings)) == once + once
     assert json_lines.declared_rows(table, DECLARED_COLUMNS).count() == len(good)
+    assert json_lines.inferred_rows(table, DECLARED_COLUMNS).count() == len(good)
     fields = json_lines.field_profile(table, by=["line"]).select("line", "field_name")
     assert set(tuples(fields)) == {(line, name) for line in good for name in json.loads(line)}
 
@@ -76,6 +85,27 @@ def test_inferred_rows_keep_awkward_names_and_widen_values(spark):
     assert tuples(rows) == [(True, None, 1.0, "1234"), (None, "x", 2.5, "01234"), (None,) * 4]
 
 
+def test_numbers_in_a_string_column_keep_their_written_form(spark):
+    numbers = ["12345678.90", "1e2", "-0", "1E+400", "0.10000000000000000001"]
+    lines = [f'{{"s":"\\\\\\" 1,", "v": {number} }}' for number in numbers]
+    lines += ['{"v":"2, 3"}', '{"v":01}']
+    rows = tuples(json_lines.inferred_rows(table_of(spark, lines)))
+    assert rows == [*(('\\" 1,', number) for number in numbers), (None, "2, 3")]
+
+
+def test_one_fractional_age_leaves_the_whole_ones(spark, tmp_path):
+    lines = table_of(spark, ['{"age":31}', '{"age":2.5}', '{"age":40.0}', '{"age":1e30}'])
+    lines.write.parquet(str(tmp_path / "people_json.parquet"))
+    ages = publish_people_json(spark, str(tmp_path)).select("age")
+    assert bag(ages) == {(31,): 1, (40,): 1, (None,): 2}
+
+
+def test_reading_changes_no_setting_of_the_session(spark):
+    before = spark.conf.getAll
+    assert tuples(json_lines.inferred_rows(table_of(spark, ['{"a":1,"a":2}']))) == [(2,)]
+    assert spark.conf.getAll == before
+
+
 def test_a_number_too_large_for_a_double_costs_only_its_own_value(spark):
     rows = encode_rows(json_lines.inferred_rows(table_of(spark, ['{"a":1e400,"b":1}'])))
     assert tuples(rows) == [('{"a":null,"b":1}',)]

@@ -45,6 +45,8 @@ def test_unpacked_lines_read_back_unchanged(spark):
     lines = [("\ufeffAda,1",), ("\ufeffBob,2",), ("",), (" é ",)] * 8
     archive = local_table(spark, lines, "line string")
     assert bag(spark.read.text(unpack_lines(archive))) == bag(archive)
+    in_threes = spark.read.text(unpack_lines(archive, lines_per_file=3))
+    assert bag(in_threes) == bag(archive) and len(in_threes.inputFiles()) >= 11
 
 
 def test_lines_are_numbered_across_the_splits_of_their_file(spark, tmp_path, configure):

@@ -32,7 +32,8 @@ def test_a_filter_outlives_the_table_of_its_terms(spark, tmp_path):
     spark.range(500).selectExpr("concat('w', id) AS term").write.parquet(path)
     keep = term_filter(spark.read.parquet(path))
     spark.range(1).selectExpr("'other' AS term").write.mode("overwrite").parquet(path)
-    assert bag(keep(local_table(spark, [("w7 w499",), ("other",)], "text string"))) == {("w7 w499", 2): 1}
+    messages = local_table(spark, [("w7 w499",), ("other",)], "text string")
+    assert bag(keep(messages)) == {("w7 w499", 2): 1}
 
 
 def test_without_words_nothing_matches(spark):

@@ -177,6 +177,18 @@ def test_rows_are_routed_to_their_own_groups_only(spark, with_groups, configure)
     }
 
 
+def test_routing_fills_its_requests_and_shares_a_hot_group_among_writers(spark, with_groups):
+    team = "CASE id % 10 WHEN 0 THEN 'sales' WHEN 1 THEN NULL ELSE 'Sales' END AS team"
+    frame, service = spark.range(0, 6400, 1, 64), with_groups.with_settings(batch_size=1000)
+    targets = push_by_group(frame.selectExpr("id", team), "team", "R", "T", service=service).targets
+    requests = {
+        name: [r for r in accepted(service, "rows") if r["url_path"] == target.rows_path]
+        for name, target in targets.items()
+    }
+    assert all(len(some) <= -(-len(rows_of(some)) // 1000) + 4 for some in requests.values())
+    assert len({request["task_no"] for request in requests["Sales"]}) >= 3
+
+
 def test_routing_changes_no_group_if_one_refuses(spark, with_groups):
     push(spark.range(1), "Roster", "People", group="sales", service=with_groups)
     frame = local_table(spark, [(1, "Sales"), (2, "sales"), (3, None)], "id bigint, team string")

@@ -57,8 +57,21 @@ def test_lost_batches_are_found_without_their_bodies(spark, tables):
     assert "EqualTo(http_method,POST)" in plan
 
 
+def test_bodies_are_never_shuffle_keys_and_only_repeated_ones_are_shuffled(spark, tables):
+    plan = plan_of(audits.decode_people_batches(spark, tables))
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["request_id"]
+    assert plan.count("hashpartitioning") == 1
+    assert plan.index("Join type: LeftSemi") < plan.index("hashpartitioning")
+
+
+def test_only_the_bodies_of_repeated_batches_are_parsed(spark, tables):
+    plan = plan_of(audits.resent_batches(spark, tables))
+    assert plan.index("Join type: LeftSemi") < plan.index("from_json(")
+
+
 @pytest.mark.parametrize(
-    "read", [json_lines.bad_lines, json_lines.field_profile, json_lines.inferred_rows]
+    "read",
+    [json_lines.bad_lines, json_lines.examine, json_lines.field_profile, json_lines.inferred_rows],
 )
 def test_a_json_line_is_parsed_once(spark, tables, read):
     assert plan_of(read(read_table(spark, tables, "people_json"))).count("from_json(") == 1

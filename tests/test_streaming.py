@@ -1,16 +1,21 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from bipush import (
+    OptionError,
     SchemaError,
+    Service,
     TargetError,
     push,
     push_first_arrivals,
+    push_record_stream,
     push_stream,
     push_stream_tables,
     push_with_backfill,
@@ -222,3 +227,53 @@ def test_a_replay_brings_every_row_once_and_in_order(spark, tmp_path):
         source.play(writer.foreachBatch(lambda batch, _: batches.append(tuples(batch))).start())
     in_order = [n for batch in batches for n in sorted(n or 0 for (n,) in batch)]
     assert (len(batches), in_order) == (3, sorted(n or 0 for n in values))
+
+
+@pytest.mark.parametrize(("max_batch_bytes", "n_batches"), [(10**9, 3), (3000, 6)])
+def test_a_replay_cuts_tied_rows_into_bounded_batches(spark, tmp_path, max_batch_bytes, n_batches):
+    sizes = []
+    tied = spark.range(1000, 2000).selectExpr("id", "7 AS at")
+    with replay(tied, "at", max_batch_bytes) as source:
+        writer = source.stream.writeStream.option("checkpointLocation", str(tmp_path))
+        source.play(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
+    assert sum(sizes) == 1000 and sizes == pytest.approx([1000 / n_batches] * n_batches, rel=0.3)
+
+
+def test_a_stream_of_records_has_the_columns_of_their_type(run, service):
+    class Half(NamedTuple):
+        id: int
+        half: float | None
+
+    class Nested(NamedTuple):
+        id: list[int]
+
+    start = partial(push_record_stream, dataset="D", table="T")
+    with pytest.raises(SchemaError, match="^Unsupported type"):
+        run(start, [(3,)], record_type=Nested)
+    assert changes(service) == []
+    feed = run(start, [], record_type=Half, build=lambda id: Half(id, id / 2))
+    assert feed.targets["T"].columns == (("id", "Int64"), ("half", "Double"))
+    assert [r["body"]["rows"] for r in accepted(service, "rows")] == [[{"id": 3, "half": 1.5}]]
+
+
+def test_the_live_job_resumes_and_keeps_a_journal_only_if_asked(
+    spark, service, tmp_path, configure, monkeypatch, caplog
+):
+    def run_after_arrival_of(post_id):
+        author = "('' AS screen_name, 0 AS followers) AS author"
+        post = f"{post_id}L AS post_id, now() AS created_at, '' AS text, {author}"
+        spark.sql(f"SELECT {post}").write.mode("append").parquet(str(tmp_path / "posts.parquet"))
+        return sorted(row.id for row in feeds.stream_live_posts(spark, str(tmp_path)).collect())
+
+    configure({"spark.bipush.checkpoint": str(tmp_path / "checkpoint")})
+    assert run_after_arrival_of(1) == [1] and "dry run" in caplog.text
+
+    configure({"spark.bipush.uri": "https://dashboards.example"})
+    monkeypatch.setattr(Service, "from_session", lambda spark: service)
+    assert (run_after_arrival_of(2), run_after_arrival_of(3)) == ([1, 2], [1, 2, 3])
+    monkeypatch.setattr(Service, "from_session", lambda spark: replace(service, journal=None))
+    assert run_after_arrival_of(4) == [] and delivered_ids(service) == [1, 2, 3]
+
+    configure({"spark.bipush.checkpoint": None})
+    with pytest.raises(OptionError, match="spark.bipush.checkpoint"):
+        run_after_arrival_of(5)
