@@ -31,6 +31,7 @@ from bipush.llm.merges import Merges, TrieEncoder
 TOKEN_DTYPE = np.dtype("<u4")
 
 _MAX_KNOWN_WORDS = 300_000
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 # How a ByteLevel pre-tokenizer splits words, which its file doesn't spell out.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LOWER_CASE_STEPS = [
@@ -83,16 +84,17 @@ def decode_tokens(
 
 
 class Vocabulary:
-    """A tokenizer file. It travels as text, and each worker builds its tables when it needs them."""
+    """A tokenizer file. It travels as text, and each worker builds the tables it needs."""
 
     def __init__(self, file: str):
         self._source = Path(file).read_text("utf-8")
         self._known: dict[str | int, bytes] = {}
         settings = json.loads(self._source)
         model, added = settings["model"], settings["added_tokens"]
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+        options = [model.get(name) for name in _UNSUPPORTED_OPTIONS]
         options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
-        if model["type"] != "BPE" or any(options) or "ByteLevel" not in str(settings["pre_tokenizer"]):
+        is_byte_level = "ByteLevel" in json.dumps(settings["pre_tokenizer"])
+        if model["type"] != "BPE" or any(options) or not is_byte_level:
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
         self._special = {token["content"]: token["id"] for token in added}
         self._steps = settings["normalizer"], settings["pre_tokenizer"]
@@ -131,7 +133,7 @@ class Vocabulary:
         return words
 
     def _split(self, text: str) -> list[str]:
-        """Python splits many times faster, but may know another Unicode version than the library."""
+        """Python splits far faster, but may know another Unicode version than the library."""
         if self._python_split and (text.isascii() or not _recent_character().search(text)):
             return self._python_split(text)
         normalizer, splitter = self._library_steps
@@ -209,5 +211,6 @@ def _bytes_of(piece: str) -> bytes:
 @cache
 def _recent_character() -> re.Pattern:
     """Matches what Unicode 3.2 didn't have in its first plane; the rest is stable by now."""
-    old = (chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) != "Cn")
+    category = unicodedata.ucd_3_2_0.category
+    old = (char for char in map(chr, range(0x10000)) if category(char) != "Cn")
     return re.compile(f"[^{re.escape(''.join(old))}]")

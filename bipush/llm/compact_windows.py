@@ -119,7 +119,8 @@ def join_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
 
     rows, text_no = np.unique(block_row, return_inverse=True)
     shingles, offsets = _shingles(similarity, batch.select(["text"]).take(rows))
-    short_hashes, extent = shingles.astype(np.uint32), BLOCK_STARTS + similarity.passage_shingles - 1
+    short_hashes = shingles.astype(np.uint32)
+    extent = BLOCK_STARTS + similarity.passage_shingles - 1
     lows = offsets[text_no] + block_first
     highs = np.minimum(lows + extent, offsets[text_no + 1])
     saturated = expand_ranges(*covered(first, end, similarity.hashes))[1]
@@ -169,7 +170,7 @@ def verify_candidates(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
 
 
 def _shingles(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' shingles, rolled from those of their words, and each text's offset."""
+    """All texts' shingle hashes, rolled from those of their words, and each text's offset."""
     words = [ascii_words(text) for text in batch["text"].to_pylist()]
     offsets = offsets_of(list(map(len, words)))
     hashes = np.fromiter(map(xxh3_64_intdigest, chain(*words)), np.uint64, offsets[-1])
@@ -205,7 +206,8 @@ def _candidates(
 
     source_block, source_first = np.divmod(first + shift[which], BLOCK_STARTS)
     numbers = [first % BLOCK_STARTS, end - first, source_block, source_first]
-    fields = [window.field("source").take(later[which]), *(pa.array(n, pa.int32()) for n in numbers)]
+    sources = window.field("source").take(later[which])
+    fields = [sources, *(pa.array(values, pa.int32()) for values in numbers)]
     names = ["source", "first", "n_starts", "source_block", "source_first"]
     return row[which] * _GROUP + first, pa.StructArray.from_arrays(fields, names)
 

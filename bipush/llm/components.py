@@ -85,7 +85,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
     least = as_lookup(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    root = F.coalesce("least", "root").alias("root")
+    return edges.join(least, "root", "left").select("node", root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+_HEADER_NAMES = frozenset("banner header masthead site-header".split())
 # Classes such as "has-sidebar" or "tag-ads" describe a page; they don't name a part of it.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -156,11 +157,13 @@ class _TreeBuilder:
 
     def _push(self, element: _Element) -> None:
         if element.role.is_header:
-            element.is_furniture |= not any(outer.tag in ("article", "main") for outer in self._open)
+            heads_article = any(outer.tag in ("article", "main") for outer in self._open)
+            element.is_furniture |= not heads_article
         elif element.tag in ("h1", "main"):
             # Whatever wraps the headline is layout, even if it is a form or named after a sidebar.
             for outer in reversed(self._open):
-                if outer.is_furniture and (outer.role.is_header or outer.tag not in ("div", "form")):
+                may_be_layout = outer.tag in ("div", "form") and not outer.role.is_header
+                if outer.is_furniture and not may_be_layout:
                     break
                 outer.is_furniture = False
         self._open.append(element)
@@ -195,7 +198,8 @@ class _TreeBuilder:
             element = self._open.pop()
             self._n_unread -= element.role.is_unread
             is_menu = element.n_links >= 3 and element.n_link_chars > 0.8 * element.n_chars
-            if element.children and not element.is_furniture and not (is_menu and element.tag != "p"):
+            element.is_furniture |= is_menu and element.tag != "p"
+            if element.children and not element.is_furniture:
                 parent = self._open[-1]
                 parent.children.append(element)
                 parent.n_chars += element.n_chars
@@ -220,7 +224,7 @@ def _role(tag: str, attributes: str) -> _Role:
         is_block=is_block,
         is_unread=is_hidden or tag in _UNREAD or (is_furniture and not is_block),
         is_furniture=is_furniture,
-        is_header=tag == "header" or not {"header", "site-header", "masthead", "banner"}.isdisjoint(names),
+        is_header=tag == "header" or not _HEADER_NAMES.isdisjoint(names),
     )
 
 
@@ -241,7 +245,7 @@ def align(page: Sequence[Node], pivot: Sequence[Node]) -> dict[int, int]:
     """
     ends = _ALIGNED_AT_EACH_END
     own, other = (
-        [some if len(some) <= 2 * ends else some[:ends] + some[-ends:] for some in children_of(tree)]
+        [some[:ends] + some[ends:][-ends:] for some in children_of(tree)]
         for tree in (page, pivot)
     )
 

@@ -56,7 +56,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     html = whole_text("html")
-    hosted = pages.select("page_id", "url", html.alias("html"), F.xxhash64(F.coalesce(host, html)).alias("host"))
+    site = F.xxhash64(F.coalesce(host, html))
+    hosted = pages.select("page_id", "url", html.alias("html"), site.alias("host"))
     with workspace(pages.sparkSession, "wrappers") as keep:
         wrappers = store(_induce_wrappers(hosted, keep))
     schema = schema_of(*hosted.schema[:2], "text string, n_chars bigint")
@@ -150,7 +151,8 @@ def _alignments(batch: pa.RecordBatch) -> Columns:
         for place in range(len(blocks) - 1, 0, -1):
             if place not in twins:
                 n_chars[blocks[place].parent] += n_chars[place]
-        filled += ((page["wrapper"], twin, blocks[at].text, n_chars[at]) for at, twin in twins.items())
+        for place, twin in twins.items():
+            filled.append((page["wrapper"], twin, blocks[place].text, n_chars[place]))
     return dict(zip(("wrapper", "node", "text", "n_chars"), zip(*filled)))
 
 

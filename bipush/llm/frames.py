@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from bipush.functions.columns import all_quoted, quoted
 from bipush.functions.evaluation import evaluate_once
 from bipush.llm.arrays import even_cuts
+from bipush.sessions import session_defaults
 from bipush.shipping import ship_package
 from bipush.storage import Folder, Scratch, materialize, shared_folder
 
@@ -125,15 +126,8 @@ def store(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
 
     Later steps read the table, so a lost executor never repeats this one.
     """
-    settings = frame.sparkSession.conf
-    unset = [key for key in _STEP_SETTINGS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, _STEP_SETTINGS[key])
-    try:
+    with session_defaults(frame.sparkSession, _STEP_SETTINGS):
         return materialize(frame, folder)
-    finally:
-        for key in unset:
-            settings.unset(key)
 
 
 @contextmanager

@@ -121,7 +121,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by its statistics and by what is left without its source's stock lines."""
+    """Judge every document by its statistics, and by what its source's stock lines leave."""
     judged = apply_line_rules(read_table(spark, data_dir, "documents"), host="source")
     verdict = ("base_failed", "kept", "n_removed_lines", "n_removed_words")
     return judged.select("doc_id", *STATISTICS, *verdict)

@@ -76,7 +76,9 @@ class Lexicon:
             else:
                 hits.append((weight, end - length, end))
         heaviest = {
-            start: weight for weight, start, end in sorted(hits) if end > excused_until.get(start, 0)
+            start: weight
+            for weight, start, end in sorted(hits)
+            if end > excused_until.get(start, 0)
         }
         return len(heaviest), 100 * sum(heaviest.values()) / (len(words) + LENGTH_PRIOR)
 

@@ -132,8 +132,10 @@ def _verified(texts: DataFrame, templates: list[Template], scan: LicenseScan) ->
     # The region leaves room for windows that overlap only in part, and for inserted words.
     margin = scan.window + F.ceil(F.col("size") * (1 - scan.containment)).cast("int")
     word = F.greatest(F.col("at") - F.col("template_at"), F.lit(0))
-    region = F.slice("shingles", F.greatest(word - margin, F.lit(0)) + 1, F.col("size") + 2 * margin)
-    containment = F.size(F.array_intersect("shingles", "region")) / F.size(F.array_distinct("shingles"))
+    first, length = F.greatest(word - margin, F.lit(0)), F.col("size") + 2 * margin
+    region = F.slice("shingles", first + 1, length)
+    n_shared = F.size(F.array_intersect("shingles", "region"))
+    containment = n_shared / F.size(F.array_distinct("shingles"))
     shingled = texts.select("document", F.explode(F.array(_shingles(scan))).alias("shingles"))
     return (
         _band_keys(shingled, scan.window, scan.stride, bands)

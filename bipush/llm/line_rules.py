@@ -110,7 +110,8 @@ def _frequent_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
     with workspace(texts.sparkSession, "lines") as keep:
         lines = keep(hashed)
         n_documents = F.count_distinct("document")
-        hosts = lines.where(F.col("position") == 0).groupBy("host").agg(n_documents.alias("of_host"))
+        first_lines = lines.where(F.col("position") == 0)
+        hosts = first_lines.groupBy("host").agg(n_documents.alias("of_host"))
         lines = lines.where(F.col("n_words") > 0)
         frequent = (
             lines.groupBy("host", "line")

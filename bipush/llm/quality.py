@@ -88,7 +88,8 @@ def with_site_rates(scored: DataFrame) -> DataFrame:
     """
     score = F.col("text_score")
     totals = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-    paths = store(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(score).alias("good")))
+    each = scored.select("host", "path", F.lit(1).alias("n"), score.alias("good"))
+    paths = store(each.groupBy("host", "path").agg(*totals))
     hosts = paths.groupBy("host").agg(*totals)
     n, good = paths.agg(*totals).first()
     overall = ((good or 0) + 0.5) / ((n or 0) + 1)

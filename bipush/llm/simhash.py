@@ -72,7 +72,7 @@ class SimHash:
         return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
     def keys(self, fingerprints: np.ndarray) -> Columns:
-        """Each ``fingerprint`` with each ``key``, and whether that is of its ``nearest`` codeword."""
+        """Each ``fingerprint`` with each ``key``, and whether its codeword is the ``nearest``."""
         keys, owners, ranks = [], [], []
         for table, (exact, segment) in enumerate(self._segments(fingerprints.view(np.uint64))):
             codewords = golay.nearby_codewords(segment.view(np.int64))

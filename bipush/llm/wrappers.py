@@ -54,7 +54,7 @@ class Wrapper(NamedTuple):
         twins = align(outline, self.pivot)
         slots = [self.slots.get(twins.get(place), Slot()) for place in range(len(outline))]
         support = [s.support if s.constant == b.text else 0 for b, s in zip(outline, slots)]
-        varying = [place for place, block in enumerate(outline) if block.text and not support[place]]
+        varying = [at for at, block in enumerate(outline) if block.text and not support[at]]
         weight = [slot.varying_chars for slot in slots]
         for place in varying:
             weight[place] += outline[place].n_chars / self.n_pages
@@ -92,9 +92,12 @@ def _content_slot(outline: Sequence[Block], weight: list[float]) -> int:
         total = sum(weight[child] for child in children[node])
         # Paragraphs beside the container, or further sections of its kind, continue the article.
         kinds = PROSE - {"h1", "text"} | {outline[best].label} - {"div", "td", "tr"}
-        peers = (c for c in children[node] if c != best and {outline[c].label, outline[c].tag} & kinds)
-        is_container = outline[best].tag not in PROSE and (children[best] or "." in outline[best].label)
-        if not is_container or 2 * weight[best] <= total or 10 * sum(weight[c] for c in peers) > total:
+        others = (child for child in children[node] if child != best)
+        peers = (other for other in others if {outline[other].label, outline[other].tag} & kinds)
+        is_named = outline[best].label != outline[best].tag
+        is_container = outline[best].tag not in PROSE and (children[best] or is_named)
+        stands_alone = 2 * weight[best] > total >= 10 * sum(weight[peer] for peer in peers)
+        if not (is_container and stands_alone):
             break
         node = best
     return node

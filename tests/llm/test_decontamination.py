@@ -46,7 +46,11 @@ def test_the_search_finds_exactly_what_full_alignment_finds(monkeypatch, hits_at
         found[match.text_no, match.item_no] = match.edits
         span = texts[match.text_no][match.start : match.end]
         assert least_edits(items[match.item_no], span) == match.edits
-    distances = {(t, i): least_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    distances = {
+        (text_no, item_no): least_edits(item, text)
+        for text_no, text in enumerate(texts)
+        for item_no, item in enumerate(items)
+    }
     assert found == {pair: n for pair, n in distances.items() if n <= len(items[pair[1]]) // 10}
     assert 15 < len(found) < 55
 

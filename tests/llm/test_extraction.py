@@ -64,7 +64,7 @@ def test_templates_that_no_markup_gives_away_are_learnt_per_host_and_layout(spar
         pages += [
             (f"https://a.example/{n}", f"<div class=a>{about}</div><div>{story}{teaser}</div>"),
             (f"HTTP://A.example/old/{n}", f"<table><tr>{cells}</table>"),
-            (f"https://b{n // 2}.example/", f"<div>{about}</div>{paragraphs(body)}<div>{plea}</div>"),
+            (f"//b{n // 2}.example/", f"<div>{about}</div>{paragraphs(body)}<div>{plea}</div>"),
             (f"https://c{n}.example/", paragraphs([*body, about])),
         ]
         expected += [[title, *body], [title, *body], body, [*body, about]]

@@ -71,7 +71,8 @@ def test_quality_is_predicted_for_held_out_documents(spark, tables):
 def test_the_leaks_are_the_items_that_documents_quote(spark, tables, texts):
     items = column(tables, "benchmark", "text").items()
     quoted = {doc_id: [n for n, item in items if item in text] for doc_id, text in texts.items()}
-    assert dict(jobs.benchmark_leaks(spark, tables).select("doc_id", "item_ids").collect()) == quoted
+    leaks = jobs.benchmark_leaks(spark, tables)
+    assert dict(leaks.select("doc_id", "item_ids").collect()) == quoted
 
 
 def test_shards_describe_their_documents(spark, tables, texts):
@@ -84,16 +85,19 @@ def test_shards_describe_their_documents(spark, tables, texts):
 
 def test_every_licence_line_is_found_and_nothing_else(spark, tables, texts):
     named = {doc_id for doc_id, text in texts.items() if re.search("[Ll]icense|All rights", text)}
-    assert {row.doc_id for row in jobs.document_licenses(spark, tables).collect() if row.terms} == named
+    rows = jobs.document_licenses(spark, tables).collect()
+    assert {row.doc_id for row in rows if row.terms} == named
 
 
 def test_text_statistics_match_their_sql(spark, tables):
-    expected, verdicts = run_sql(jobs.TEXT_STATISTICS_SQL, tables), jobs.line_rule_verdicts(spark, tables)
+    expected = run_sql(jobs.TEXT_STATISTICS_SQL, tables)
+    verdicts = jobs.line_rule_verdicts(spark, tables)
     assert_same_table(verdicts.select(expected.column_names), expected)
 
 
 def test_token_digests_are_those_of_the_library(spark, tables, texts):
-    library, rows = Tokenizer.from_file(jobs.tokenizer_file()), jobs.token_digests(spark, tables).collect()
+    library = Tokenizer.from_file(jobs.tokenizer_file())
+    rows = jobs.token_digests(spark, tables).collect()
     assert len(rows) == len(texts)
     for row in rows:
         ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
@@ -105,13 +109,15 @@ def test_token_digests_are_those_of_the_library(spark, tables, texts):
 def test_articles_are_what_the_pages_mark_as_such(spark, tables):
     def marked(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = {page_id: marked(page) for page_id, page in column(tables, "pages", "html").items()}
     assert dict(jobs.page_articles(spark, tables).select("page_id", "text").collect()) == expected
 
 
-@pytest.mark.parametrize("job", [jobs.shard_assignments, jobs.document_licenses, jobs.line_rule_verdicts])
+@pytest.mark.parametrize(
+    "job", [jobs.shard_assignments, jobs.document_licenses, jobs.line_rule_verdicts]
+)
 def test_native_jobs_run_no_python_and_shuffle_no_text(spark, tables, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(job(spark, tables))
@@ -143,14 +149,16 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tables, texts):
     assert sum(toxic.get(row.doc_id, 0) for row in rows) < 0.2 * sum(toxic.values())
     assert not any(item in row.text for row in rows for item in items.values())
     all_words = (row.text.split() for row in rows)
-    passages = Counter(p for words in all_words for p in set(map(hash, zip(*(words[n:] for n in range(50))))))
+    runs = (zip(*(words[n:] for n in range(50))) for words in all_words)
+    passages = Counter(passage for of_text in runs for passage in set(map(hash, of_text)))
     assert max(passages.values()) == 1
     tokens = corpus_pipeline.tokenize(spark, docs, tables)
     assert bag(tokens.select("doc_id")) == bag(docs.select("doc_id"))
 
 
 def test_odd_rows_pass_through_the_stages(spark, tables):
-    docs = odd_documents(spark, prose(80, 0)).selectExpr("*", "bigint(length(text)) AS n_chars", "1 AS spans")
+    more_columns = "bigint(length(text)) AS n_chars", "1 AS spans"
+    docs = odd_documents(spark, prose(80, 0)).selectExpr("*", *more_columns)
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, tables))

@@ -45,7 +45,7 @@ def test_changed_notices_match_as_exact_containment_says(spark):
     # These licences are made up for the test.
     templates = [Template(f"L{n}", "permissive", prose(n, n)) for n in (20, 45, 120)]
     texts = [
-        f"{prose(n, 'before')} {reworded(t.text, *draw.sample(range(20), n % 8))} {prose(40, n + 0.5)}"
+        f"{prose(n, -n)} {reworded(t.text, *draw.sample(range(20), n % 8))} {prose(40, n + 0.5)}"
         for t in templates
         for n in range(24)
     ]

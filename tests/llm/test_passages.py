@@ -63,7 +63,7 @@ def test_no_verbatim_repeat_is_missed_and_only_similar_passages_are_cut(spark):
                 verbatim.update(range(start, start + 16))
             if any(len(own & other) >= 0.8 * len(own | other) for other in earlier.values()):
                 similar.update(range(start - 1, start + 17))
-        borders = ((text[: span.start].count(" "), text[: span.end].count(" ")) for span in row.spans)
+        borders = ((text[:start].count(" "), text[:end].count(" ")) for start, end in row.spans)
         cut = {place for first, last in borders for place in range(first, last + 1)}
         assert verbatim <= cut <= similar
         earlier |= shingled

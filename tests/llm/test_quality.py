@@ -22,7 +22,8 @@ def test_the_strength_of_a_known_prior_is_recovered(spark, strength):
 
 
 def test_sparse_sites_are_shrunk_towards_their_parents(spark):
-    sites = {(1, 1): (0.9, 200), (1, 2): (0.2, 100), (1, 3): (0.0, 2), (2, 1): (0.1, 200), (3, 1): (1.0, 1)}
+    sites = {(1, 1): (0.9, 200), (1, 2): (0.2, 100), (1, 3): (0.0, 2)}
+    sites |= {(2, 1): (0.1, 200), (3, 1): (1.0, 1)}
     rows = [(*site, score) for site, (score, n) in sites.items() for _ in range(n)]
     scored = with_site_rates(local_table(spark, rows, "host int, path int, text_score double"))
     rates = {(row.host, row.path): row for row in scored.collect()}
@@ -37,7 +38,10 @@ def test_the_site_decides_where_the_text_leaves_doubt(spark):
     def text(kind: str, seed: int) -> str:
         return prose(40, seed).replace(" ", " ### ", {"good": 0, "unclear": 8, "junk": 40}[kind])
 
-    kinds = {"news": ["good"] * 60 + ["unclear"] * 20 + ["junk"], "spam": ["junk"] * 60 + ["unclear"] * 20 + ["good"]}
+    kinds = {
+        "news": ["good"] * 60 + ["unclear"] * 20 + ["junk"],
+        "spam": ["junk"] * 60 + ["unclear"] * 20 + ["good"],
+    }
     sited = list(enumerate((host, kind) for host, some in kinds.items() for kind in some))
     rows = [(n, text(kind, n % 20), host, None) for n, (host, kind) in sited]
     good = [kind == "good" or (host, kind) == ("news", "unclear") for _, (host, kind) in sited]

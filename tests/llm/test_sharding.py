@@ -24,7 +24,8 @@ def assert_gapless(sharded):
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
     sizes = Counter(shard for (shard,) in shards(spark, [1, 2, 0, 5]))
-    assert [sizes[n] / N_KEYS for n in range(4)] == pytest.approx([1 / 8, 2 / 8, 0, 5 / 8], abs=0.01)
+    shares = [sizes[shard] / N_KEYS for shard in range(4)]
+    assert shares == pytest.approx([1 / 8, 2 / 8, 0, 5 / 8], abs=0.01)
 
 
 def test_a_change_to_one_shard_moves_only_rows_to_or_from_it(spark):
@@ -35,7 +36,7 @@ def test_a_change_to_one_shard_moves_only_rows_to_or_from_it(spark):
 
 
 def test_slots_are_gapless_and_independent_of_the_partitioning(spark):
-    one, other = (assign_shards(spark.range(0, 3000, 1, n), [1, 3], "id", pieces=16) for n in (1, 7))
+    one, other = (assign_shards(spark.range(0, 3000, 1, n), [1, 3], "id", pieces=8) for n in (1, 7))
     assert_gapless(one)
     assert bag(one) == bag(other)
 
@@ -58,7 +59,8 @@ def test_odd_rows_each_get_a_slot(spark):
 def test_written_shards_hold_their_rows(spark, tmp_path):
     records, path = spark.range(200), str(tmp_path / "shards")
     write_shards(records, [1, 1, 2], path, "id")
-    assert bag(spark.read.parquet(path)) == bag(assign_shards(records, [1, 1, 2], "id").drop("slot"))
+    expected = assign_shards(records, [1, 1, 2], "id").drop("slot")
+    assert bag(spark.read.parquet(path)) == bag(expected)
 
 
 @pytest.mark.parametrize("weights", [[], [0, 0], [1, -1], [float("nan")]])

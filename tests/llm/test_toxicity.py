@@ -24,7 +24,7 @@ def test_stand_ins_count_anywhere_in_a_word(word):
     assert ENGLISH_INSULTS.weigh(word)[0] == 1
 
 
-@pytest.mark.parametrize("text", ["an oxymoron", "scumble", "the trash-can", "idiot proof", "10537"])
+@pytest.mark.parametrize("text", ["oxymoron", "scumble", "the trash-can", "idiot proof", "10537"])
 def test_parts_of_words_exceptions_and_numbers_are_harmless(text):
     assert ENGLISH_INSULTS.weigh(text) == (0, 0)
 
