@@ -21,6 +21,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_WRAPPING = frozenset("article div form section".split())
 _IMPLIED = frozenset("body head html".split())
 # The open elements that a start tag ends, and those beyond which it doesn't look for them.
 _ENDS = {
@@ -46,7 +47,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_BETWEEN_NAME_WORDS = re.compile(r"\d*(?:[\W_]+|\Z)|(?<=[a-z])(?=[A-Z][a-z]{2})")
+_SERIAL_NUMBER = re.compile(r"(?<=[a-z]{4})[-_]?\d{3,}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _MAX_DEPTH = 200
@@ -162,7 +164,7 @@ class _TreeBuilder:
         elif element.tag in ("h1", "main"):
             # Whatever wraps the headline is layout, even if it is a form or named after a sidebar.
             for outer in reversed(self._open):
-                may_be_layout = outer.tag in ("div", "form") and not outer.role.is_header
+                may_be_layout = outer.tag in _WRAPPING and not outer.role.is_header
                 if outer.is_furniture and not may_be_layout:
                     break
                 outer.is_furniture = False
@@ -209,18 +211,18 @@ class _TreeBuilder:
 
 @lru_cache(maxsize=1 << 12)
 def _role(tag: str, attributes: str) -> _Role:
-    """What a start tag says of its element. Labels leave out numbers, which vary between pages."""
+    """What a start tag says of its element. Labels leave out what looks like a post's number."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
     names = [name for name in names if not name.startswith(_DESCRIPTIVE)]
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    words = {word.lower() for name in names for word in _BETWEEN_NAME_WORDS.split(name)}
     is_block = tag in _BLOCKS or "-" in tag
     is_named_furniture = tag not in ("main", "h1") and not words.isdisjoint(_FURNITURE_WORDS)
     is_furniture = tag in _FURNITURE or is_named_furniture
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     kind = "main" if values.get("role") == "main" else tag
     return _Role(
-        label=".".join([kind, *_NAME_WORD.findall(names[0])] if names else [kind]),
+        label=f"{kind}.{_SERIAL_NUMBER.sub('', names[0])}" if names else kind,
         is_block=is_block,
         is_unread=is_hidden or tag in _UNREAD or (is_furniture and not is_block),
         is_furniture=is_furniture,

@@ -14,7 +14,6 @@ and not at all if Spark finds those small enough to broadcast.
 from __future__ import annotations
 
 import json
-import zlib
 from functools import lru_cache
 
 import pyarrow as pa
@@ -32,7 +31,7 @@ from bipush.llm.frames import (
     whole_text,
     workspace,
 )
-from bipush.llm.wrappers import PROSE, Block, Slot, Wrapper
+from bipush.llm.wrappers import Block, Slot, Wrapper, layout_of, outline_of, rotating_labels
 from bipush.operators.lookups import as_lookup
 
 # A layout gets its own wrapper from so many distinct pages, and such a share of its host's.
@@ -69,7 +68,7 @@ def _induce_wrappers(pages: DataFrame, keep: Store) -> DataFrame:
     outlined = map_texts(pages, _outlines, "layout bigint, outline string", ["host"], "html")
     outlines = keep(outlined.distinct())
     pivots = keep(_pivots(outlines))
-    schema = schema_of("wrapper bigint, node int, text bigint, n_chars bigint")
+    schema = schema_of("wrapper bigint, node int, text bigint, weight bigint")
     filled = map_batches(outlines.join(pivots, ["host", "layout"]), _alignments, schema, "outline")
     wrapper = F.struct("is_commonest", "layout", "pivot", "n_pages", "slots")
     return (
@@ -102,39 +101,28 @@ def _pivots(outlines: DataFrame) -> DataFrame:
 
 def _slots(filled: DataFrame) -> DataFrame:
     """Per ``wrapper``, ``n_pages`` and the ``slots``: at most one for each node of the pivot."""
-    n_chars = F.sum("n_chars").alias("n_chars")
-    commonest = F.max(F.when(F.col("text") != 0, F.struct("support", "text", "n_chars")))
+    weight, has_text = F.sum("weight").alias("weight"), F.col("text") != 0
+    slot = F.struct("node", "weight", "commonest", "n_filled", "n_recurring")
+    slots = F.sort_array(F.collect_list(slot))
     return (
         filled.groupBy("wrapper", "node", "text")
-        .agg(F.count("*").alias("support"), n_chars)
+        .agg(F.count("*").alias("support"), weight)
         .groupBy("wrapper", "node")
-        .agg(commonest.alias("commonest"), n_chars, F.sum("support").alias("n_pages"))
-        .groupBy("wrapper")
         .agg(
-            F.max("n_pages").alias("n_pages"),
-            F.collect_list(F.struct("node", "n_chars", "commonest")).alias("slots"),
+            weight,
+            F.max(F.when(has_text, F.struct("support", "text", "weight"))).alias("commonest"),
+            F.sum(F.when(has_text & (F.col("support") > 1), F.col("support"))).alias("n_recurring"),
+            F.sum("support").alias("n_filled"),
         )
+        .groupBy("wrapper")
+        .agg(F.max("n_filled").alias("n_pages"), slots.alias("slots"))
     )
 
 
 def _outlines(pages: list[str]) -> Columns:
-    trees = [[_block(node) for node in dom.parse(page)] for page in pages]
+    trees = [outline_of(dom.parse(page)) for page in pages]
     outlines = [json.dumps(tree, separators=",:") for tree in trees]
-    return {"layout": list(map(_layout, trees)), "outline": outlines}
-
-
-def _block(node: dom.Node) -> Block:
-    digest = zlib.crc32(node.text.encode()) + 1 if node.text else 0
-    return Block(node.label, node.parent, digest, len(node.text))
-
-
-def _layout(outline: list[Block]) -> int:
-    """A hash of the containers' paths, which the article's own paragraphs don't change."""
-    paths = [0]
-    for block in outline[1:]:
-        outer = paths[block.parent]
-        paths.append(outer if block.label in PROSE else zlib.crc32(block.label.encode(), outer))
-    return sum(set(paths))
+    return {"layout": list(map(layout_of, trees)), "outline": outlines}
 
 
 def _read(outline: str) -> list[Block]:
@@ -147,13 +135,13 @@ def _alignments(batch: pa.RecordBatch) -> Columns:
     for page in batch.select(["wrapper", "outline", "pivot"]).to_pylist():
         blocks = _read(page["outline"])
         twins = dom.align(blocks, _read(page["pivot"]))
-        n_chars = [block.n_chars for block in blocks]
+        weights = [block.weight for block in blocks]
         for place in range(len(blocks) - 1, 0, -1):
             if place not in twins:
-                n_chars[blocks[place].parent] += n_chars[place]
+                weights[blocks[place].parent] += weights[place]
         for place, twin in twins.items():
-            filled.append((page["wrapper"], twin, blocks[place].text, n_chars[place]))
-    return dict(zip(("wrapper", "node", "text", "n_chars"), zip(*filled)))
+            filled.append((page["wrapper"], twin, blocks[place].text, weights[place]))
+    return dict(zip(("wrapper", "node", "text", "weight"), zip(*filled)))
 
 
 def _articles(batch: pa.RecordBatch) -> Columns:
@@ -164,22 +152,25 @@ def _articles(batch: pa.RecordBatch) -> Columns:
 
 def _article(page: str, host_wrappers: str) -> str:
     nodes, wrappers = dom.parse(page), _wrappers_by_layout(host_wrappers)
-    outline = list(map(_block, nodes))
-    wrapper = wrappers.get(_layout(outline), next(iter(wrappers.values())))
+    outline = outline_of(nodes)
+    wrapper = wrappers.get(layout_of(outline), next(iter(wrappers.values())))
     return "\n".join(nodes[place].text for place in wrapper.article(outline))
 
 
 @lru_cache(maxsize=128)
 def _wrappers_by_layout(stored: str) -> dict[int, Wrapper]:
-    def wrapper(counts: dict) -> Wrapper:
-        slots = {slot["node"]: _slot(slot, counts["n_pages"]) for slot in counts["slots"]}
-        return Wrapper(_read(counts["pivot"]), counts["n_pages"], slots)
-
-    return {counts["layout"]: wrapper(counts) for counts in json.loads(stored)}
+    parts = {}
+    for found in json.loads(stored):
+        slots = {slot["node"]: _slot(slot, found["n_pages"]) for slot in found["slots"]}
+        parts[found["layout"]] = _read(found["pivot"]), slots, found["n_pages"]
+    rotating = set().union(*(rotating_labels(pivot, slots) for pivot, slots, _ in parts.values()))
+    return {layout: Wrapper(*own, rotating) for layout, own in parts.items()}
 
 
 def _slot(counts: dict, n_pages: int) -> Slot:
-    top, n_chars = counts.get("commonest"), counts["n_chars"]
-    if top and top["support"] > max(n_pages / 2, 1):
-        return Slot(top["text"], top["support"], (n_chars - top["n_chars"]) / n_pages)
-    return Slot(varying_chars=n_chars / n_pages)
+    top, weight = counts.get("commonest"), counts["weight"]
+    slot = Slot(weight / n_pages, None, 0, counts["n_filled"], counts.get("n_recurring", 0))
+    if not top or top["support"] <= max(n_pages / 2, 1):
+        return slot
+    varying = (weight - top["weight"]) / n_pages
+    return slot._replace(weight=varying, constant=top["text"], support=top["support"])

@@ -2,102 +2,181 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from bipush.llm.dom import HEADINGS, align, children_of
+from bipush.llm.dom import HEADINGS, Node, align, children_of
 
 # Elements that are parts of a text, rather than of a layout.
-PROSE = HEADINGS | frozenset(
+_PROSE = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre text th ul".split()
 )
-
 # A paragraph amid the article is template only on this much evidence: near copies share some too.
 _SURE_PAGES = 5
 _SURE_SHARE = 0.8
+# Text in a list of like records, such as comments or teasers, weighs so many times less.
+_RECORD_DISCOUNT = 8
+_NOWHERE = -1
 
 
 class Block(NamedTuple):
-    """A node of a page's outline, which has a digest of its ``text`` in place of the text."""
+    """A node of a page's outline: a digest in place of the ``text``, and that text's ``weight``."""
 
     label: str
     parent: int
     text: int
-    n_chars: int
+    weight: int
 
     @property
     def tag(self) -> str:
-        return self.label.partition(".")[0]
+        return _tag(self.label)
+
+
+def outline_of(nodes: Sequence[Node]) -> list[Block]:
+    """A page's nodes without their texts. A text weighs its length, or less within a record."""
+    children = children_of(nodes)
+
+    def is_record(place: int) -> bool:
+        tags = [_tag(nodes[child].label) for child in children[place]]
+        is_mixed = len({nodes[child].label for child in children[place]}) > 1
+        return is_mixed and HEADINGS.isdisjoint(tags)
+
+    def shape(place: int) -> tuple:
+        return nodes[place].parent, nodes[place].label, nodes[children[place][0]].label
+
+    records = {place: shape(place) for place in range(len(nodes)) if is_record(place)}
+    n_alike, is_listed, outline = Counter(records.values()), [], []
+    for place, (label, parent, text) in enumerate(nodes):
+        is_listed.append(place > 0 and (is_listed[parent] or n_alike[records.get(place)] > 1))
+        weight = -(-len(text) // _RECORD_DISCOUNT) if is_listed[place] else len(text)
+        outline.append(Block(label, parent, zlib.crc32(text.encode()) + 1 if text else 0, weight))
+    return outline
+
+
+def layout_of(outline: Sequence[Block]) -> int:
+    """A hash of the containers' paths, which the article's own paragraphs don't change."""
+    paths = [0]
+    for block in outline[1:]:
+        outer = paths[block.parent]
+        paths.append(outer if block.label in _PROSE else zlib.crc32(block.label.encode(), outer))
+    return sum(set(paths))
 
 
 class Slot(NamedTuple):
     """What the pages have at one node of their pivot.
 
-    ``support`` pages have the ``constant`` text there, if most do and at least two. The other
-    texts have ``varying_chars`` characters per page.
+    Attributes:
+        weight: The weight per page of the texts that vary.
+        constant, support: The text that most pages have, if at least two do, and how many do.
+        n_filled: The pages that have this node.
+        n_recurring: Those whose text here some other page has too.
     """
 
+    weight: float = 0.0
     constant: int | None = None
     support: int = 0
-    varying_chars: float = 0.0
+    n_filled: int = 0
+    n_recurring: int = 0
+
+    @property
+    def rotates(self) -> bool:
+        """Whether a few texts take turns here, as adverts do."""
+        return self.n_recurring >= max(_SURE_PAGES, _SURE_SHARE * self.n_filled)
+
 
+def rotating_labels(pivot: Sequence[Block], slots: Mapping[int, Slot]) -> set[str]:
+    """The labels of a pivot whose slots all rotate."""
+    lasting = {pivot[node].label for node, slot in slots.items() if not slot.rotates}
+    return {pivot[node].label for node in slots} - lasting
 
-class Wrapper(NamedTuple):
-    """The slots of ``n_pages`` distinct pages, by node of their pivot."""
 
-    pivot: Sequence[Block]
-    n_pages: int
-    slots: Mapping[int, Slot]
+class Wrapper:
+    """The slots of ``n_pages`` distinct pages by pivot node, and their host's rotating labels."""
+
+    def __init__(
+        self, pivot: Sequence[Block], slots: Mapping[int, Slot], n_pages: int, rotating: set[str]
+    ):
+        self._pivot, self._slots, self._n_pages = pivot, slots, n_pages
+        # A label that holds this layout's article is no advert, whatever it is used for elsewhere.
+        self._rotating = rotating - {pivot[max(slots, key=lambda node: slots[node].weight)].label}
+        self._support = {(pivot[at].label, s.constant): s.support for at, s in slots.items()}
+        self._sure = max(_SURE_PAGES, _SURE_SHARE * n_pages)
 
     def article(self, outline: Sequence[Block]) -> list[int]:
         """The places of a page's blocks that are content."""
-        twins = align(outline, self.pivot)
-        slots = [self.slots.get(twins.get(place), Slot()) for place in range(len(outline))]
-        support = [s.support if s.constant == b.text else 0 for b, s in zip(outline, slots)]
+        twins = align(outline, self._pivot)
+        slots = [self._slots.get(twins.get(place), Slot()) for place in range(len(outline))]
+        support = [self._support.get((block.label, block.text), 0) for block in outline]
         varying = [at for at, block in enumerate(outline) if block.text and not support[at]]
-        weight = [slot.varying_chars for slot in slots]
+        weights = [slot.weight for slot in slots]
         for place in varying:
-            weight[place] += outline[place].n_chars / self.n_pages
-        size = [1] * len(outline)
-        for place in range(len(outline) - 1, 0, -1):
-            weight[outline[place].parent] += weight[place]
-            size[outline[place].parent] += size[place]
+            weights[place] += outline[place].weight / self._n_pages
+        headline = next((place for place in varying if outline[place].tag == "h1"), _NOWHERE)
+        inside = _WeightedTree(outline, weights).content_slot(headline)
 
-        root = _content_slot(outline, weight)
-        inside = range(root, root + size[root])
-        labels = PROSE | {outline[place].label for place in varying if place in inside}
-        sure = max(_SURE_PAGES, _SURE_SHARE * self.n_pages)
+        varying_labels = {outline[place].label for place in varying if place in inside}
+        article_labels = _PROSE | varying_labels - self._rotating
 
         def is_content(place: int) -> bool:
-            fits_in = outline[place].label in labels or outline[place].tag in HEADINGS
-            return bool(outline[place].text) and support[place] < (sure if fits_in else 1)
-
-        content = list(filter(is_content, inside))
-        if any(outline[place].tag == "h1" for place in content):
-            return content
-        headlines = [place for place in varying if place < root and outline[place].tag == "h1"]
-        return headlines[-1:] + content
-
-
-def _content_slot(outline: Sequence[Block], weight: list[float]) -> int:
-    """Follow the varying text down from the root, for as long as one container has most of it."""
-    children, node = children_of(outline), 0
-    for tag in ("main", "article"):
-        declared = [place for place, block in enumerate(outline) if block.tag == tag]
-        heaviest = max(declared, key=weight.__getitem__, default=node)
-        if len(declared) == 1 or 2 * weight[heaviest] > weight[node]:
-            node = heaviest
-    while children[node] and outline[node].tag != "article":
-        best = max(children[node], key=weight.__getitem__)
-        total = sum(weight[child] for child in children[node])
+            block = outline[place]
+            fits_in = block.label in article_labels or block.tag in HEADINGS
+            return bool(block.text) and fits_in and support[place] < self._sure
+
+        is_above = headline in range(inside.start)
+        has_own = any(outline[place].tag == "h1" for place in inside)
+        return ([headline] if is_above and not has_own else []) + list(filter(is_content, inside))
+
+
+class _WeightedTree:
+    """An outline with the weight of the varying text in each subtree."""
+
+    def __init__(self, outline: Sequence[Block], weights: list[float]):
+        self._outline, self._children, self._weight = outline, children_of(outline), list(weights)
+        self._size = [1] * len(outline)
+        for place in range(len(outline) - 1, 0, -1):
+            self._weight[outline[place].parent] += self._weight[place]
+            self._size[outline[place].parent] += self._size[place]
+
+    def content_slot(self, headline: int) -> range:
+        """Follow the varying text down, for as long as one container stands out as its home."""
+        node = 0
+        for tag in ("main", "article"):
+            declared = [place for place in self._subtree(node) if self._outline[place].tag == tag]
+            headed = [place for place in declared if headline in self._subtree(place)]
+            best = max(headed or declared, key=self._weight.__getitem__, default=node)
+            node = best if headed or 4 * self._weight[best] >= self._weight[node] else node
+        while self._outline[node].tag != "article" and (home := self._home(node, headline)):
+            node = home
+        return self._subtree(node)
+
+    def _subtree(self, node: int) -> range:
+        return range(node, node + self._size[node])
+
+    def _home(self, node: int, headline: int) -> int | None:
+        """The first weighty child from the headline on, or else one with most of the weight."""
+        children, weight = self._children[node], self._weight
+        total = sum(weight[child] for child in children)
+
+        def stands_out(child: int) -> bool:
+            follows = headline in self._subtree(node) and headline < self._subtree(child).stop
+            return weight[child] > total * (0.25 if follows else 0.6)
+
+        best = next(filter(stands_out, children), None)
+        if best is None or not self._is_container(best):
+            return None
         # Paragraphs beside the container, or further sections of its kind, continue the article.
-        kinds = PROSE - {"h1", "text"} | {outline[best].label} - {"div", "td", "tr"}
-        others = (child for child in children[node] if child != best)
-        peers = (other for other in others if {outline[other].label, outline[other].tag} & kinds)
-        is_named = outline[best].label != outline[best].tag
-        is_container = outline[best].tag not in PROSE and (children[best] or is_named)
-        stands_alone = 2 * weight[best] > total >= 10 * sum(weight[peer] for peer in peers)
-        if not (is_container and stands_alone):
-            break
-        node = best
-    return node
+        kinds = _PROSE - {"h1", "text"} | {self._outline[best].label} - {"div", "td", "tr"}
+        others = ((self._outline[child], weight[child]) for child in children if child != best)
+        beside = sum(share for block, share in others if {block.label, block.tag} & kinds)
+        return best if 10 * beside <= total else None
+
+    def _is_container(self, node: int) -> bool:
+        """A named element counts even if, on this page, it holds a single block."""
+        block = self._outline[node]
+        return block.tag not in _PROSE and bool(self._children[node] or block.label != block.tag)
+
+
+def _tag(label: str) -> str:
+    return label.partition(".")[0]

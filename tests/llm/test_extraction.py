@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +73,34 @@ def test_templates_that_no_markup_gives_away_are_learnt_per_host_and_layout(spar
     assert extracted(spark, pages) == ["\n".join(blocks) for blocks in expected]
 
 
+def test_unnamed_comments_adverts_and_sidebars_are_told_from_the_article(spark):
+    draw, pages, expected = random.Random(0), [], []
+    layouts = [
+        "{menu}<div><div class=c3>{story}</div><div class=c4>{talk}</div></div>{side}{end}",
+        "{menu}{side}<div><div>{story}</div><div>{talk}</div></div>{end}",
+        "{menu}<main><div id=post-{n}000>{story}</div><section>{talk}</section></main>{end}",
+        "<table><tr><td>{menu}<tr><td>{side}<td><div class=c7ad4>{story}</div>{talk}</table>{end}",
+        "{menu}<article>{story}</article><article>{talk}</article>{side}{end}",
+    ]
+    for host, layout in enumerate(layouts):
+        for n in range(30):
+            sizes = [5, *(draw.randint(5, 60) for _ in range(draw.randint(1, 6)))]
+            title, *body = [prose(size, draw.random()) for size in sizes]
+            remarks = [prose(draw.randint(5, 80), draw.random()) for _ in range(draw.randint(0, 8))]
+            advert, at = f"<div class=c8>{prose(9, draw.randrange(3))}</div>", draw.randint(0, 6)
+            page = layout.format(
+                n=n,
+                menu=f"<div class=c1><a>Home</a> {prose(5, host)}</div>",
+                story=f"<h1>{title}</h1>{paragraphs(body[:at])}{advert}{paragraphs(body[at:])}",
+                talk="".join(f"<div class=c5><b>{text[:4]}</b><p>{text}</div>" for text in remarks),
+                side=f"<div class=c6><h3>Popular</h3><p>{prose(25, draw.random())}</div>",
+                end=f"<div class=c9><p>{prose(200, host)}</div>",
+            )
+            pages.append((f"https://h{host}.example/{n}", page))
+            expected.append("\n".join([title, *body]))
+    assert extracted(spark, pages) == expected
+
+
 def test_copies_and_near_copies_do_not_turn_an_article_into_template(spark):
     body = [prose(30, n) for n in range(4)]
     versions = [body] * 20 + [[*body, "An update."], [*body[:2], "A correction."]]
