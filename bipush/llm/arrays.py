@@ -1,8 +1,10 @@
-"""NumPy building blocks for working on all texts of a batch at once."""
+"""Building blocks for working on many texts at once, in bounded memory."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import pairwise, repeat
+from typing import Any
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -58,3 +60,15 @@ def even_cuts(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     part = offsets_of(sizes)[:-1] // limit
     firsts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
     return list(pairwise([*firsts, len(sizes)]))
+
+
+def in_blocks(items: Iterable[Any], max_chars: int) -> Iterator[list]:
+    """Items in at least one block of ``max_chars`` of ``text``. A longer item gets its own."""
+    block, size = [], 0
+    for item in items:
+        if block and size + len(item.text) > max_chars:
+            yield block
+            block, size = [], 0
+        block.append(item)
+        size += len(item.text) + 1
+    yield block

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from bipush.llm.arrays import in_blocks
 from bipush.llm.frames import (
     Columns,
     document_key,
+    filter_texts,
     map_batches,
-    packed,
     schema_of,
     store,
-    unpacked,
     whole_text,
 )
 from bipush.llm.qgrams import PassageIndex, Tolerance
@@ -25,6 +27,11 @@ from bipush.llm.qgrams import PassageIndex, Tolerance
 BLOCK_CHARS = 2_000_000
 
 
+class _Block(NamedTuple):
+    item_ids: list
+    index: PassageIndex
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -42,9 +49,16 @@ def find_leaks(
     Null and empty texts match nothing, on either side, and so does an empty benchmark. Null ids
     are reported as null, repeated rows get equal results, and other columns are ignored.
     """
+    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    ids = texts.schema["document"], benchmark.schema["item_id"]
+    schema = schema_of(*ids, "start bigint, end bigint, edits int")
+    matches = []
+    for block in _blocks(benchmark, tolerance, block_chars):
+        matches.append(store(map_batches(texts, partial(_matches, block), schema, "text")))
+        block.unpersist()
     span = F.struct("start", "end", "item_id", "edits")
     per_document = (
-        _matches(docs, benchmark, tolerance, block_chars)
+        reduce(DataFrame.union, matches)
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
@@ -67,55 +81,35 @@ def drop_contaminated(
     tolerance: Tolerance = Tolerance(),
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged."""
-    leaking = _matches(docs, benchmark, tolerance, block_chars).select("document")
-    rows = docs.select(packed(docs.columns), document_key().alias("document"))
-    return unpacked(rows.join(leaking, "document", "left_anti"))
-
+    """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged.
 
-def _matches(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
-) -> DataFrame:
-    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    schema = schema_of(
-        texts.schema["document"], items.schema["item_id"], "start bigint, end bigint, edits int"
-    )
-    found = (_scan(texts, block, tolerance, schema) for block in _blocks(items, block_chars))
-    return reduce(DataFrame.union, found)
-
-
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """The items in at least one block. An item longer than a block gets its own."""
-    block, size = [], 0
-    for item in items.toLocalIterator(prefetchPartitions=True):
-        if block and size + len(item.text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield block
+    Rows are filtered where they lie. With several blocks, what is left is stored between them.
+    """
+    for block_no, block in enumerate(_blocks(benchmark, tolerance, block_chars)):
+        docs = filter_texts(store(docs) if block_no else docs, partial(_are_clean, block))
+    return docs
 
 
-def _scan(
-    texts: DataFrame, items: list[Row], tolerance: Tolerance, schema: StructType
-) -> DataFrame:
-    block = [item.item_id for item in items], PassageIndex([item.text for item in items], tolerance)
-    shared = texts.sparkSession.sparkContext.broadcast(block)
-
-    def search(batch: pa.RecordBatch) -> Columns:
-        item_ids, index = shared.value
-        matches = list(index.search(batch["text"].to_pylist()))
-        rows = pa.array([match.text_no for match in matches], pa.int64())
-        return {
-            "document": batch["document"].take(rows),
-            "item_id": [item_ids[match.item_no] for match in matches],
-            "start": [match.start for match in matches],
-            "end": [match.end for match in matches],
-            "edits": [match.edits for match in matches],
-        }
-
-    try:
-        return store(map_batches(texts, search, schema, "text"))
-    finally:
-        shared.unpersist()
+def _blocks(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Iterator[Broadcast]:
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    for some in in_blocks(items.toLocalIterator(prefetchPartitions=True), block_chars):
+        index = PassageIndex([item.text for item in some], tolerance)
+        block = _Block([item.item_id for item in some], index)
+        yield benchmark.sparkSession.sparkContext.broadcast(block)
+
+
+def _matches(block: Broadcast, batch: pa.RecordBatch) -> Columns:
+    matches = list(block.value.index.search(batch["text"].to_pylist()))
+    rows = pa.array([match.text_no for match in matches], pa.int64())
+    return {
+        "document": batch["document"].take(rows),
+        "item_id": [block.value.item_ids[match.item_no] for match in matches],
+        "start": [match.start for match in matches],
+        "end": [match.end for match in matches],
+        "edits": [match.edits for match in matches],
+    }
+
+
+def _are_clean(block: Broadcast, texts: list[str]) -> np.ndarray:
+    leaking = [match.text_no for match in block.value.index.search(texts)]
+    return ~np.isin(np.arange(len(texts)), leaking)

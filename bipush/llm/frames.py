@@ -37,7 +37,9 @@ def document_key() -> Column:
 
     Keys are ordered by id, null first. Repeated rows have one key and so one outcome.
     """
-    return F.struct(F.col("doc_id"), F.hash("text").alias("version"))
+    # Nullable, like a key read from a stored table: a cast between the two would cost a shuffle.
+    version = F.when(F.col("text").isNotNull(), F.hash("text"))
+    return F.struct(F.col("doc_id"), version.alias("version"))
 
 
 def whole_text(column: str = "text") -> Column:
@@ -121,6 +123,18 @@ def map_texts(
     return unpacked(map_batches(source, run, schema, "text"), *schema.names[1:])
 
 
+def filter_texts(docs: DataFrame, passes: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows for whose text ``passes`` gives true, with all their columns unchanged."""
+    rows = docs.select(packed_without_text(docs), F.col("text").cast("binary"))
+
+    def run(batch: pa.RecordBatch) -> Columns:
+        texts = [(data or b"").decode(errors="replace") for data in batch["text"].to_pylist()]
+        return batch.filter(passes(texts))
+
+    kept = map_batches(rows, run, schema_of(*rows.schema), "text")
+    return unpacked(kept.withColumn("text", F.col("text").cast("string")), "text")
+
+
 def store(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute a step into the shared folder, then free the disk that its shuffles took.
 

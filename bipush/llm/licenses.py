@@ -8,7 +8,7 @@ region is then checked for the template's shingles. Only those regions are shuff
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bipush.llm.arrays import in_blocks
 from bipush.llm.frames import document_key, ngrams, whole_text
 from bipush.llm.license_texts import TERMS, Template, common_licenses
 from bipush.sources.tables import local_table
@@ -87,7 +88,7 @@ def scan_licenses(
     columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    blocks = _blocks(common_licenses() if templates is None else templates, scan.block_chars)
+    blocks = in_blocks(common_licenses() if templates is None else templates, scan.block_chars)
     matches = reduce(DataFrame.union, (_verified(texts, block, scan) for block in blocks))
     best = F.max(F.struct("containment", (-F.col("word")).alias("before")))
     match = F.struct("license", "best.containment", (-F.col("best.before")).alias("word"))
@@ -107,17 +108,6 @@ def scan_licenses(
     )
 
 
-def _blocks(templates: Sequence[Template], block_chars: int) -> Iterator[list[Template]]:
-    block, size = [], 0
-    for template in templates:
-        if block and size + len(template.text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(template)
-        size += len(template.text)
-    yield block
-
-
 def _verified(texts: DataFrame, templates: list[Template], scan: LicenseScan) -> DataFrame:
     rows = [(n, t.license, TERMS.index(t.terms), t.text) for n, t in enumerate(templates)]
     fields = "template int, license string, restriction int, text string"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bipush.llm.arrays import ascii_words, shingle_hashes
-from bipush.llm.frames import Columns, map_batches, map_texts, schema_of, workspace
+from bipush.llm.frames import Columns, filter_texts, map_batches, map_texts, schema_of, workspace
 from bipush.llm.labels import MAX_EXAMPLES, labelled_sample
 from bipush.llm.lexicon import ENGLISH_INSULTS, LENGTH_PRIOR, Lexicon, folded_words
 from bipush.operators.ordering import first_per_key
@@ -37,20 +37,14 @@ def score_toxicity(
     the same name. Null and empty texts score 0, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-
-    def score(texts: list[str]) -> Columns:
-        n_hits, density = map(np.array, zip(*map(shared.value.weigh, texts)))
-        odds = TOXIC_SCORE * (density / shared.value.limit) ** 2
-        return {"n_hits": n_hits, "density": density, "score": odds / (odds + 1 - TOXIC_SCORE)}
-
-    return map_texts(docs, score, "n_hits bigint, density double, score double", keep)
+    added = "n_hits bigint, density double, score double"
+    return map_texts(docs, lambda texts: _scores(shared.value, texts), added, keep)
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataFrame:
     """The rows that score below ``TOXIC_SCORE``, with all their columns unchanged."""
-    wrapped = docs.select(F.struct("*").alias("document"), "text")
-    scored = score_toxicity(wrapped, lexicon, keep=["document"])
-    return scored.where(F.col("score") < TOXIC_SCORE).select("document.*")
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    return filter_texts(docs, lambda texts: _scores(shared.value, texts)["score"] < TOXIC_SCORE)
 
 
 def learn_lexicon(
@@ -89,6 +83,12 @@ def learn_lexicon(
     return replace(lexicon, limit=_best_limit(densities, is_toxic, base.limit))
 
 
+def _scores(lexicon: Lexicon, texts: list[str]) -> Columns:
+    n_hits, density = map(np.array, zip(*map(lexicon.weigh, texts)))
+    odds = TOXIC_SCORE * (density / lexicon.limit) ** 2
+    return {"n_hits": n_hits, "density": density, "score": odds / (odds + 1 - TOXIC_SCORE)}
+
+
 def _families(texts: list[str]) -> Columns:
     """One min-hash per text, which its exact copies and most of its near copies share."""
     all_words = (ascii_words(text) or [b""] for text in texts)

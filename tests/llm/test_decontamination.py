@@ -76,6 +76,8 @@ def test_changed_and_partial_items_are_found_in_any_number_of_blocks(spark):
     items = local_table(spark, [(7, ITEM), (8, long_item), (9, "Yes"), (10, None), (11, "")], ITEMS)
     leaks = find_leaks(documents(spark, texts), items, block_chars=200)
     assert by_id(leaks, "item_ids") == [[7], [7], [7], [8], []]
+    kept = drop_contaminated(documents(spark, texts), items, block_chars=200)
+    assert by_id(kept, "text") == texts[-1:]
     (span,) = by_id(leaks, "spans")[0]
     assert (texts[0][span.start : span.end], span.edits) == (ITEM, 0)
 
