@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
 A job that publishes has done so when it returns, and its result is read from the journal. Beside
-the jobs, ``sql/`` states their expected results for DuckDB; the tests compare the two.
+the jobs, ``sql/`` states their expected results for DuckDB; the tests compare the two, and an
+installed package leaves these files out.
 """
 
 from __future__ import annotations
