@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bipush.operators.publish import push
 from bipush.service.config import Service, setting
 from bipush.service.journal import Journal
-from bipush.storage import Folder, new_folder
+from bipush.storage import Folder, shared_folder, temporary_folder
 
 logger = logging.getLogger(__name__)
 
@@ -25,15 +25,15 @@ def configured_service(spark: SparkSession) -> Service:
 def job_service(spark: SparkSession) -> Service:
     """The configured service with a journal, from which a job reads back what was delivered."""
     service = configured_service(spark)
-    return service.with_settings(journal=service.journal or Journal(new_folder(spark, "journal")))
+    journal = service.journal or Journal(temporary_folder(spark, "journal"))
+    return service.with_settings(journal=journal)
 
 
 def output_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder for a job's files, under ``spark.bipush.output`` or else the shared folder."""
     configured = setting(spark, "output")
-    if configured:
-        return Folder.at(spark, configured).new_child(purpose)
-    return new_folder(spark, purpose)
+    parent = Folder.at(spark, configured) if configured else shared_folder(spark)
+    return parent.new_child(purpose)
 
 
 def refresh_dashboard(frame: DataFrame, dataset: str, table: str) -> DataFrame:

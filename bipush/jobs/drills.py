@@ -27,7 +27,7 @@ from bipush.sessions import session_settings
 from bipush.sources.datasource import FORMAT, register
 from bipush.sources.replay import replay
 from bipush.sources.tables import local_table, read_table
-from bipush.storage import new_folder
+from bipush.storage import temporary_folder
 
 _TYPE_REPORT = """
     table_name string, column_no int, column_name string, wire_type string,
@@ -85,7 +85,7 @@ def rehearse_writer_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings").select("reading_id", "device_id", "note")
     last_id = readings.agg(F.max("reading_id")).first()[0]
     healthy = Service.offline(spark)
-    outage = Outage(healthy.transport, "reading_id", last_id, ends_in=new_folder(spark, "outage"))
+    outage = Outage(healthy.transport, "reading_id", last_id, ends_in=temporary_folder(spark, "outage"))
     service = replace(healthy, transport=outage, retries=RetryPolicy(first_pause_seconds=0.05))
     receipt = push(readings, "Plant", "Readings", "append", batch_size=500, service=service)
     delivered = service.journal.table_rows(spark, receipt.target)
@@ -101,7 +101,7 @@ def rehearse_writer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = numbered.where(F.col("index") == (readings.count() - 1) // 2)
     middle_id = middle.agg(F.max("reading_id")).first()[0]
     healthy = Service.offline(spark)
-    journal, noted_in = healthy.journal, new_folder(spark, "death")
+    journal, noted_in = healthy.journal, temporary_folder(spark, "death")
     death = SuddenDeath(healthy.transport, "reading_id", middle_id, journal, noted_in)
     mortal = replace(healthy, transport=death)
     receipt = push(readings, "Plant", "Readings", "append", batch_size=250, service=mortal)
@@ -165,8 +165,8 @@ def rehearse_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
 def rehearse_stream_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the two-table message feed between its deliveries, restart it, and count copies."""
     healthy = Service.offline(spark)
-    crash = Crash(healthy.transport, "HashTags", new_folder(spark, "crash"))
-    checkpoint = new_folder(spark, "checkpoint").uri
+    crash = Crash(healthy.transport, "HashTags", temporary_folder(spark, "crash"))
+    checkpoint = temporary_folder(spark, "checkpoint").uri
     with replay(read_table(spark, data_dir, "posts"), "received_at") as source:
         doomed = replace(healthy, transport=crash)
         feed = start_fanout(source.stream, checkpoint=checkpoint, service=doomed)

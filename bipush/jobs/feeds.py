@@ -28,7 +28,7 @@ from bipush.service.config import Service, setting
 from bipush.service.protocol import EVICT_OLDEST
 from bipush.sources.replay import MAX_BATCH_BYTES, replay
 from bipush.sources.tables import read_table, watch_table
-from bipush.storage import Folder, new_folder
+from bipush.storage import Folder, temporary_folder
 from bipush.streaming.dedup import push_first_arrivals
 from bipush.streaming.leaders import running_leaders
 from bipush.streaming.sink import Feed, push_record_stream, push_stream, push_stream_tables
@@ -166,7 +166,7 @@ def stream_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = setting(spark, "checkpoint")
     if not setting(spark, "uri"):
         # A dry run must not mark as sent what a later, real run has yet to send.
-        checkpoint = new_folder(spark, "checkpoint").uri
+        checkpoint = temporary_folder(spark, "checkpoint").uri
     elif not checkpoint:
         raise OptionError("'spark.bipush.checkpoint' must be specified")
     feed = start_live_posts(
@@ -205,8 +205,8 @@ def stream_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
         plays, targets = [], []
         for destination, (name, *columns) in sources.items():
             rows = read_table(spark, data_dir, name).select(columns).toDF("id", "value", "seen_at")
-            source, checkpoint = running.enter_context(replay(rows, "id")), new_folder(spark, name)
-            options = {"checkpoint": checkpoint.uri, "service": service}
+            source = running.enter_context(replay(rows, "id"))
+            options = {"checkpoint": temporary_folder(spark, "checkpoint").uri, "service": service}
             feed = push_stream(source.stream, *destination, **options)
             running.callback(feed.query.stop)
             plays.append(partial(source.play, feed.query))
@@ -261,7 +261,7 @@ def _posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _play(table: DataFrame, order_by: str, start: Callable[..., Feed], service: Service) -> Feed:
-    checkpoint = new_folder(table.sparkSession, "checkpoint").uri
+    checkpoint = temporary_folder(table.sparkSession, "checkpoint").uri
     with replay(table, order_by) as source:
         feed = start(source.stream, checkpoint=checkpoint, service=service)
         source.play(feed.query)

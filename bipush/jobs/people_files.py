@@ -17,7 +17,7 @@ from bipush.service.protocol import WireColumn
 from bipush.sources import json_lines
 from bipush.sources.lines import as_lines, parse_people_lines, read_numbered_lines, unpack_lines
 from bipush.sources.tables import read_table
-from bipush.storage import Folder, Scratch, materialize, new_folder, shared_folder
+from bipush.storage import Folder, Scratch, materialize, shared_folder, temporary_folder
 from bipush.streaming.sink import Feed, push_stream
 
 DATASET, TABLE = "Test", "People"
@@ -207,7 +207,7 @@ def stream_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = start_json_feed(
         spark.readStream.option("maxFilesPerTrigger", width).text(inbox),
         output_folder(spark, "bad-lines").uri,
-        checkpoint=new_folder(spark, "checkpoint").uri,
+        checkpoint=temporary_folder(spark, "checkpoint").uri,
         trigger={"availableNow": True},
         service=service,
     )

@@ -18,7 +18,7 @@ from bipush.service.auth import Credentials, TokenSource
 from bipush.service.client import Client, RetryPolicy
 from bipush.service.journal import Journal, new_id
 from bipush.service.offline import OfflineTransport
-from bipush.storage import Folder, new_folder
+from bipush.storage import Folder, temporary_folder
 
 SETTINGS_PREFIX = "spark.bipush."
 ENVIRONMENT_PREFIX = "BIPUSH_"
@@ -68,7 +68,7 @@ class Service:
     @classmethod
     def offline(cls, spark: SparkSession) -> Service:
         """A new, empty stand-in with a journal. Nothing sent to it leaves the cluster."""
-        folder = new_folder(spark, "offline")
+        folder = temporary_folder(spark, "offline")
         return cls(
             OfflineTransport(folder / "listings"),
             Credentials(secrets.token_hex),

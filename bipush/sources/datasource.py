@@ -74,7 +74,8 @@ def register(spark: SparkSession, service: Service | None = None) -> None:
 
     ship_package(spark)
     spark.dataSource.register(DashboardFormat)
-    mailbox.attend(_Dispatcher(spark, service), lambda: _mailboxes[spark] is mailbox)
+    dispatcher = _Dispatcher(spark, service)
+    mailbox.attend(dispatcher, lambda: _mailboxes[spark] is mailbox or bool(dispatcher.writes))
 
 
 @dataclass

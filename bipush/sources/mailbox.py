@@ -11,6 +11,7 @@ import json
 import threading
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any
 
@@ -43,12 +44,14 @@ class Mailbox:
             taken, waits = set(), _waits()
             while is_needed():
                 next(waits)
-                letters = {self.folder / entry.base_name for entry in self.folder.entries()}
-                taken &= letters
-                for letter in letters - taken:
-                    if content := letter.read(_CALL):
-                        taken, waits = taken | {letter}, _waits()
-                        threading.Thread(target=_answer, args=(handler, letter, content)).start()
+                # A folder that can't be read just now, or is being removed, is tried again.
+                with suppress(OSError):
+                    letters = {self.folder / entry.base_name for entry in self.folder.entries()}
+                    taken &= letters
+                    for letter in letters - taken:
+                        if call := letter.read(_CALL):
+                            taken, waits = taken | {letter}, _waits()
+                            threading.Thread(target=_answer, args=(handler, letter, call)).start()
 
         threading.Thread(target=watch, name="bipush-format", daemon=True).start()
 

@@ -150,11 +150,6 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder.at(spark, root) / f"bipush-{context.applicationId}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An unused folder within the shared one."""
-    return shared_folder(spark).new_child(purpose)
-
-
 def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused folder that lasts as long as the application, for what lazy results read."""
     return _application_scratch(shared_folder(spark)).folder.new_child(purpose)

@@ -147,9 +147,9 @@ def test_the_writer_cap_drill(spark, tables):
     }
 
 
-def test_the_writer_loss_drill_repeats_only_the_batch_in_flight(spark, tables):
-    ids = sorted(reading["reading_id"] for reading in stored_rows(tables, "readings"))
-    rows = sorted(JOBS["rehearse_writer_loss"](spark, tables).collect())
+def test_the_writer_loss_drill_repeats_only_the_batch_in_flight(spark, sample):
+    ids = sorted(reading["reading_id"] for reading in stored_rows(sample, "readings"))
+    rows = sorted(JOBS["rehearse_writer_loss"](spark, sample).collect())
     assert [row.reading_id for row in rows] == ids and rows[(len(ids) - 1) // 2].in_flight
     assert all(row.copies == 1 + row.in_flight for row in rows)
     assert sum(row.in_flight for row in rows) <= 250
