@@ -85,7 +85,8 @@ def rehearse_writer_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings").select("reading_id", "device_id", "note")
     last_id = readings.agg(F.max("reading_id")).first()[0]
     healthy = Service.offline(spark)
-    outage = Outage(healthy.transport, "reading_id", last_id, ends_in=temporary_folder(spark, "outage"))
+    noted_in = temporary_folder(spark, "outage")
+    outage = Outage(healthy.transport, "reading_id", last_id, ends_in=noted_in)
     service = replace(healthy, transport=outage, retries=RetryPolicy(first_pause_seconds=0.05))
     receipt = push(readings, "Plant", "Readings", "append", batch_size=500, service=service)
     delivered = service.journal.table_rows(spark, receipt.target)
