@@ -15,7 +15,7 @@ from bipush.llm.licenses import LicenseScan, scan_licenses
 from bipush.llm.line_rules import LineLimits, apply_line_rules
 from bipush.llm.passages import remove_repeated_passages
 from bipush.llm.qgrams import Tolerance
-from bipush.llm.quality import score_quality
+from bipush.llm.quality import score_quality, with_site
 from bipush.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from bipush.llm.simhash import SimHash, drop_near_duplicates, find_near_duplicates
 from bipush.llm.toxicity import drop_toxic, learn_lexicon, score_toxicity
@@ -44,5 +44,6 @@ __all__ = [
     "scan_licenses",
     "score_quality",
     "score_toxicity",
+    "with_site",
     "write_shards",
 ]

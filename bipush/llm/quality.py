@@ -56,7 +56,7 @@ def score_quality(
 
     Args:
         labels: ``doc_id`` and ``label``, 1 for good. Without any, every score is 0.5.
-        host, path: The columns naming a document's host and its section there.
+        host, path: The columns naming a document's host and its section, as ``with_site`` adds.
         max_examples: The most labelled documents that the classifier is fitted on. The sites'
             rates come from all documents.
 
@@ -80,6 +80,13 @@ def score_quality(
     return scored.select("doc_id", *rates, score.alias("score"), (score >= 0.5).alias("kept"))
 
 
+def with_site(docs: DataFrame, url: str = "url") -> DataFrame:
+    """Add each URL's ``host`` in lower case and, as ``path``, its first folder, or nulls."""
+    host, path = (F.try_parse_url(F.col(quoted(url)), F.lit(part)) for part in ("HOST", "PATH"))
+    folder = F.nullif(F.regexp_extract(path, "^/([^/]+)/", 1), F.lit(""))
+    return docs.withColumns({"host": F.lower(host), "path": folder})
+
+
 def with_site_rates(scored: DataFrame) -> DataFrame:
     """Add the posterior ``host_rate`` and ``path_rate`` of ``text_score``, by non-null site keys.
 

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bipush.llm import score_quality
+from bipush.llm import score_quality, with_site
 from bipush.llm.quality import prior_strength, with_site_rates
 from bipush.sources.tables import local_table
 from tests.llm.corpus import by_id, odd_documents, prose
@@ -21,6 +21,17 @@ def test_the_strength_of_a_known_prior_is_recovered(spark, strength):
     assert estimate == pytest.approx(strength, rel=0.15)
 
 
+def test_a_site_is_a_urls_host_and_first_folder(spark):
+    sites = {
+        "https://News.example/Sport/1?from=/x/": ("news.example", "Sport"),
+        "http://news.example/index.html": ("news.example", None),
+        "not a url": (None, None),
+        None: (None, None),
+    }
+    rows = with_site(local_table(spark, zip(sites), "url string")).collect()
+    assert {row.url: (row.host, row.path) for row in rows} == sites
+
+
 def test_sparse_sites_are_shrunk_towards_their_parents(spark):
     sites = {(1, 1): (0.9, 200), (1, 2): (0.2, 100), (1, 3): (0.0, 2)}
     sites |= {(2, 1): (0.1, 200), (3, 1): (1.0, 1)}
