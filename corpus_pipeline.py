@@ -34,6 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = llm.remove_repeated_passages(docs.select(packed_without_text(docs), "doc_id", "text"))
     was_cut = F.col("n_removed_words") > 0
     left = cleaned.where(~was_cut | (F.col("text") != ""))
+    if "n_chars" not in docs.columns:
+        return unpacked(left, "text")
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))
     return unpacked(left.withColumn("n_chars", n_chars), "text", "n_chars")
 
