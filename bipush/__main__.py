@@ -1,40 +1,16 @@
-"""The command line: ``python -m bipush JOB DATA_DIR`` runs a ready-made job."""
+"""``python -m bipush JOB DATA_DIR`` runs a ready-made job."""
 
 from __future__ import annotations
 
-import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
+from bipush.cli import run_job
 from bipush.jobs import all_jobs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser(
-        prog="bipush",
-        description="Run a job. Unless spark.bipush.uri is set, nothing leaves the cluster.",
-        epilog="jobs:\n" + "\n".join(summaries),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=jobs, metavar="JOB")
-    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of Parquet tables")
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
-    parser.add_argument("--save", metavar="PATH", help="store the result instead of showing it")
-    options = parser.parse_args(arguments)
-
-    builder = SparkSession.builder.appName(f"bipush {options.job}")
-    for key, _, value in (pair.partition("=") for pair in options.conf):
-        builder = builder.config(key, value)
-    result = jobs[options.job](builder.getOrCreate(), options.data_dir)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
+    description = "Run a job. Unless spark.bipush.uri is set, nothing leaves the cluster."
+    run_job("bipush", description, all_jobs(), arguments)
 
 
 if __name__ == "__main__":

@@ -11,6 +11,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +24,15 @@ def job(function: Job) -> Job:
     return function
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs of a module, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if hasattr(function, "is_job")}
+
+
 def all_jobs() -> dict[str, Job]:
     """The jobs of every module in this package, by name."""
     jobs = {}
     for found in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
-        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-        jobs.update((name, function) for name, function in functions if hasattr(function, "is_job"))
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
