@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bipush.jobs import job
 from bipush.llm.bpe import encode_texts
 from bipush.llm.decontamination import find_leaks
 from bipush.llm.extraction import extract_articles
@@ -69,6 +70,7 @@ def corpus_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
     return learn_lexicon(docs, training_labels(labels, "toxic"))
 
 
+@job
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and tell which ones the lexicon didn't learn from."""
     docs = read_table(spark, data_dir, "documents")
@@ -77,11 +79,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "n_hits")
 
 
+@job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which benchmark items it contains, and where."""
     return find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
+@job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with its source as host and its language as path."""
     labels = training_labels(read_table(spark, data_dir, "labels"), "quality")
@@ -89,6 +93,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "kept", "score", "text_score", "host_rate", "path_rate")
 
 
+@job
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document into one of 24 equal shards, and tell where a 25th would move it."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -102,6 +107,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, SHARD_WEIGHTS).withColumn("grown_shard", grown)
 
 
+@job
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the passages of 50 words or more that an earlier one has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -110,16 +116,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", repeats, "n_removed_words", "spans", "source_ids", "text")
 
 
+@job
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which licences it names, and how restrictive they are."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+@job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint and the smallest id among its near duplicates."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+@job
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its statistics, and by what its source's stock lines leave."""
     judged = apply_line_rules(read_table(spark, data_dir, "documents"), host="source")
@@ -127,6 +136,7 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *STATISTICS, *verdict)
 
 
+@job
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and give digests of the ids and of that text."""
     encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file(), decode=True)
@@ -134,6 +144,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(encoded.withColumns(digests).drop("token_ids", "decoded"))
 
 
+@job
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     return extract_articles(read_table(spark, data_dir, "pages"))

@@ -12,26 +12,16 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from bipush.jobs import jobs_of
 from bipush.llm import jobs
+from bipush.llm.__main__ import main
 from bipush.llm.frames import store
 from bipush.sources.tables import read_table
 from tests.expected import assert_same_table, run_sql
 from tests.helpers import bag, plan_of
 from tests.llm.corpus import odd_documents, prose
 
-JOBS = [
-    jobs.toxicity_scores,
-    jobs.benchmark_leaks,
-    jobs.quality_scores,
-    jobs.shard_assignments,
-    jobs.repeated_passages,
-    jobs.document_licenses,
-    jobs.near_duplicate_groups,
-    jobs.line_rule_verdicts,
-    jobs.token_digests,
-    jobs.page_articles,
-    corpus_pipeline.run,
-]
+JOBS = [*jobs_of(jobs).values(), corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -75,8 +65,9 @@ def test_the_leaks_are_the_items_that_documents_quote(spark, tables, texts):
     assert dict(leaks.select("doc_id", "item_ids").collect()) == quoted
 
 
-def test_shards_describe_their_documents(spark, tables, texts):
-    rows = jobs.shard_assignments(spark, tables).collect()
+def test_shards_made_from_the_command_line_describe_their_documents(spark, tables, texts, tmp_path):
+    main(["shard_assignments", tables, "--save", str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
     assert {row[:3] for row in rows} == {(n, len(t) + 8, zlib.crc32(t)) for n, t in encoded.items()}
     assert {row.shard for row in rows} == set(range(24))
