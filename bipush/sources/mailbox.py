@@ -42,7 +42,7 @@ class Mailbox:
 
         def watch() -> None:
             taken, waits = set(), _waits()
-            while is_needed():
+            while threading.main_thread().is_alive() and is_needed():
                 next(waits)
                 # A folder that can't be read just now, or is being removed, is tried again.
                 with suppress(OSError):
@@ -53,7 +53,7 @@ class Mailbox:
                             taken, waits = taken | {letter}, _waits()
                             threading.Thread(target=_answer, args=(handler, letter, call)).start()
 
-        threading.Thread(target=watch, name="bipush-format", daemon=True).start()
+        threading.Thread(target=watch, name="bipush-format").start()
 
 
 def _answer(handler: object, letter: Folder, content: bytes) -> None:
