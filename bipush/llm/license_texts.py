@@ -20,7 +20,7 @@ TERMS = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 _NOTICES = {
     ("Apache-2.0", "permissive"): (
         "Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at",
     ),
     ("BSD-2-Clause", "permissive"): (
@@ -43,7 +43,7 @@ _NOTICES = {
     ("MIT", "permissive"): (
         "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files (the \"Software\"), to deal in the Software "
+        'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, "
         "merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
@@ -56,14 +56,21 @@ _NOTICES = {
     ),
 }
 
+# The GNU licences by kind and version, and the wording of their standard notice.
 _GNU_LICENSES = {
-    "AGPL-3.0": ("Affero General Public License", "3"),
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("Lesser General Public License", "2"),
-    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero", "3"),
+    "GPL-2.0": ("GNU", "2"),
+    "GPL-3.0": ("GNU", "3"),
+    "LGPL-2.1": ("GNU Lesser", "2.1"),
+    "LGPL-3.0": ("GNU Lesser", "3"),
 }
+_GNU_NOTICES = (
+    "{} General Public License, version {}",
+    "{} General Public License v{}",
+    "{} General Public License as published by the Free Software Foundation, either version {}",
+)
 
+# The Creative Commons licences by code, with their terms and names.
 _CREATIVE_COMMONS = {
     "BY": ("permissive", "Attribution"),
     "BY-NC": ("restricted", "Attribution-NonCommercial"),
@@ -77,12 +84,11 @@ _CREATIVE_COMMONS = {
 def common_licenses() -> list[Template]:
     """Templates of common software and content licences, and of the reservation of all rights."""
     notices = dict(_NOTICES)
-    for license, (name, version) in _GNU_LICENSES.items():
-        notices[license, "copyleft"] = (f"{name}, version {version}", f"{name} v{version}")
+    for license, edition in _GNU_LICENSES.items():
+        notices[license, "copyleft"] = [notice.format(*edition) for notice in _GNU_NOTICES]
+    tags = [Template(*key, f"License-Identifier: {key[0]}") for key in notices]
     for code, (terms, name) in _CREATIVE_COMMONS.items():
         notices[f"CC-{code}-4.0", terms] = (f"CC {code} 4.0", f"Commons {name} 4.0")
     templates = [Template(*key, text) for key, texts in notices.items() for text in texts]
-    tags = (Template(*key, f"License-Identifier: {key[0]}") for key in _NOTICES)
-    gnu_tags = (Template(name, "copyleft", f"License-Identifier: {name}") for name in _GNU_LICENSES)
     reserved = Template("All-Rights-Reserved", "proprietary", "All rights reserved")
-    return [*templates, *tags, *gnu_tags, reserved]
+    return [*templates, *tags, reserved]

@@ -81,24 +81,29 @@ def scan_licenses(
 ) -> DataFrame:
     """Search every whole ``text`` for licence notices, by default those of ``common_licenses``.
 
-    Case and punctuation are ignored. Returns one row per input row: ``doc_id``, the sorted
-    ``licenses`` found, the most restrictive of their ``terms``, and ``matches``, each licence's
-    best ``containment`` with the ``word`` near which it begins. Null and empty texts have no
-    licence and null terms. Null ids are reported as null, repeated rows get equal results, other
-    columns are ignored, and an empty table gives an empty one.
+    Case and punctuation are ignored. Where similar notices match at one place, such as those of
+    two versions of a licence, only the closest counts.
+
+    Returns one row per input row: ``doc_id``, the sorted ``licenses`` found, the most restrictive
+    of their ``terms``, and ``matches``, each licence's best ``containment`` with the ``word`` near
+    which it begins. Null and empty texts have no licence and null terms. Null ids are reported as
+    null, repeated rows get equal results, other columns are ignored, and an empty table gives an
+    empty one.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     blocks = in_blocks(common_licenses() if templates is None else templates, scan.block_chars)
     matches = reduce(DataFrame.union, (_verified(texts, block, scan) for block in blocks))
-    best = F.max(F.struct("containment", (-F.col("word")).alias("before")))
-    match = F.struct("license", "best.containment", (-F.col("best.before")).alias("word"))
+    match = F.struct("license", "containment", "word", "restriction")
     per_document = (
         matches.groupBy("document", "license")
-        .agg(best.alias("best"), F.max("restriction").alias("restriction"))
+        .agg(F.max(match).alias("best"))
         .groupBy("document")
-        .agg(
-            F.sort_array(F.collect_list(match)).alias("matches"),
-            F.lit(list(TERMS))[F.max("restriction")].alias("terms"),
+        .agg(F.sort_array(F.collect_list("best")).alias("rivals"))
+        .withColumn("closest", _closest(F.col("rivals"), reach=2 * scan.window))
+        .select(
+            "document",
+            F.transform("closest", lambda best: best.dropFields("restriction")).alias("matches"),
+            F.lit(list(TERMS))[F.array_max("closest.restriction")].alias("terms"),
         )
     )
     return (
@@ -108,6 +113,14 @@ def scan_licenses(
     )
 
 
+def _closest(matches: Column, reach: int) -> Column:
+    def is_unbeaten(match: Column) -> Column:
+        rivals = F.filter(matches, lambda other: F.abs(other.word - match.word) <= reach)
+        return match.containment == F.array_max(rivals.containment)
+
+    return F.filter(matches, is_unbeaten)
+
+
 def _verified(texts: DataFrame, templates: list[Template], scan: LicenseScan) -> DataFrame:
     rows = [(n, t.license, TERMS.index(t.terms), t.text) for n, t in enumerate(templates)]
     fields = "template int, license string, restriction int, text string"

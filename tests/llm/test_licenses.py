@@ -14,10 +14,10 @@ def shingles(text: str) -> set[tuple[str, ...]]:
 
 
 def contained(templates: list[Template], text: str) -> list[str]:
-    """The licences found by trying every template on the whole text."""
+    """The closest licences, found by trying every template on the whole of a text."""
     own = shingles(text)
-    found = (t for t in templates if len(shingles(t.text) & own) >= 0.8 * len(shingles(t.text)))
-    return sorted({template.license for template in found})
+    shares = {t: len(shingles(t.text) & own) / len(shingles(t.text)) for t in templates}
+    return sorted({t.license for t, share in shares.items() if share == max(0.8, *shares.values())})
 
 
 @pytest.mark.parametrize("sizes", [[1, 50], [2], [30, 400]])
