@@ -49,6 +49,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _BETWEEN_NAME_WORDS = re.compile(r"\d*(?:[\W_]+|\Z)|(?<=[a-z])(?=[A-Z][a-z]{2})")
 _SERIAL_NUMBER = re.compile(r"(?<=[a-z]{4})[-_]?\d{3,}")
+# Such a number is no character, and a long enough one is more than Python agrees to parse.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _MAX_DEPTH = 200
@@ -115,7 +117,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if not self._n_unread:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
             if self._in_link:
                 self._open[-1].n_link_chars += len(text.strip())
 

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bipush.llm.arrays import ascii_words, shingle_hashes
-from bipush.llm.frames import Columns, filter_texts, map_batches, map_texts, schema_of, workspace
+from bipush.llm.frames import (
+    Columns,
+    filter_texts,
+    map_batches,
+    map_texts,
+    schema_of,
+    whole_text,
+    workspace,
+)
 from bipush.llm.labels import MAX_EXAMPLES, labelled_sample
 from bipush.llm.lexicon import ENGLISH_INSULTS, LENGTH_PRIOR, Lexicon, folded_words
 from bipush.operators.ordering import first_per_key
@@ -65,7 +73,8 @@ def learn_lexicon(
         max_examples: The most labelled documents to learn from.
         max_terms: The most terms to add, best supported first.
     """
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, max_examples)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    sample = labelled_sample(texts, labels, max_examples)
     related = map_texts(sample, _families, "family bigint", keep=["doc_id", "text", "label"])
     with workspace(docs.sparkSession, "lexicon") as store:
         # Copies count once, or every word of one much-copied toxic text would look toxic.
@@ -120,7 +129,7 @@ def _word_densities(batch: pa.RecordBatch) -> Columns:
     """Each word's uses per 100 words, at most 1 per text, summed over toxic and clean texts."""
     words, densities, toxic = [], [], []
     for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-        uses = Counter(folded_words(text or ""))
+        uses = Counter(folded_words(text))
         counts = np.fromiter(uses.values(), float)
         words.extend(uses)
         densities.append(np.minimum(100 * counts / (counts.sum() + LENGTH_PRIOR), 1))

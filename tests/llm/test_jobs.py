@@ -19,7 +19,7 @@ from bipush.llm.frames import store
 from bipush.sources.tables import read_table
 from tests.expected import assert_same_table, run_sql
 from tests.helpers import bag, plan_of
-from tests.llm.corpus import odd_documents, prose
+from tests.llm.corpus import odd_documents, prose, with_clashing_columns
 
 JOBS = [*jobs_of(jobs).values(), corpus_pipeline.run]
 
@@ -34,6 +34,28 @@ def texts(tables):
     return column(tables, "documents", "text")
 
 
+@pytest.fixture(scope="module")
+def hostile_tables(spark, tmp_path_factory):
+    """Every row twice, with nulls, a giant word, and corrupted text made up for the test."""
+    rows = spark.sql("""
+        SELECT id AS doc_id, id AS page_id, id AS item_id, text, text AS html, site AS source,
+               site AS lang, site AS url, id AS n_chars, label AS toxic, label AS quality
+        FROM VALUES
+            (NULL, NULL, NULL, NULL),
+            (0L, string(unhex('61FF20C3')), 'http://a', 1),
+            (4L, repeat('ab', 100000), '', 0),
+            (7L, concat('&#', repeat('9', 5000), char(0)), NULL, 0),
+            (8L, repeat('<p>a b\\n', 20000), 'http://a', 1)
+        AS cases(id, text, site, label)
+    """)
+    table = with_clashing_columns(rows.union(rows)).coalesce(1)
+    folder = tmp_path_factory.mktemp("hostile")
+    for name in ("documents", "labels", "pages"):
+        table.write.parquet(f"{folder}/{name}.parquet")
+    rows.limit(2).write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
 def column(tables: str, table: str, name: str) -> dict:
     stored = pq.read_table(f"{tables}/{table}.parquet")
     return dict(zip(stored[0].to_pylist(), stored[name].to_pylist()))
@@ -124,6 +146,12 @@ def test_empty_tables_give_an_empty_result(spark, tables, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_hostile_tables_give_a_row_for_every_row(spark, hostile_tables, job):
+    n_rows = len(job(spark, hostile_tables).collect())
+    assert n_rows == (5 if job is corpus_pipeline.run else 10)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tables, texts):
     docs = original = read_table(spark, tables, "documents")
     sizes = [len(texts)]
