@@ -25,7 +25,7 @@ from bipush.llm.frames import Columns
 # Candidate passages travel in blocks of so many starts, as 32-bit shingle hashes.
 BLOCK_STARTS = 128
 SHINGLE_BYTES = 4
-# A tree spans at most so many starts, which bounds its depth where one shingle keeps repeating.
+# A tree spans at most so many starts, which bounds its depth on any text.
 _TREE_STARTS = 1024
 # Puts ranges of different groups far apart on one axis, so that one sweep serves them all.
 _GROUP = 1 << 32
@@ -62,15 +62,22 @@ def cartesian_nodes(
     """The nodes of the trees over the given ranges whose subtrees have at least ``min_size``.
 
     Returns three rows: the subtree's left border, the node, and the right border. All trees grow
-    together, one level at a time. Of equal ranks the leftmost is the ancestor.
+    together, one level at a time. Equal ranks form a chain that descends from the leftmost, and
+    such a chain is found in one step.
     """
     keys = np.append(ranks >> 32 << 32 | np.arange(len(ranks), dtype=np.uint64), np.uint64(0))
+    in_order = np.sort(keys[:-1])
     borders, levels = np.stack([left, right], 1), [np.empty((3, 0), np.int64)]
     while len(borders := borders[borders[:, 1] - borders[:, 0] >= min_size]):
-        node = (np.minimum.reduceat(keys, borders.ravel())[::2] % _GROUP).astype(np.int64)
-        left, right = borders.T
-        levels.append(np.stack([left, node, right]))
-        borders = np.stack([left, node, node + 1, right], 1).reshape(-1, 2)
+        least = np.minimum.reduceat(keys, borders.ravel())[::2]
+        beyond = least >> 32 << 32 | borders[:, 1].astype(np.uint64)
+        tree, ties = expand_ranges(*np.searchsorted(in_order, [least, beyond]))
+        node, (left, right) = (in_order[ties] % _GROUP).astype(np.int64), borders[tree].T
+        is_first = np.diff(tree, prepend=-1) > 0
+        left = np.where(is_first, left, np.roll(node, 1) + 1)
+        levels.append(np.stack([left, node, right])[:, right - left >= min_size])
+        rest_end = np.where(np.roll(is_first, -1), right, node + 1)
+        borders = np.stack([left, node, node + 1, rest_end], 1).reshape(-1, 2)
     return np.hstack(levels)
 
 

@@ -14,7 +14,6 @@ joined in a way that Spark can split.
 
 from __future__ import annotations
 
-import re
 from functools import partial
 
 import numpy as np
@@ -45,7 +44,6 @@ from bipush.llm.frames import (
 )
 from bipush.operators.lookups import as_lookup
 
-_WORD = re.compile(r"[^ \t-\r]+")
 _VERIFY_BYTES = 1 << 17
 
 
@@ -202,7 +200,9 @@ def _cut_batch(max_gap: int, batch: pa.RecordBatch) -> Columns:
 
 def _cut(text: str, ranges: np.ndarray, max_gap: int) -> tuple[str, list[tuple[int, int]], int]:
     """Remove ranges of words, with any scraps of up to ``max_gap`` words between them."""
-    words = [word.span() for word in _WORD.finditer(text)]
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    words = np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2)
     firsts, ends = covered(ranges[:, 0], ranges[:, 1] + max_gap)
     ends -= max_gap
     spans = [(words[first][0], words[end - 1][1]) for first, end in zip(firsts, ends)]
