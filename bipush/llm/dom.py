@@ -47,7 +47,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_BETWEEN_NAME_WORDS = re.compile(r"\d*(?:[\W_]+|\Z)|(?<=[a-z])(?=[A-Z][a-z]{2})")
+_BETWEEN_NAME_WORDS = re.compile(r"(?:(?<!\d)\d+)?(?:[\W_]+|\Z)|(?<=[a-z])(?=[A-Z][a-z]{2})")
 _SERIAL_NUMBER = re.compile(r"(?<=[a-z]{4})[-_]?\d{3,}")
 # Such a number is no character, and a long enough one is more than Python agrees to parse.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")

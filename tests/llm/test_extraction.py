@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -111,6 +112,13 @@ def test_copies_and_near_copies_do_not_turn_an_article_into_template(spark):
     assert extracted(spark, pages) == ["\n".join(version) for version in versions]
 
 
+def test_a_long_number_in_a_class_takes_linear_time():
+    page = f"<div class={'1' * 50_000}x>kept</div><div class=ad{'1' * 50_000}>advert</div>"
+    began = time.process_time()
+    assert [node.text for node in dom.parse(page) if node.text] == ["kept"]
+    assert time.process_time() - began < 5
+
+
 def test_odd_rows_each_get_a_text(spark):
     long = [f"é {n}" for n in range(20_000)]
     cases = [
