@@ -1,4 +1,4 @@
-"""Finding the documents that contain benchmark items, verbatim or slightly changed."""
+"""Finding the documents that quote benchmark items, whole or in part, even with small changes."""
 
 from __future__ import annotations
 
@@ -99,7 +99,7 @@ def _blocks(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Ite
 
 
 def _matches(block: Broadcast, batch: pa.RecordBatch) -> Columns:
-    matches = list(block.value.index.search(batch["text"].to_pylist()))
+    matches = block.value.index.search(batch["text"].to_pylist())
     rows = pa.array([match.text_no for match in matches], pa.int64())
     return {
         "document": batch["document"].take(rows),

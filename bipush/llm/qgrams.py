@@ -4,22 +4,25 @@ By the q-gram lemma, a passage of m characters that occurs with at most k edits
 m + 1 - q(k + 1) of its q-grams with the text, on at most k + 1 neighbouring diagonals. Counting
 the shared q-grams in overlapping bands of diagonals therefore loses no occurrence, and only the
 few bands that reach the bound have to be aligned (Rasmussen, Stoye and Myers, 2006).
+
+An item's passages overlap, but its q-grams are indexed once. Bands are counted for the whole item
+first, and passage by passage only where that count is high enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from bipush.llm.arrays import even_cuts, expand_ranges, offsets_of
+from bipush.llm.arrays import covered, even_cuts, expand_ranges, offsets_of
 
 _SPACE = ord(" ")
 _BETWEEN_TEXTS = 0
-_HITS_AT_ONCE = 1 << 20
+_HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 4096
 
 
@@ -29,8 +32,10 @@ class Tolerance:
 
     Attributes:
         error_rate: The edits allowed per character of a passage.
-        passage_chars: Items are cut into equal passages of this length or more, but under twice
-            as much, and any one is a leak. If a whole item is within the rate, so is a passage.
+        passage_chars: The length of a quote that is a leak, wherever in an item it begins.
+            Passages of this length overlap so closely that a verbatim quote is always within the
+            edits allowed for one. Items are also cut into equal passages of under twice the
+            length: if a whole item is within the rate, so is one of those.
         min_chars: Shorter items, such as "Yes", are no evidence of a leak and are not sought.
         q: The length of the q-grams.
     """
@@ -53,7 +58,10 @@ class Tolerance:
 
 
 class Match(NamedTuple):
-    """An occurrence. ``start`` and ``end`` count the code points of the text as it was given."""
+    """A stretch of a text that quotes an item, with the ``edits`` of its closest passage.
+
+    ``start`` and ``end`` count the code points of the text as it was given.
+    """
 
     text_no: int
     item_no: int
@@ -63,30 +71,42 @@ class Match(NamedTuple):
 
 
 class PassageIndex:
-    """The q-grams of the passages of some items."""
+    """The q-grams of some items, and the passages that these are cut into."""
 
     def __init__(self, items: Sequence[str], tolerance: Tolerance):
         self._q = tolerance.q
-        self._codes, self._item, self._first, self._length = _cut_passages(items, tolerance)
+        self._codes, item_first, item_size = _sought_items(items, tolerance)
+        self._item, self._first, self._length = _cut_passages(item_first, item_size, tolerance)
         self._budget = tolerance.edits(self._length)
         self._needed = tolerance.shared_qgrams(self._length)
+        self._needed_of_item = np.full(len(items), self._needed.max(initial=0))
+        np.minimum.at(self._needed_of_item, self._item, self._needed)
         # A band is two neighbouring strips of diagonals, so it overlaps the next by one strip.
         self._strip = int(self._budget.max(initial=0)) + 1
         self._reach = int(self._length.max(initial=0)) + self._strip
 
-        passage, position = expand_ranges(self._first, self._first + self._length - self._q + 1)
+        item, position = expand_ranges(item_first, item_first + item_size - self._q + 1)
         self._bits = min(len(position).bit_length() + 4, 24)
         slots = self._slots(self._codes)[position]
         order = np.argsort(slots, kind="stable")
-        self._entry_passage = passage[order]
-        self._entry_offset = (position - self._first[passage])[order]
+        self._entry_item, self._entry_position = item[order], position[order]
         sizes = np.bincount(slots, minlength=1 << self._bits)
         self._slot_entries = offsets_of(sizes).astype(np.int32)
         self._is_used = sizes > 0
 
-    def search(self, texts: Sequence[str]) -> Iterator[Match]:
-        """Every place where a passage occurs; of overlapping alignments of one, the best."""
+    def search(self, texts: Sequence[str]) -> list[Match]:
+        """Every place where passages occur. Those of one item that touch make one match."""
         codes, origin, offsets = _normalized(texts, gap=self._strip)
+        found = []
+        for passage, edits, start, end in self._occurrences(codes):
+            inside = origin[start:end][codes[start:end] != _BETWEEN_TEXTS]
+            text_no = int(np.searchsorted(offsets, inside[0], "right")) - 1
+            first, last = (inside[[0, -1]] - offsets[text_no]).tolist()
+            found.append(Match(text_no, int(self._item[passage]), first, last + 1, edits))
+        return _joined(found)
+
+    def _occurrences(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Each passage, edits, start and end; of overlapping alignments of one, the best."""
         passages, diagonals = self._filter(codes)
         found = []
         for at in range(0, len(passages), _BANDS_AT_ONCE):
@@ -96,11 +116,7 @@ class PassageIndex:
                     found[-1] = min(found[-1], (passage, edits, start, end))
                 else:
                     found.append((passage, edits, start, end))
-        for passage, edits, start, end in found:
-            inside = origin[start:end][codes[start:end] != _BETWEEN_TEXTS]
-            text_no = int(np.searchsorted(offsets, inside[0], "right")) - 1
-            first, last = (inside[[0, -1]] - offsets[text_no]).tolist()
-            yield Match(text_no, int(self._item[passage]), first, last + 1, edits)
+        return found
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """A hash of each q-gram. Collisions only add hits, so the filter stays lossless."""
@@ -115,19 +131,29 @@ class PassageIndex:
         slots = self._slots(codes)
         positions = np.flatnonzero(self._is_used.take(slots))
         first, end = self._slot_entries[slots[positions]], self._slot_entries[slots[positions] + 1]
-        n_strips = (len(codes) + self._reach) // self._strip + 2
+        n_strips = (len(codes) + len(self._codes)) // self._strip + 2
         bands = [np.empty(0, np.int64)]
         for low, high in even_cuts(end - first, _HITS_AT_ONCE):
             # Parts overlap by the longest match, so that each match is whole in one of them.
             high = np.searchsorted(positions, positions[high - 1] + self._reach)
             hit, entry = expand_ranges(first[low:high], end[low:high])
-            diagonal = (positions[low:high] + self._reach)[hit] - self._entry_offset[entry]
-            strip = self._entry_passage[entry] * n_strips + diagonal // self._strip
-            strips, counts = np.unique(strip, return_counts=True)
-            counts[:-1] += np.where(np.diff(strips) == 1, counts[1:], 0)
-            bands.append(strips[counts >= self._needed[strips // n_strips]])
+            indexed = self._entry_position[entry]
+            strip = ((positions[low:high] + len(self._codes))[hit] - indexed) // self._strip
+            of_item = self._entry_item[entry] * n_strips + strip
+            full = _full_bands(of_item, self._needed_of_item, n_strips)
+            kept = np.flatnonzero(_within_bands(of_item, full))
+            which, passage = self._passages_with(indexed[kept])
+            of_passage = passage * n_strips + strip[kept[which]]
+            bands.append(_full_bands(of_passage, self._needed, n_strips))
         passages, strips = np.divmod(np.unique(np.concatenate(bands)), n_strips)
-        return passages, strips * self._strip - self._reach
+        return passages, strips * self._strip - len(self._codes) + self._first[passages]
+
+    def _passages_with(self, qgrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a q-gram, by its place in ``qgrams``, and a passage that holds it."""
+        nearby = np.searchsorted(self._first, [qgrams - self._reach, qgrams], "right")
+        which, passage = expand_ranges(*nearby)
+        holds = qgrams[which] + self._q <= self._first[passage] + self._length[passage]
+        return which[holds], passage[holds]
 
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> list:
         """Align each passage within its band, which is widened by the edit budget on each side.
@@ -152,6 +178,28 @@ class PassageIndex:
         return np.stack([passages, edits, start, end], 1)[edits <= self._budget[passages]].tolist()
 
 
+def _full_bands(hits: np.ndarray, needed: np.ndarray, n_strips: int) -> np.ndarray:
+    """The strips that, with the next, have the hits ``needed``. Each owner has ``n_strips``."""
+    strips, counts = np.unique(hits, return_counts=True)
+    counts[:-1] += np.where(np.diff(strips) == 1, counts[1:], 0)
+    return strips[counts >= needed[strips // n_strips]]
+
+
+def _within_bands(strips: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    borders = np.stack(covered(bands, bands + 2), 1).ravel()
+    return np.searchsorted(borders, strips, "right") % 2 == 1
+
+
+def _joined(matches: list[Match]) -> list[Match]:
+    joined = []
+    for match in sorted(matches):
+        if joined and joined[-1][:2] == match[:2] and match.start <= joined[-1].end:
+            last = joined.pop()
+            match = last._replace(end=max(last.end, match.end), edits=min(last.edits, match.edits))
+        joined.append(match)
+    return joined
+
+
 @cache
 def _folding() -> np.ndarray:
     """Maps letters to lower case, and all but letters and digits to a space."""
@@ -175,14 +223,26 @@ def _normalized(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray,
     return codes[origin], origin, gaps + gap
 
 
-def _cut_passages(items: Sequence[str], tolerance: Tolerance) -> tuple[np.ndarray, ...]:
-    """The items' code points, and the item, start and length of each passage."""
+def _sought_items(items: Sequence[str], tolerance: Tolerance) -> tuple[np.ndarray, ...]:
+    """The items' code points, and the start and size of each; 0 for one that is too short."""
     codes, origin, offsets = _normalized(items, gap=1)
     borders = np.searchsorted(origin, offsets)
     first, end = borders[:-1], borders[1:] - 1
     first, end = first + (codes[first] == _SPACE), end - (codes[end - 1] == _SPACE)
-    size = end - first
-    count = np.maximum(size // tolerance.passage_chars, 1) * (size >= tolerance.min_chars)
+    return codes, first, np.where(end - first >= tolerance.min_chars, end - first, 0)
+
+
+def _cut_passages(first: np.ndarray, size: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+    """Three rows with the item, start and length of each passage, in that order."""
+    chars = tolerance.passage_chars
+    count = np.maximum(size // chars, 1) * (size > 0)
     item, number = expand_ranges(np.zeros_like(count), count)
     start, stop = (size[item] * place // count[item] for place in (number, number + 1))
-    return codes, item, first[item] + start, stop - start
+    equal = np.stack([item, first[item] + start, stop - start])
+
+    step = 2 * tolerance.edits(np.int64(chars)) + 1
+    count = (1 - (chars - size) // step) * (size > chars)
+    item, number = expand_ranges(np.zeros_like(count), count)
+    start = np.minimum(number * step, size[item] - chars)
+    overlapping = np.stack([item, first[item] + start, np.full_like(item, chars)])
+    return np.ascontiguousarray(np.unique(np.hstack([equal, overlapping]), axis=1))

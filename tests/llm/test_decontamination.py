@@ -55,6 +55,38 @@ def test_the_search_finds_exactly_what_full_alignment_finds(monkeypatch, hits_at
     assert 15 < len(found) < 55
 
 
+@pytest.mark.parametrize("size", [100, 101, 150, 199, 200, 333])
+def test_a_quote_of_a_passage_s_length_is_found_wherever_it_begins(size):
+    item = prose(80, size).replace(" ", "")[:size]
+    quotes = [item[start : start + 100] for start in range(size - 99)]
+    index = PassageIndex([ITEM, item], Tolerance())
+    for texts in (quotes, [f"{prose(9, 0)} {quote} {prose(9, 1)}" for quote in quotes]):
+        assert [match[:2] for match in index.search(texts)] == [(n, 1) for n in range(len(texts))]
+    assert not index.search([quote[:80] for quote in quotes])
+
+
+def test_changed_quotes_are_found_exactly_if_full_alignment_finds_a_passage():
+    draw, tolerance = random.Random(0), Tolerance(passage_chars=40)
+    item = "".join(draw.choices("abc", k=100))
+    passages = [item[:50], item[50:], *(item[at : at + 40] for at in [*range(0, 60, 9), 60])]
+    quotes = (item[draw.randint(0, 60) :][: draw.randint(35, 70)] for _ in range(60))
+    texts = [mistyped(quote, draw.randint(0, 12), draw) for quote in quotes]
+    expected = {
+        text_no
+        for text_no, text in enumerate(texts)
+        if any(least_edits(passage, text) <= len(passage) // 10 for passage in passages)
+    }
+    assert {match.text_no for match in PassageIndex([item], tolerance).search(texts)} == expected
+    assert 15 < len(expected) < 55
+
+
+def test_each_occurrence_of_a_long_item_is_one_match():
+    item = prose(300, "long item")
+    text = f"{item} {prose(30, 0)} {item}"
+    matches = PassageIndex([item], Tolerance()).search([text])
+    assert [(text[match.start : match.end], match.edits) for match in matches] == [(item, 0)] * 2
+
+
 def test_a_match_never_spans_two_texts():
     assert not list(PassageIndex([ITEM], Tolerance()).search([ITEM[:70], ITEM[70:]]))
 
