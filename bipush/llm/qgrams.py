@@ -24,6 +24,7 @@ _SPACE = ord(" ")
 _BETWEEN_TEXTS = 0
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 4096
+_ROWS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -159,20 +160,27 @@ class PassageIndex:
         """Align each passage within its band, which is widened by the edit budget on each side.
 
         Returns the passage, edits, start and end of those within budget. A cell holds edits times
-        the width plus the diagonal where its path began, so one minimum finds both.
+        the width plus the diagonal where its path began, so one minimum finds both. Edits never
+        fall from row to row, so a band is given up once all its cells are over budget.
         """
         width, length = 4 * self._strip, self._length[passages]
-        base, steps = diagonals - self._strip, np.arange(length.max() + width)
-        text = codes.take(base[:, None] + steps, mode="clip")
-        pattern = self._codes.take(self._first[passages][:, None] + steps, mode="clip")
-        cells = np.tile(np.arange(width, dtype=np.int32), (len(passages), 1))
-        skipping = np.arange(width, dtype=np.int32) * width
-        last_cells = np.empty_like(cells)
-        for row in range(length.max()):
-            below = cells + (text[:, row : row + width] != pattern[:, row, None]) * np.int32(width)
-            np.minimum(below[:, :-1], cells[:, 1:] + width, out=below[:, :-1])
-            cells = np.minimum.accumulate(below - skipping, axis=1) + skipping
-            np.copyto(last_cells, cells, where=(length == row + 1)[:, None])
+        base, too_many = diagonals - self._strip, (self._budget[passages] + 1) * width
+        columns = np.arange(width, dtype=np.int32)
+        cells, skipping = np.tile(columns, (len(passages), 1)), columns * width
+        last_cells, alive = cells + too_many[:, None], np.arange(len(passages))
+        for top in range(0, length.max(), _ROWS_AT_ONCE):
+            steps = top + np.arange(_ROWS_AT_ONCE + width)
+            text = codes.take(base[alive, None] + steps, mode="clip")
+            first, rows_left = self._first[passages[alive]] + top, length[alive] - top
+            for row in range(min(_ROWS_AT_ONCE, rows_left.max(initial=0))):
+                letter = self._codes.take(first + row, mode="clip")[:, None]
+                below = cells + (text[:, row : row + width] != letter) * np.int32(width)
+                np.minimum(below[:, :-1], cells[:, 1:] + width, out=below[:, :-1])
+                cells = np.minimum.accumulate(below - skipping, axis=1) + skipping
+                is_done = rows_left == row + 1
+                last_cells[alive[is_done]] = cells[is_done]
+            goes_on = (rows_left > _ROWS_AT_ONCE) & (cells.min(axis=1) < too_many[alive])
+            alive, cells = alive[goes_on], cells[goes_on]
         edits, began = np.divmod(last_cells.min(axis=1), width)
         start, end = np.maximum(base + began, 0), base + length + last_cells.argmin(axis=1)
         return np.stack([passages, edits, start, end], 1)[edits <= self._budget[passages]].tolist()
