@@ -1,8 +1,8 @@
 """A record of the requests sent, which Spark reads back.
 
 The service never returns rows, so a journal is the only way to learn what a table holds. Each
-request is one JSON file. Row requests are filed by table and by how often that table has been
-cleared, so reading a table's present rows touches no other file and relies on no clock.
+request is one compressed JSON file. Row requests are filed by table and by how often that table has
+been cleared, so reading a table's present rows touches no other file and relies on no clock.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ class Journal:
         folder = self._since_clear(request.path) if request.adds_rows else self.folder / "control"
         # The body is JSON already: splicing it in saves escaping it now and unescaping it later.
         head = json.dumps(entry).removesuffix("}") + ', "body": '
-        folder.write(f"{entry['request_id']}.json", head.encode(), request.body or b"null", b"}")
+        parts = head.encode(), request.body or b"null", b"}"
+        folder.write(f"{entry['request_id']}.json.zst", *parts, compression="zstd")
         if request.method == "DELETE" and response.accepted:
             clears = self._clears(request.path) + 1
             self._table_folder(request.path).write("_clears", str(clears).encode())

@@ -17,6 +17,7 @@ from functools import cache
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bipush.errors import OptionError
 
@@ -96,11 +97,11 @@ class Folder:
         except FileNotFoundError:
             return None
 
-    def write(self, name: str, *parts: bytes) -> None:
+    def write(self, name: str, *parts: bytes, compression: str | None = None) -> None:
         """Write a file so that readers see all of it or none, even if this process dies."""
         system, path = _locate(self.create().uri)
         draft = f"{path}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as file:
+        with system.open_output_stream(draft, compression) as file:
             for part in parts:
                 file.write(part)
         system.move(draft, f"{path}/{name}")
@@ -163,9 +164,14 @@ def materialize(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     spark = frame.sparkSession
     folder = folder or temporary_folder(spark, "table")
     frame.write.parquet(folder.uri)
+    return read_stored(spark, folder, frame.schema)
+
+
+def read_stored(spark: SparkSession, folder: Folder, schema: StructType | None = None) -> DataFrame:
+    """A table that ``materialize`` wrote, in this application or an earlier one."""
     # A session may be set to skip unreadable files of its sources. Here that would lose rows.
     reader = spark.read.options(ignoreMissingFiles=False, ignoreCorruptFiles=False)
-    return reader.schema(frame.schema).parquet(folder.uri)
+    return reader.load(folder.uri, "parquet", schema)
 
 
 @cache

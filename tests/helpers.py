@@ -13,6 +13,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -54,10 +55,15 @@ def local_path(uri: str) -> Path:
     return Path(urlparse(uri).path)
 
 
+def journal_files(service: Service) -> dict[Path, bytes]:
+    """The journal's files with their uncompressed contents."""
+    files = local_path(service.journal.folder.uri).rglob("*.json.zst")
+    return {file: pa.input_stream(file).read() for file in files}
+
+
 def sent(service: Service) -> list[dict]:
     """Every request in the journal, oldest first, read without Spark."""
-    files = local_path(service.journal.folder.uri).rglob("*.json")
-    entries = [json.loads(file.read_bytes()) for file in files]
+    entries = map(json.loads, journal_files(service).values())
     return sorted(entries, key=lambda entry: datetime.fromisoformat(entry["sent_at"]))
 
 

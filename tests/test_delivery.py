@@ -23,8 +23,8 @@ from tests.helpers import (
     changes,
     delivered_ids,
     intercepting,
+    journal_files,
     kind_of,
-    local_path,
     peak_concurrency,
     rows_of,
     sent,
@@ -226,8 +226,8 @@ def test_each_writer_renews_its_token_and_waits_out_throttling(spark, service):
 
     assert statuses(service, 0) == statuses(service, 1) == [401, 429, 200, 200]
     assert delivered_ids(service) == list(range(40))
-    files = local_path(service.journal.folder.uri).rglob("*.json")
-    assert not any(first_token in file.read_text() for file in files)
+    contents = journal_files(service).values()
+    assert contents and not any(first_token.encode() in content for content in contents)
 
 
 def test_endless_throttling_is_given_up(spark, service):
@@ -238,6 +238,12 @@ def test_endless_throttling_is_given_up(spark, service):
     assert statuses(service) == [429] * 4
 
 
+def test_the_journal_is_far_smaller_than_the_requests(spark, service):
+    push(spark.range(0, 5000, 1, 1).selectExpr("id", "'open' AS status"), "D", "T", service=service)
+    files = journal_files(service)
+    assert 5 * sum(file.stat().st_size for file in files) < sum(map(len, files.values()))
+
+
 def test_the_journal_reads_as_a_request_log(spark, service):
     frame = spark.range(0, 2, 1, 1).selectExpr("id", "'é\n' AS s")
     receipt = push(frame, "D", "T", service=service)
