@@ -12,10 +12,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bipush import llm
+from bipush import OptionError, llm
 from bipush.llm.frames import SMALL_BATCHES, packed_without_text, store, unpacked
 from bipush.llm.jobs import corpus_lexicon, tokenizer_file
 from bipush.sources.tables import read_table
+from bipush.storage import Folder, read_stored, temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,17 +67,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return the last one's table."""
+def run(spark: SparkSession, sf_dir: str, *, progress_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the last one's table.
+
+    The stages' tables go when the application ends, unless they are kept in a ``progress_dir``.
+    Given that again, with the input unchanged, a run goes on after the last finished stage.
+    """
+    progress = _progress_folder(spark, sf_dir, progress_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if finished := progress.read(name):
+            docs = read_stored(spark, Folder(finished.decode()))
+        else:
+            table = progress.new_child(name)
+            docs = store(stage(spark, docs, sf_dir), table)
+            progress.write(name, table.uri.encode())
     return docs
 
 
+def _progress_folder(spark: SparkSession, sf_dir: str, path: str | None) -> Folder:
+    folder = Folder.at(spark, path) if path else temporary_folder(spark, "pipeline")
+    source = str(sf_dir).rstrip("/").encode()
+    if (earlier := folder.read("source")) not in (None, source):
+        raise OptionError(f"{path} holds the progress of a run over {earlier.decode()}")
+    folder.write("source", source)
+    return folder
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the tokens")
+    parser.add_argument("--progress", help="a shared folder from which a broken-off run resumes")
     options = parser.parse_args()
-    run(SparkSession.builder.getOrCreate(), options.data_dir).write.parquet(options.output)
+    session = SparkSession.builder.getOrCreate()
+    run(session, options.data_dir, progress_dir=options.progress).write.parquet(options.output)
