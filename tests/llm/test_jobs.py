@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from bipush import OptionError
 from bipush.jobs import jobs_of
 from bipush.llm import jobs
 from bipush.llm.__main__ import main
@@ -175,6 +176,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tables, texts):
     assert bag(tokens.select("doc_id")) == bag(docs.select("doc_id"))
 
 
+def test_a_broken_off_run_goes_on_after_its_last_stage(spark, tables, texts, tmp_path, monkeypatch):
+    def keeping(condition: str):
+        return lambda spark, docs, data_dir: docs.where(condition)
+
+    def run_with(*stages, data_dir: str = tables):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return corpus_pipeline.run(spark, data_dir, progress_dir=str(tmp_path))
+
+    failing = keeping("raise_error('made up for the test')::boolean")
+    with pytest.raises(Exception, match="made up for the test"):
+        run_with(keeping("length(text) > 100"), failing)
+    left = run_with(failing, keeping("length(text) < 900"))
+    expected = sorted(doc_id for doc_id, text in texts.items() if 100 < len(text) < 900)
+    assert sorted(row.doc_id for row in left.collect()) == expected
+    with pytest.raises(OptionError, match="holds the progress of a run over"):
+        run_with(failing, failing, data_dir="elsewhere")
+
+
 def test_odd_rows_pass_through_the_stages(spark, tables):
     more_columns = "bigint(length(text)) AS n_chars", "1 AS spans"
     docs = odd_documents(spark, prose(80, 0)).selectExpr("*", *more_columns)
