@@ -110,7 +110,8 @@ def join_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     """Intersect each text's shared ``windows`` across the hashes, into blocks of candidates.
 
     A block has its ``shingles``, the ``candidates`` that agree with one earlier document in
-    enough hashes, and as ``saturated`` the starts whose every signature occurs elsewhere too.
+    enough hashes, its part of the ``windows``, and as ``saturated`` the starts whose every
+    signature occurs elsewhere too.
     """
     window = batch["windows"].flatten()
     row = batch["windows"].value_parent_indices().to_numpy().astype(np.int64)
@@ -136,6 +137,7 @@ def join_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
         "block": block_first // BLOCK_STARTS,
         "shingles": [short_hashes[low:high].tobytes() for low, high in zip(lows, highs)],
         "candidates": per_block(*_candidates(window, row, first, end, similarity.min_shared)),
+        "windows": per_block(*_windows_within(blocks, window, first, end)),
         "saturated": per_block(saturated, pa.array(saturated % BLOCK_STARTS, pa.int32())),
     }
 
@@ -155,10 +157,7 @@ def verify_candidates(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     starts = expand_ranges(offsets[:-1], offsets[1:] - length + 1)[1]
     left, right = own[starts], other[starts]
     is_similar = (left == right).all(axis=1)
-    left, right = left[~is_similar], right[~is_similar]
-    n_either = _count_distinct(np.hstack([left, right]))
-    n_both = _count_distinct(left) + _count_distinct(right) - n_either
-    is_similar[~is_similar] = n_both / n_either >= similarity.threshold
+    is_similar[~is_similar] = jaccard(left[~is_similar], right[~is_similar]) >= similarity.threshold
 
     def is_shared(starts: np.ndarray) -> np.ndarray:
         return (own[starts][:, :, None] == other[starts][:, None, :]).any(axis=2)
@@ -176,6 +175,12 @@ def verify_candidates(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     }
 
 
+def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of each row of ``left`` with the same row of ``right``."""
+    n_either = _count_distinct(np.hstack([left, right]))
+    return (_count_distinct(left) + _count_distinct(right) - n_either) / n_either
+
+
 def _shingles(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All texts' shingle hashes, rolled from those of their words, and each text's offset."""
     words = [ascii_words(text) for text in batch["text"].to_pylist()]
@@ -219,6 +224,18 @@ def _candidates(
     return row[which] * _GROUP + first, pa.StructArray.from_arrays(fields, names)
 
 
+def _windows_within(
+    blocks: np.ndarray, window: pa.StructArray, first: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, pa.StructArray]:
+    """The parts of windows that lie in the given blocks, counted from their block's start."""
+    parts = np.stack(_cut_at_blocks(first, end))
+    which, first, end = parts[:, np.isin(parts[1] // BLOCK_STARTS, blocks)]
+    border = first - first % BLOCK_STARTS
+    fields = {name: window.field(name).take(which) for name in ("signature", "is_later")}
+    fields["first"], fields["end"] = (pa.array(at - border, pa.int32()) for at in (first, end))
+    return first, pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def _cut_at_blocks(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
     part, block = expand_ranges(first // BLOCK_STARTS, (end - 1) // BLOCK_STARTS + 1)
     border = block * BLOCK_STARTS

@@ -7,6 +7,8 @@
 3. Candidates are verified against their source by exact Jaccard similarity.
 4. A verbatim repeat can fail that, if each of its signatures first occurs in some other text. The
    passages still in question are therefore compared by content, so none is ever missed.
+5. A changed repeat can fail it too. What is left, now one of each set of equal passages, is sought
+   among all distinct earlier passages that share enough signatures. Large groups are cut in tiles.
 
 Only hashes pass between these steps. Frequent signatures are reduced before each shuffle and
 joined in a way that Spark can split.
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bipush.llm.arrays import covered
+from bipush.llm.bands import find_bands, search_stretches
 from bipush.llm.compact_windows import (
     BLOCK_STARTS,
     SHINGLE_BYTES,
@@ -45,6 +48,7 @@ from bipush.llm.frames import (
 from bipush.operators.lookups import as_lookup
 
 _VERIFY_BYTES = 1 << 17
+_TILE_STRETCHES = 2048
 
 
 def remove_repeated_passages(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,14 +82,21 @@ def remove_repeated_passages(docs: DataFrame, similarity: Similarity = Similarit
 
 def _repeats_by_document(docs: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    blocks = keep(_blocks(texts, keep(_shared_windows(texts, similarity, keep)), similarity))
+    with workspace(docs.sparkSession, "shared") as keep_briefly:
+        windows = keep_briefly(_shared_windows(texts, similarity, keep_briefly))
+        blocks = keep(_blocks(texts, windows, similarity))
     similar = keep(_similar_passages(blocks, similarity))
-    verbatim = _verbatim_passages(blocks, similar, similarity, keep)
+    verbatim = keep(_verbatim_passages(blocks, similar, similarity, keep))
+    settled = similar.select("document", "block", "first", "end").union(
+        verbatim.select("document", "block", "first_word", F.col("first_word") + 1)
+    )
+    changed = keep(_changed_passages(_stretches(blocks, settled, similarity, keep), similarity))
     offset = F.col("block") * BLOCK_STARTS
     words = F.array(offset + F.col("first_word"), offset + F.col("end_word"))
     return (
         similar.select(verbatim.columns)
         .union(verbatim)
+        .union(changed)
         .groupBy("document")
         .agg(
             F.collect_set(words).alias("words"),
@@ -108,6 +119,7 @@ def _shared_windows(texts: DataFrame, similarity: Similarity, keep: Store) -> Da
     shared = shared.withColumn("document", F.struct("doc_id", "version"))
     origins = shared.groupBy("signature").agg(F.min(F.struct("document", "centre")).alias("origin"))
     window = F.struct(
+        "signature",
         "first",
         "end",
         F.col("origin.document").alias("source"),
@@ -118,9 +130,8 @@ def _shared_windows(texts: DataFrame, similarity: Similarity, keep: Store) -> Da
     return (
         shared.join(as_lookup(origins), "signature")
         .groupBy("document")
-        .agg(F.collect_set(F.struct("signature", window.alias("window"))).alias("found"))
-        .where(F.size("found") >= similarity.min_shared)
-        .select("document", F.col("found.window").alias("windows"))
+        .agg(F.collect_set(window).alias("windows"))
+        .where(F.size("windows") >= similarity.min_shared)
     )
 
 
@@ -130,6 +141,7 @@ def _blocks(texts: DataFrame, windows: DataFrame, similarity: Similarity) -> Dat
     schema = schema_of(
         f"document {key}, block int, shingles binary",
         f"candidates array<struct<{candidate}>>, saturated array<int>",
+        "windows array<struct<signature bigint, is_later boolean, first int, end int>>",
     )
     joined = texts.join(windows, "document").dropDuplicates(["document"])
     return map_batches(joined, partial(join_windows, similarity), schema, "text")
@@ -189,6 +201,51 @@ def _verbatim_passages(
     )
 
 
+def _stretches(
+    blocks: DataFrame, settled: DataFrame, similarity: Similarity, keep: Store
+) -> DataFrame:
+    """The distinct stretches of each band that is open somewhere and lies in several documents."""
+    place, holder = ["document", "block"], F.xxhash64("document")
+    ranges = settled.groupBy(place).agg(F.collect_list(F.struct("first", "end")).alias("settled"))
+    windows = blocks.select(*place, "windows").join(ranges, place, "left")
+    schema = schema_of(*windows.schema[:2], "band bigint, first int, end int, is_open boolean")
+    is_wanted = (F.max("is_open") & (F.min(holder) < F.max(holder))).alias("is_wanted")
+    shingles = _shingles_at("first", F.col("end") - F.col("first"), similarity).alias("shingles")
+    open_at = F.when(F.col("is_open"), F.struct(*place, "first")).alias("open_at")
+    with workspace(blocks.sparkSession, "bands") as keep_briefly:
+        bands = keep_briefly(map_batches(windows, partial(find_bands, similarity), schema))
+        wanted = bands.groupBy("band").agg(is_wanted).where("is_wanted").select("band")
+        return keep(
+            bands.join(keep_briefly(wanted), "band", "left_semi")
+            .join(blocks.select(*place, "shingles"), place)
+            .groupBy("band", shingles, open_at)
+            .agg(F.min("document").alias("document"))
+            .select("band", "document", "open_at.block", "open_at.first", "shingles")
+        )
+
+
+def _changed_passages(stretches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Search each band's stretches. A large band is dealt into tiles, of which every two meet."""
+    sizes = stretches.groupBy("band").agg(F.ceil(F.count("*") / _TILE_STRETCHES).alias("n_tiles"))
+    n_tiles, tile, partner = F.coalesce("n_tiles", F.lit(1)), F.col("tile"), F.col("partner")
+    holder = F.xxhash64("document").alias("holder")
+    stretch = F.struct("document", "block", "first", "shingles", holder)
+    groups = (
+        stretches.join(as_lookup(sizes.where(F.col("n_tiles") > 1)), "band", "left")
+        .withColumn("tile", F.pmod(F.xxhash64(stretch), n_tiles))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        .where((tile != partner) | (n_tiles == 1))
+        .withColumns({"tile": F.least(tile, partner), "partner": F.greatest(tile, partner)})
+        .repartition("band", "tile", "partner")
+        .groupBy("band", "tile", "partner")
+        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+        .select("stretches")
+    )
+    key = stretches.schema["document"].dataType.simpleString()
+    schema = schema_of(f"document {key}, block int, source {key}, first_word int, end_word int")
+    return map_batches(groups, partial(search_stretches, similarity), schema)
+
+
 def _cut_batch(max_gap: int, batch: pa.RecordBatch) -> Columns:
     rows = zip(batch["text"].to_pylist(), batch["words"].to_pylist())
     cut = (_cut(text, np.array(words), max_gap) if words else (text, [], 0) for text, words in rows)

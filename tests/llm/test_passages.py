@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bipush.llm import Similarity, remove_repeated_passages
-from bipush.llm.compact_windows import cartesian_nodes
+from bipush.llm.compact_windows import cartesian_nodes, find_windows
 from tests.llm.corpus import by_id, documents, odd_documents, prose, reworded
 
 PASSAGE = prose(70, "passage")
@@ -71,6 +72,58 @@ def test_no_verbatim_repeat_is_missed_and_only_similar_passages_are_cut(spark):
     assert n_verbatim > 200
 
 
+def fingerprints(text: str, similarity: Similarity) -> list[tuple[list, set, set]]:
+    """Each passage's shingles in order, their set, and its min-hashes."""
+    words, length = text.split(), similarity.passage_shingles
+    shingles = list(zip(*(words[shift:] for shift in range(similarity.shingle_words))))
+    runs = (shingles[start : start + length] for start in range(len(shingles) - length + 1))
+    found = [(run, set(run), set()) for run in runs]
+    batch = pa.record_batch({"doc_id": [0], "version": [0], "text": [text]})
+    windows = find_windows(similarity, batch)
+    for signature, first, end in zip(windows["signature"], windows["first"], windows["end"]):
+        for _, _, signatures in found[first:end]:
+            signatures.add(signature)
+    return found
+
+
+def test_each_version_in_a_chain_is_cut_although_the_oldest_holds_its_min_hashes(spark):
+    oldest = [prose(50, (n, "chain")) for n in range(40)]
+    chains = [(text, reworded(text, 15), reworded(text, 15, 35)) for text in oldest]
+
+    def n_agreeing(*texts: str) -> int:
+        return len(set.intersection(*(fingerprints(text, Similarity())[0][2] for text in texts)))
+
+    texts = [text for chain in chains if n_agreeing(*chain) >= 3 for text in chain]
+    sources = by_id(remove_repeated_passages(documents(spark, texts)), "source_ids")
+    assert sources == [[n - 1] if n % 3 else [] for n in range(len(texts))]
+    assert len(texts) > 30
+
+
+@pytest.mark.parametrize(("min_shared", "tile"), [(2, 2048), (2, 3), (3, 2048)])
+def test_every_similar_passage_with_enough_equal_min_hashes_is_cut(
+    spark, monkeypatch, min_shared, tile
+):
+    monkeypatch.setattr("bipush.llm.passages._TILE_STRETCHES", tile, raising=False)
+    draw, similarity = random.Random(2), Similarity(16, 2, min_shared=min_shared)
+    phrases = [prose(draw.randint(1, 9), n) for n in range(10)]
+    texts = [" ".join(draw.choices(phrases, k=draw.randint(16, 40))) for _ in range(20)]
+    rows = sorted(remove_repeated_passages(documents(spark, texts), similarity).collect())
+
+    earlier = []
+    for text, row in zip(texts, rows):
+        borders = ((text[:start].count(" "), text[:end].count(" ")) for start, end in row.spans)
+        cut = {place for first, last in borders for place in range(first, last + 1)}
+        passages, allowed = fingerprints(text, similarity), set()
+        for start, (run, own, hashes) in enumerate(passages):
+            similar = [old for old in earlier if len(own & old[1]) / len(own | old[1]) >= 0.8]
+            sources = [other for _, other, theirs in similar if len(hashes & theirs) >= min_shared]
+            shared = [[at for at, one in enumerate(run, start) if one in old] for old in sources]
+            assert not shared or any(cut.issuperset(range(at[0], at[-1] + 2)) for at in shared)
+            allowed.update(range(start - 1, start + 17) if similar else ())
+        assert cut <= allowed
+        earlier += passages
+
+
 def test_a_passage_in_most_documents_stays_once(spark):
     texts = [f"{prose(5, n)} {PASSAGE}" for n in range(300)] + ["la " * 5000, "la " * 3000]
     cleaned = by_id(remove_repeated_passages(documents(spark, texts)), "text")
