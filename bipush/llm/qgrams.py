@@ -6,7 +6,8 @@ the shared q-grams in overlapping bands of diagonals therefore loses no occurren
 few bands that reach the bound have to be aligned (Rasmussen, Stoye and Myers, 2006).
 
 An item's passages overlap, but its q-grams are indexed once. Bands are counted for the whole item
-first, and passage by passage only where that count is high enough.
+first, and for each run of neighbouring passages only where that count is high enough. A run's
+passages are aligned only if the part that they all have is within the budget.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ class Tolerance:
     Attributes:
         error_rate: The edits allowed per character of a passage.
         passage_chars: The length of a quote that is a leak, wherever in an item it begins.
-            Passages of this length overlap so closely that a verbatim quote is always within the
-            edits allowed for one. Items are also cut into equal passages of under twice the
-            length: if a whole item is within the rate, so is one of those.
+            Every stretch of this length is a passage, with all its edits left for changes. Items
+            are also cut into equal passages of under twice the length: if a whole item is within
+            the rate, so is one of those.
         min_chars: Shorter items, such as "Yes", are no evidence of a leak and are not sought.
         q: The length of the q-grams.
     """
@@ -72,19 +73,21 @@ class Match(NamedTuple):
 
 
 class PassageIndex:
-    """The q-grams of some items, and the passages that these are cut into."""
+    """The q-grams of some items, and their passages in runs that start one character apart."""
 
     def __init__(self, items: Sequence[str], tolerance: Tolerance):
         self._q = tolerance.q
         self._codes, item_first, item_size = _sought_items(items, tolerance)
-        self._item, self._first, self._length = _cut_passages(item_first, item_size, tolerance)
+        runs = _cut_passages(item_first, item_size, tolerance)
+        self._item, self._first, self._length, self._n_starts = runs
+        self._extent = self._length + self._n_starts - 1
         self._budget = tolerance.edits(self._length)
         self._needed = tolerance.shared_qgrams(self._length)
         self._needed_of_item = np.full(len(items), self._needed.max(initial=0))
         np.minimum.at(self._needed_of_item, self._item, self._needed)
         # A band is two neighbouring strips of diagonals, so it overlaps the next by one strip.
         self._strip = int(self._budget.max(initial=0)) + 1
-        self._reach = int(self._length.max(initial=0)) + self._strip
+        self._reach = int(self._extent.max(initial=0)) + self._strip
 
         item, position = expand_ranges(item_first, item_first + item_size - self._q + 1)
         self._bits = min(len(position).bit_length() + 4, 24)
@@ -99,24 +102,28 @@ class PassageIndex:
         """Every place where passages occur. Those of one item that touch make one match."""
         codes, origin, offsets = _normalized(texts, gap=self._strip)
         found = []
-        for passage, edits, start, end in self._occurrences(codes):
+        for run, _, edits, start, end in self._occurrences(codes):
             inside = origin[start:end][codes[start:end] != _BETWEEN_TEXTS]
             text_no = int(np.searchsorted(offsets, inside[0], "right")) - 1
             first, last = (inside[[0, -1]] - offsets[text_no]).tolist()
-            found.append(Match(text_no, int(self._item[passage]), first, last + 1, edits))
+            found.append(Match(text_no, int(self._item[run]), first, last + 1, edits))
         return _joined(found)
 
-    def _occurrences(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Each passage, edits, start and end; of overlapping alignments of one, the best."""
-        passages, diagonals = self._filter(codes)
+    def _occurrences(self, codes: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """Each passage's run and offset, edits, start and end; of overlapping ones, the best."""
+        runs, diagonals = self._filter(codes)
+        last = self._n_starts[runs] - 1
+        hopeful = self._within_budget(codes, runs, diagonals, last, self._length[runs] - last)[0]
+        band, offsets = expand_ranges(np.zeros_like(hopeful), self._n_starts[runs[hopeful]])
+        runs, diagonals = runs[hopeful[band]], diagonals[hopeful[band]]
+        which, *aligned = self._within_budget(codes, runs, diagonals, offsets, self._length[runs])
+        rows = np.stack([runs[which], offsets[which], *aligned], 1)
         found = []
-        for at in range(0, len(passages), _BANDS_AT_ONCE):
-            some = slice(at, at + _BANDS_AT_ONCE)
-            for passage, edits, start, end in self._align(codes, passages[some], diagonals[some]):
-                if found and found[-1][0] == passage and start + self._strip < found[-1][3]:
-                    found[-1] = min(found[-1], (passage, edits, start, end))
-                else:
-                    found.append((passage, edits, start, end))
+        for run, offset, edits, start, end in rows[np.lexsort((rows[:, 1], rows[:, 0]))].tolist():
+            if found and found[-1][:2] == (run, offset) and start + self._strip < found[-1][4]:
+                found[-1] = min(found[-1], (run, offset, edits, start, end))
+            else:
+                found.append((run, offset, edits, start, end))
         return found
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
@@ -128,7 +135,7 @@ class PassageIndex:
         return hashes >> (32 - self._bits)
 
     def _filter(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and first diagonal of every band with enough shared q-grams."""
+        """The run and first diagonal of every band with enough shared q-grams."""
         slots = self._slots(codes)
         positions = np.flatnonzero(self._is_used.take(slots))
         first, end = self._slot_entries[slots[positions]], self._slot_entries[slots[positions] + 1]
@@ -143,35 +150,49 @@ class PassageIndex:
             of_item = self._entry_item[entry] * n_strips + strip
             full = _full_bands(of_item, self._needed_of_item, n_strips)
             kept = np.flatnonzero(_within_bands(of_item, full))
-            which, passage = self._passages_with(indexed[kept])
-            of_passage = passage * n_strips + strip[kept[which]]
-            bands.append(_full_bands(of_passage, self._needed, n_strips))
-        passages, strips = np.divmod(np.unique(np.concatenate(bands)), n_strips)
-        return passages, strips * self._strip - len(self._codes) + self._first[passages]
-
-    def _passages_with(self, qgrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a q-gram, by its place in ``qgrams``, and a passage that holds it."""
-        nearby = np.searchsorted(self._first, [qgrams - self._reach, qgrams], "right")
-        which, passage = expand_ranges(*nearby)
-        holds = qgrams[which] + self._q <= self._first[passage] + self._length[passage]
-        return which[holds], passage[holds]
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> list:
-        """Align each passage within its band, which is widened by the edit budget on each side.
+            which, run = self._runs_with(indexed[kept])
+            bands.append(_full_bands(run * n_strips + strip[kept[which]], self._needed, n_strips))
+        runs, strips = np.divmod(np.unique(np.concatenate(bands)), n_strips)
+        return runs, strips * self._strip - len(self._codes) + self._first[runs]
 
-        Returns the passage, edits, start and end of those within budget. A cell holds edits times
+    def _runs_with(self, qgrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a q-gram, by its place in ``qgrams``, and a run that holds it."""
+        nearby = np.searchsorted(self._first, [qgrams - self._reach, qgrams], "right")
+        which, run = expand_ranges(*nearby)
+        holds = qgrams[which] + self._q <= self._first[run] + self._extent[run]
+        return which[holds], run[holds]
+
+    def _within_budget(self, codes: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+        """What ``_align`` gives for any number of ``parts``, in bounded memory."""
+        found = [np.empty((4, 0), np.int64)]
+        for at in range(0, len(parts[0]), _BANDS_AT_ONCE):
+            found.append(self._align(codes, *(part[at : at + _BANDS_AT_ONCE] for part in parts)))
+            found[-1][0] += at
+        return np.hstack(found)
+
+    def _align(
+        self,
+        codes: np.ndarray,
+        runs: np.ndarray,
+        diagonals: np.ndarray,
+        offsets: np.ndarray,
+        length: np.ndarray,
+    ) -> np.ndarray:
+        """Align a part of each run within its band, widened by the edit budget on each side.
+
+        Returns the place, edits, start and end of those within budget. A cell holds edits times
         the width plus the diagonal where its path began, so one minimum finds both. Edits never
         fall from row to row, so a band is given up once all its cells are over budget.
         """
-        width, length = 4 * self._strip, self._length[passages]
-        base, too_many = diagonals - self._strip, (self._budget[passages] + 1) * width
+        width, budget, firsts = 4 * self._strip, self._budget[runs], self._first[runs] + offsets
+        base, too_many = diagonals + offsets - self._strip, (budget + 1) * width
         columns = np.arange(width, dtype=np.int32)
-        cells, skipping = np.tile(columns, (len(passages), 1)), columns * width
-        last_cells, alive = cells + too_many[:, None], np.arange(len(passages))
+        cells, skipping = np.tile(columns, (len(runs), 1)), columns * width
+        last_cells, alive = cells + too_many[:, None], np.arange(len(runs))
         for top in range(0, length.max(), _ROWS_AT_ONCE):
             steps = top + np.arange(_ROWS_AT_ONCE + width)
             text = codes.take(base[alive, None] + steps, mode="clip")
-            first, rows_left = self._first[passages[alive]] + top, length[alive] - top
+            first, rows_left = firsts[alive] + top, length[alive] - top
             for row in range(min(_ROWS_AT_ONCE, rows_left.max(initial=0))):
                 letter = self._codes.take(first + row, mode="clip")[:, None]
                 below = cells + (text[:, row : row + width] != letter) * np.int32(width)
@@ -183,7 +204,7 @@ class PassageIndex:
             alive, cells = alive[goes_on], cells[goes_on]
         edits, began = np.divmod(last_cells.min(axis=1), width)
         start, end = np.maximum(base + began, 0), base + length + last_cells.argmin(axis=1)
-        return np.stack([passages, edits, start, end], 1)[edits <= self._budget[passages]].tolist()
+        return np.stack([np.arange(len(runs)), edits, start, end])[:, edits <= budget]
 
 
 def _full_bands(hits: np.ndarray, needed: np.ndarray, n_strips: int) -> np.ndarray:
@@ -241,16 +262,17 @@ def _sought_items(items: Sequence[str], tolerance: Tolerance) -> tuple[np.ndarra
 
 
 def _cut_passages(first: np.ndarray, size: np.ndarray, tolerance: Tolerance) -> np.ndarray:
-    """Three rows with the item, start and length of each passage, in that order."""
+    """Four rows: each run's item, first start, passage length and number of starts, in order."""
     chars = tolerance.passage_chars
     count = np.maximum(size // chars, 1) * (size > 0)
     item, number = expand_ranges(np.zeros_like(count), count)
     start, stop = (size[item] * place // count[item] for place in (number, number + 1))
-    equal = np.stack([item, first[item] + start, stop - start])
+    equal = np.stack([item, first[item] + start, stop - start, np.ones_like(item)])
 
-    step = 2 * tolerance.edits(np.int64(chars)) + 1
-    count = (1 - (chars - size) // step) * (size > chars)
+    step = chars // 3 + 1
+    count = ((size - chars) // step + 1) * (size > chars)
     item, number = expand_ranges(np.zeros_like(count), count)
-    start = np.minimum(number * step, size[item] - chars)
-    overlapping = np.stack([item, first[item] + start, np.full_like(item, chars)])
+    start = number * step
+    n_starts = np.minimum(step, size[item] - chars + 1 - start)
+    overlapping = np.stack([item, first[item] + start, np.full_like(item, chars), n_starts])
     return np.ascontiguousarray(np.unique(np.hstack([equal, overlapping]), axis=1))

@@ -65,10 +65,23 @@ def test_a_quote_of_a_passage_s_length_is_found_wherever_it_begins(size):
     assert not index.search([quote[:80] for quote in quotes])
 
 
+@pytest.mark.parametrize("n_typos", [10, 11])
+def test_a_quote_has_the_whole_edit_budget_wherever_it_begins(n_typos):
+    item = prose(80, "typos").replace(" ", "")[:333]
+    # The typos are made up for the test.
+    typos = range(4, 9 * n_typos, 9)
+    quotes = [
+        "".join("0" if at in typos else item[start + at] for at in range(100))
+        for start in range(len(item) - 99)
+    ]
+    found = [(m.text_no, m.edits) for m in PassageIndex([item], Tolerance()).search(quotes)]
+    assert found == [(n, 10) for n in range(len(quotes)) if n_typos == 10]
+
+
 def test_changed_quotes_are_found_exactly_if_full_alignment_finds_a_passage():
     draw, tolerance = random.Random(0), Tolerance(passage_chars=40)
     item = "".join(draw.choices("abc", k=100))
-    passages = [item[:50], item[50:], *(item[at : at + 40] for at in [*range(0, 60, 9), 60])]
+    passages = [item[:50], item[50:], *(item[at : at + 40] for at in range(61))]
     quotes = (item[draw.randint(0, 60) :][: draw.randint(35, 70)] for _ in range(60))
     texts = [mistyped(quote, draw.randint(0, 12), draw) for quote in quotes]
     expected = {
