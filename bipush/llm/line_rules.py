@@ -29,6 +29,8 @@ class LineLimits:
         min_words: The fewest words that a document may have, before and after the removal.
         min_kept_share: The least share of its words that must be left.
         max_repeat_percent: The most words, in percent, that may lie in repeated 5-word runs.
+        always_above: A line that more of its host's documents have is removed whatever its share,
+            so that the limit doesn't keep growing with the host.
     """
 
     max_documents: int = 3
@@ -36,6 +38,7 @@ class LineLimits:
     min_words: int = 10
     min_kept_share: float = 0.2
     max_repeat_percent: int = 20
+    always_above: int = 100
 
 
 def apply_line_rules(
@@ -113,12 +116,13 @@ def _frequent_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
         first_lines = lines.where(F.col("position") == 0)
         hosts = first_lines.groupBy("host").agg(n_documents.alias("of_host"))
         lines = lines.where(F.col("n_words") > 0)
+        allowed = F.least(limits.max_share * F.col("of_host"), F.lit(limits.always_above))
         frequent = (
             lines.groupBy("host", "line")
             .agg(n_documents.alias("of_line"))
-            .where(F.col("of_line") > limits.max_documents)
+            .where(F.col("of_line") > min(limits.max_documents, limits.always_above))
             .join(as_lookup(hosts), "host")
-            .where(F.col("of_line") > limits.max_share * F.col("of_host"))
+            .where(F.col("of_line") > allowed)
         )
         n_words = F.aggregate("found.n_words", F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
         return store(

@@ -41,6 +41,17 @@ def test_lines_go_where_too_many_documents_of_the_host_have_them(spark):
     assert by_id(lenient, "n_removed_lines") == [0] * len(cases)
 
 
+def test_a_line_in_many_documents_goes_however_large_the_host_is(spark):
+    n = F.col("id")
+    own = F.translate(n.cast("string"), "0123456789", "abcdefghij")
+    stock = F.when(n < 101, "above the limit").when(n < 201, "at the limit")
+    docs = spark.range(60_000).withColumns(
+        {"text": F.concat_ws("\n", own, stock), "source": F.lit("large")}
+    )
+    shortened = apply_line_rules(docs).where("n_removed_lines > 0").select("id")
+    assert sorted(row.id for row in shortened.collect()) == list(range(101))
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     docs = odd_documents(spark, prose(30, 0))
     judged = apply_line_rules(docs, host="a.b")
