@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -244,28 +245,68 @@ def align(page: Sequence[Node], pivot: Sequence[Node]) -> dict[int, int]:
     """Map a page's nodes to a pivot page's, by simple tree matching (Yang, 1991).
 
     Nodes match if their labels and their parents do, and children keep their order. The best
-    matching has the most nodes, those with equal text counting double. A very long list of
-    children is aligned at both ends, where a template would be; its middle is left unmatched.
+    matching has the most nodes, those with equal text counting double.
+
+    That takes quadratic time, so in a very long list the children with texts in common are paired
+    first, wherever they stand. The others are aligned at both ends, and then paired by label.
     """
-    ends = _ALIGNED_AT_EACH_END
-    own, other = (
-        [some[:ends] + some[ends:][-ends:] for some in children_of(tree)]
-        for tree in (page, pivot)
-    )
+    ends, own, other = _ALIGNED_AT_EACH_END, children_of(page), children_of(pivot)
 
     def match(node: int, twin: int) -> tuple[int, tuple]:
-        """The best score of two subtrees, and its pairs as nested tuples."""
-        row = [(0, ())] * (len(other[twin]) + 1)
-        for child in own[node]:
+        """The score of two subtrees, and their pairs."""
+        is_long = len(own[node]) > 2 * ends or len(other[twin]) > 2 * ends
+        score, pairs = (match_many if is_long else match_in_order)(own[node], other[twin])
+        same_text = bool(page[node].text) and page[node].text == pivot[twin].text
+        return score + 1 + same_text, ((node, twin), *pairs)
+
+    def match_in_order(children: list[int], partners: list[int]) -> tuple[int, tuple]:
+        row = [(0, ())] * (len(partners) + 1)
+        for child in children:
             above, row, label = row, [(0, ())], page[child].label
-            for column, partner in enumerate(other[twin]):
+            for column, partner in enumerate(partners):
                 best = row[-1] if row[-1][0] > above[column + 1][0] else above[column + 1]
                 if label == pivot[partner].label:
                     score, pairs = match(child, partner)
                     if above[column][0] + score > best[0]:
                         best = above[column][0] + score, above[column][1] + pairs
                 row.append(best)
-        same_text = bool(page[node].text) and page[node].text == pivot[twin].text
-        return row[-1][0] + 1 + same_text, ((node, twin), *row[-1][1])
+        return row[-1]
+
+    def match_many(children: list[int], partners: list[int]) -> tuple[int, tuple]:
+        matches, single, free = [], set(children), set(partners)
+
+        def add(score: int, pairs: tuple) -> None:
+            matches.append((score, pairs))
+            single.difference_update(node for node, _ in pairs)
+            free.difference_update(twin for _, twin in pairs)
+
+        def pair_by(keys: Callable[[Sequence[Node], int], list]) -> None:
+            """Give each child the first free partner with the rarest of its keys."""
+            holders = defaultdict(deque)
+            for partner in sorted(free):
+                for key in keys(pivot, partner):
+                    holders[pivot[partner].label, key].append(partner)
+            for child in sorted(single):
+                queues = [holders[page[child].label, key] for key in keys(page, child)]
+                for queue in queues:
+                    while queue and queue[0] not in free:
+                        queue.popleft()
+                if rarest := min(filter(None, queues), key=len, default=None):
+                    add(*match(child, rarest[0]))
+
+        pair_by(lambda tree, node: [tuple(_texts_within(tree, node))])
+        pair_by(_texts_within)
+        outer = (some[:ends] + some[ends:][-ends:] for some in map(sorted, (single, free)))
+        add(*match_in_order(*outer))
+        pair_by(lambda tree, node: [None])
+        return sum(score for score, _ in matches), tuple(p for _, pairs in matches for p in pairs)
 
     return dict(match(0, 0)[1])
+
+
+def _texts_within(nodes: Sequence[Node], top: int) -> list[tuple[str, str]]:
+    """The label and text of each leaf of a subtree."""
+    end = top + 1
+    while end < len(nodes) and nodes[end].parent >= top:
+        end += 1
+    return [(node.label, node.text) for node in nodes[top:end] if node.text]

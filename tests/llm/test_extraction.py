@@ -57,6 +57,25 @@ def test_matching_keeps_order_and_prefers_equal_text():
     assert pairs["same"] == "same" and "t" not in pairs and "z" not in pairs.values()
 
 
+def test_matching_reaches_every_child_of_a_long_list():
+    def tree(seed: str, place: int) -> list[dom.Node]:
+        boxes = [[prose(3, (seed, n)), prose(3, (n, seed))] for n in range(200)]
+        boxes[place][1] = "same"
+        return dom.parse("".join(f"<div>{paragraphs(box)}</div>" for box in boxes))
+
+    page, pivot = tree("page", 20), tree("pivot", 110)
+    twins = dom.align(page, pivot)
+    assert sorted(twins) == sorted(twins.values()) == list(range(len(page)))
+    assert {page[one].text: pivot[other].text for one, other in twins.items()}["same"] == "same"
+
+
+def test_a_stock_paragraph_amid_very_many_is_template(spark):
+    bodies = [[prose(8, (n, part)) for part in range(150 + 9 * n)] for n in range(6)]
+    blocks = [[*b[: 60 + 7 * n], "Support us.", *b[60 + 7 * n :]] for n, b in enumerate(bodies)]
+    pages = [(f"https://a.example/{n}", paragraphs(some)) for n, some in enumerate(blocks)]
+    assert extracted(spark, pages) == ["\n".join(body) for body in bodies]
+
+
 def test_templates_that_no_markup_gives_away_are_learnt_per_host_and_layout(spark):
     about, plea, pages, expected = prose(300, "about"), "Please support us.", [], []
     for n in range(8):
