@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+import pickle
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bipush.llm.arrays import in_blocks
@@ -23,8 +24,13 @@ from bipush.llm.frames import (
     whole_text,
 )
 from bipush.llm.qgrams import PassageIndex, Tolerance
+from bipush.shipping import ship_package
+from bipush.storage import Folder, temporary_folder
 
 BLOCK_CHARS = 2_000_000
+# Tasks get a little less than a block, so that an uneven share seldom costs one more scan.
+_BLOCK_FILL = 0.95
+_INDEX_FILE = "index.zst"
 
 
 class _Block(NamedTuple):
@@ -32,6 +38,17 @@ class _Block(NamedTuple):
     index: PassageIndex
 
 
+@dataclass
+class _StoredBlock:
+    """A block in the shared folder, which each scanning task reads once."""
+
+    folder: Folder
+
+    @cached_property
+    def value(self) -> _Block:
+        return pickle.loads(self.folder.read(_INDEX_FILE))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -41,7 +58,7 @@ def find_leaks(
     """Search every whole ``text`` for the items of ``benchmark`` (``item_id``, ``text``).
 
     Case, punctuation and spacing are ignored. The benchmark is indexed in blocks of about
-    ``block_chars`` characters, which bounds what is broadcast; each block costs one scan of the
+    ``block_chars`` characters, which bounds what a task holds; each block costs one scan of the
     corpus, and no text is shuffled.
 
     Returns one row per input row: ``doc_id``, ``contaminated``, the distinct ``item_ids`` and the
@@ -55,7 +72,6 @@ def find_leaks(
     matches = []
     for block in _blocks(benchmark, tolerance, block_chars):
         matches.append(store(map_batches(texts, partial(_matches, block), schema, "text")))
-        block.unpersist()
     span = F.struct("start", "end", "item_id", "edits")
     per_document = (
         reduce(DataFrame.union, matches)
@@ -90,15 +106,27 @@ def drop_contaminated(
     return docs
 
 
-def _blocks(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Iterator[Broadcast]:
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    for some in in_blocks(items.toLocalIterator(prefetchPartitions=True), block_chars):
+def _blocks(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> list[_StoredBlock]:
+    """Have tasks index the items and store the blocks. An empty benchmark gives one empty block."""
+    indexes = temporary_folder(benchmark.sparkSession, "indexes")
+
+    def stored(some: list[Row]) -> _StoredBlock:
         index = PassageIndex([item.text for item in some], tolerance)
-        block = _Block([item.item_id for item in some], index)
-        yield benchmark.sparkSession.sparkContext.broadcast(block)
+        block, folder = _Block([item.item_id for item in some], index), indexes.new_child("block")
+        folder.write(_INDEX_FILE, pickle.dumps(block), compression="zstd")
+        return _StoredBlock(folder)
+
+    def build(share: Iterable[Row]) -> Iterator[_StoredBlock]:
+        return (stored(some) for some in in_blocks(share, block_chars) if some)
+
+    ship_package(benchmark.sparkSession)
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    n_chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    shares = items.repartition(int(n_chars / (_BLOCK_FILL * block_chars)) + 1)
+    return shares.rdd.mapPartitions(build).collect() or [stored([])]
 
 
-def _matches(block: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _matches(block: _StoredBlock, batch: pa.RecordBatch) -> Columns:
     matches = block.value.index.search(batch["text"].to_pylist())
     rows = pa.array([match.text_no for match in matches], pa.int64())
     return {
@@ -110,6 +138,6 @@ def _matches(block: Broadcast, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _are_clean(block: Broadcast, texts: list[str]) -> np.ndarray:
+def _are_clean(block: _StoredBlock, texts: list[str]) -> np.ndarray:
     leaking = [match.text_no for match in block.value.index.search(texts)]
     return ~np.isin(np.arange(len(texts)), leaking)

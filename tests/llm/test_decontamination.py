@@ -127,6 +127,14 @@ def test_changed_and_partial_items_are_found_in_any_number_of_blocks(spark):
     assert (texts[0][span.start : span.end], span.edits) == (ITEM, 0)
 
 
+def test_items_are_indexed_where_they_lie(spark, monkeypatch):
+    docs, items = documents(spark, [ITEM, prose(20, 0)]), local_table(spark, [(7, ITEM)], ITEMS)
+    assert by_id(find_leaks(docs, items.limit(0)), "item_ids") == [[], []]
+    # Tasks run in processes of their own, which this doesn't reach.
+    monkeypatch.setattr(PassageIndex, "__init__", lambda *_: pytest.fail("not built in a task"))
+    assert by_id(find_leaks(docs, items), "item_ids") == [[7], []]
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     docs, items = odd_documents(spark, ITEM), local_table(spark, [(None, ITEM)] * 2, ITEMS)
     assert by_id(find_leaks(docs, items), "contaminated") == [True, *[False] * 4, *[True] * 3]
