@@ -7,6 +7,7 @@ from itertools import pairwise, repeat
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 # The seed of Spark's own xxhash64, so that a query can reproduce a shingle's hash.
@@ -55,6 +56,46 @@ def covered(first: np.ndarray, end: np.ndarray, depth: int = 1) -> tuple[np.ndar
     return opened[closed > opened], closed[closed > opened]
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it. The first does."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
+
+
+def sort_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 32-bit values in order, and where each stood. Equal ones keep their order."""
+    keys = np.sort(values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64))
+    return keys >> 32, (keys & 0xFFFFFFFF).view(np.int64)
+
+
+def repeat_gaps(in_order: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """From ``sort_with_places``, how far back each place's value last stood, up to ``length``."""
+    gaps, again = np.full(len(places), length), np.flatnonzero(~changes(in_order))
+    gaps[places[again]] = np.minimum(places[again] - places[again - 1], length)
+    return gaps
+
+
+def distinct_counts(gaps: np.ndarray, is_counted: np.ndarray | None = None) -> np.ndarray:
+    """From ``repeat_gaps``, the distinct values among the ``length`` that begin at each place."""
+    ends = (np.arange(len(gaps)) if is_counted is None else np.flatnonzero(is_counted)) + 1
+    steps = np.bincount(np.maximum(ends - gaps[ends - 1], 0), minlength=len(gaps) + 1)
+    steps[ends] -= 1
+    return np.cumsum(steps[:-1])
+
+
+def pack_records(records: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The records between each two borders as bytes, which Spark moves without looking inside."""
+    return pa.array([records[low:high].tobytes() for low, high in pairwise(borders)], pa.binary())
+
+
+def unpack_records(packs: pa.Array, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each record that ``pack_records`` packed, and the records."""
+    parts = packs.to_pylist()
+    sizes = np.fromiter(map(len, parts), np.int64) // record.itemsize
+    return np.repeat(np.arange(len(parts)), sizes), np.frombuffer(b"".join(parts), record)
+
+
 def even_cuts(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Ranges of consecutive items whose sizes exceed ``limit`` by at most their last item."""
     part = offsets_of(sizes)[:-1] // limit

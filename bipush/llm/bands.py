@@ -15,23 +15,37 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from bipush.llm.arrays import covered, expand_ranges, offsets_of
-from bipush.llm.compact_windows import SHINGLE_BYTES, Similarity, jaccard
+from bipush.llm.arrays import (
+    changes,
+    covered,
+    distinct_counts,
+    even_cuts,
+    expand_ranges,
+    offsets_of,
+    repeat_gaps,
+    sort_with_places,
+    unpack_records,
+)
+from bipush.llm.compact_windows import BLOCK_WINDOW, Similarity
 from bipush.llm.frames import Columns
 
 # Puts values of different groups far apart on one axis, so that one sort serves them all.
 _GROUP = 1 << 32
 _AT_ONCE = 2048
+_BITMAP_BITS = 512
+# Groups share an index up to so many stretches, which keeps it within the processor's cache.
+_INDEX_STRETCHES = 1024
 # Keeps rounding from making a filter stricter than the threshold.
 _SLACK = 1e-9
 
 
 def find_bands(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     """Each ``band`` of a block's ``windows``, with its starts, cut where ``settled`` ones begin."""
-    window, (first, end) = batch["windows"].flatten(), _ranges(batch["windows"])
+    row, window = unpack_records(batch["windows"], BLOCK_WINDOW)
+    first, end = (row * _GROUP + window[name] for name in ("first", "end"))
     order = np.argsort(first, kind="stable")
-    first, end, signature = first[order], end[order], window.field("signature").to_numpy()[order]
-    is_later = window.field("is_later").to_numpy(zero_copy_only=False)[order]
+    first, end = first[order], end[order]
+    signature, is_later = window["signature"][order], window["is_later"][order]
 
     last, band, stop, all_later = np.arange(len(first)), signature, end, is_later
     for _ in range(similarity.min_shared - 1):
@@ -45,7 +59,7 @@ def find_bands(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     borders = np.concatenate([[0], settled, [len(batch) * _GROUP]])
     row, start = np.divmod(np.maximum(first[last[which]], borders[piece]), _GROUP)
     return {
-        **{name: batch[name].take(row) for name in ("document", "block")},
+        **{name: batch[name].take(row) for name in ("doc_id", "version", "block_id")},
         "band": band[which],
         "first": start,
         "end": np.minimum(stop[which], borders[piece + 1]) % _GROUP,
@@ -61,9 +75,14 @@ def search_stretches(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     the source doesn't have.
     """
     stretch = batch["stretches"].flatten()
-    index = _ShingleIndex(batch["stretches"], similarity)
+    offsets = offsets_of(batch["stretches"].value_lengths().to_numpy())
     is_open = stretch.field("first").is_valid().to_numpy(zero_copy_only=False)
-    found = [np.empty((4, 0), np.int64), *index.search(np.flatnonzero(is_open))]
+    found = [np.empty((4, 0), np.int64)]
+    for low, high in even_cuts(np.diff(offsets), _INDEX_STRETCHES):
+        index = _ShingleIndex(batch["stretches"][low:high], similarity)
+        for matches in index.search(np.flatnonzero(is_open[offsets[low] : offsets[high]])):
+            matches[:2] += offsets[low]
+            found.append(matches)
     seeker, source, first, end = np.hstack(found)
     pairs, pair = np.unique(seeker * _GROUP + source, return_inverse=True)
     first, end = covered(pair * _GROUP + first, pair * _GROUP + end)
@@ -82,34 +101,47 @@ class _ShingleIndex:
 
     Passages that share only a stock sentence are many, so they are not compared pair by pair. A
     similar passage must have one of the few rarest shingles, and only those are looked up. This
-    prefix filter loses nothing (Xiao, Wang, Lin and Yu, 2008).
+    prefix filter loses nothing (Xiao, Wang, Lin and Yu, 2008). Neither do the bitmaps that then
+    rule out most holders: a bit which only the passage sets is a shingle that the holder lacks.
     """
 
     def __init__(self, groups: pa.ListArray, similarity: Similarity):
         self._similarity, self._length = similarity, similarity.passage_shingles
-        stretch, group = groups.flatten(), groups.value_parent_indices().to_numpy().astype(np.int64)
+        stretch = groups.flatten()
+        group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
         holder = stretch.field("holder").to_numpy()
         is_next = (holder != np.roll(holder, 1)) | (group != np.roll(group, 1))
         self._first_of_document = np.maximum.accumulate(np.arange(len(group)) * is_next)
 
-        parts = stretch.field("shingles").to_pylist()
-        self._offsets = offsets_of([len(part) // SHINGLE_BYTES for part in parts])
-        self._owner = np.repeat(np.arange(len(parts)), np.diff(self._offsets))
-        keys = group[self._owner] * _GROUP + np.frombuffer(b"".join(parts), np.uint32)
-        _, debuts, number, counts = np.unique(
-            keys, return_index=True, return_inverse=True, return_counts=True
-        )
-        self._n_debuts = offsets_of(np.bincount(debuts, minlength=len(keys)))
-        rarity = np.empty_like(counts)
-        rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-        self._shingles = rarity[number]
-        self._passages = sliding_window_view(self._shingles.astype(np.int32), self._length)
-
-        held = np.sort(self._shingles * _GROUP + self._owner)
-        shingle, owner = np.divmod(held[np.diff(held, prepend=-1) > 0], _GROUP)
+        self._owner, hashes = unpack_records(stretch.field("shingles"), np.dtype(np.uint32))
+        self._offsets = offsets_of(np.bincount(self._owner))
+        hashes, places = sort_with_places(hashes)
+        owner = self._owner[places]
+        is_debut = changes(hashes) | changes(group[owner])
+        number = np.cumsum(is_debut) - 1
+        counts = np.bincount(number)
+        self._n_single = np.count_nonzero(counts == 1)
+        self._by_rarity = np.argsort(counts.astype(np.min_scalar_type(counts.max())), kind="stable")
+        rarity = np.empty(len(counts), np.int32)
+        rarity[self._by_rarity] = np.arange(len(counts))
+        self._shingles = np.empty(len(places), np.int32)
+        self._shingles[places] = rarity[number]
+        self._passages = sliding_window_view(self._shingles, self._length)
+        self._bitmaps = _bitmaps(self._owner, self._shingles, len(group))
+
+        self._gaps = repeat_gaps(hashes, places, self._length)
+        self._sizes = distinct_counts(self._gaps)
+        starts = np.stack([self._offsets[:-1], self._offsets[1:] - self._length + 1], 1).ravel()
+        self._least_size = np.minimum.reduceat(np.append(self._sizes, 0), starts)[::2]
+        is_known = np.empty(len(places), bool)
+        is_known[places] = owner[is_debut][number] < self._first_of_document[owner]
+        self._n_known = distinct_counts(self._gaps, is_known)
+
+        is_entry = is_debut | changes(owner)
+        number, owner = number[is_entry], owner[is_entry]
         # No passage of a stretch has fewer distinct shingles than this.
-        self._fewest = np.maximum(self._length - np.diff(self._offsets) + np.bincount(owner), 1)
-        entries = shingle * _GROUP + self._fewest[owner]
+        fewest = np.maximum(self._length - np.diff(self._offsets) + np.bincount(owner), 1)
+        entries = number * _GROUP + fewest[owner]
         order = np.argsort(entries, kind="stable")
         self._entries, self._entry_owner = entries[order], owner[order]
 
@@ -117,8 +149,8 @@ class _ShingleIndex:
         """Four rows: a stretch, a source of one of its passages, and the first and end word."""
         length, offsets = self._length, self._offsets
         starts = expand_ranges(offsets[seekers], offsets[seekers + 1] - length + 1)[1]
-        n_new = self._n_debuts[starts + length] - self._n_debuts[starts]
-        starts = starts[n_new <= (1 - self._similarity.threshold) * length + _SLACK]
+        needed = self._similarity.threshold * self._sizes[starts] - _SLACK
+        starts = starts[self._n_known[starts] >= needed]
         for at in range(0, len(starts), _AT_ONCE):
             for own, other in self._sources(starts[at : at + _AT_ONCE]):
                 is_shared = (self._passages[own, :, None] == self._passages[other, None]).any(2)
@@ -134,22 +166,25 @@ class _ShingleIndex:
         size = is_distinct.sum(axis=1, keepdims=True)
         # The most that a passage can have in common with one that lacks all its rarer shingles.
         most = size - is_distinct.cumsum(axis=1) + 1
-        passage, column = np.nonzero(is_distinct & (most + _SLACK >= threshold * size))
-        largest = (most / threshold + most - size + _SLACK).astype(np.int64)[passage, column]
-        key = own[passage, column].astype(np.int64) * _GROUP
+        is_prefix = is_distinct & (most >= np.ceil(threshold * size - _SLACK).astype(np.int64))
+        passage, column = np.nonzero(is_prefix & (own >= self._n_single))
+        most = most[passage, column]
+        largest = (most / threshold + most - size[passage, 0] + _SLACK).astype(np.int64)
+        key = self._by_rarity[own[passage, column]] * _GROUP
         low, high = np.searchsorted(self._entries, [key, key + largest + 1])
         members = (np.arange(len(starts))[:, None] * _GROUP + own).ravel()
+        bitmaps = _bitmaps(np.arange(len(starts))[:, None], own, len(starts))
         is_found, width = np.zeros(len(starts), bool), 1
         while len(passage):
             probe, entry = expand_ranges(low, np.minimum(low + width, high))
             seeker, holder = passage[probe], self._entry_owner[entry]
             is_earlier = holder < self._first_of_document[self._owner[starts[seeker]]]
-            pairs = np.unique((seeker * _GROUP + holder)[is_earlier])
+            pairs = np.sort((seeker * _GROUP + holder)[is_earlier])
+            pairs = self._plausible(pairs[changes(pairs)], bitmaps, size[:, 0])
             for at in range(0, len(pairs), _AT_ONCE):
-                seeker, other = self._overlapping(pairs[at : at + _AT_ONCE], members, size[:, 0])
-                score = jaccard(own[seeker], self._passages[other])
+                seeker, other, score = self._similar(pairs[at : at + _AT_ONCE], members, size[:, 0])
                 best = np.lexsort((-score, self._owner[other], seeker))
-                best = best[(score[best] >= threshold) & ~is_found[seeker[best]]]
+                best = best[~is_found[seeker[best]]]
                 best = best[np.diff(seeker[best], prepend=-1) > 0]
                 is_found[seeker[best]] = True
                 yield starts[seeker[best]], other[best]
@@ -157,18 +192,33 @@ class _ShingleIndex:
             passage, low, high = passage[goes_on], low[goes_on] + width, high[goes_on]
             width = min(2 * width, 64)
 
-    def _overlapping(
+    def _plausible(self, pairs: np.ndarray, bitmaps: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Those pairs of a passage and a stretch whose bitmaps allow for enough common shingles."""
+        seeker, holder = np.divmod(pairs, _GROUP)
+        lacking = np.bitwise_count(bitmaps[seeker] & ~self._bitmaps[holder]).sum(1, dtype=np.int64)
+        least_union = np.maximum(size[seeker], self._least_size[holder] + lacking)
+        return pairs[size[seeker] - lacking + _SLACK >= self._similarity.threshold * least_union]
+
+    def _similar(
         self, pairs: np.ndarray, members: np.ndarray, size: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For pairs of a passage and a stretch, the starts with enough of the former's shingles."""
-        (seeker, holder), threshold = np.divmod(pairs, _GROUP), self._similarity.threshold
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For pairs of a passage and a stretch, the similar starts and their exact similarity."""
+        seeker, holder = np.divmod(pairs, _GROUP)
         pair, place = expand_ranges(self._offsets[holder], self._offsets[holder + 1])
         sought = seeker[pair] * _GROUP + self._shingles[place]
-        hits = offsets_of(members.take(np.searchsorted(members, sought), mode="clip") == sought)
-        needed = (size[seeker] + self._fewest[holder]) * threshold / (1 + threshold) - _SLACK
+        is_hit = members.take(np.searchsorted(members, sought), mode="clip") == sought
         at = np.flatnonzero(place + self._length <= self._offsets[holder + 1][pair])
-        at = at[hits[at + self._length] - hits[at] >= needed[pair[at]]]
-        return seeker[pair[at]], place[at]
+        n_common = distinct_counts(self._gaps[place], is_hit)[at]
+        seeker, other = seeker[pair[at]], place[at]
+        score = n_common / (size[seeker] + self._sizes[other] - n_common)
+        is_similar = score >= self._similarity.threshold
+        return seeker[is_similar], other[is_similar], score[is_similar]
+
+
+def _bitmaps(row: np.ndarray, shingles: np.ndarray, n_rows: int) -> np.ndarray:
+    bits = np.zeros((n_rows, _BITMAP_BITS), bool)
+    bits[row, shingles % _BITMAP_BITS] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
 
 
 def _ranges(lists: pa.ListArray) -> tuple[np.ndarray, ...]:

@@ -19,12 +19,26 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from bipush.llm.arrays import ascii_words, covered, expand_ranges, offsets_of, remix
+from bipush.llm.arrays import (
+    ascii_words,
+    changes,
+    covered,
+    expand_ranges,
+    offsets_of,
+    pack_records,
+    remix,
+    unpack_records,
+)
 from bipush.llm.frames import Columns
 
 # Candidate passages travel in blocks of so many starts, as 32-bit shingle hashes.
 BLOCK_STARTS = 128
 SHINGLE_BYTES = 4
+# A window ``is_later`` if its origin lies in another document: number ``source`` of the text's
+# sources, ``shift`` words further on. Within a block, starts are counted from the block's first.
+_WINDOW = [("signature", "<i8"), ("is_later", "?")]
+SHARED_WINDOW = np.dtype(_WINDOW + [(name, "<i4") for name in ("first", "end", "source", "shift")])
+BLOCK_WINDOW = np.dtype(_WINDOW + [("first", "u1"), ("end", "u1")])
 # A tree spans at most so many starts, which bounds its depth on any text.
 _TREE_STARTS = 1024
 # Puts ranges of different groups far apart on one axis, so that one sweep serves them all.
@@ -66,7 +80,7 @@ def cartesian_nodes(
     such a chain is found in one step.
     """
     keys = np.append(ranks >> 32 << 32 | np.arange(len(ranks), dtype=np.uint64), np.uint64(0))
-    in_order = np.sort(keys[:-1])
+    in_order = np.sort(keys[:-1][_may_be_node(keys >> 32, min_size)[:-1]])
     borders, levels = np.stack([left, right], 1), [np.empty((3, 0), np.int64)]
     while len(borders := borders[borders[:, 1] - borders[:, 0] >= min_size]):
         least = np.minimum.reduceat(keys, borders.ravel())[::2]
@@ -82,7 +96,7 @@ def cartesian_nodes(
 
 
 def find_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
-    """Each window's ``signature``, its ``centre`` and the starts from ``first`` to ``end``."""
+    """Each window's ``row``, ``signature``, ``centre`` and the starts from ``first`` to ``end``."""
     shingles, offsets = _shingles(similarity, batch)
     length = similarity.passage_shingles
     n_trees = -((length - 1 - np.diff(offsets)) // _TREE_STARTS)
@@ -94,18 +108,58 @@ def find_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
         ranks = remix(shingles, seed)
         nodes.append(cartesian_nodes(ranks, tree_left, tree_right, length))
         signatures.append(ranks[nodes[-1][1]])
-    left, centre, right = np.hstack(nodes)
+    order = np.argsort(np.hstack(nodes)[1])
+    left, centre, right = np.hstack(nodes)[:, order]
     row = np.searchsorted(offsets, centre, "right") - 1
     return {
+        "row": row,
         "doc_id": batch["doc_id"].take(row),
         "version": batch["version"].take(row),
-        "signature": np.concatenate(signatures).view(np.int64),
+        "signature": np.concatenate(signatures).view(np.int64)[order],
         "centre": centre - offsets[row],
         "first": np.maximum(left, centre - length + 1) - offsets[row],
         "end": np.minimum(centre, right - length) + 1 - offsets[row],
     }
 
 
+def numbered_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
+    """``find_windows``, each with the ``text_no`` of its row."""
+    windows = find_windows(similarity, batch)
+    return {**windows, "text_no": batch["text_no"].take(windows["row"])}
+
+
+def gather_windows(similarity: Similarity, shared: pa.RecordBatch) -> Columns:
+    """Per text with enough shared windows, these ``windows`` and the ``sources`` they point to."""
+
+    def keys(prefix: str, rows: np.ndarray) -> pa.StructArray:
+        names = ["doc_id", "version"]
+        return pa.StructArray.from_arrays([shared[prefix + n].take(rows) for n in names], names)
+
+    def codes(name: str) -> np.ndarray:
+        both = pa.concat_arrays([shared[name], shared[f"source_{name}"]])
+        return both.dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+
+    own, origin = np.split(codes("doc_id") * _GROUP + codes("version"), 2)
+    order = np.lexsort((origin, shared["text_no"].to_numpy()))
+    is_next = changes(shared["text_no"].to_numpy()[order])
+    is_next_source = is_next | changes(origin[order])
+    borders, source = np.append(np.flatnonzero(is_next), len(order)), offsets_of(is_next_source)
+
+    windows = np.empty(len(order), SHARED_WINDOW)
+    for name in ("signature", "first", "end"):
+        windows[name] = shared[name].to_numpy()[order]
+    windows["is_later"] = (own != origin)[order]
+    windows["source"] = source[1:] - np.repeat(source[1:][is_next], np.diff(borders))
+    windows["shift"] = (shared["source_centre"].to_numpy() - shared["centre"].to_numpy())[order]
+    sources = keys("source_", order[is_next_source])
+    columns = {
+        "document": keys("", order[is_next]),
+        "windows": pack_records(windows, borders),
+        "sources": pa.ListArray.from_arrays(source[borders].astype(np.int32), sources),
+    }
+    return pa.record_batch(columns).filter(np.diff(borders) >= similarity.min_shared)
+
+
 def join_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     """Intersect each text's shared ``windows`` across the hashes, into blocks of candidates.
 
@@ -113,16 +167,17 @@ def join_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     enough hashes, its part of the ``windows``, and as ``saturated`` the starts whose every
     signature occurs elsewhere too.
     """
-    window = batch["windows"].flatten()
-    row = batch["windows"].value_parent_indices().to_numpy().astype(np.int64)
-    first, end = (row * _GROUP + window.field(name).to_numpy() for name in ("first", "end"))
+    row, window = unpack_records(batch["windows"], SHARED_WINDOW)
+    first, end = (row * _GROUP + window[name] for name in ("first", "end"))
     low, high = covered(first, end, similarity.min_shared)
     blocks = np.unique(expand_ranges(low // BLOCK_STARTS, (high - 1) // BLOCK_STARTS + 1)[1])
     block_row, block_first = np.divmod(blocks * BLOCK_STARTS, _GROUP)
 
-    def per_block(starts: np.ndarray, values: pa.Array) -> pa.Array:
+    def per_block(starts: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
         order = np.argsort(starts, kind="stable")
         borders = np.append(np.searchsorted(starts[order], blocks * BLOCK_STARTS), len(starts))
+        if isinstance(values, np.ndarray):
+            return pack_records(values.take(order), borders)
         return pa.ListArray.from_arrays(borders.astype(np.int32), values.take(order))
 
     rows, text_no = np.unique(block_row, return_inverse=True)
@@ -136,7 +191,7 @@ def join_windows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
         "document": batch["document"].take(block_row),
         "block": block_first // BLOCK_STARTS,
         "shingles": [short_hashes[low:high].tobytes() for low, high in zip(lows, highs)],
-        "candidates": per_block(*_candidates(window, row, first, end, similarity.min_shared)),
+        "candidates": per_block(*_candidates(window, row, batch["sources"], similarity.min_shared)),
         "windows": per_block(*_windows_within(blocks, window, first, end)),
         "saturated": per_block(saturated, pa.array(saturated % BLOCK_STARTS, pa.int32())),
     }
@@ -181,6 +236,14 @@ def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (_count_distinct(left) + _count_distinct(right) - n_either) / n_either
 
 
+def _may_be_node(ranks: np.ndarray, min_size: int) -> np.ndarray:
+    """With the ranks cut in parts of half ``min_size``, a subtree covers its own or a next one."""
+    size = (min_size + 1) // 2
+    least = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), size)), 1)
+    limit = np.maximum.reduce([least[:-2], least[1:-1], least[2:]])
+    return ranks <= np.repeat(limit, size)[: len(ranks)]
+
+
 def _shingles(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All texts' shingle hashes, rolled from those of their words, and each text's offset."""
     words = [ascii_words(text) for text in batch["text"].to_pylist()]
@@ -194,14 +257,15 @@ def _shingles(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray
 
 
 def _candidates(
-    window: pa.StructArray, row: np.ndarray, first: np.ndarray, end: np.ndarray, min_shared: int
+    window: np.ndarray, row: np.ndarray, sources: pa.ListArray, min_shared: int
 ) -> tuple[np.ndarray, pa.StructArray]:
     """Ranges of starts at which enough windows point to one source, and the source's starts."""
-    later = np.flatnonzero(window.field("is_later").to_numpy(zero_copy_only=False))
-    source, shift = (window.field(name).to_numpy()[later] for name in ("source_hash", "shift"))
-    row, first, end = row[later], first[later] % _GROUP, end[later] % _GROUP
+    later = np.flatnonzero(window["is_later"])
+    first, end, shift = (window[name][later].astype(np.int64) for name in ("first", "end", "shift"))
+    row = row[later]
+    source = offsets_of(sources.value_lengths().to_numpy())[row] + window["source"][later]
 
-    pair = np.unique(source + row, return_inverse=True)[1] * _GROUP
+    pair = source * _GROUP
     low, high = covered(pair + first, pair + end, min_shared)
     overlapping = np.searchsorted(high, pair + first, "right"), np.searchsorted(low, pair + end)
     which, agreed = expand_ranges(*overlapping)
@@ -218,22 +282,22 @@ def _candidates(
 
     source_block, source_first = np.divmod(first + shift[which], BLOCK_STARTS)
     numbers = [first % BLOCK_STARTS, end - first, source_block, source_first]
-    sources = window.field("source").take(later[which])
-    fields = [sources, *(pa.array(values, pa.int32()) for values in numbers)]
+    fields = [sources.flatten().take(source[which]), *(pa.array(n, pa.int32()) for n in numbers)]
     names = ["source", "first", "n_starts", "source_block", "source_first"]
     return row[which] * _GROUP + first, pa.StructArray.from_arrays(fields, names)
 
 
 def _windows_within(
-    blocks: np.ndarray, window: pa.StructArray, first: np.ndarray, end: np.ndarray
-) -> tuple[np.ndarray, pa.StructArray]:
+    blocks: np.ndarray, window: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The parts of windows that lie in the given blocks, counted from their block's start."""
     parts = np.stack(_cut_at_blocks(first, end))
     which, first, end = parts[:, np.isin(parts[1] // BLOCK_STARTS, blocks)]
     border = first - first % BLOCK_STARTS
-    fields = {name: window.field(name).take(which) for name in ("signature", "is_later")}
-    fields["first"], fields["end"] = (pa.array(at - border, pa.int32()) for at in (first, end))
-    return first, pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    within = np.empty(len(which), BLOCK_WINDOW)
+    within["signature"], within["is_later"] = window["signature"][which], window["is_later"][which]
+    within["first"], within["end"] = first - border, end - border
+    return first, within
 
 
 def _cut_at_blocks(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:

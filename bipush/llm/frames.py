@@ -97,10 +97,8 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, sized_by, max_bytes) if sized_by else [batch]:
-                columns = compute(part)
-                arrays = [_as_array(columns[field.name], field.type) for field in fields]
-                yield pa.record_batch(arrays, fields.names)
+            for part in slices(batch, sized_by, max_bytes) if sized_by else [batch]:
+                yield as_batch(compute(part), fields)
 
     ship_package(frame.sparkSession)
     return frame.mapInArrow(run, schema)
@@ -151,11 +149,18 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda frame: store(frame, folder.new_child("step"))
 
 
-def _slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch that each hold about ``max_bytes`` of a column."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
     for first, end in even_cuts(sizes, max_bytes):
         yield batch.slice(first, end - first)
 
 
+def as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    """Those of the columns that ``fields`` names, as a batch."""
+    arrays = [_as_array(columns[field.name], field.type) for field in fields]
+    return pa.record_batch(arrays, fields.names)
+
+
 def _as_array(values: Any, data_type: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, data_type)

@@ -10,18 +10,20 @@
 5. A changed repeat can fail it too. What is left, now one of each set of equal passages, is sought
    among all distinct earlier passages that share enough signatures. Large groups are cut in tiles.
 
-Only hashes pass between these steps. Frequent signatures are reduced before each shuffle and
-joined in a way that Spark can split.
+Only hashes pass between these steps. Frequent signatures are reduced before each shuffle. The
+stretches of step 5 overlap many times over, so they are stored as positions, and get their
+shingles only for the shuffle that feeds the search.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 from bipush.llm.arrays import covered
 from bipush.llm.bands import find_bands, search_stretches
@@ -29,8 +31,9 @@ from bipush.llm.compact_windows import (
     BLOCK_STARTS,
     SHINGLE_BYTES,
     Similarity,
-    find_windows,
+    gather_windows,
     join_windows,
+    numbered_windows,
     verify_candidates,
 )
 from bipush.llm.frames import (
@@ -45,10 +48,17 @@ from bipush.llm.frames import (
     whole_text,
     workspace,
 )
+from bipush.llm.origins import map_shared_rows
 from bipush.operators.lookups import as_lookup
 
+_KEY = ("doc_id", "version")
+# One group compares as many hashes as this much text gives.
+_BUCKET_BYTES = 1 << 23
 _VERIFY_BYTES = 1 << 17
 _TILE_STRETCHES = 2048
+# One pass of the search shuffles so many stretches per block, or the fixed number if that is more.
+_PASS_STRETCHES_PER_BLOCK = 12
+_PASS_STRETCHES = 1 << 20
 
 
 def remove_repeated_passages(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -82,15 +92,19 @@ def remove_repeated_passages(docs: DataFrame, similarity: Similarity = Similarit
 
 def _repeats_by_document(docs: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    n_buckets = _n_buckets(docs)
     with workspace(docs.sparkSession, "shared") as keep_briefly:
-        windows = keep_briefly(_shared_windows(texts, similarity, keep_briefly))
+        windows = keep_briefly(_shared_windows(texts, similarity, n_buckets))
         blocks = keep(_blocks(texts, windows, similarity))
     similar = keep(_similar_passages(blocks, similarity))
-    verbatim = keep(_verbatim_passages(blocks, similar, similarity, keep))
+    verbatim = keep(_verbatim_passages(blocks, similar, similarity, n_buckets))
     settled = similar.select("document", "block", "first", "end").union(
         verbatim.select("document", "block", "first_word", F.col("first_word") + 1)
     )
-    changed = keep(_changed_passages(_stretches(blocks, settled, similarity, keep), similarity))
+    with workspace(docs.sparkSession, "bands") as keep_briefly:
+        contested = keep_briefly(_contested_stretches(blocks, settled, similarity, n_buckets))
+        stretches = keep(_distinct_stretches(blocks, contested, similarity))
+    changed = _changed_passages(blocks, stretches, similarity, keep)
     offset = F.col("block") * BLOCK_STARTS
     words = F.array(offset + F.col("first_word"), offset + F.col("end_word"))
     return (
@@ -105,33 +119,30 @@ def _repeats_by_document(docs: DataFrame, similarity: Similarity, keep: Store) -
     )
 
 
-def _shared_windows(texts: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
-    """Per ``document``, the ``windows`` whose signature another document has too."""
-    flat = texts.select("document.*", "text")
-    schema = schema_of(*flat.schema[:2], "signature bigint, centre int, first int, end int")
-    with workspace(texts.sparkSession, "windows") as keep_briefly:
-        windows = keep_briefly(map_batches(flat, partial(find_windows, similarity), schema, "text"))
-        # The largest aggregate of all compares plain numbers, which Spark can do in a hash table.
-        holder = F.xxhash64("doc_id", "version")
-        holders = windows.groupBy("signature").agg((F.min(holder) < F.max(holder)).alias("several"))
-        signatures = as_lookup(holders.where("several").select("signature"))
-        shared = keep(windows.join(signatures, "signature", "left_semi"))
-    shared = shared.withColumn("document", F.struct("doc_id", "version"))
-    origins = shared.groupBy("signature").agg(F.min(F.struct("document", "centre")).alias("origin"))
-    window = F.struct(
-        "signature",
-        "first",
-        "end",
-        F.col("origin.document").alias("source"),
-        F.xxhash64("origin.document").alias("source_hash"),
-        (F.col("origin.centre") - F.col("centre")).alias("shift"),
-        (F.col("origin.document") != F.col("document")).alias("is_later"),
-    )
-    return (
-        shared.join(as_lookup(origins), "signature")
-        .groupBy("document")
-        .agg(F.collect_set(window).alias("windows"))
-        .where(F.size("windows") >= similarity.min_shared)
+def _n_buckets(docs: DataFrame) -> int:
+    """Enough groups of hashes that each fits in memory, and that every partition gets some."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_bytes // _BUCKET_BYTES, 4 * n_partitions)
+
+
+def _shared_windows(texts: DataFrame, similarity: Similarity, n_buckets: int) -> DataFrame:
+    """Per ``document``, the ``windows`` whose signature another document has too.
+
+    A repeated row may come out more than once, each time with the same windows.
+    """
+    document = texts.schema["document"]
+    sources = StructField("sources", ArrayType(document.dataType))
+    in_order = texts.select("document.*", "text").sortWithinPartitions(*_KEY)
+    return map_shared_rows(
+        in_order.withColumn("text_no", F.monotonically_increasing_id()),
+        partial(numbered_windows, similarity),
+        "signature bigint, text_no bigint, centre int, first int, end int",
+        partial(gather_windows, similarity),
+        schema_of(document, "windows binary", sources),
+        sized_by="text",
+        n_buckets=n_buckets,
+        origin=[*_KEY, "centre"],
     )
 
 
@@ -140,21 +151,23 @@ def _blocks(texts: DataFrame, windows: DataFrame, similarity: Similarity) -> Dat
     candidate = f"source {key}, first int, n_starts int, source_block int, source_first int"
     schema = schema_of(
         f"document {key}, block int, shingles binary",
-        f"candidates array<struct<{candidate}>>, saturated array<int>",
-        "windows array<struct<signature bigint, is_later boolean, first int, end int>>",
+        f"candidates array<struct<{candidate}>>, saturated array<int>, windows binary",
     )
-    joined = texts.join(windows, "document").dropDuplicates(["document"])
-    return map_batches(joined, partial(join_windows, similarity), schema, "text")
+    joined = texts.join(windows.dropDuplicates(["document"]), "document")
+    once = joined.dropDuplicates(["document"])
+    blocks = map_batches(once, partial(join_windows, similarity), schema, "text")
+    return blocks.withColumn("block_id", F.monotonically_increasing_id())
 
 
-def _shingles_at(first: str, n_starts: Column, similarity: Similarity) -> Column:
+def _shingles_at(first: Column, n_starts: Column, similarity: Similarity) -> Column:
     """The shingles that some consecutive passages of a block consist of."""
     size = (n_starts + similarity.passage_shingles - 1) * SHINGLE_BYTES
-    return F.col("shingles").substr(F.col(first) * SHINGLE_BYTES + 1, size)
+    return F.col("shingles").substr(first * SHINGLE_BYTES + 1, size)
 
 
 def _similar_passages(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    own, other = (_shingles_at(n, F.col("n_starts"), similarity) for n in ("first", "source_first"))
+    own = _shingles_at(F.col("first"), F.col("n_starts"), similarity)
+    other = _shingles_at(F.col("source_first"), F.col("n_starts"), similarity)
     sources = blocks.select("document", "block", "shingles")
     # Where the source ends early, only the passages that have a counterpart are compared.
     comparable = F.col("own").substr(F.lit(1), F.length("other")).alias("own")
@@ -172,7 +185,7 @@ def _similar_passages(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verbatim_passages(
-    blocks: DataFrame, similar: DataFrame, similarity: Similarity, keep: Store
+    blocks: DataFrame, similar: DataFrame, similarity: Similarity, n_buckets: int
 ) -> DataFrame:
     """Verbatim repeats among the passages that have only shared signatures, but no similar source.
 
@@ -181,61 +194,114 @@ def _verbatim_passages(
     starts = F.flatten(F.collect_set(F.sequence("first", F.col("end") - 1)))
     verified = similar.groupBy("document", "block").agg(starts.alias("verified"))
     remaining = F.array_except("saturated", F.coalesce("verified", F.array()))
-    content = F.xxhash64(_shingles_at("first_word", F.lit(1), similarity)).alias("content")
-    passages = keep(
+    contents = F.transform("starts", lambda at: F.xxhash64(_shingles_at(at, F.lit(1), similarity)))
+    in_question = (
         blocks.where(F.size("saturated") > 0)
         .join(verified, ["document", "block"], "left")
-        .withColumn("first_word", F.explode(remaining))
-        .select("document", "block", "first_word", content)
-    )
-    origins = (
-        passages.groupBy("content")
-        .agg(F.min("document").alias("source"), F.max("document").alias("last"))
-        .where(F.col("source") != F.col("last"))
+        .select("document.*", "block", "shingles", remaining.alias("starts"))
+        .sortWithinPartitions(*_KEY, "block")
+        .withColumn("contents", contents)
     )
-    end_word = (F.col("first_word") + similarity.passage_words).alias("end_word")
-    return (
-        passages.join(as_lookup(origins), "content")
-        .where(F.col("source") != F.col("document"))
-        .select("document", "block", "source", "first_word", end_word)
+    sources = (StructField(f"source_{part.name}", part.dataType) for part in in_question.schema[:2])
+    passages = map_shared_rows(
+        in_question,
+        _passages_of,
+        "content bigint, block int, first_word int",
+        lambda shared: shared,
+        schema_of(*in_question.schema[:3], "first_word int", *sources),
+        sized_by="shingles",
+        n_buckets=n_buckets,
+        origin=_KEY,
     )
+    return passages.select(
+        F.struct(*_KEY).alias("document"),
+        "block",
+        F.struct(*(F.col(f"source_{name}").alias(name) for name in _KEY)).alias("source"),
+        "first_word",
+        (F.col("first_word") + similarity.passage_words).alias("end_word"),
+    ).where(F.col("source") != F.col("document"))
 
 
-def _stretches(
-    blocks: DataFrame, settled: DataFrame, similarity: Similarity, keep: Store
+def _passages_of(blocks: pa.RecordBatch) -> Columns:
+    row = np.repeat(np.arange(len(blocks)), blocks["starts"].value_lengths().to_numpy())
+    return {
+        **{name: blocks[name].take(row) for name in (*_KEY, "block")},
+        "first_word": blocks["starts"].flatten(),
+        "content": blocks["contents"].flatten(),
+    }
+
+
+def _contested_stretches(
+    blocks: DataFrame, settled: DataFrame, similarity: Similarity, n_buckets: int
 ) -> DataFrame:
-    """The distinct stretches of each band that is open somewhere and lies in several documents."""
-    place, holder = ["document", "block"], F.xxhash64("document")
+    """Where the stretches lie of each band that is open somewhere and in several documents."""
+    place = ["document", "block"]
     ranges = settled.groupBy(place).agg(F.collect_list(F.struct("first", "end")).alias("settled"))
-    windows = blocks.select(*place, "windows").join(ranges, place, "left")
-    schema = schema_of(*windows.schema[:2], "band bigint, first int, end int, is_open boolean")
-    is_wanted = (F.max("is_open") & (F.min(holder) < F.max(holder))).alias("is_wanted")
-    shingles = _shingles_at("first", F.col("end") - F.col("first"), similarity).alias("shingles")
-    open_at = F.when(F.col("is_open"), F.struct(*place, "first")).alias("open_at")
-    with workspace(blocks.sparkSession, "bands") as keep_briefly:
-        bands = keep_briefly(map_batches(windows, partial(find_bands, similarity), schema))
-        wanted = bands.groupBy("band").agg(is_wanted).where("is_wanted").select("band")
-        return keep(
-            bands.join(keep_briefly(wanted), "band", "left_semi")
-            .join(blocks.select(*place, "shingles"), place)
-            .groupBy("band", shingles, open_at)
-            .agg(F.min("document").alias("document"))
-            .select("band", "document", "open_at.block", "open_at.first", "shingles")
-        )
+    windows = (
+        blocks.join(ranges, place, "left")
+        .select("document.*", "block_id", "windows", "settled")
+        .sortWithinPartitions(*_KEY, "block_id")
+    )
+    stretch = "band bigint, block_id bigint, first smallint, end smallint, is_open boolean"
+    return map_shared_rows(
+        windows,
+        partial(find_bands, similarity),
+        stretch,
+        lambda shared: shared,
+        schema_of(stretch),
+        sized_by="windows",
+        n_buckets=n_buckets,
+    )
 
 
-def _changed_passages(stretches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Search each band's stretches. A large band is dealt into tiles, of which every two meet."""
+def _distinct_stretches(
+    blocks: DataFrame, stretches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """All open stretches, and of a band's others with equal shingles only the earliest."""
+    closed = (
+        _with_shingles(stretches.where(~F.col("is_open")), blocks, similarity)
+        .groupBy("band", F.xxhash64("shingles"))
+        .agg(F.min(F.struct("document", "block_id", "first", "end")).alias("earliest"))
+        .select("band", "earliest.*", F.lit(False).alias("is_open"))
+    )
+    return stretches.where("is_open").union(closed.select(stretches.columns))
+
+
+def _with_shingles(stretches: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each stretch its ``document``, ``block`` and ``shingles``."""
+    shingles = _shingles_at(F.col("first"), F.col("end") - F.col("first"), similarity)
+    holders = blocks.select("block_id", "document", "block", "shingles")
+    return stretches.join(holders, "block_id").withColumn("shingles", shingles)
+
+
+def _changed_passages(
+    blocks: DataFrame, stretches: DataFrame, similarity: Similarity, keep: Store
+) -> DataFrame:
+    """Search all bands, in as many passes as keep each shuffle in proportion to the blocks."""
     sizes = stretches.groupBy("band").agg(F.ceil(F.count("*") / _TILE_STRETCHES).alias("n_tiles"))
+    tiled = stretches.join(keep(sizes.where(F.col("n_tiles") > 1)), "band", "left")
+    n_sent = tiled.agg(F.sum(F.coalesce(F.col("n_tiles") - 1, F.lit(1))).alias("n_sent"))
+    per_pass = max(blocks.count() * _PASS_STRETCHES_PER_BLOCK, _PASS_STRETCHES)
+    n_passes = (keep(n_sent).first().n_sent or 0) // per_pass + 1
+    filled = _with_shingles(tiled, blocks, similarity)
+    turn = F.pmod(F.xxhash64("band", "tile", "partner"), F.lit(n_passes))
+    found = [keep(_search_tiles(filled, turn == n, similarity)) for n in range(n_passes)]
+    return reduce(DataFrame.union, found)
+
+
+def _search_tiles(stretches: DataFrame, is_due: Column, similarity: Similarity) -> DataFrame:
+    """Search the groups that are due. A large band is dealt into tiles, of which every two meet."""
     n_tiles, tile, partner = F.coalesce("n_tiles", F.lit(1)), F.col("tile"), F.col("partner")
+    open_at = (F.when(F.col("is_open"), F.col(name)).alias(name) for name in ("block", "first"))
     holder = F.xxhash64("document").alias("holder")
     stretch = F.struct("document", "block", "first", "shingles", holder)
     groups = (
-        stretches.join(as_lookup(sizes.where(F.col("n_tiles") > 1)), "band", "left")
+        stretches.select("band", "n_tiles", "document", *open_at, "shingles")
         .withColumn("tile", F.pmod(F.xxhash64(stretch), n_tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .where((tile != partner) | (n_tiles == 1))
         .withColumns({"tile": F.least(tile, partner), "partner": F.greatest(tile, partner)})
+        .where(is_due)
         .repartition("band", "tile", "partner")
         .groupBy("band", "tile", "partner")
         .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bipush.llm import Similarity, remove_repeated_passages
+from bipush.llm import Similarity, frames, remove_repeated_passages
+from bipush.llm.arrays import distinct_counts, repeat_gaps, sort_with_places
 from bipush.llm.compact_windows import cartesian_nodes, find_windows
+from bipush.storage import materialize
 from tests.llm.corpus import by_id, documents, odd_documents, prose, reworded
 
 PASSAGE = prose(70, "passage")
@@ -124,6 +127,53 @@ def test_every_similar_passage_with_enough_equal_min_hashes_is_cut(
         earlier += passages
 
 
+def test_overlapping_stretches_are_not_stored_with_their_shingles(spark, monkeypatch):
+    sizes = []
+
+    def measured(frame, folder):
+        table = materialize(frame, folder)
+        files = [Path(uri.removeprefix("file:")) for uri in table.inputFiles()]
+        sizes.append(sum(file.stat().st_size for file in files))
+        return table
+
+    monkeypatch.setattr(frames, "materialize", measured)
+    # With every 25th word changed, passages share many min-hashes but are never similar enough.
+    originals = [prose(2000, (n, "original")) for n in range(60)]
+    texts = originals + [reworded(text, *range(0, 2000, 25)) for text in originals]
+    cleaned = remove_repeated_passages(documents(spark, texts), Similarity(threshold=0.9, hashes=6))
+    assert by_id(cleaned, "text") == texts
+    assert max(sizes) < 1.5 * sum(map(len, texts))
+
+
+def test_a_search_in_several_passes_finds_the_same(spark, monkeypatch):
+    oldest = [prose(50, (n, "chain")) for n in range(40)]
+    texts = [reworded(text, *places) for text in oldest for places in ((), (15,), (15, 35))]
+    at_once = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    monkeypatch.setattr("bipush.llm.passages._PASS_STRETCHES", 1)
+    monkeypatch.setattr("bipush.llm.passages._PASS_STRETCHES_PER_BLOCK", 1)
+    assert sorted(remove_repeated_passages(documents(spark, texts)).collect()) == at_once
+    assert sum(row.source_ids == [row.doc_id - 1] for row in at_once[2::3]) > 30
+
+
+def test_the_result_depends_neither_on_partitions_nor_on_repeated_rows(spark):
+    docs = documents(spark, [f"{prose(5, n)} {PASSAGE}" for n in range(9)] + [prose(90, "alone")])
+    scattered = docs.union(docs).repartition(5).sortWithinPartitions("doc_id", ascending=False)
+    rows = sorted(remove_repeated_passages(scattered).collect())
+    assert rows[::2] == rows[1::2]
+    outcomes = [(row.n_removed_words, row.source_ids) for row in rows[::2]]
+    assert outcomes == [(0, []), *[(70, [0])] * 8, (0, [])]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 6), min_size=1, max_size=30), st.integers(1, 6))
+def test_distinct_values_are_counted_exactly_in_every_run(values, length):
+    array = np.array(values, np.uint32)
+    gaps = repeat_gaps(*sort_with_places(array), length)
+    runs = [set(values[at : at + length]) for at in range(len(values))]
+    assert distinct_counts(gaps).tolist() == [len(run) for run in runs]
+    assert distinct_counts(gaps, array < 3).tolist() == [len(run & {0, 1, 2}) for run in runs]
+
+
 def test_a_passage_in_most_documents_stays_once(spark):
     texts = [f"{prose(5, n)} {PASSAGE}" for n in range(300)] + ["la " * 5000, "la " * 3000]
     cleaned = by_id(remove_repeated_passages(documents(spark, texts)), "text")
