@@ -124,8 +124,10 @@ class Journal:
 
 def _read(spark: SparkSession, folder: Folder, body: T.DataType) -> DataFrame:
     schema = T.StructType([*_LOGGED_FIELDS, T.StructField("body", body)])
+    # JSON never holds this separator, so a file is one line. With ``multiLine``, Spark would print
+    # a compressed file's body anew instead of handing over its text, and round its numbers.
     return spark.read.json(
-        folder.create().uri, schema, mode="FAILFAST", multiLine=True, recursiveFileLookup=True
+        folder.create().uri, schema, mode="FAILFAST", lineSep="\x1e", recursiveFileLookup=True
     )
 
 
