payload_conformance: check each row in one pass

Symptom: Checking a logged row cost the square of its table's width, and more than parsing it.
Evidence: The scan stage took 21 of 21.6 CPU seconds on 250,000 requests; its plan made a row of every cell and searched the row's map and the type map several times for each.
Fix: Pair a row with its declared types once, by map_zip_with, and make rows only of the faulty columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 480 -> 262 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2322 -> 1082 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 112 -> 52 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 480 -> 281 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -62,15 +62,13 @@ def nonconforming_values(log: DataFrame, tables: DataFrame) -> DataFrame:
     declared = tables.select(
         "dataset_id",
         F.col("name").alias("table_name"),
-        F.col("declared_columns.name").alias("names"),
         F.map_from_arrays("declared_columns.name", wire_types).alias("types"),
     )
     requests = table_requests(log.where(is_row_request()))
+    problems = F.explode(_problems(F.col("row"), F.col("types"))).alias("column_name", "problem")
     return (
         body_rows(requests.join(declared, ["dataset_id", "table_name"]))
-        .withColumn("column_name", F.explode(F.array_union("names", F.map_keys("row"))))
-        .withColumn("problem", _problem(F.col("column_name")))
-        .where(F.col("problem").isNotNull())
+        .select("dataset_id", "table_name", "request_id", "position", problems)
         .groupBy(*_FINDING, "request_id", F.expr("position div 64"))
         .agg(F.bit_or(F.expr("shiftleft(1L, pmod(position, 64))")).alias("affected"))
         .groupBy(*_FINDING)
@@ -81,16 +79,28 @@ def nonconforming_values(log: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def _problem(name: Column) -> Column:
-    value, wire_type = F.try_element_at("row", name), F.try_element_at("types", name)
+def _problems(row: Column, types: Column) -> Column:
+    """A map from each faulty column of a row to its problem.
+
+    Spark finds a key in a map by scanning it, so a lookup per column would cost the square of the
+    table's width. Zipping pairs the two maps in one pass.
+    """
+    # Wrapped, so that a null value can be told from a missing key.
+    members = F.transform_values(row, lambda _, value: F.struct(value.alias("value")))
+    found = F.map_zip_with(members, types, lambda _, member, wire_type: _problem(member, wire_type))
+    return F.map_filter(found, lambda _, problem: problem.isNotNull())
+
+
+def _problem(member: Column, wire_type: Column) -> Column:
+    value = member["value"]
     kind = kind_of(value)
     fits = (
         F.when(wire_type == DOUBLE, kind.isin(INT64, DOUBLE))
         .when(wire_type != DATETIME, kind == wire_type)
-        .otherwise(parse_datetime(as_string(value)).isNotNull() | kind.isNull())
+        .otherwise(parse_datetime(as_string(value)).isNotNull() | value.isNull())
     )
     return (
         F.when(wire_type.isNull(), "undeclared")
-        .when(~F.map_contains_key("row", name), "missing")
+        .when(member.isNull(), "missing")
         .when(~fits, "wrong_type")
     )

@@ -200,6 +200,33 @@ def test_conformance(spark):
     }
 
 
+def test_conformance_of_null_empty_and_repeated_parts(spark):
+    columns = [{"name": "n", "data_type": "Int64"}]
+    untyped = [{"name": "n", "data_type": None}]
+    declared = {"T": columns, "Bare": [], "Unknown": None, "Untyped": untyped}
+    catalog = [("d", name, some) for name, some in declared.items()]
+    catalog += [("d", "T", columns), (None, "T", columns), ("d", None, columns)]
+    odd = '{"rows":[{},{"n":null},{"n":"x","n":1},{"n":1,"n":"x"},{"n":1,"":null,"":null}]}'
+    requests = [
+        request(f"POST /datasets/d/tables/{name}/rows", body=text)
+        for name in [*declared, "%zz"]
+        for text in (odd, None, "", body(0))
+    ]
+
+    tables = local_table(spark, catalog, TABLES)
+    found = payloads.nonconforming_values(log_of(spark, requests), tables)
+    assert sorted(tuples(found.drop("dataset_id"))) == [
+        ("Bare", "", "undeclared", 1, 1),
+        ("Bare", "n", "undeclared", 4, 1),
+        ("T", "", "undeclared", 1, 1),
+        ("T", "n", "missing", 1, 1),
+        ("T", "n", "wrong_type", 1, 1),
+        ("Untyped", "", "undeclared", 1, 1),
+        ("Untyped", "n", "undeclared", 5, 1),
+    ]
+    assert tuples(payloads.nonconforming_values(log_of(spark, []), tables)) == []
+
+
 def test_resending_delivers_what_is_worth_it_and_settles_those_batches(spark, service):
     precise = '{"rows":[{"n": 0.10000000000000000001}]}'
     cleared = "/datasets/d/tables/My+T/rows"

@@ -69,6 +69,12 @@ def test_only_the_bodies_of_repeated_batches_are_parsed(spark, tables):
     assert plan.index("Join type: LeftSemi") < plan.index("from_json(")
 
 
+def test_rows_are_checked_without_searching_them_for_each_column(spark, tables):
+    plan = plan_of(audits.payload_conformance(spark, tables))
+    assert not re.findall(r"element_at\(|array_contains\(", plan)
+    assert plan.count("wrong_type") == plan.count("as timestamp_ntz") == 1
+
+
 @pytest.mark.parametrize(
     "read",
     [json_lines.bad_lines, json_lines.examine, json_lines.field_profile, json_lines.inferred_rows],
