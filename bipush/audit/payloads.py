payload_conformance: count requests without another shuffle

Symptom: The problems of every request crossed the cluster twice, so both shuffles grew with the log.
Evidence: On 250,000 requests the same 13,174 rows were shuffled to merge requests logged twice (0.53 MB), and again for the distinct count of requests (0.53 MB).
Fix: Give each faulty request an entry for its first block of rows, and count those entries instead of distinct ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 480 -> 262 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2322 -> 1082 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 112 -> 52 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 480 -> 281 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -56,7 +56,9 @@ def nonconforming_values(log: DataFrame, tables: DataFrame) -> DataFrame:
     """Per table and column, the rows and requests where it is undeclared, missing or mistyped.
 
     Bodies are checked in the task that reads them, and never shuffled. The affected rows of a
-    request are noted as bits, so a request that was logged twice sets the same bits twice.
+    request are noted as bits, in blocks of 64, so a request that was logged twice sets the same
+    bits twice. Its first block is kept even if empty: counting those counts the requests, without
+    the further shuffle that a distinct count takes.
     """
     wire_types = F.transform("declared_columns.data_type", lambda name: F.initcap(name))
     declared = tables.select(
@@ -66,15 +68,17 @@ def nonconforming_values(log: DataFrame, tables: DataFrame) -> DataFrame:
     )
     requests = table_requests(log.where(is_row_request()))
     problems = F.explode(_problems(F.col("row"), F.col("types"))).alias("column_name", "problem")
+    own_block, bit = F.expr("position div 64"), F.expr("shiftleft(1L, pmod(position, 64))")
     return (
         body_rows(requests.join(declared, ["dataset_id", "table_name"]))
         .select("dataset_id", "table_name", "request_id", "position", problems)
-        .groupBy(*_FINDING, "request_id", F.expr("position div 64"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, pmod(position, 64))")).alias("affected"))
+        .withColumn("block", F.explode(F.array_distinct(F.array(F.lit(0), own_block))))
+        .groupBy(*_FINDING, "request_id", "block")
+        .agg(F.bit_or(F.when(F.col("block") == own_block, bit).otherwise(0)).alias("affected"))
         .groupBy(*_FINDING)
         .agg(
             F.sum(F.bit_count("affected")).alias("n_rows"),
-            F.count_distinct("request_id").alias("n_requests"),
+            F.count(F.when(F.col("block") == 0, F.col("request_id"))).alias("n_requests"),
         )
     )
 

@@ -227,6 +227,18 @@ def test_conformance_of_null_empty_and_repeated_parts(spark):
     assert tuples(payloads.nonconforming_values(log_of(spark, []), tables)) == []
 
 
+def test_conformance_counts_a_request_once_wherever_its_faulty_rows_stand(spark):
+    def faulty(request_id, *positions):
+        rows = [{"extra": 1} if position in positions else {} for position in range(200)]
+        return request_id, *request(body=json.dumps({"rows": rows}))[1:]
+
+    requests = [faulty(1, 0), faulty(2, 63, 64), faulty(3, 70, 199), faulty(4)]
+    requests += [faulty(5, 1, 130), faulty(5, 130, 131), faulty(None, 2, 100)]
+    tables = local_table(spark, [("d", "T", [])], TABLES)
+    found = payloads.nonconforming_values(log_of(spark, requests), tables)
+    assert tuples(found) == [("d", "T", "extra", "undeclared", 10, 4)]
+
+
 def test_resending_delivers_what_is_worth_it_and_settles_those_batches(spark, service):
     precise = '{"rows":[{"n": 0.10000000000000000001}]}'
     cleared = "/datasets/d/tables/My+T/rows"

@@ -75,6 +75,11 @@ def test_rows_are_checked_without_searching_them_for_each_column(spark, tables):
     assert plan.count("wrong_type") == plan.count("as timestamp_ntz") == 1
 
 
+def test_the_problems_of_each_request_are_shuffled_once(spark, tables):
+    plan = plan_of(audits.payload_conformance(spark, tables))
+    assert len(re.findall(r"hashpartitioning\(.*request_id", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "read",
     [json_lines.bad_lines, json_lines.examine, json_lines.field_profile, json_lines.inferred_rows],
