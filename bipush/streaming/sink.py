@@ -152,19 +152,24 @@ class _Sink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         targets = self.targets.result()
+        done = json.loads(self.progress.read(_DELIVERED) or "{}").get(str(batch_id), [])
+        # Without state to advance, a replay computes nothing for the tables that have their rows.
+        if done and not self.progress.has("state"):
+            targets = {table: target for table, target in targets.items() if table not in done}
         # Each use of a micro-batch would read its source and update its state again.
         if len(targets) > 1 or self.side_output:
             batch.persist()
         try:
             if self.side_output:
                 self.side_output(batch, batch_id)
-            self._publish(batch, batch_id, targets)
+            self._publish(batch, batch_id, targets, done)
         finally:
             batch.unpersist()
 
-    def _publish(self, batch: DataFrame, batch_id: int, targets: Mapping[str, Target]) -> None:
+    def _publish(
+        self, batch: DataFrame, batch_id: int, targets: Mapping[str, Target], done: list[str]
+    ) -> None:
         spark, service = batch.sparkSession, self.service
-        done = json.loads(self.progress.read(_DELIVERED) or "{}").get(str(batch_id), [])
         with service.connect() as client, open_outbox(spark, service, client.run_id) as outbox:
             for load_no, (table, target) in enumerate(targets.items()):
                 # Computed even for a table that has it, since that is what advances the state.

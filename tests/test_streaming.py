@@ -21,12 +21,23 @@ from bipush import (
     push_with_backfill,
 )
 from bipush.jobs import feeds
+from bipush.operators.delivery import Outbox
 from bipush.service.protocol import Response
 from bipush.sources.replay import replay
 from bipush.sources.tables import local_table
 from bipush.storage import Folder
 from bipush.streaming.leaders import running_leaders
-from tests.helpers import accepted, at, bag, changes, delivered_ids, intercepting, sent, tuples
+from tests.helpers import (
+    accepted,
+    at,
+    bag,
+    changes,
+    delivered_ids,
+    intercepting,
+    plan_of,
+    sent,
+    tuples,
+)
 
 TAGGED = "created_at timestamp, received_at timestamp, hashtags array<struct<text: string>>"
 
@@ -58,6 +69,10 @@ def tagged(created, received, *tags):
     return at(minutes=created), at(minutes=received), [{"text": tag} for tag in tags]
 
 
+def refusing(service, table):
+    return intercepting(service, lambda r: Response(403) if f"/{table}/" in r.path else None)
+
+
 to_one_table = partial(push_stream, dataset="D", table="T")
 
 
@@ -116,6 +131,66 @@ def test_a_batch_is_done_only_when_every_table_has_it(spark, run, service):
     assert bag(delivered) == once
 
 
+def test_a_replayed_batch_is_computed_only_for_the_table_that_lacks_it(run, service, monkeypatch):
+    shapes = {"A": lambda batch: batch, "B": lambda batch: batch.selectExpr("-id AS id")}
+    start = partial(push_stream_tables, dataset="D", shapes=shapes)
+    with pytest.raises(StreamingQueryException):
+        run(start, [(1,)], service=refusing(service, "B"))
+    plans, stage = [], Outbox.stage
+
+    def noting_stage(outbox, rows, load_no):
+        plans.append(plan_of(rows))
+        return stage(outbox, rows, load_no)
+
+    monkeypatch.setattr(Outbox, "stage", noting_stage)
+    run(start, [(2,)])
+    # The replay stages one table, which needs no cache. The next batch stages both.
+    assert ["InMemoryTableScan" in plan for plan in plans] == [False, True, True]
+    assert delivered_ids(service) == [-2, -1, 1, 2]
+
+
+def test_a_replayed_batch_advances_the_state_though_its_last_table_reads_no_row(run, service):
+    def start(stream, **options):
+        shapes = {"A": lambda batch: batch, "B": lambda batch: batch.sparkSession.range(1)}
+        return push_stream_tables(stream.dropDuplicates(), "D", shapes, **options)
+
+    with pytest.raises(StreamingQueryException):
+        run(start, [(1,), (2,)], service=refusing(service, "B"))
+    run(start, [(2,), (3,)])
+    assert delivered_ids(service) == [0, 0, 1, 2, 3]
+
+
+def test_a_replayed_batch_that_every_table_has_is_not_sent_again(run, service, tmp_path):
+    run(to_one_table, [(1,)])
+    run(to_one_table, [(2,)])
+    for commit in (tmp_path / "checkpoint" / "commits").glob("*1*"):
+        commit.unlink()
+    run(to_one_table, [(3,)])
+    assert delivered_ids(service) == [1, 2, 3]
+
+
+def test_a_restarted_fanout_keeps_null_empty_and_repeated_posts(spark, run, service):
+    schema = f"post_id bigint, text string, author struct<screen_name: string>, {TAGGED}"
+    # The posts are made up for the test.
+    twice = 1, "hello", {"screen_name": "ann"}, *tagged(0, 0, "a", "a", None)
+    posts = [twice, twice, (2, "", None, *tagged(0, 0)), (3, *[None] * 5)]
+    posts.append((None, None, None, None, None, [None]))
+    with pytest.raises(StreamingQueryException):
+        run(feeds.start_fanout, posts, schema, service=refusing(service, "HashTags"))
+    feed = run(feeds.start_fanout, [], schema)
+
+    delivered = service.journal.dataset_rows(spark, feed.targets.values())
+    assert bag(delivered.select("table_name", "id", "text", "tag", "screen_name")) == {
+        ("Tweets", 1, "hello", None, "ann"): 2,
+        ("Tweets", 2, "", None, None): 1,
+        ("Tweets", 3, None, None, None): 1,
+        ("Tweets", None, None, None, None): 1,
+        ("HashTags", 1, None, "a", "ann"): 4,
+        ("HashTags", 1, None, None, "ann"): 2,
+        ("HashTags", None, None, None, None): 1,
+    }
+
+
 def test_a_table_that_got_half_a_batch_gets_all_of_it_again(run, service):
     row_by_row = service.with_settings(batch_size=1)
     picky = intercepting(row_by_row, lambda r: Response(403) if b":2}" in r.body else None)
